@@ -1,0 +1,38 @@
+"""Helpers for kernels that receive a sorted partition as Arrow batches."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def group_starts(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    """Row numbers at which the non-null ``keys`` change, starting with 0."""
+    is_start = np.arange(batch.num_rows) == 0
+    for key in keys:
+        is_start[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(is_start)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Cut the batches anew so that none ends inside a group, holding back one group at most."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_start = group_starts(batch, keys)[-1]
+        if last_start or (held and not held[0][:1].select(keys).equals(batch[:1].select(keys))):
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def stack_columns(batch: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    """Double columns side by side as a matrix, with NaN for null."""
+    return np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in names])
+
+
+def stack_lists(lists: pa.ListArray) -> np.ndarray:
+    """Equally long lists as the rows of a matrix, without a copy."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -1,0 +1,44 @@
+"""Joins that stay balanced when one key, such as a very long run, holds a large share of the rows."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+SALTS = 32
+SPARSE_SALTS = 1024
+
+# Most rows of a narrow table that may be broadcast: some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` to a table with few rows per key, spreading each key of ``big`` over ``SALTS`` tasks.
+
+    The salt is a hash of ``spread_by``, so a retried task salts its rows the same way again. Because both
+    sides get a shuffle of their own, adaptive execution can split a part further, or broadcast ``small``
+    once it has measured it. ``how`` must not keep unmatched rows of ``small``.
+    """
+    salted = big.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    copies = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*on, SALT], how).drop(SALT)
+
+
+def with_group_aggregate(
+    df: DataFrame, keys: list[str], spread_by: list[str], name: str, combine: Callable[..., Column], value: Column
+) -> DataFrame:
+    """Add ``combine(value)`` over each group, like a window would, without gathering the group in one task.
+
+    ``combine`` must be applicable to its own results, as ``min``, ``max`` and ``sum`` are. Unlike
+    :func:`salted_join` this copies nothing for small groups, so it suits tables with very many keys.
+    """
+    salted = df.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SPARSE_SALTS)))
+    parts = salted.groupBy(*keys, SALT).agg(combine(value).alias(name))
+    wholes = parts.withColumn(name, combine(name).over(Window.partitionBy(*keys)))
+    return salted.join(wholes, [*keys, SALT]).drop(SALT)
+
+
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether a narrow table with this counted number of rows may be broadcast."""
+    return n_rows <= BROADCAST_ROWS
