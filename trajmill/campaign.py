@@ -75,10 +75,9 @@ class Campaign:
         """The files and folders that belong to systems in scope."""
         return self.in_scope(folder_tree.system_entries(self.table("file_listing")))
 
-    def job_states(self, job: str | None = None) -> DataFrame:
-        """Readiness and progress of every system in scope, for one analysis or for all."""
-        states = inventory.job_states(self.entries())
-        return states.where(F.col("job") == job) if job else states
+    def job_states(self, *jobs: str) -> DataFrame:
+        """Readiness and progress of every system in scope, for each of the analyses."""
+        return inventory.job_states(self.entries(), jobs)
 
     def renumbering(self) -> DataFrame:
         """The map from topology to structure residue labels."""
@@ -93,10 +92,10 @@ class Campaign:
         """The coordinates, validated once for all analyses of this object."""
         return Trajectories(*map(self.table, ["topology_atoms", "traj_frames", "atom_positions"]))
 
-    def only(self, systems: DataFrame) -> "Campaign":
-        """A view of this campaign whose tables hold just the given systems, which should be a stored table."""
+    def only(self, systems: DataFrame, n_systems: int | None = None) -> "Campaign":
+        """A view of this campaign whose tables hold just the stored ``systems``; pass their number if it is known."""
         systems = systems.select(*SYSTEM)
-        are_few = fits_broadcast(systems.count())
+        are_few = fits_broadcast(systems.count() if n_systems is None else n_systems)
 
         def keep(df: DataFrame) -> DataFrame:
             if are_few:

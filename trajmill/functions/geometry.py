@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trajmill.functions.numeric import add_up, is_finite
+from trajmill.functions.numeric import add_up, clamp, is_finite
 from trajmill.keys import BOX, XYZ
 
 Vector = list[Column]
@@ -14,6 +14,11 @@ def vector(prefix: str = "") -> Vector:
     return [F.col(prefix + axis) for axis in XYZ]
 
 
+def vector_in(site: Column, prefix: str = "") -> Vector:
+    """Like :func:`vector`, for the fields of a struct."""
+    return [site[prefix + axis] for axis in XYZ]
+
+
 def named(components: Vector, prefix: str = "") -> dict[str, Column]:
     """The inverse of :func:`vector`, in the form that ``withColumns`` takes."""
     return {prefix + axis: component for axis, component in zip(XYZ, components)}
@@ -36,7 +41,7 @@ def squared_length(a: Vector) -> Column:
 
 def box_shift(offset: Vector) -> Vector:
     """The whole box edges to subtract from ``offset`` to make it as short as possible."""
-    return [F.col(edge) * F.floor(part / F.col(edge) + 0.5) for part, edge in zip(offset, BOX)]
+    return [F.col(edge) * F.rint(part / F.col(edge)) for part, edge in zip(offset, BOX)]
 
 
 def periodic_offset(origin: Vector, end: Vector) -> Vector:
@@ -48,7 +53,7 @@ def periodic_offset(origin: Vector, end: Vector) -> Vector:
 def angle_between(a: Vector, b: Vector) -> Column:
     """Angle in degrees; null if either vector has no length."""
     lengths = F.sqrt(squared_length(a) * squared_length(b))
-    cosine = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(dot(a, b), lengths)))
+    cosine = clamp(F.try_divide(dot(a, b), lengths), -1.0, 1.0)
     return F.when(lengths > 0, F.degrees(F.acos(cosine)))
 
 

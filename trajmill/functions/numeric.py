@@ -21,6 +21,11 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value, but no less than ``low`` and no more than ``high``. Null and NaN become ``high``."""
+    return F.greatest(F.lit(low), F.least(value, F.lit(high)))
+
+
 def share_exceeds(count: Column, total: Column, threshold: float) -> Column:
     """Whether ``count / total`` is strictly above the decimal ``threshold``, in exact arithmetic."""
     limit = Fraction(str(threshold))

@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trajmill import storage
@@ -13,6 +13,7 @@ from trajmill.campaign import Campaign
 from trajmill.keys import SYSTEM
 from trajmill.layout import MARKER_FILES, RESULT_FOLDERS
 from trajmill.scratch import materialize
+from trajmill.session import run_together
 from trajmill.sinks.change_tables import SystemTable
 from trajmill.sinks.datasets import write_csv
 from trajmill.sinks.named_files import file_exists, system_path, write_files
@@ -54,11 +55,14 @@ def report(campaign: Campaign, job: str, states: DataFrame, rows: DataFrame) ->
     )
     produced = rows.select(*SYSTEM, F.lit(True).alias("has_rows")).distinct()
     outcomes = states.join(produced, SYSTEM, "left").select(*SYSTEM, outcome.alias("outcome"), "missing")
-    tally = Observation()
-    counters = [F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES]
-    write_csv(outcomes.observe(tally, F.count("*").alias("found"), *counters), table_path(campaign, job, "report"))
-    log.info("%s: %s", job, tally.get)
-    return tally.get
+    tally, _ = run_together(
+        campaign.spark,
+        outcomes.groupBy("outcome").count().collect,
+        partial(write_csv, outcomes, table_path(campaign, job, "report")),
+    )
+    counts = {"found": sum(n for _, n in tally)} | dict.fromkeys(OUTCOMES, 0) | dict(tally)
+    log.info("%s: %s", job, counts)
+    return counts
 
 
 def compute_pending(
@@ -66,18 +70,18 @@ def compute_pending(
     job: str,
     states: DataFrame,
     schema: str,
-    compute: Callable[[Campaign], DataFrame],
+    compute: Callable[[Campaign, SystemTable], DataFrame],
     describe_markers: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Finish the ready systems that have no marker file yet, and return the rows of all that this job has finished.
 
-    Per wave of systems, ``compute`` writes the side files and returns the result rows, the rows are
-    committed, and only then are the marker files written. So a marker vouches for everything else, and a
-    system without one is simply done again, each step replacing what a stopped run may have left.
+    Per wave of systems, ``compute`` writes the side files, applies its rows to the results table and returns
+    them; only then are the marker files written. So a marker vouches for everything else, and a system
+    without one is simply done again, each step replacing what a stopped run may have left.
     """
     folder = job_folder(campaign, job)
     results = SystemTable(campaign.spark, table_path(campaign, job), schema)
-    parts = [results.read().limit(0)]
+    parts = []
     if storage.exists(folder):
         states = materialize(states.withColumn("has_marker", file_exists(folder, system_path(MARKER_FILES[job]))))
         parts.append(results.read(states.where("has_marker").select(*SYSTEM)))
@@ -87,8 +91,8 @@ def compute_pending(
     n_waves = campaign.settings.waves
     for wave in range(n_waves):
         systems = pending.where(F.pmod(F.xxhash64(*SYSTEM), F.lit(n_waves)) == wave)
-        if not systems.isEmpty():
-            parts.append(results.apply(compute(campaign.only(systems))))
+        if n_systems := systems.count():
+            parts.append(compute(campaign.only(systems, n_systems), results))
             n_finished = write_files(folder, describe_markers(parts[-1]))
             log.info("%s: wave %d of %d finished %d systems", job, wave + 1, n_waves, n_finished)
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts) if parts else results.read().limit(0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trajmill.campaign import Campaign
 from trajmill.operators import covariance, energy_model, principal_components
 from trajmill.operators.binding_energy import frame_totals
-from trajmill.operators.superposition import FIT_DETAILS, anchor_references, fitted_positions, reference_structures
+from trajmill.operators.superposition import anchor_references, fit_frames, reference_structures
 from trajmill.scratch import materialize
 from trajmill.sinks.datasets import write_csv, write_table
 
@@ -33,7 +33,7 @@ def learn_shared_components(campaign: Campaign) -> DataFrame:
     """
     keys, trajectories = ["target"], campaign.trajectories
     reference = anchor_references(reference_structures(trajectories, campaign.table("setup_files")))
-    vectors = materialize(covariance.frame_vectors(fitted_positions(trajectories, reference, "is_fit", FIT_DETAILS)))
+    vectors = materialize(covariance.frame_vectors(fit_frames(trajectories, reference, backbone_only=True)))
     axes = principal_components.principal_axes(materialize(covariance.covariance_tiles(vectors, keys)), keys)
     anchors = covariance.fit_atom_lists(reference.where(F.col("hit") == F.col("anchor_hit")), [*keys, "anchor_hit"])
     model = write_table(anchors.join(axes, keys), f"{campaign.output}/SharedComponents/axes")

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from trajmill.functions import chemistry
-from trajmill.functions.geometry import Vector, angle_between, periodic_offset, squared_length, vector
-from trajmill.functions.numeric import ps_to_ns
+from trajmill.functions.geometry import angle_between, periodic_offset, squared_length, vector, vector_in
+from trajmill.functions.numeric import clamp, ps_to_ns
 from trajmill.keys import ATOM, BOX, FRAME, FRAME_FIRST, SYSTEM, XYZ
 from trajmill.operators.ordering import OrderedGroups, consecutive_runs
 from trajmill.operators.skew import salted_join
@@ -20,6 +20,8 @@ from trajmill.scratch import materialize
 # Two atoms within this distance, in nm, are in contact.
 CONTACT_DISTANCE = 0.45
 
+# Least width of a search cell, in cutoffs. Wider cells mean fewer rows to sort but more distances to test.
+CELL_CUTOFFS = 3
 MAX_CELLS_PER_AXIS = 2**20
 
 
@@ -29,20 +31,21 @@ def close_pairs(placed_sites: DataFrame, cutoff: float, fields: list[str]) -> Da
     Returns the frame, its box, the ``distance``, and the structs ``lig`` and ``prot`` with each site's
     coordinates and ``fields``.
 
-    The box is cut into cells at least twice the cutoff wide. A protein site lies in one cell, and a ligand
+    The box is cut into cells a few cutoffs wide. A protein site lies in one cell, and a ligand
     site is copied to the at most eight that its cutoff sphere touches, so a pair meets once and work grows
     with the number of neighbours only. Cells lie within frames, so none of this shuffles.
     """
     reach = max(cutoff, 0.0) + 1e-9
-    on_ligand = F.col("on_ligand")
+    on_ligand, n_cells, place = F.col("on_ligand"), F.col("n_cells"), F.col("place")
     cells = placed_sites.withColumn("cell", F.lit(0))
     for value, edge in zip(vector(), map(F.col, BOX)):
-        n_cells = F.greatest(F.lit(1), F.least(F.floor(edge / (2 * reach)), F.lit(MAX_CELLS_PER_AXIS)))
-        place = F.pmod(value / edge, F.lit(1.0)) * n_cells
-        radius = F.when(on_ligand, F.least(reach * n_cells / edge, F.lit(0.5))).otherwise(0.0)
-        first, last = F.floor(place - radius), F.floor(place + radius)
-        cells = cells.withColumn("index", F.explode(F.sequence(first, F.least(last, first + n_cells - 1))))
-        cells = cells.withColumn("cell", F.col("cell") * n_cells + F.pmod("index", n_cells))
+        radius = F.when(on_ligand & (n_cells > 1), reach * n_cells / edge).otherwise(0.0)
+        cells = (
+            cells.withColumn("n_cells", clamp(F.floor(edge / (CELL_CUTOFFS * reach)), 1, MAX_CELLS_PER_AXIS))
+            .withColumn("place", (value / edge - F.rint(value / edge)) * n_cells)
+            .withColumn("index", F.explode(F.sequence(F.floor(place - radius), F.floor(place + radius))))
+            .withColumn("cell", F.col("cell") * n_cells + F.pmod("index", n_cells))
+        )
 
     site = F.struct(*XYZ, *fields)
     nearby_ligand = F.collect_list(F.when(on_ligand, site)).over(Window.partitionBy(*FRAME_FIRST, "cell"))
@@ -73,11 +76,8 @@ def gather_hydrogens(placed: DataFrame) -> DataFrame:
 
 def angle_at(vertex: Column, a: Column, b: Column) -> Column:
     """The angle in degrees under which the site ``vertex`` sees the nearest images of the sites ``a`` and ``b``."""
-
-    def point(site: Column) -> Vector:
-        return [site[axis] for axis in XYZ]
-
-    return angle_between(periodic_offset(point(vertex), point(a)), periodic_offset(point(vertex), point(b)))
+    origin = vector_in(vertex)
+    return angle_between(periodic_offset(origin, vector_in(a)), periodic_offset(origin, vector_in(b)))
 
 
 def ligand_contacts(trajectories: Trajectories, ligand_name: str, cutoff: float = CONTACT_DISTANCE) -> DataFrame:

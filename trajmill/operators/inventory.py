@@ -4,6 +4,8 @@ All functions start from :func:`trajmill.sources.folder_tree.system_entries`. A
 many times, from many scans.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def discover_systems(entries: DataFrame) -> DataFrame:
     return systems.where("is_system").drop("is_system")
 
 
-def job_states(entries: DataFrame) -> DataFrame:
+def job_states(entries: DataFrame, jobs: Iterable[str]) -> DataFrame:
     """One row per system and analysis (``job``), from a single aggregation of the listing.
 
     Inputs: ``ready``, the ``missing`` names, the chosen ``structure_file``, and the ``newest_input`` with
@@ -48,7 +50,7 @@ def job_states(entries: DataFrame) -> DataFrame:
     (``attempted``). ``state`` sums it up as one of ``STATES``.
     """
     systems = entries.groupBy(*SYSTEM).agg(
-        F.bool_or(is_system_folder()).alias("is_system"), F.array(*map(_job_summary, REQUIRED_FILES)).alias("jobs")
+        F.bool_or(is_system_folder()).alias("is_system"), F.array(*map(_job_summary, jobs)).alias("jobs")
     )
     state = (
         F.when(F.isnotnull("result_at"), "finished")
@@ -65,8 +67,8 @@ def job_states(entries: DataFrame) -> DataFrame:
 
 
 def pending(states: DataFrame) -> DataFrame:
-    """The :func:`job_states` rows of resumable analyses that have not finished."""
-    return states.where(F.col("job").isin(*MARKER_FILES) & (F.col("state") != "finished"))
+    """The :func:`job_states` rows that have no marker file."""
+    return states.where(F.col("state") != "finished")
 
 
 def status_counts(states: DataFrame, targets: list[str]) -> DataFrame:

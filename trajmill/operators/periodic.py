@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trajmill.functions.geometry import box_shift, minus, named, vector
+from trajmill.functions.geometry import Vector, box_shift, minus, vector
 from trajmill.keys import BOX, FRAME_FIRST, XYZ
 
 
@@ -34,9 +34,8 @@ def make_whole(placed: DataFrame) -> DataFrame:
     )
 
 
-def with_nearest_image(whole: DataFrame, movers: Column, anchors: Column, prefix: str) -> DataFrame:
-    """Add, for the ``movers``, the coordinates of their molecule's image nearest the centre of the ``anchors``."""
-    frame = Window.partitionBy(*FRAME_FIRST)
+def nearest_image(movers: Column, anchor: Vector) -> Vector:
+    """The coordinates shifted by whole box edges so that their molecule's ``movers`` lie nearest ``anchor``."""
     molecule = Window.partitionBy(*FRAME_FIRST, "mol_id")
-    offset = [F.avg(F.when(movers, part)).over(molecule) - F.avg(F.when(anchors, part)).over(frame) for part in vector()]
-    return whole.withColumns(named([F.when(movers, part) for part in minus(vector(), box_shift(offset))], prefix))
+    centre = [F.avg(F.when(movers, part)).over(molecule) for part in vector()]
+    return minus(vector(), box_shift(minus(centre, anchor)))

@@ -25,6 +25,16 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list
     return salted.join(copies, [*on, SALT], how).drop(SALT)
 
 
+def laned_join(big: DataFrame, small: DataFrame, on: list[str], lane: Column) -> DataFrame:
+    """An inner :func:`salted_join` for wide rows: a row of ``small`` is copied only to the lanes that its key uses.
+
+    ``big`` is read twice and should be stored.
+    """
+    salted = big.withColumn(SALT, lane)
+    copies = salted.select(*on, SALT).distinct().join(small, on)
+    return salted.join(copies, [*on, SALT]).drop(SALT)
+
+
 def with_group_aggregate(
     df: DataFrame, keys: list[str], spread_by: list[str], name: str, combine: Callable[..., Column], value: Column
 ) -> DataFrame:

@@ -1,17 +1,15 @@
 """Removing drift and tumbling by fitting every frame's backbone onto a reference structure."""
 
-from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trajmill.batches import group_starts, stack_columns, whole_groups
 from trajmill.functions.chemistry import COMPLEX_GROUP, SELECTION_NAMES
-from trajmill.functions.geometry import named, vector
-from trajmill.keys import ATOM, FRAME, FRAME_FIRST, SYSTEM, XYZ
+from trajmill.functions.geometry import Vector, dot, minus, named, vector
+from trajmill.keys import ATOM, BOX, FRAME, FRAME_FIRST, SYSTEM, XYZ
 from trajmill.operators.periodic import make_whole
 from trajmill.operators.selections import with_group_flags
 from trajmill.operators.skew import salted_join
@@ -21,7 +19,6 @@ from trajmill.session import run_together
 
 MIN_FIT_ATOMS = 3
 REF_XYZ = [f"ref_{axis}" for axis in XYZ]
-FIT_DETAILS = ["time_ps", "is_fit", *REF_XYZ]
 
 
 def reference_structures(trajectories: Trajectories, setup_files: DataFrame) -> DataFrame:
@@ -48,28 +45,59 @@ def reference_structures(trajectories: Trajectories, setup_files: DataFrame) ->
     )
 
 
-def fit_targets(reference: DataFrame, *columns: str) -> DataFrame:
-    """The atoms of the systems that can be fitted, with the coordinates to fit to as ``REF_XYZ``."""
-    return (
-        reference.where(F.col("n_fit") >= MIN_FIT_ATOMS)
-        .withColumnsRenamed(dict(zip(XYZ, REF_XYZ)))
-        .select(*ATOM, "mol_id", "in_complex", "is_fit", *REF_XYZ, *columns)
-    )
-
-
-def fitted_positions(
+def fit_frames(
     trajectories: Trajectories,
     reference: DataFrame,
-    atoms: str = "in_complex",
-    extra_columns: Sequence[str] = (),
+    *aggregates: Column,
     chosen_frames: DataFrame | None = None,
+    backbone_only: bool = False,
 ) -> DataFrame:
-    """Fitted coordinates in every sound frame, or in one chosen frame per system.
+    """One row per sound frame, or per chosen frame, with the rigid motion that best lays it onto the reference.
 
-    ``atoms`` is 'in_complex' or 'is_fit'. ``extra_columns`` may name any of ``FIT_DETAILS``.
+    The motion is held in ``centre``, ``rotation`` and ``ref_centre``, and :func:`moved` applies it. The arrays
+    ``complex`` and ``backbone`` (the fit atoms, with their ``REF_XYZ``) hold the whole, unmoved coordinates; they
+    cost nothing unless they are used. ``aggregates`` may use the coordinates and any column of ``reference``.
+    With ``backbone_only``, all other atoms are dropped as soon as the molecules are whole.
+
+    Spark sums up the nine products that decide a rotation, so Python sees nine numbers per frame and no atoms.
     """
-    whole = make_whole(trajectories.place(fit_targets(reference), chosen_frames)).where(atoms)
-    return superpose(whole, [*FRAME, "atom_id", *XYZ, *extra_columns])
+    targets = (
+        reference.where(F.col("n_fit") >= MIN_FIT_ATOMS)
+        .withColumnsRenamed(dict(zip(XYZ, REF_XYZ)))
+        .drop("frame", "time_ps", *BOX)
+    )
+    whole = make_whole(trajectories.place(targets, chosen_frames)).where("is_fit" if backbone_only else "in_complex")
+
+    def fit_mean(value: Column) -> Column:
+        return F.avg(F.when(F.col("is_fit"), value))
+
+    def centre(prefix: str) -> Column:
+        return F.struct(*[fit_mean(part).alias(axis) for axis, part in named(vector(prefix)).items()])
+
+    covariances = [fit_mean(p * q) - fit_mean(p) * fit_mean(q) for q in vector("ref_") for p in vector()]
+    frames = whole.groupBy(*FRAME_FIRST).agg(
+        *[F.first(name).alias(name) for name in ("time_ps", *BOX)],
+        centre("").alias("centre"),
+        centre("ref_").alias("ref_centre"),
+        F.array(*covariances).alias("rotation"),
+        F.collect_list(F.struct("atom_id", *XYZ)).alias("complex"),
+        F.sort_array(F.collect_list(F.when(F.col("is_fit"), F.struct("atom_id", *XYZ, *REF_XYZ)))).alias("backbone"),
+        *aggregates,
+    )
+    return frames.withColumn("rotation", F.pandas_udf(_best_rotations, "array<double>")("rotation"))
+
+
+def moved(point: Vector) -> Vector:
+    """Apply the motion of a :func:`fit_frames` row to a point of that frame."""
+    centred = minus(point, vector("centre."))
+    rows = [[F.col("rotation")[3 * row + column] for column in range(3)] for row in range(3)]
+    return [dot(row, centred) + shift for row, shift in zip(rows, vector("ref_centre."))]
+
+
+def fitted_positions(frames: DataFrame, *frame_columns: str) -> DataFrame:
+    """Unfold :func:`fit_frames` into one row per complex atom, with its fitted coordinates."""
+    atoms = frames.select(*FRAME, *frame_columns, "centre", "ref_centre", "rotation", F.inline("complex"))
+    return atoms.withColumns(named(moved(vector()))).select(*FRAME, *frame_columns, "atom_id", *XYZ)
 
 
 def anchor_references(reference: DataFrame) -> DataFrame:
@@ -95,45 +123,10 @@ def anchor_references(reference: DataFrame) -> DataFrame:
     )
 
 
-def superpose(whole: DataFrame, columns: list[str], prefixes: Sequence[str] = ("",)) -> DataFrame:
-    """Rotate and shift each frame so that its ``is_fit`` atoms come closest to their ``REF_XYZ``.
-
-    ``whole`` must be partitioned by frame, as placed atoms are; the rows then stream through without a
-    shuffle. The coordinate triples named by ``prefixes`` are moved, and ``columns`` are returned.
-    """
-    needed = whole.select(*dict.fromkeys([*columns, *FRAME, "is_fit", *XYZ, *REF_XYZ]))
-    move = partial(_move_frames, columns=columns, prefixes=prefixes)
-    return needed.sortWithinPartitions(*FRAME_FIRST).mapInArrow(move, whole.select(*columns).schema.toNullable())
-
-
-def _move_frames(batches: Iterator[pa.RecordBatch], columns: list[str], prefixes: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, FRAME):
-        starts = group_starts(batch, FRAME)
-        frame_of = np.repeat(np.arange(len(starts)), np.diff(starts, append=batch.num_rows))
-        is_fit = batch["is_fit"].to_numpy(zero_copy_only=False)
-        rotation, shift = _best_motions(
-            stack_columns(batch, XYZ)[is_fit], stack_columns(batch, REF_XYZ)[is_fit], frame_of[is_fit]
-        )
-        values = dict(zip(batch.column_names, batch.columns))
-        for prefix in prefixes:
-            names = [prefix + axis for axis in XYZ]
-            moved = np.einsum("ni,nij->nj", stack_columns(batch, names), rotation[frame_of]) + shift[frame_of]
-            is_null = batch[names[0]].is_null().to_numpy(zero_copy_only=False)
-            values |= {name: pa.array(part, mask=is_null) for name, part in zip(names, moved.T)}
-        yield pa.record_batch({name: values[name] for name in columns})
-
-
-def _best_motions(moving: np.ndarray, fixed: np.ndarray, frame_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per frame, the proper rotation and the shift for which ``moving @ rotation + shift`` best matches ``fixed``.
-
-    Kabsch, Acta Crystallographica A32 (1976), for all frames of a batch at once.
-    """
-    sizes = np.bincount(frame_of)
-    starts = np.cumsum(sizes) - sizes
-    moving_centre, fixed_centre = (np.add.reduceat(points, starts) / sizes[:, None] for points in (moving, fixed))
-    products = np.einsum("ni,nj->nij", moving - moving_centre[frame_of], fixed - fixed_centre[frame_of])
+def _best_rotations(covariances: pd.Series) -> pd.Series:
+    """The proper rotation for each 3 x 3 covariance of reference and frame (Kabsch, Acta Cryst. A32, 1976)."""
     # An absurd box can overflow the products; that must spoil only its own frame and not the whole batch.
-    left, _, right = np.linalg.svd(np.nan_to_num(np.add.reduceat(products, starts), posinf=0.0, neginf=0.0))
+    matrices = np.nan_to_num(np.stack(covariances), posinf=0.0, neginf=0.0).reshape(-1, 3, 3)
+    left, _, right = np.linalg.svd(matrices)
     left[:, :, 2] *= np.sign(np.linalg.det(left @ right))[:, None]
-    rotation = left @ right
-    return rotation, fixed_centre - np.einsum("fi,fij->fj", moving_centre, rotation)
+    return pd.Series(list((left @ right).reshape(-1, 9)))

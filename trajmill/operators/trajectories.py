@@ -102,15 +102,19 @@ class Trajectories:
         other shuffle. The few copies that frames delivered twice leave are not worth a shuffle of their
         own: they stay, and the per-frame steps that follow drop them.
         """
-        positions, few_systems = self.positions, fits_broadcast(self._census.n_systems)
-        if chosen_frames is not None and few_systems:
-            positions = positions.join(F.broadcast(chosen_frames.select(*FRAME)), FRAME, "left_semi")
-        elif few_systems and not fits_broadcast(self._census.n_atoms):
-            positions = self._within_id_range(atoms)
+        positions = self.positions
+        if not fits_broadcast(self._census.n_atoms):
+            # Solvent is most of a system and is numbered last, so this one bound keeps most of it out of the shuffle.
+            positions = positions.where(F.col("atom_id") <= atoms.agg(F.max("atom_id")).first()[0])
         if self._census.is_flooded:
             positions = positions.distinct()
-        if chosen_frames is not None and not few_systems:
-            positions = positions.join(chosen_frames, FRAME, "left_semi")
+        if chosen_frames is not None:
+            chosen = chosen_frames.select(*FRAME)
+            if fits_broadcast(self._census.n_systems):
+                # Looking up the frame number alone is far cheaper than the whole key and rejects most rows.
+                positions = positions.join(F.broadcast(chosen.select("frame")), "frame", "left_semi")
+                chosen = F.broadcast(chosen)
+            positions = positions.join(chosen, FRAME, "left_semi")
         return place_atoms(positions, atoms, self.sound_frames())
 
     def accepted_positions(self) -> DataFrame:
@@ -137,23 +141,8 @@ class Trajectories:
 
     @cached_property
     def _census(self) -> Row:
-        """The sizes that decide how positions are joined."""
-        systems = self.status().groupBy(*SYSTEM).agg(F.max("n_atoms").alias("n"), F.max("is_flooded").alias("flood"))
-        return systems.agg(
-            F.count("*").alias("n_systems"),
-            F.coalesce(F.sum("n"), F.lit(0)).alias("n_atoms"),
-            F.max("flood").alias("is_flooded"),
-        ).first()
-
-    def _within_id_range(self, atoms: DataFrame) -> DataFrame:
-        """Drop, during the scan, the positions outside each system's range of wanted atom ids.
-
-        Solvent is most of a system and is numbered last, so this spares most of the join's shuffle.
-        """
-        ranges = (
-            atoms.groupBy(*SYSTEM)
-            .agg(F.min("atom_id").alias("low"), F.max("atom_id").alias("high"))
-            .join(self.sound_frames().select(*SYSTEM).distinct(), SYSTEM)
-        )
-        in_range = F.col("atom_id").between(F.col("low"), F.col("high"))
-        return self.positions.join(F.broadcast(ranges), SYSTEM).where(in_range).drop("low", "high")
+        """The facts that decide how positions are joined."""
+        is_flooded = F.max("is_flooded").alias("is_flooded")
+        systems = self.status().groupBy(*SYSTEM).agg(F.max("n_atoms").alias("n_atoms"), is_flooded)
+        n_atoms = F.zeroifnull(F.sum("n_atoms")).alias("n_atoms")
+        return systems.agg(F.count("*").alias("n_systems"), n_atoms, is_flooded).first()

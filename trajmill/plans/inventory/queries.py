@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trajmill.campaign import Campaign
 from trajmill.keys import SYSTEM
+from trajmill.layout import MARKER_FILES, REQUIRED_FILES
 from trajmill.operators import inventory
 from trajmill.sources.solver_logs import decode_lines
 
@@ -15,24 +16,25 @@ def system_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system and analysis, whether its input files are there, which are missing, and its structure file."""
-    states = Campaign.from_tables(spark, data_dir).job_states()
+    states = Campaign.from_tables(spark, data_dir).job_states(*REQUIRED_FILES)
     return states.select(*SYSTEM, "job", "ready", "missing", "structure_file")
 
 
 def pending_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan for a restart: each resumable analysis that a system has not finished, and whether it was tried."""
-    return inventory.pending(Campaign.from_tables(spark, data_dir).job_states()).select(*SYSTEM, "job", "attempted")
+    states = Campaign.from_tables(spark, data_dir).job_states(*MARKER_FILES)
+    return inventory.pending(states).select(*SYSTEM, "job", "attempted")
 
 
 def run_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Progress per target and resumable analysis: systems found, finished, blocked, failed and waiting."""
     campaign = Campaign.from_tables(spark, data_dir)
-    return inventory.status_counts(campaign.job_states(), campaign.targets)
+    return inventory.status_counts(campaign.job_states(*MARKER_FILES), campaign.targets)
 
 
 def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished results that are older than one of their inputs, which a restart would wrongly skip."""
-    return inventory.stale_results(Campaign.from_tables(spark, data_dir).job_states())
+    return inventory.stale_results(Campaign.from_tables(spark, data_dir).job_states(*MARKER_FILES))
 
 
 def solver_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +44,5 @@ def solver_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_run_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For triage, the last thing the solver said in each run that started but did not finish."""
-    states = Campaign.from_tables(spark, data_dir).job_states()
+    states = Campaign.from_tables(spark, data_dir).job_states(*MARKER_FILES)
     return inventory.last_messages(states, solver_log_decode(spark, data_dir))

@@ -10,7 +10,7 @@ from trajmill.keys import ATOM, FRAME, SYSTEM, XYZ
 from trajmill.layout import RMSF_FILES
 from trajmill.operators import covariance, fluctuation, landscape, principal_components, series
 from trajmill.operators.periodic import make_whole
-from trajmill.operators.superposition import FIT_DETAILS, fitted_positions, reference_structures
+from trajmill.operators.superposition import fit_frames, fitted_positions, reference_structures
 from trajmill.operators.trajectories import Trajectories
 from trajmill.scratch import materialize
 from trajmill.sources.xvg import read_finite_series
@@ -38,13 +38,12 @@ def reference_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def superposed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complex in every sound frame, rotated and shifted so that its backbone best matches the reference."""
-    return fitted_positions(*_prepare_fit(spark, data_dir))
+    return fitted_positions(fit_frames(*_prepare_fit(spark, data_dir)))
 
 
 def mean_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average fitted position of every complex atom, and its fluctuation about it."""
-    trajectories, reference = _prepare_fit(spark, data_dir)
-    atoms = fluctuation.atom_fluctuations(fitted_positions(trajectories, reference), reference)
+    atoms = fluctuation.atom_fluctuations(*_prepare_fit(spark, data_dir))
     return atoms.select(*ATOM, *_ATOM_NAMES, "n_frames", *_MEAN_XYZ, "rmsf")
 
 
@@ -90,7 +89,7 @@ def minimum_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     trajectories, reference = _prepare_fit(spark, data_dir)
     points = materialize(_projections(trajectories, reference))
     chosen = landscape.deepest_frames(landscape.with_cells(points, landscape.NOISE_SPREAD))
-    snapshots = fitted_positions(trajectories, reference, extra_columns=["time_ps"], chosen_frames=chosen)
+    snapshots = fitted_positions(fit_frames(trajectories, reference, chosen_frames=chosen), "time_ps")
     return snapshots.join(reference.select(*ATOM, *_ATOM_NAMES), ATOM).select(
         *ATOM, "frame", ps_to_ns().alias("time_ns"), *_ATOM_NAMES, *XYZ
     )
@@ -110,7 +109,7 @@ def _prepare_fit(spark: SparkSession, data_dir: str) -> tuple[Trajectories, Data
 
 
 def _backbone_vectors(trajectories: Trajectories, reference: DataFrame) -> DataFrame:
-    return covariance.frame_vectors(fitted_positions(trajectories, reference, "is_fit", FIT_DETAILS))
+    return covariance.frame_vectors(fit_frames(trajectories, reference, backbone_only=True))
 
 
 def _axes(vectors: DataFrame) -> DataFrame:
