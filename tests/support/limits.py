@@ -30,13 +30,14 @@ CLUSTER_LIKE_CONF = {
 
 @contextmanager
 def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in conf}
     for key, value in conf.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in conf:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 @contextmanager
