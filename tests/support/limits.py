@@ -15,7 +15,7 @@ TINY_LIMITS = {
     "trajmill.operators.principal_components.DIRECT_COORDINATES": 12,
     "trajmill.operators.similarity.HAND_SIZE": 2,
     "trajmill.operators.similarity.LANE_SIZE": 3,
-    "trajmill.operators.skew.BROADCAST_ROWS": 0,
+    "trajmill.skew.BROADCAST_ROWS": 0,
     "trajmill.sources.text_files.CHUNK_LINES": 50,
     "trajmill.streaming.binding_energy.BLOCK_FRAMES": 16,
     "trajmill.streaming.hbonds.BLOCK_POSITIONS": 500,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.limits import session_conf, tiny_limits
 from tests.support.tables import tuples
 from trajmill.operators.ordering import OrderedGroups, consecutive_runs, exact_median
-from trajmill.operators.skew import laned_join, salted_join, with_group_aggregate
+from trajmill.skew import laned_join, salted_join, with_group_aggregate
 
 
 @pytest.fixture(autouse=True)
@@ -40,15 +40,17 @@ def test_sums_and_successors_cross_blocks(rows, cut):
         }
     )
     groups, sums = cut(rows, ["key"], "n"), ["key", "n", "head", "tail", "whole"]
-    assert tuples(groups.with_sums({"head": value}, {"tail": value}, {"whole": value}), *sums) == tuples(expected, *sums)
+    summed = groups.with_sums({"head": value}, {"tail": value}, {"whole": value})
+    assert tuples(summed, *sums) == tuples(expected, *sums)
     assert tuples(groups.with_next("value", "following"), "n", "following") == tuples(expected, "n", "following")
 
 
 def test_runs_are_joined_across_blocks(rows):
     expected = []
-    for _, run in itertools.groupby(enumerate(tuples(rows, "key", "n")), lambda item: (item[1][0], item[1][1] - item[0])):
-        members = [row for _, row in run]
-        expected.append((*members[0], members[-1][1], len(members)))
+    for key, n in tuples(rows, "key", "n"):
+        continues = expected and expected[-1][0] == key and expected[-1][2] == n - 1
+        first = expected.pop()[1] if continues else n
+        expected.append((key, first, n, n - first + 1))
     runs = consecutive_runs(rows, ["key"], "n").selectExpr("key", "first.n AS low", "last.n AS high", "length")
     assert tuples(runs, *runs.columns) == expected
 

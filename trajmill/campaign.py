@@ -13,10 +13,10 @@ from trajmill.layout import PROJECTION_FILES
 from trajmill.operators import inventory
 from trajmill.operators.selections import renumber_map
 from trajmill.operators.series import combine_projections
-from trajmill.operators.skew import fits_broadcast, salted_join
 from trajmill.operators.trajectories import Trajectories
 from trajmill.scratch import new_folder
 from trajmill.settings import ConfigurationError, Settings
+from trajmill.skew import fits_broadcast, salted_join
 from trajmill.sources import folder_tree, pdb, xvg
 from trajmill.sources.schemas import SCHEMAS
 
@@ -46,9 +46,12 @@ class Campaign:
 
     def stream(self, name: str) -> DataFrame:
         """A Parquet table as a stream of its arriving files."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.settings.files_per_batch)
-        # As a glob, the path may name a folder or a single file.
-        return reader.parquet(f"{self._tables_folder(name)}/{{{name}.parquet}}")
+        path = f"{self._tables_folder(name)}/{name}.parquet"
+        # By default Spark would pass over an arriving file whose modification time is a week behind the newest.
+        options = {"maxFilesPerTrigger": self.settings.files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
+        # The file source takes a single file only as a pattern.
+        return reader.parquet(f"{self.settings.tables}/{{{name}.parquet}}" if storage.is_file(path) else path)
 
     @cached_property
     def output(self) -> str:
@@ -67,6 +70,11 @@ class Campaign:
             return sorted(target for target, is_flagged in self._target_flags.items() if is_flagged)
         return sorted(set(self.settings.repair_targets or ()))
 
+    @property
+    def hbond_groups(self) -> tuple[int, int]:
+        """The index groups of receptor and ligand, between which hydrogen bonds are sought."""
+        return self.settings.receptor_group, self.settings.ligand_group
+
     def in_scope(self, df: DataFrame) -> DataFrame:
         """Keep the rows of configured targets and hits. The filter reaches the scan and prunes partitions."""
         return df.where(F.col("target").isin(self.targets) & F.col("hit").startswith(self.settings.hit_prefix))

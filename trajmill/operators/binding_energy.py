@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from trajmill.functions.numeric import is_finite, standard_error, tie_rounded
 from trajmill.keys import FRAME, SYSTEM
 from trajmill.operators.ordering import OrderedGroups
-from trajmill.operators.skew import salted_join
 from trajmill.scratch import materialize
+from trajmill.skew import salted_join
 
 COMPONENTS = ["complex", "receptor", "ligand"]
 TOTAL = "TOTAL"
@@ -85,7 +85,7 @@ def compare_targets(means: DataFrame) -> DataFrame:
     """
 
     def side(suffix: str) -> DataFrame:
-        return means.select("hit", F.col("target").alias(f"target_{suffix}"), F.col("mean_energy").alias(f"energy_{suffix}"))
+        return means.select(*SYSTEM, "mean_energy").toDF(f"target_{suffix}", "hit", f"energy_{suffix}")
 
     target_pair = ["target_a", "target_b"]
     pairs = (

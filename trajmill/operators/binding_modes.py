@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from trajmill.functions.numeric import utc_date
 from trajmill.keys import FRAME, SYSTEM
 from trajmill.operators.occupancy import FEATURE, counted_sets, frame_counts, frame_sets
-from trajmill.operators.skew import salted_join
+from trajmill.operators.ordering import consecutive_runs
 from trajmill.operators.trajectories import frame_headers
+from trajmill.skew import salted_join
 
 # Sketches of 2**14 registers, about 8 kB each, count with a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -21,7 +22,8 @@ def frame_patterns(cells: DataFrame, frames: DataFrame, member: Column) -> DataF
     listed = frame_sets(frames)
     fingerprinted = counted_sets(frame_sets(cells), listed).select(*SYSTEM).distinct()
     patterns = cells.groupBy(*FRAME).agg(F.sort_array(F.collect_set(member)).alias("pattern"))
-    all_frames = frame_headers(frames).join(patterns, FRAME, "left").withColumn("pattern", F.coalesce("pattern", F.array()))
+    all_frames = frame_headers(frames).join(patterns, FRAME, "left")
+    all_frames = all_frames.withColumn("pattern", F.coalesce("pattern", F.array()))
     return salted_join(all_frames, frame_counts(listed).join(fingerprinted, SYSTEM), SYSTEM, ["frame"])
 
 
@@ -41,6 +43,16 @@ def mode_energies(cells: DataFrame, frames: DataFrame, totals: DataFrame) -> Dat
     )
 
 
+def residence_times(cells: DataFrame, frames: DataFrame) -> DataFrame:
+    """Per residue, how often the ligand comes to touch it and for how many consecutive frames it then stays."""
+    touches = cells.select(*FRAME, "residue").distinct().join(frame_headers(frames), FRAME)
+    return (
+        consecutive_runs(touches, [*SYSTEM, "residue"], "frame")
+        .groupBy(*SYSTEM, "residue")
+        .agg(F.count("*").alias("n_visits"), F.avg("length").alias("mean_frames"), F.max("length").alias("max_frames"))
+    )
+
+
 def daily_pattern_counts(cells: DataFrame, frames: DataFrame) -> DataFrame:
     """Per target and UTC day, estimates of the distinct interaction patterns seen that day and so far.
 

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from trajmill.keys import SYSTEM
 from trajmill.operators.binding_energy import mean_energies
-from trajmill.operators.skew import salted_join
 from trajmill.scratch import materialize
-from trajmill.session import shuffle_width
+from trajmill.skew import salted_join, spread
 
 REPLICATES = 1000
 BLOCK_FRAMES = 2048
@@ -28,43 +27,44 @@ def bootstrap_intervals(totals: DataFrame) -> DataFrame:
     means = mean_energies(totals).where(F.col("n_frames") > 1).drop("std_error")
     values = salted_join(totals, means.select(*SYSTEM, "n_frames"), SYSTEM, ["frame"])
     is_short = F.col("n_frames") <= BLOCK_FRAMES
-    width = shuffle_width(totals.sparkSession)
-
-    short_series = (
-        values.where(is_short)
-        .select(*SYSTEM, F.xxhash64(*SYSTEM).alias("seed"), "delta")
-        .repartition(width, "seed")
-        .groupBy(*SYSTEM, "seed")
-        .applyInPandas(_resample_series, "target string, hit string, boot_error double, ci_low double, ci_high double")
+    seed = F.xxhash64(*SYSTEM, F.when(~is_short, F.floor(F.col("frame") / BLOCK_FRAMES)))
+    blocks = (
+        values.withColumn("seed", seed)
+        .transform(spread, "seed")
+        .groupBy(*SYSTEM, "n_frames", "seed")
+        .agg(F.sort_array(F.collect_list("delta")).alias("deltas"))
     )
+
+    resample_series = F.pandas_udf(_resample_series, "boot_error double, ci_low double, ci_high double")
+    short_series = blocks.where(is_short).select(*SYSTEM, resample_series("deltas", "seed").alias("interval"))
+
+    resample_block = F.pandas_udf(_resample_blocks, "total array<double>, n_draws array<bigint>")
     long_series = (
-        values.where(~is_short)
-        .select(*SYSTEM, F.xxhash64(*SYSTEM, F.floor(F.col("frame") / BLOCK_FRAMES)).alias("seed"), "delta")
-        .repartition(width, "seed")
-        .groupBy(*SYSTEM, "seed")
-        .applyInPandas(_resample_block, "target string, hit string, replicate int, n_draws bigint, total double")
+        blocks.where(~is_short)
+        .select(*SYSTEM, resample_block("deltas", "seed").alias("drawn"))
+        .select(*SYSTEM, F.posexplode(F.arrays_zip("drawn.total", "drawn.n_draws")).alias("replicate", "part"))
         .groupBy(*SYSTEM, "replicate")
-        .agg(F.try_divide(F.sum("total"), F.sum("n_draws")).alias("mean"))
+        .agg(F.try_divide(F.sum("part.total"), F.sum("part.n_draws")).alias("mean"))
         .groupBy(*SYSTEM)
         .agg(
             F.stddev_samp("mean").alias("boot_error"),
             *[F.percentile("mean", level).alias(name) for name, level in CONFIDENCE_LEVELS.items()],
         )
     )
-    return means.join(short_series.unionByName(long_series), SYSTEM)
+    return means.join(short_series.select(*SYSTEM, "interval.*").unionByName(long_series), SYSTEM)
+
+
+def _resample_series(series: pd.Series, seeds: pd.Series) -> pd.DataFrame:
+    def interval(values: np.ndarray, seed: int) -> tuple:
+        means = np.random.default_rng(abs(seed)).choice(values, (REPLICATES, len(values))).mean(axis=1)
+        return means.std(ddof=1), *np.quantile(means, list(CONFIDENCE_LEVELS.values()), method="inverted_cdf")
 
+    return pd.DataFrame(map(interval, series, seeds), columns=["boot_error", *CONFIDENCE_LEVELS])
 
-def _resample_series(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    target, hit, seed = key
-    values = np.sort(rows["delta"].to_numpy())
-    means = np.random.default_rng(abs(int(seed))).choice(values, (REPLICATES, len(values))).mean(axis=1)
-    low, high = np.quantile(means, list(CONFIDENCE_LEVELS.values()), method="inverted_cdf")
-    return pd.DataFrame([(target, hit, means.std(ddof=1), low, high)])
 
+def _resample_blocks(blocks: pd.Series, seeds: pd.Series) -> pd.DataFrame:
+    def replicates(values: np.ndarray, seed: int) -> tuple:
+        draws = np.random.default_rng(abs(seed)).poisson(1.0, (REPLICATES, len(values)))
+        return draws @ values, draws.sum(axis=1)
 
-def _resample_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    target, hit, seed = key
-    values = np.sort(rows["delta"].to_numpy())
-    draws = np.random.default_rng(abs(int(seed))).poisson(1.0, (REPLICATES, len(values)))
-    replicates = {"replicate": np.arange(REPLICATES), "n_draws": draws.sum(axis=1), "total": draws @ values}
-    return pd.DataFrame({"target": target, "hit": hit, **replicates})
+    return pd.DataFrame(map(replicates, blocks, seeds), columns=["total", "n_draws"])

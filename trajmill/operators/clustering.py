@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from trajmill.keys import SYSTEM
 from trajmill.operators.landscape import AXES, with_cells
 from trajmill.operators.ordering import top_n
-from trajmill.operators.skew import salted_join
 from trajmill.scratch import materialize
-from trajmill.session import shuffle_width
+from trajmill.skew import salted_join, spread
 
 CLUSTERS = 4
 SAMPLE_PER_CELL = 16
@@ -24,6 +23,8 @@ MAX_STEPS = 300
 # A system has settled when at most this share of its points would change cluster in the next step.
 SETTLED_SHARE = 0.01
 
+_MODEL_SCHEMA = "target string, hit string, means array<struct<pc1 double, pc2 double, size bigint>>"
+
 
 def cluster_points(points: DataFrame) -> DataFrame:
     """Each point's ``cluster_no``, largest cluster first, and the mean of that cluster's points.
@@ -84,10 +85,12 @@ def _label(points: DataFrame, models: DataFrame) -> DataFrame:
     def precedence(mean: Column) -> Column:
         return F.struct((-mean["size"]).alias("size"), *[mean[axis].alias(axis) for axis in AXES])
 
-    numbers = F.transform("means", lambda own: F.size(F.filter("means", lambda mean: precedence(mean) < precedence(own))))
+    def number(own: Column) -> Column:
+        return F.size(F.filter("means", lambda mean: precedence(mean) < precedence(own)))
+
     k = F.col("k")
     return (
-        salted_join(points, models.withColumn("numbers", numbers), SYSTEM, ["time_ps"])
+        salted_join(points, models.withColumn("numbers", F.transform("means", number)), SYSTEM, ["time_ps"])
         .withColumn("k", _nearest("centres")["k"])
         .select(
             *SYSTEM,
@@ -108,9 +111,9 @@ def _starting_centres(points: DataFrame) -> DataFrame:
         .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy(*cell)))
         .join(cell_sizes, cell)
         .select(*SYSTEM, *AXES, (F.col("share") * F.col("cell_size")).alias("weight"))
-        .repartition(shuffle_width(points.sparkSession), *SYSTEM)
+        .transform(spread, *SYSTEM)
         .groupBy(*SYSTEM)
-        .applyInPandas(_best_of_restarts, "target string, hit string, means array<struct<pc1 double, pc2 double, size bigint>>")
+        .applyInPandas(_best_of_restarts, _MODEL_SCHEMA)
     )
 
 

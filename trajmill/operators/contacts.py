@@ -13,9 +13,9 @@ from trajmill.functions.geometry import angle_between, periodic_offset, squared_
 from trajmill.functions.numeric import clamp, ps_to_ns
 from trajmill.keys import ATOM, BOX, FRAME, FRAME_FIRST, SYSTEM, XYZ
 from trajmill.operators.ordering import OrderedGroups, consecutive_runs
-from trajmill.operators.skew import salted_join
 from trajmill.operators.trajectories import Trajectories
 from trajmill.scratch import materialize
+from trajmill.skew import salted_join
 
 # Two atoms within this distance, in nm, are in contact.
 CONTACT_DISTANCE = 0.45
@@ -108,9 +108,8 @@ def interaction_fingerprint(trajectories: Trajectories, interaction_rules: DataF
         .select(*ATOM, "on_ligand", "rules", chemistry.chain_label().alias("label"))
     )
     rule_book = _rule_literals(rules)
-    may_donate = F.exists(
-        "rules", lambda number: rule_book[number]["min_angle"].isNotNull() & (rule_book[number]["ligand_donates"] == on_ligand)
-    )
+    own_rules = F.transform("rules", lambda number: rule_book[number])
+    may_donate = F.exists(own_rules, lambda rule: rule["min_angle"].isNotNull() & (rule["ligand_donates"] == on_ligand))
     placed = gather_hydrogens(trajectories.place(materialize(add_hydrogen_rows(sites, trajectories.atoms, may_donate))))
 
     rule, lig, prot = F.col("rule"), F.col("lig"), F.col("prot")

@@ -13,8 +13,8 @@ from trajmill.keys import FRAME, SYSTEM
 from trajmill.operators.binding_modes import frame_patterns
 from trajmill.operators.occupancy import FEATURE
 from trajmill.operators.ordering import OrderedGroups
-from trajmill.operators.skew import salted_join
 from trajmill.scratch import materialize
+from trajmill.skew import salted_join
 
 PENALTY = 1.0
 

@@ -5,8 +5,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trajmill.operators.skew import with_group_aggregate
 from trajmill.scratch import materialize
+from trajmill.skew import with_group_aggregate
 
 # Graphs that are counted to have at most this many edges are finished by one task each.
 ONE_TASK_EDGES = 500_000
@@ -35,7 +35,8 @@ def _downhill(edges: DataFrame, one: str, other: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on the least node around it."""
     both_ways = edges.toDF("target", "node", "neighbour").union(edges.select("target", "low", "high"))
-    around = with_group_aggregate(both_ways, ["target", "node"], ["neighbour"], "least", F.min, F.least("node", "neighbour"))
+    lesser_end = F.least("node", "neighbour")
+    around = with_group_aggregate(both_ways, ["target", "node"], ["neighbour"], "least", F.min, lesser_end)
     return _downhill(around.where(F.col("neighbour") > F.col("node")), "neighbour", "least")
 
 

@@ -12,8 +12,8 @@ from trajmill.functions.bitsets import bit_of, word_of
 from trajmill.functions.chemistry import without_chain
 from trajmill.functions.numeric import share_exceeds
 from trajmill.keys import SYSTEM
-from trajmill.operators.skew import salted_join
 from trajmill.scratch import materialize
+from trajmill.skew import salted_join
 
 FEATURE = ["residue", "interaction"]
 TOP_CONTACTS = 10
@@ -98,7 +98,7 @@ def top_contacts(renumbered: DataFrame, threshold: float, n: int = TOP_CONTACTS)
     bar = Window.partitionBy(*SYSTEM, "residue")
     below = bar.orderBy("interaction").rowsBetween(Window.unboundedPreceding, -1)
     by_total = Window.partitionBy(*SYSTEM).orderBy(F.desc("n_total"), "residue")
-    colour = F.coalesce(*[F.when(F.col("interaction") == kind, code) for kind, code in COLOURS.items()], F.lit(OTHER_COLOUR))
+    colours = [F.when(F.col("interaction") == kind, code) for kind, code in COLOURS.items()]
     return (
         renumbered.repartition(*SYSTEM)
         .withColumns({"n_below": F.zeroifnull(F.sum("n_present").over(below)), "n_total": F.sum("n_present").over(bar)})
@@ -110,7 +110,7 @@ def top_contacts(renumbered: DataFrame, threshold: float, n: int = TOP_CONTACTS)
             _share("n_total").alias("total"),
             F.dense_rank().over(by_total).alias("residue_rank"),
             _share("n_below").alias("bar_start"),
-            colour.alias("colour"),
+            F.coalesce(*colours, F.lit(OTHER_COLOUR)).alias("colour"),
         )
         .where(F.col("residue_rank") <= n)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajmill.scratch import materialize
+from trajmill.skew import spread
 
 BLOCK = "_block"
 BLOCK_BITS = 10
@@ -58,8 +59,7 @@ class OrderedGroups:
             carried.append(F.coalesce(F.sum(F.sum(value)).over(blocks_passed), F.lit(0)).alias(name))
             completed[name] = F.col(name) + F.sum(value).over(rows_passed)
 
-        blocks = self.rows.groupBy(*self.keys, BLOCK).agg(*carried)
-        return self.rows.join(blocks, [*self.keys, BLOCK]).withColumns(completed).drop(BLOCK)
+        return self._with_block_summary(*carried).withColumns(completed).drop(BLOCK)
 
     def numbered(self) -> DataFrame:
         """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
@@ -70,10 +70,15 @@ class OrderedGroups:
         first_value = F.min_by(column, F.struct(*self.order))
         across = Window.partitionBy(*self.keys).orderBy(BLOCK)
         inside = Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
-        blocks = self.rows.groupBy(*self.keys, BLOCK).agg(F.lead(first_value).over(across).alias(name))
-        joined = self.rows.join(blocks, [*self.keys, BLOCK])
+        joined = self._with_block_summary(F.lead(first_value).over(across).alias(name))
         return joined.withColumn(name, F.coalesce(F.lead(column).over(inside), name)).drop(BLOCK)
 
+    def _with_block_summary(self, *aggregates: Column) -> DataFrame:
+        """Join each row to its block's aggregates, on the shuffle that the windows inside the blocks need anyway."""
+        block = [*self.keys, BLOCK]
+        rows = spread(self.rows, *block)
+        return rows.join(self.rows.groupBy(*block).agg(*aggregates), block, "left")
+
 
 def top_n(df: DataFrame, keys: list[str], order: list[Column | str], n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank``. Spark trims the groups before the shuffle."""

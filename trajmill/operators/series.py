@@ -3,14 +3,16 @@
 Inputs are points as :mod:`trajmill.sources.xvg` reads them.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trajmill.keys import SYSTEM
 from trajmill.layout import PROJECTION_FILES, RMSF_FILES
 from trajmill.operators.ordering import OrderedGroups, consecutive_runs, exact_median
-from trajmill.operators.skew import salted_join
 from trajmill.scratch import materialize
+from trajmill.skew import salted_join
 
 # Slack in ns that lets the two ends of a smoothing window count despite rounding.
 TIME_SLACK = 1e-9
@@ -125,3 +127,18 @@ def combine_projections(points: DataFrame) -> DataFrame:
     ]
     paired = points.groupBy(*SYSTEM, F.col("x").alias("time_ps")).agg(*latest)
     return paired.where(F.isnotnull("pc1") & F.isnotnull("pc2"))
+
+
+def cosine_content(points: DataFrame) -> DataFrame:
+    """How much each system's centred ``pc1`` resembles half a cosine period, and its ``pc2`` a whole one.
+
+    Random diffusion gives exactly those shapes, so a value near 1 means that the run was too short for its
+    components, and thus its landscape, to mean anything (Hess, Phys. Rev. E 65, 2002). Null without spread.
+    """
+    numbered = OrderedGroups.by_value(points, SYSTEM, "time_ps").numbered().where(F.col("group_size") > 2)
+
+    def content(axis: str, half_periods: int) -> Column:
+        wave = F.cos(half_periods * math.pi * (F.col("position") - 0.5) / F.col("group_size"))
+        return F.try_divide(2 * F.covar_pop(axis, wave) ** 2, F.var_pop(axis)).alias(f"cosine_{axis}")
+
+    return numbered.groupBy(*SYSTEM).agg(F.count("*").alias("n_points"), content("pc1", 1), content("pc2", 2))

@@ -20,9 +20,8 @@ from trajmill.keys import SYSTEM
 from trajmill.operators.graph import connected_components
 from trajmill.operators.occupancy import FEATURE
 from trajmill.operators.ordering import top_n
-from trajmill.operators.skew import salted_join, with_group_aggregate
 from trajmill.scratch import materialize
-from trajmill.session import shuffle_width
+from trajmill.skew import salted_join, spread, with_group_aggregate
 
 NEIGHBOURS = 5
 NEIGHBOUR_SIMILARITY = 0.7
@@ -66,15 +65,14 @@ def nearest_hits(profiles: DataFrame, k: int = NEIGHBOURS, threshold: float = NE
         near = best(near.drop("rank").unionByName(_similar(_pairs_in_crowds(seekers, crowded), threshold)))
 
     # A hit's neighbours are among the first k + 1 hits of its own profile and of the k nearest other profiles.
-    delegates = top_n(profiles, _PROFILE, ["hit"], k + 1).select("target", "profile", "hit")
+    delegates = top_n(profiles, _PROFILE, ["hit"], k + 1).select(*_PROFILE, "hit").toDF("target", "other", "neighbour")
     itself = profiles.select(*_PROFILE, F.col("profile").alias("other"), F.lit(1.0).alias("similarity")).distinct()
-    offers = salted_join(
-        near.drop("rank").unionByName(itself), delegates.toDF("target", "other", "neighbour"), ["target", "other"], ["profile"]
-    )
+    offers = salted_join(near.drop("rank").unionByName(itself), delegates, ["target", "other"], ["profile"])
     order = [F.desc("similarity"), "neighbour"]
     shortlists = top_n(offers, _PROFILE, order, k + 1).select(*_PROFILE, "neighbour", "similarity")
     others = salted_join(profiles, shortlists, _PROFILE, ["hit"]).where(F.col("hit") != F.col("neighbour"))
-    return top_n(others, SYSTEM, order, k, "neighbour_rank").select(*SYSTEM, "neighbour_rank", "neighbour", "similarity")
+    nearest = top_n(others, SYSTEM, order, k, "neighbour_rank")
+    return nearest.select(*SYSTEM, "neighbour_rank", "neighbour", "similarity")
 
 
 def families(profiles: DataFrame, mean_energies: DataFrame, threshold: float = FAMILY_SIMILARITY) -> DataFrame:
@@ -160,10 +158,10 @@ def _pairs_in_crowds(seekers: DataFrame, crowded: DataFrame) -> DataFrame:
 def _meet(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Join postings into structs ``a`` and ``b``, on a fixed number of partitions as pairs far outnumber them."""
     a, b = (
-        side.select(*on, F.struct("*").alias(name)).repartition(shuffle_width(side.sparkSession), *on)
+        side.select(*on, F.struct("*").alias(name)).transform(spread, *on)
         for side, name in [(left, "a"), (right, "b")]
     )
-    return a.join(b, on).where(F.col("a.profile") != F.col("b.profile"))
+    return a.join(b.hint("merge"), on).where(F.col("a.profile") != F.col("b.profile"))
 
 
 def _jaccard(n_shared: Column) -> Column:

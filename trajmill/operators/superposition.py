@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from trajmill.functions.chemistry import COMPLEX_GROUP, SELECTION_NAMES
 from trajmill.functions.geometry import Vector, dot, minus, named, vector
-from trajmill.keys import ATOM, BOX, FRAME, FRAME_FIRST, SYSTEM, XYZ
+from trajmill.keys import BOX, FRAME, FRAME_FIRST, SYSTEM, XYZ
 from trajmill.operators.periodic import make_whole
 from trajmill.operators.selections import with_group_flags
-from trajmill.operators.skew import salted_join
 from trajmill.operators.trajectories import Trajectories
 from trajmill.scratch import materialize
 from trajmill.session import run_together
+from trajmill.skew import salted_join
 
 MIN_FIT_ATOMS = 3
 REF_XYZ = [f"ref_{axis}" for axis in XYZ]

@@ -15,8 +15,9 @@ from trajmill.functions.bitsets import bit_of, word_of
 from trajmill.functions.geometry import has_valid_box
 from trajmill.functions.numeric import is_finite
 from trajmill.keys import ATOM, BOX, FRAME, SYSTEM, XYZ
-from trajmill.operators.skew import fits_broadcast, salted_join
+from trajmill.operators.ordering import OrderedGroups
 from trajmill.scratch import materialize
+from trajmill.skew import fits_broadcast, salted_join
 
 # More rows than this for 64 neighbouring atoms of one frame count as a flood of copies.
 FLOOD_ROWS = 512
@@ -57,6 +58,19 @@ def frame_status(atoms: DataFrame, frames: DataFrame, positions: DataFrame) -> D
     return salted_join(with_headers, sizes, SYSTEM, ["frame"], "left").withColumn("status", status)
 
 
+def frame_gaps(status: DataFrame) -> DataFrame:
+    """The stretches of frame numbers between two sound frames, and how many of those frames came but were unsound."""
+    numbered = OrderedGroups.by_number(status.select(*FRAME, "status"), SYSTEM, "frame").numbered()
+    sound = numbered.where(F.col("status") == "sound").select(*FRAME, F.struct("frame", "position").alias("here"))
+    steps = OrderedGroups.by_number(materialize(sound), SYSTEM, "frame").with_next("here", "next")
+    return steps.select(
+        *SYSTEM,
+        (F.col("here.frame") + 1).alias("first_frame"),
+        (F.col("next.frame") - 1).alias("last_frame"),
+        (F.col("next.position") - F.col("here.position") - 1).alias("n_unsound"),
+    ).where(F.col("first_frame") <= F.col("last_frame"))
+
+
 def frame_headers(frames: DataFrame, *columns: str) -> DataFrame:
     """Each frame once, with the given header columns. Repeated headers are copies of each other."""
     return frames.select(*FRAME, *columns).dropDuplicates(FRAME)

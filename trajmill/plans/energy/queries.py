@@ -29,6 +29,11 @@ def energy_frame_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return binding_energy.frame_deltas(Campaign.from_tables(spark, data_dir).table("energy_terms"))
 
 
+def binding_energy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, standard deviation and standard error of each energy term of every system, finished or not."""
+    return binding_energy.term_statistics(energy_frame_deltas(spark, data_dir))
+
+
 def hit_energy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured target's hits, ranked by mean binding energy, with their distance from the best."""
     campaign = Campaign.from_tables(spark, data_dir)

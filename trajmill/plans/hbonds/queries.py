@@ -13,6 +13,13 @@ def hbond_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bonds(Campaign.from_tables(spark, data_dir)).drop("ligand_donates")
 
 
+def hbond_frame_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bonds in each sound frame of every system, finished or not, and how many of them the ligand donates."""
+    campaign = Campaign.from_tables(spark, data_dir)
+    frames = hbonds.searchable_frames(campaign.trajectories, campaign.table("setup_files"), *campaign.hbond_groups)
+    return hbonds.count_per_frame(_bonds(campaign), frames)
+
+
 def hbond_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system, the distribution of how many frames its bonds last without interruption."""
     return hbonds.lifetimes(_bonds(Campaign.from_tables(spark, data_dir)))
@@ -41,8 +48,7 @@ def hbond_series_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bonds(campaign: Campaign) -> DataFrame:
-    groups = (campaign.settings.receptor_group, campaign.settings.ligand_group)
-    return hbonds.trajectory_bonds(campaign.trajectories, campaign.table("setup_files"), *groups)
+    return hbonds.trajectory_bonds(campaign.trajectories, campaign.table("setup_files"), *campaign.hbond_groups)
 
 
 def _stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:

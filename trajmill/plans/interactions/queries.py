@@ -63,6 +63,11 @@ def binding_mode_energies(spark: SparkSession, data_dir: str) -> DataFrame:
     return binding_modes.mode_energies(*_fingerprints(campaign), frame_totals(campaign.table("energy_terms")))
 
 
+def contact_residence_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per residue, the number and length of the ligand's visits, which tell a lasting contact from a flickering one."""
+    return binding_modes.residence_times(*_fingerprints(Campaign.from_tables(spark, data_dir)))
+
+
 def approx_binding_mode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct interaction patterns per target, daily and so far: does sampling still find new ones?"""
     return binding_modes.daily_pattern_counts(*_fingerprints(Campaign.from_tables(spark, data_dir)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trajmill.campaign import Campaign
 from trajmill.jobs import free_energy_landscape
-from trajmill.operators import basins, clustering, landscape
+from trajmill.operators import basins, clustering, landscape, series
 from trajmill.scratch import materialize
 
 
@@ -13,6 +13,11 @@ def pc_series_combine(spark: SparkSession, data_dir: str) -> DataFrame:
     return Campaign.from_tables(spark, data_dir).stored_projections()
 
 
+def pc_cosine_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each system's projections look like random diffusion (near 1), which would void its landscape."""
+    return series.cosine_content(pc_series_combine(spark, data_dir))
+
+
 def free_energy_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free energy of every bin at 300 K, 0 in the fullest. Writes a file of triples per system."""
     return free_energy_landscape.export_stored(Campaign.from_tables(spark, data_dir))

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, epoch_us(written_at) - lag(epoch_us(written_at)) OVER (PARTITION BY target, hit ORDER BY written_at) AS gap
+    SELECT *,
+           epoch_us(written_at) - lag(epoch_us(written_at)) OVER (PARTITION BY target, hit ORDER BY written_at) AS gap
     FROM (SELECT DISTINCT target, hit, frame, written_at FROM traj_frames)
 ), sessions AS (
     SELECT *, count(*) FILTER (gap > 30 * 60e6) OVER (PARTITION BY target, hit ORDER BY written_at) AS session FROM gaps

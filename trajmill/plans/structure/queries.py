@@ -11,7 +11,7 @@ from trajmill.layout import RMSF_FILES
 from trajmill.operators import covariance, fluctuation, landscape, principal_components, series
 from trajmill.operators.periodic import make_whole
 from trajmill.operators.superposition import fit_frames, fitted_positions, reference_structures
-from trajmill.operators.trajectories import Trajectories
+from trajmill.operators.trajectories import Trajectories, frame_gaps
 from trajmill.scratch import materialize
 from trajmill.sources.xvg import read_finite_series
 
@@ -24,6 +24,11 @@ def trajectory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_trajectories(Campaign.from_tables(spark, data_dir))
 
 
+def trajectory_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of missing or unsound frames inside each trajectory: what to fetch again, and what cuts lifetimes."""
+    return frame_gaps(Campaign.from_tables(spark, data_dir).trajectories.status())
+
+
 def whole_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
     """All atoms of all sound frames, with every molecule in one piece and its centre inside the box."""
     trajectories = Campaign.from_tables(spark, data_dir).trajectories

@@ -24,11 +24,6 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Partition count for small inputs that fan out into much work and must not be coalesced."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trajmill.keys import SYSTEM
-from trajmill.session import shuffle_width
+from trajmill.skew import spread
 
 # Standard CSV: quotes are doubled and white space is kept.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -32,7 +32,7 @@ def write_csv_per_group(df: DataFrame, path: str, keys: list[str], order: str, f
     With ``formatted``, the one remaining column holds finished lines, headers included, so that groups
     can have different columns.
     """
-    ordered = df.repartition(shuffle_width(df.sparkSession), *keys).sortWithinPartitions(*keys, order).drop(order)
+    ordered = spread(df, *keys).sortWithinPartitions(*keys, order).drop(order)
     options = _VERBATIM if formatted else CSV_DIALECT | {"header": "true"}
     ordered.write.mode("overwrite").partitionBy(*keys).options(**options).csv(path)
 
@@ -45,7 +45,7 @@ def write_trajectories(positions: DataFrame, path: str, keep_other_systems: bool
     """
     stretch = F.floor(F.col("frame") / FRAMES_PER_FILE)
     (
-        positions.repartition(shuffle_width(positions.sparkSession), *SYSTEM, stretch)
+        spread(positions, *SYSTEM, stretch)
         .sortWithinPartitions(*SYSTEM, "frame", "atom_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_systems else "static")

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a very long run, holds a large share of the rows."""
+"""Keeping tasks balanced when one key, such as a very long run, holds a large share of the rows."""
 
 from collections.abc import Callable
 
@@ -17,12 +17,13 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list
     """Join ``big`` to a table with few rows per key, spreading each key of ``big`` over ``SALTS`` tasks.
 
     The salt is a hash of ``spread_by``, so a retried task salts its rows the same way again. Because both
-    sides get a shuffle of their own, adaptive execution can split a part further, or broadcast ``small``
-    once it has measured it. ``how`` must not keep unmatched rows of ``small``.
+    sides get a shuffle of their own, adaptive execution can split a part further. The join is pinned to
+    sort-merge: the planner's size estimate ignores the copies, so it could broadcast far more than it thinks.
+    ``how`` must not keep unmatched rows of ``small``.
     """
     salted = big.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
     copies = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, SALT], how).drop(SALT)
+    return salted.join(copies.hint("merge"), [*on, SALT], how).drop(SALT)
 
 
 def laned_join(big: DataFrame, small: DataFrame, on: list[str], lane: Column) -> DataFrame:
@@ -32,7 +33,7 @@ def laned_join(big: DataFrame, small: DataFrame, on: list[str], lane: Column) ->
     """
     salted = big.withColumn(SALT, lane)
     copies = salted.select(*on, SALT).distinct().join(small, on)
-    return salted.join(copies, [*on, SALT]).drop(SALT)
+    return salted.join(copies.hint("merge"), [*on, SALT]).drop(SALT)
 
 
 def with_group_aggregate(
@@ -46,7 +47,15 @@ def with_group_aggregate(
     salted = df.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SPARSE_SALTS)))
     parts = salted.groupBy(*keys, SALT).agg(combine(value).alias(name))
     wholes = parts.withColumn(name, combine(name).over(Window.partitionBy(*keys)))
-    return salted.join(wholes, [*keys, SALT]).drop(SALT)
+    return salted.join(wholes, [*keys, SALT], "left").drop(SALT)
+
+
+def spread(df: DataFrame, *by: Column | str) -> DataFrame:
+    """Partition by hash into the session's full number of shuffle partitions.
+
+    For rows that are few in bytes but fan out into much work, which adaptive execution would give to one task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
 def fits_broadcast(n_rows: int) -> bool:

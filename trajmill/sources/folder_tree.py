@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trajmill import layout, storage
 from trajmill.keys import FILE
 from trajmill.scratch import materialize
-from trajmill.session import shuffle_width
+from trajmill.skew import spread
 from trajmill.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def scan(spark: SparkSession, root: str) -> DataFrame:
     entries = spark.createDataFrame([("", True, None, None)], SCHEMAS["file_listing"])
     for depth in range(DEPTH):
         descend = partial(_add_children, root=storage.absolute(root), depth=depth)
-        entries = entries.repartition(shuffle_width(spark), "path").mapInArrow(descend, entries.schema)
+        entries = spread(entries, "path").mapInArrow(descend, entries.schema)
     # Object stores keep no times for folders.
     dated = entries.withColumn("modified_at", F.coalesce("modified_at", F.timestamp_seconds(F.lit(0))))
     return materialize(dated.where(F.col("path") != ""))
@@ -68,7 +68,7 @@ def read_text_table(file_listing: DataFrame, root: str, table: str) -> DataFrame
         system_entries(file_listing)
         .where(in_place & is_wanted)
         .select(*FILE, "modified_at", "path")
-        .repartition(shuffle_width(file_listing.sparkSession), "path")
+        .transform(spread, "path")
         .mapInArrow(partial(_load_contents, root=storage.absolute(root)), SCHEMAS["setup_files"])
     )
     return files.drop("file_name") if table == "decomp_files" else files

@@ -23,8 +23,8 @@ def read_groups(setup_files: DataFrame, group_numbers: Iterable[int] | None = No
     files = latest_versions(setup_files.where(F.col("file_name") == INDEX_FILE), SYSTEM)
     # The added line break makes piece 0 the text before the first header, even if there is none.
     pieces = F.split(F.concat(F.lit("\n"), "content"), f"{LINE_START}(?={_HEADER})")
-    groups = files.select(*SYSTEM, F.posexplode(pieces).alias("piece", "text")).withColumn("group_no", F.col("piece") - 1)
-    groups = groups.where(F.col("group_no") >= 0)
+    groups = files.select(*SYSTEM, F.posexplode(pieces).alias("piece", "text"))
+    groups = groups.where(F.col("piece") > 0).withColumn("group_no", F.col("piece") - 1)
     if group_numbers is not None:
         groups = groups.where(F.col("group_no").isin(*group_numbers))
     tokens = F.regexp_extract_all(F.regexp_replace("text", r"\A[^\r\n]*+", ""), F.lit(_ATOM_ID), 0)

@@ -7,7 +7,7 @@ one file therefore add no bottleneck, and they reuse the shuffle that picks the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trajmill.session import shuffle_width
+from trajmill.skew import spread
 
 CHUNK_LINES = 2048
 
@@ -34,6 +34,6 @@ def spread_lines(files: DataFrame, keep: list[str], lines: Column) -> DataFrame:
     dealt = (
         files.select(*keep, lines.alias("lines"))
         .select(*keep, F.inline(chunks))
-        .repartition(shuffle_width(files.sparkSession), *keep, "start")
+        .transform(spread, *keep, "start")
     )
     return numbered_lines(dealt, keep, F.col("chunk"), F.col("start"))

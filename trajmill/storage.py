@@ -29,6 +29,12 @@ def exists(location: str) -> bool:
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
 
+def is_file(location: str) -> bool:
+    """Whether there is a file, as opposed to a folder or nothing."""
+    filesystem, path = locate(location)
+    return filesystem.get_file_info(path).is_file
+
+
 def child_names(location: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is missing."""
     filesystem, path = locate(location)

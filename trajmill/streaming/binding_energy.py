@@ -45,12 +45,7 @@ def running_energies(energy_terms: DataFrame, folder: str) -> LiveTable:
     current = rows.groupBy(*BLOCK).applyInPandasWithState(
         _keep_latest, rows.schema.toNullable(), STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-
-    def apply(batch: DataFrame) -> None:
-        touched = blocks.apply(_summarize_blocks(materialize(batch))).select(*SYSTEM).distinct()
-        systems.apply(_roll_up(blocks.read(touched)))
-
-    return LiveTable.from_updates(current, folder, apply, systems.read)
+    return LiveTable.from_partials(current, folder, blocks, SYSTEM, _roll_up, systems, prepare=_summarize_blocks)
 
 
 def _keep_latest(_block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -62,8 +57,9 @@ def _keep_latest(_block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupSt
     yield rows
 
 
-def _summarize_blocks(rows: DataFrame) -> DataFrame:
+def _summarize_blocks(batch: DataFrame) -> DataFrame:
     """Per block, its ``terms`` and the moments of the *full* frames, those that have all of these terms."""
+    rows = materialize(batch)
     seen = rows.groupBy(*BLOCK).agg(
         F.collect_set(F.when(is_addend(), F.col("term"))).alias("terms"),
         F.size(F.collect_set("frame")).alias("n_frames"),

@@ -26,12 +26,7 @@ def residue_occupancy(cells: DataFrame, frames: DataFrame, folder: str) -> LiveT
     sets = UpsertTable(spark, f"{folder}/frame_sets", SETS_SCHEMA, [*SYSTEM, "residue", "word"])
     occupancy = SystemTable(spark, f"{folder}/occupancy", SCHEMA)
     sightings = cells.select(*FRAME, "residue").unionByName(frames.select(*FRAME), allowMissingColumns=True)
-
-    def apply(batch: DataFrame) -> None:
-        touched = sets.apply(batch).select(*SYSTEM).distinct()
-        occupancy.apply(_measure(sets.read(touched)))
-
-    return LiveTable.from_updates(frame_sets(sightings, "residue"), folder, apply, occupancy.read)
+    return LiveTable.from_partials(frame_sets(sightings, "residue"), folder, sets, SYSTEM, _measure, occupancy)
 
 
 def _measure(sets: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Live tables over arriving frame headers: hourly throughput, and the stops and restarts of simulations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from trajmill.functions.bitsets import bit_of, word_of
 from trajmill.functions.geometry import has_valid_box
 from trajmill.functions.numeric import MICROS_PER_MINUTE, floor_time
-from trajmill.keys import FRAME, SYSTEM
+from trajmill.keys import SYSTEM
 from trajmill.sinks.change_tables import SystemTable, UpsertTable
 from trajmill.streaming.live_table import LiveTable
 
@@ -16,31 +17,31 @@ SESSION_SCHEMA = (
     "target string, hit string, started_at timestamp, ended_at timestamp, n_frames bigint, "
     "first_frame bigint, last_frame bigint"
 )
+HOUR_SETS_SCHEMA = "target string, hit string, hour_start timestamp, word bigint, bits bigint, bad_box_bits bigint"
+SLOT_SCHEMA = f"{SESSION_SCHEMA}, slot timestamp, word bigint"
 
 
 def hourly_throughput(frames: DataFrame, folder: str) -> LiveTable:
     """Per target and UTC hour: the frames written, the systems that wrote them and the frames with a bad box.
 
-    A stream cannot count distinct values, so each header yields two events, "this frame" and "this system in
-    this hour" (without a frame number), and each event passes the deduplication once.
+    The state holds each system's frames of an hour as bit sets, and the hours that have news are counted anew.
     """
-    events = frames.select(
-        *SYSTEM,
-        floor_time("written_at", 60).alias("hour_start"),
-        F.explode(F.array("frame", F.lit(None))).alias("frame"),
-        has_valid_box().alias("has_valid_box"),
+    hour = ["target", "hour_start"]
+    sets = UpsertTable(frames.sparkSession, f"{folder}/frame_sets", HOUR_SETS_SCHEMA, [*hour, "hit", "word"])
+    hours = UpsertTable(frames.sparkSession, f"{folder}/hours", HOUR_SCHEMA, hour)
+    updates = _by_interval(frames, 60, "hour_start").agg(
+        F.bit_or(bit_of("frame")).alias("bits"),
+        F.bit_or(F.when(has_valid_box(), 0).otherwise(bit_of("frame"))).alias("bad_box_bits"),
     )
-    hours = (
-        events.dropDuplicates([*FRAME, "hour_start"])
-        .groupBy("target", "hour_start")
-        .agg(
-            F.count("frame").alias("n_frames"),
-            F.count_if(F.isnull("frame")).alias("n_systems"),
-            F.count_if(F.isnotnull("frame") & ~F.col("has_valid_box")).alias("n_bad_box"),
+
+    def count(current: DataFrame) -> DataFrame:
+        return current.groupBy(*hour).agg(
+            F.sum(F.bit_count("bits")).alias("n_frames"),
+            F.count_distinct("hit").alias("n_systems"),
+            F.sum(F.bit_count("bad_box_bits")).alias("n_bad_box"),
         )
-    )
-    table = UpsertTable(frames.sparkSession, f"{folder}/hours", HOUR_SCHEMA, ["target", "hour_start"])
-    return LiveTable.from_updates(hours, folder, table.apply, table.read)
+
+    return LiveTable.from_partials(updates, folder, sets, hour, count, hours)
 
 
 def run_sessions(frames: DataFrame, folder: str, gap_minutes: int = SESSION_GAP_MINUTES) -> LiveTable:
@@ -48,43 +49,36 @@ def run_sessions(frames: DataFrame, folder: str, gap_minutes: int = SESSION_GAP_
 
     Spark's session windows need a watermark to emit changes, and would gather a system's frames in one task.
     Here frames are summed up in time slots as long as the gap, within which no session can end, and the
-    sessions of each system that has news are rebuilt from its few slots. A late frame can so merge two.
+    sessions of each system that has news are rebuilt from its few slots. A late frame can thus merge two.
     """
-    spark = frames.sparkSession
-    slots = UpsertTable(spark, f"{folder}/slots", f"{SESSION_SCHEMA}, slot timestamp", [*SYSTEM, "slot"])
-    sessions = SystemTable(spark, f"{folder}/sessions", SESSION_SCHEMA)
-    slot_updates = (
-        frames.select(*FRAME, "written_at")
-        .dropDuplicates(FRAME)
-        .groupBy(*SYSTEM, floor_time("written_at", gap_minutes).alias("slot"))
-        .agg(
-            F.min("written_at").alias("started_at"),
-            F.max("written_at").alias("ended_at"),
-            F.count("*").alias("n_frames"),
-            F.min("frame").alias("first_frame"),
-            F.max("frame").alias("last_frame"),
-        )
+    slots = UpsertTable(frames.sparkSession, f"{folder}/slots", SLOT_SCHEMA, [*SYSTEM, "slot", "word"])
+    sessions = SystemTable(frames.sparkSession, f"{folder}/sessions", SESSION_SCHEMA)
+    updates = _by_interval(frames, gap_minutes, "slot").agg(
+        F.min("written_at").alias("started_at"),
+        F.max("written_at").alias("ended_at"),
+        F.bit_count(F.bit_or(bit_of("frame"))).alias("n_frames"),
+        F.min("frame").alias("first_frame"),
+        F.max("frame").alias("last_frame"),
     )
 
-    def apply(batch: DataFrame) -> None:
-        touched = slots.apply(batch).select(*SYSTEM).distinct()
-        sessions.apply(_merge_slots(slots.read(touched), gap_minutes))
-
-    return LiveTable.from_updates(slot_updates, folder, apply, sessions.read)
-
-
-def _merge_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    in_time = Window.partitionBy(*SYSTEM).orderBy("slot")
-    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_time))
-    return (
-        slots.withColumn("is_restart", pause > gap_minutes * MICROS_PER_MINUTE)
-        .withColumn("session", F.count_if("is_restart").over(in_time))
-        .groupBy(*SYSTEM, "session")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_frames").alias("n_frames"),
-            F.min("first_frame").alias("first_frame"),
-            F.max("last_frame").alias("last_frame"),
-        )
+    def split_at_pauses(current: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy(*SYSTEM).orderBy("slot")
+        pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_time))
+        restarts = _combine(current, "slot").withColumn("is_restart", pause > gap_minutes * MICROS_PER_MINUTE)
+        return _combine(restarts.withColumn("session", F.count_if("is_restart").over(in_time)), "session")
+
+    return LiveTable.from_partials(updates, folder, slots, SYSTEM, split_at_pauses, sessions)
+
+
+def _by_interval(frames: DataFrame, minutes: int, name: str) -> GroupedData:
+    return frames.groupBy(*SYSTEM, floor_time("written_at", minutes).alias(name), word_of("frame").alias("word"))
+
+
+def _combine(stretches: DataFrame, by: str) -> DataFrame:
+    return stretches.groupBy(*SYSTEM, by).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_frames").alias("n_frames"),
+        F.min("first_frame").alias("first_frame"),
+        F.max("last_frame").alias("last_frame"),
     )
