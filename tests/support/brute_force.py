@@ -16,11 +16,9 @@ from trajmill.keys import BOX, FRAME, SYSTEM, XYZ
 def fit_motion(moving: np.ndarray, fixed: np.ndarray):
     """The best rigid motion as a function of points, from the quaternion that minimises the residual."""
     p, q = moving - moving.mean(0), fixed - fixed.mean(0)
-    form = np.zeros((4, 4))
-    for difference, total in zip(p - q, p + q):
-        term = np.block([[0, -difference], [difference[:, None], np.cross(total, np.eye(3))]])
-        form += term.T @ term
-    w, *v = np.linalg.eigh(form).eigenvectors[:, 0]
+    terms = np.zeros((len(p), 4, 4))
+    terms[:, 0, 1:], terms[:, 1:, 0], terms[:, 1:, 1:] = q - p, p - q, np.cross((p + q)[:, None], np.eye(3))
+    w, *v = np.linalg.eigh(np.einsum("nki,nkj->ij", terms, terms)).eigenvectors[:, 0]
 
     def move(points: np.ndarray) -> np.ndarray:
         centred = points - moving.mean(0)

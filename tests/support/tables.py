@@ -57,7 +57,8 @@ class SqlResults:
     """DuckDB over a folder of campaign tables."""
 
     def __init__(self, folder: Path):
-        self._connection = duckdb.connect(config={"threads": 2})
+        self._connection = duckdb.connect()
+        self._results: dict[str, pa.Table] = {}
         self._connection.sql("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = folder / f"{name}.parquet"
@@ -65,7 +66,10 @@ class SqlResults:
 
     def arrow(self, name: str) -> pa.Table:
         """A table, or the result of the SQL file of that name."""
-        return self._connection.sql(f"FROM {name}" if name in SCHEMAS else sql_statement(name)).to_arrow_table()
+        if name not in self._results:
+            statement = f"FROM {name}" if name in SCHEMAS else sql_statement(name)
+            self._results[name] = self._connection.sql(statement).to_arrow_table()
+        return self._results[name]
 
     def __getitem__(self, name: str) -> pd.DataFrame:
         return self.arrow(name).to_pandas()

@@ -13,8 +13,18 @@ from pytest import approx
 
 from tests.support.tables import SqlResults, assert_same_rows
 from trajmill.campaign import Campaign
-from trajmill.jobs import binding_energy, free_energy_landscape, hbond_series, ingest, overview, rmsf, whole_campaign
+from trajmill.jobs import (
+    binding_energy,
+    free_energy_landscape,
+    hbond_series,
+    ingest,
+    models,
+    overview,
+    rmsf,
+    whole_campaign,
+)
 from trajmill.keys import BOX, FRAME, SYSTEM, XYZ
+from trajmill.plans.structure.queries import superposed_positions
 
 
 def read_csv(path: Path) -> list[list[str]]:
@@ -106,7 +116,7 @@ def test_every_series_is_exported_but_only_pending_ones_are_computed(spark, odd_
     again = hbond_series.run(Campaign.from_tables(spark, odd_dir, output=str(output)))
     assert_same_rows(again.rows.toArrow(), sql.arrow("hbond_series_job"))
     assert system_files(output / "HBonds") == before
-    assert again.counts["exported"] == series.ngroups
+    assert (again.counts["new"], again.counts["exported"]) == (0, series.ngroups)
 
 
 def test_a_run_for_one_selection_leaves_the_others_alone(spark, odd_dir, output):
@@ -139,6 +149,7 @@ def test_a_restart_skips_finished_waves_and_ends_like_an_unbroken_run(spark, odd
         "skipped": status["n_finished"],
         "blocked": status["n_blocked"],
         "failed": status["n_failed"] + status["n_waiting"] - n_computed,
+        "new": n_computed - len(first_wave),
     }
 
 
@@ -182,3 +193,26 @@ def test_the_scorecard_is_written_only_if_it_has_rows(spark, odd_dir, sql, tmp_p
     expected = sql["hit_scorecard"].sort_values(SYSTEM)
     assert header == list(expected.columns)
     assert [[*line[:2], int(line[-1])] for line in lines] == expected[[*SYSTEM, "n_results"]].values.tolist()
+
+
+def test_the_stored_shared_components_reproduce_the_projections(spark, odd_dir, tmp_path):
+    projected = models.learn_shared_components(Campaign.from_tables(spark, odd_dir, output=str(tmp_path)))
+    model = pd.read_parquet(tmp_path / "SharedComponents/axes").set_index("target").loc["T1"]
+    one_frame = f"target = 'T1' AND hit = '{model['anchor_hit']}' AND frame = 3"
+    places = np.array(superposed_positions(spark, odd_dir).where(one_frame).select("atom_id", *XYZ).collect())
+    mean = pd.DataFrame(list(model["mean_structure"])).set_index("atom_id")
+    displacement = (pd.DataFrame(places[:, 1:], places[:, 0], XYZ).loc[mean.index] - mean).to_numpy().ravel()
+    row = projected.where(one_frame).first()
+    assert (displacement @ model["axis1"], displacement @ model["axis2"]) == approx((row.pc1, row.pc2))
+
+
+def test_quarantined_lines_match_the_reports(spark, odd_dir, sql, tmp_path):
+    campaign = Campaign.from_tables(spark, odd_dir, output=str(tmp_path))
+    ingest.salvage_series(campaign)
+    ingest.audit_decompositions(campaign)
+    stored = {path.name: len(pd.read_parquet(path)) for path in (tmp_path / "Ingest").iterdir()}
+    assert stored == {
+        "series_points": sql["xvg_series_salvage"]["n_points"].sum(),
+        "rejected_series_lines": sql["xvg_series_salvage"]["n_bad"].sum(),
+        "rejected_decomposition_lines": sql["decomp_file_audit"]["n_bad_lines"].sum(),
+    }

@@ -72,8 +72,11 @@ def compute_pending(
     schema: str,
     compute: Callable[[Campaign, SystemTable], DataFrame],
     describe_markers: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Finish the ready systems that have no marker file yet, and return the rows of all that this job has finished.
+) -> JobResult:
+    """Finish the ready systems that have no marker file yet, and :func:`report` on all.
+
+    The rows and the 'computed' count cover every system that this job has finished, in this or an earlier
+    run, as after an unbroken one. The count 'new' says how many of them this run did.
 
     Per wave of systems, ``compute`` writes the side files, applies its rows to the results table and returns
     them; only then are the marker files written. So a marker vouches for everything else, and a system
@@ -81,18 +84,20 @@ def compute_pending(
     """
     folder = job_folder(campaign, job)
     results = SystemTable(campaign.spark, table_path(campaign, job), schema)
-    parts = []
+    parts, n_new = [], 0
+    pending = states
     if storage.exists(folder):
-        states = materialize(states.withColumn("has_marker", file_exists(folder, system_path(MARKER_FILES[job]))))
-        parts.append(results.read(states.where("has_marker").select(*SYSTEM)))
-        states = states.where(~F.col("has_marker"))
-    pending = states.where(F.col("ready") & (F.col("state") != "finished"))
+        probed = materialize(states.withColumn("has_marker", file_exists(folder, system_path(MARKER_FILES[job]))))
+        parts.append(results.read(probed.where("has_marker").select(*SYSTEM)))
+        pending = probed.where(~F.col("has_marker"))
+    pending = pending.where(F.col("ready") & (F.col("state") != "finished"))
 
     n_waves = campaign.settings.waves
     for wave in range(n_waves):
         systems = pending.where(F.pmod(F.xxhash64(*SYSTEM), F.lit(n_waves)) == wave)
         if n_systems := systems.count():
             parts.append(compute(campaign.only(systems, n_systems), results))
-            n_finished = write_files(folder, describe_markers(parts[-1]))
-            log.info("%s: wave %d of %d finished %d systems", job, wave + 1, n_waves, n_finished)
-    return reduce(DataFrame.unionByName, parts) if parts else results.read().limit(0)
+            n_new += write_files(folder, describe_markers(parts[-1]))
+            log.info("%s: %d new systems finished after wave %d of %d", job, n_new, wave + 1, n_waves)
+    rows = reduce(DataFrame.unionByName, parts) if parts else results.read().limit(0)
+    return JobResult(rows, report(campaign, job, states, rows) | {"new": n_new})

@@ -29,12 +29,13 @@ def learn_shared_components(campaign: Campaign) -> DataFrame:
     """Learn two principal components from all runs of a target, and return every frame's place on that common map.
 
     Writes ``<output>/SharedComponents/axes``. A target's row there holds all that is needed to place later
-    frames: the ``atoms`` to fit them to, the ``mean`` offset from those, and ``axis1`` and ``axis2``.
+    frames: the ``atoms`` to fit them to, the ``mean_structure``, and ``axis1`` and ``axis2``.
     """
     keys, trajectories = ["target"], campaign.trajectories
     reference = anchor_references(reference_structures(trajectories, campaign.table("setup_files")))
     vectors = materialize(covariance.frame_vectors(fit_frames(trajectories, reference, backbone_only=True)))
     axes = principal_components.principal_axes(materialize(covariance.covariance_tiles(vectors, keys)), keys)
     anchors = covariance.fit_atom_lists(reference.where(F.col("hit") == F.col("anchor_hit")), [*keys, "anchor_hit"])
-    model = write_table(anchors.join(axes, keys), f"{campaign.output}/SharedComponents/axes")
+    model = anchors.join(axes, keys).withColumn("mean_structure", principal_components.mean_structure())
+    model = write_table(model, f"{campaign.output}/SharedComponents/axes")
     return principal_components.project(vectors, model, keys, "anchor_hit").drop("time_ns")

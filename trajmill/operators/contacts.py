@@ -14,7 +14,6 @@ from trajmill.functions.numeric import clamp, ps_to_ns
 from trajmill.keys import ATOM, BOX, FRAME, FRAME_FIRST, SYSTEM, XYZ
 from trajmill.operators.ordering import OrderedGroups, consecutive_runs
 from trajmill.operators.trajectories import Trajectories
-from trajmill.scratch import materialize
 from trajmill.skew import salted_join
 
 # Two atoms within this distance, in nm, are in contact.
@@ -31,9 +30,9 @@ def close_pairs(placed_sites: DataFrame, cutoff: float, fields: list[str]) -> Da
     Returns the frame, its box, the ``distance``, and the structs ``lig`` and ``prot`` with each site's
     coordinates and ``fields``.
 
-    The box is cut into cells a few cutoffs wide. A protein site lies in one cell, and a ligand
-    site is copied to the at most eight that its cutoff sphere touches, so a pair meets once and work grows
-    with the number of neighbours only. Cells lie within frames, so none of this shuffles.
+    The box is cut into cells a few cutoffs wide. A protein site lies in one cell, and a ligand site is copied
+    to the at most eight that its cutoff sphere touches, so a pair meets once and work grows with the number
+    of neighbours only. Cells lie within frames, so none of this shuffles.
     """
     reach = max(cutoff, 0.0) + 1e-9
     on_ligand, n_cells, place = F.col("on_ligand"), F.col("n_cells"), F.col("place")
@@ -110,7 +109,8 @@ def interaction_fingerprint(trajectories: Trajectories, interaction_rules: DataF
     rule_book = _rule_literals(rules)
     own_rules = F.transform("rules", lambda number: rule_book[number])
     may_donate = F.exists(own_rules, lambda rule: rule["min_angle"].isNotNull() & (rule["ligand_donates"] == on_ligand))
-    placed = gather_hydrogens(trajectories.place(materialize(add_hydrogen_rows(sites, trajectories.atoms, may_donate))))
+    sites = trajectories.store_selection(add_hydrogen_rows(sites, trajectories.atoms, may_donate))
+    placed = gather_hydrogens(trajectories.place(sites))
 
     rule, lig, prot = F.col("rule"), F.col("lig"), F.col("prot")
     hydrogens = F.when(rule["ligand_donates"], lig["hydrogens"]).otherwise(prot["hydrogens"])

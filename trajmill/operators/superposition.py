@@ -1,7 +1,5 @@
 """Removing drift and tumbling by fitting every frame's backbone onto a reference structure."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +12,6 @@ from trajmill.operators.periodic import make_whole
 from trajmill.operators.selections import with_group_flags
 from trajmill.operators.trajectories import Trajectories
 from trajmill.scratch import materialize
-from trajmill.session import run_together
 from trajmill.skew import salted_join
 
 MIN_FIT_ATOMS = 3
@@ -32,12 +29,9 @@ def reference_structures(trajectories: Trajectories, setup_files: DataFrame) ->
     selections = {f"in_{name}": group_no for group_no, name in SELECTION_NAMES.items()}
     flagged = with_group_flags(trajectories.atoms.drop("roles"), setup_files, in_complex=COMPLEX_GROUP, **selections)
     reaches_complex = F.bool_or("in_complex").over(Window.partitionBy(*SYSTEM, "mol_id"))
-    atoms, sound_frames = run_together(
-        flagged.sparkSession,
-        partial(materialize, flagged.withColumn("needed", reaches_complex).where("needed").drop("needed")),
-        trajectories.sound_frames,
-    )
-    time_zero = sound_frames.groupBy(*SYSTEM).agg(F.min_by("frame", F.struct(F.abs("time_ps"), "frame")).alias("frame"))
+    atoms = trajectories.store_selection(flagged.withColumn("needed", reaches_complex).where("needed").drop("needed"))
+    nearest_zero = F.min_by("frame", F.struct(F.abs("time_ps"), "frame")).alias("frame")
+    time_zero = trajectories.sound_frames().groupBy(*SYSTEM).agg(nearest_zero)
     return materialize(
         make_whole(trajectories.place(atoms, time_zero))
         .withColumn("is_fit", F.col("in_complex") & F.col("in_backbone"))
@@ -79,12 +73,12 @@ def fit_frames(
         *[F.first(name).alias(name) for name in ("time_ps", *BOX)],
         centre("").alias("centre"),
         centre("ref_").alias("ref_centre"),
-        F.array(*covariances).alias("rotation"),
+        F.array(*covariances).alias("products"),
         F.collect_list(F.struct("atom_id", *XYZ)).alias("complex"),
         F.sort_array(F.collect_list(F.when(F.col("is_fit"), F.struct("atom_id", *XYZ, *REF_XYZ)))).alias("backbone"),
         *aggregates,
     )
-    return frames.withColumn("rotation", F.pandas_udf(_best_rotations, "array<double>")("rotation"))
+    return frames.withColumn("rotation", F.pandas_udf(_best_rotations, "array<double>")("products")).drop("products")
 
 
 def moved(point: Vector) -> Vector:

@@ -6,7 +6,7 @@ analyses use sound frames only.
 """
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from trajmill.functions.numeric import is_finite
 from trajmill.keys import ATOM, BOX, FRAME, SYSTEM, XYZ
 from trajmill.operators.ordering import OrderedGroups
 from trajmill.scratch import materialize
+from trajmill.session import run_together
 from trajmill.skew import fits_broadcast, salted_join
 
 # More rows than this for 64 neighbouring atoms of one frame count as a flood of copies.
@@ -81,8 +82,9 @@ def place_atoms(positions: DataFrame, atoms: DataFrame, headers: DataFrame) -> D
 
     The frame is the unit of work: its size depends on the molecule and not on the length of the run, so
     the longest run spreads over all tasks. Later windows and aggregations within a frame need no shuffle.
+    A partition has few headers, so they are hashed, which spares sorting the positions twice.
     """
-    return positions.join(atoms, ATOM).repartition(*FRAME).join(headers, FRAME)
+    return positions.join(atoms, ATOM).repartition(*FRAME).join(headers.hint("shuffle_hash"), FRAME)
 
 
 class Trajectories:
@@ -109,6 +111,11 @@ class Trajectories:
         status = None if self._status is None else keep(self._status)
         return Trajectories(keep(self.atoms), keep(self.frames), keep(self.positions), status)
 
+    def store_selection(self, atoms: DataFrame) -> DataFrame:
+        """Materialize a table of atoms for :meth:`place`, while the validation that it needs runs alongside."""
+        stored, _ = run_together(atoms.sparkSession, partial(materialize, atoms), lambda: self._census)
+        return stored
+
     def place(self, atoms: DataFrame, chosen_frames: DataFrame | None = None) -> DataFrame:
         """The rows of ``atoms`` in every sound frame, with coordinates, time and box (see :func:`place_atoms`).
 
@@ -120,6 +127,8 @@ class Trajectories:
         if not fits_broadcast(self._census.n_atoms):
             # Solvent is most of a system and is numbered last, so this one bound keeps most of it out of the shuffle.
             positions = positions.where(F.col("atom_id") <= atoms.agg(F.max("atom_id")).first()[0])
+            # A topology compresses so well that the planner, which goes by file size, might still broadcast it.
+            atoms = atoms.hint("shuffle_hash")
         if self._census.is_flooded:
             positions = positions.distinct()
         if chosen_frames is not None:

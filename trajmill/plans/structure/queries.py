@@ -16,7 +16,6 @@ from trajmill.scratch import materialize
 from trajmill.sources.xvg import read_finite_series
 
 _ATOM_NAMES = ["atom_name", "resname", "resid"]
-_MEAN_XYZ = [f"mean_{axis}" for axis in XYZ]
 
 
 def trajectory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def superposed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average fitted position of every complex atom, and its fluctuation about it."""
     atoms = fluctuation.atom_fluctuations(*_prepare_fit(spark, data_dir))
-    return atoms.select(*ATOM, *_ATOM_NAMES, "n_frames", *_MEAN_XYZ, "rmsf")
+    return atoms.select(*ATOM, *_ATOM_NAMES, "n_frames", "mean_x", "mean_y", "mean_z", "rmsf")
 
 
 def rmsd_gyration_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def principal_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two dominant collective motions of each backbone, atom by atom, with their share of the variance."""
     trajectories, reference = _prepare_fit(spark, data_dir)
     axes = _axes(_backbone_vectors(trajectories, reference))
-    return principal_components.axes_by_atom(axes, reference, SYSTEM).drop(*_MEAN_XYZ)
+    return principal_components.axes_by_atom(axes, reference, SYSTEM)
 
 
 def pc_projections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ SALT = "_salt"
 SALTS = 32
 SPARSE_SALTS = 1024
 
-# Most rows of a narrow table that may be broadcast: some tens of megabytes.
-BROADCAST_ROWS = 500_000
+# Most rows of a narrow table that may be broadcast: about a hundred megabytes once hashed.
+BROADCAST_ROWS = 1_000_000
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list[str], how: str = "inner") -> DataFrame:
