@@ -1,17 +1,14 @@
 """Running binding energy per system, from solver rows that arrive piecemeal and get corrected."""
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trajmill.keys import FRAME, SYSTEM
 from trajmill.operators.binding_energy import frame_totals, is_addend
 from trajmill.sinks.change_tables import UpsertTable
 from trajmill.streaming.live_table import LiveTable
-from trajmill.streaming.state import STATE_SCHEMA, load_rows, save_rows
+from trajmill.streaming.state import with_held_rows
 
 BLOCK_FRAMES = 512
 
@@ -41,19 +38,12 @@ def running_energies(energy_terms: DataFrame, folder: str) -> LiveTable:
         "energy",
         F.unix_micros("computed_at").alias("computed_at"),
     )
-    current = rows.groupBy(*BLOCK).applyInPandasWithState(
-        _keep_latest, rows.schema.toNullable(), STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    current = with_held_rows(rows, BLOCK, _latest_values, release=lambda held: (held, held))
     return LiveTable.from_partials(current, folder, blocks, SYSTEM, _roll_up, systems, prepare=_summarize_blocks)
 
 
-def _keep_latest(_block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = load_rows(state)
-    for arrived in arrivals:
-        rows = pd.concat([rows, arrived]).sort_values("computed_at")
-        rows = rows.drop_duplicates(["frame", "component", "term"], keep="last")
-    save_rows(state, rows)
-    yield rows
+def _latest_values(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values("computed_at").drop_duplicates(["frame", "component", "term"], keep="last")
 
 
 def _summarize_blocks(rows: DataFrame) -> DataFrame:
