@@ -71,7 +71,7 @@ def test_intermediate_tables_go_to_the_configured_checkpoint_folder(spark):
     assert all(storage.locate(path)[1].startswith(shared) for path in stored.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "k8s://https://head:443"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -55,7 +55,7 @@ def term_statistics(deltas: DataFrame) -> DataFrame:
     """Mean, sample standard deviation and standard error of each system's terms."""
     return deltas.groupBy(*SYSTEM, "term").agg(
         F.count("*").alias("n_frames"),
-        F.avg("delta").alias("mean_delta"),
+        _mean_delta().alias("mean_delta"),
         F.stddev_samp("delta").alias("std_dev"),
         standard_error("delta").alias("std_error"),
     )
@@ -64,7 +64,7 @@ def term_statistics(deltas: DataFrame) -> DataFrame:
 def mean_energies(totals: DataFrame) -> DataFrame:
     """Each system's ``n_frames``, ``mean_energy`` and ``std_error``."""
     return totals.groupBy(*SYSTEM).agg(
-        F.count("*").alias("n_frames"), F.avg("delta").alias("mean_energy"), standard_error("delta").alias("std_error")
+        F.count("*").alias("n_frames"), _mean_delta().alias("mean_energy"), standard_error("delta").alias("std_error")
     )
 
 
@@ -151,6 +151,12 @@ def approx_quantiles(deltas: DataFrame) -> DataFrame:
     return sketched.withColumns({name: F.col("quantiles")[i] for i, name in enumerate(QUANTILES)}).drop("quantiles")
 
 
+def _mean_delta() -> Column:
+    """Aggregate: deltas are summed as decimals, which no row order can change, unless one is absurdly large."""
+    exact = F.col("delta").try_cast(f"decimal(18, {DELTA_DECIMALS})")
+    return F.when(F.count(exact) == F.count("*"), F.sum(exact).cast("double") / F.count("*")).otherwise(F.avg("delta"))
+
+
 def _complete_frames(energy_terms: DataFrame, keys: list[str]) -> DataFrame:
     """Frames with a valid value for each component and each term of their group, so that no gap counts as 0."""
 

@@ -90,13 +90,14 @@ def stale_results(states: DataFrame) -> DataFrame:
 def last_messages(states: DataFrame, log_lines: DataFrame) -> DataFrame:
     """For each run that started but did not finish, its number of non-empty log lines and the last of them."""
     run = [*SYSTEM, "job"]
+    moment = F.when(F.col("message") != "", F.struct("logged_at", "log_id"))
     last_words = (
-        log_lines.where(F.col("message") != "")
+        log_lines.withColumn("moment", moment)
         .groupBy(*run)
         .agg(
-            F.count("*").alias("n_lines"),
-            F.max("logged_at").alias("last_logged_at"),
-            F.max_by("message", F.struct("logged_at", "log_id")).alias("last_message"),
+            F.count("moment").alias("n_lines"),
+            F.max("moment.logged_at").alias("last_logged_at"),
+            F.max_by("message", "moment").alias("last_message"),
         )
     )
     return pending(states).where("attempted").select(*run).join(last_words, run, "left").fillna(0, ["n_lines"])

@@ -3,6 +3,9 @@
 *Cells* have one row per frame, ``ligand``, ``residue`` and ``interaction`` that is present. *Frames* list
 every frame that was analysed, with or without interactions. Both may hold repeated rows, and cells of
 unlisted frames don't count. Counts stay integers until the end, so that thresholds and ties are exact.
+
+Frames are aggregated away first. What remains per system or target is bounded by the protein's residues
+times the interaction types, so the windows and joins that follow stay small however long a run is.
 """
 
 from pyspark.sql import Column, DataFrame, Window

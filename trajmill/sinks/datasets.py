@@ -45,7 +45,7 @@ def write_trajectories(positions: DataFrame, path: str, keep_other_systems: bool
     """
     stretch = F.floor(F.col("frame") / FRAMES_PER_FILE)
     (
-        spread(positions, *SYSTEM, stretch)
+        positions.repartition(*SYSTEM, stretch)
         .sortWithinPartitions(*SYSTEM, "frame", "atom_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_systems else "static")

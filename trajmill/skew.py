@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 SALTS = 32
 SPARSE_SALTS = 1024
+TASKS_PER_CORE = 2
 
 # Most rows of a narrow table that may be broadcast: about a hundred megabytes once hashed.
 BROADCAST_ROWS = 1_000_000
@@ -51,11 +52,15 @@ def with_group_aggregate(
 
 
 def spread(df: DataFrame, *by: Column | str) -> DataFrame:
-    """Partition by hash into the session's full number of shuffle partitions.
+    """Partition by hash over all cores, or over all shuffle partitions if the cluster grows on demand.
 
     For rows that are few in bytes but fan out into much work, which adaptive execution would give to one task.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    spark = df.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        n_partitions = min(n_partitions, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return df.repartition(n_partitions, *by)
 
 
 def fits_broadcast(n_rows: int) -> bool:

@@ -65,8 +65,9 @@ def _intact_text() -> Column:
 
 
 def _points(lines: DataFrame) -> DataFrame:
-    values = {
-        "x": number_value(F.regexp_extract("line", r"\A\s*+(\S++)", 1)),
-        "y": number_value(F.regexp_extract("line", r"\A\s*+\S++\s++(\S++)", 1)),
-    }
-    return lines.where(F.col("line").rlike(rf"\A{_POINT}")).withColumns(values).drop("line")
+    point = F.struct(
+        number_value(F.regexp_extract("line", r"\A\s*+(\S++)", 1)).alias("x"),
+        number_value(F.regexp_extract("line", r"\A\s*+\S++\s++(\S++)", 1)).alias("y"),
+    )
+    # Unlike a projection, a generator keeps later filters on x and y from parsing the line again.
+    return lines.where(F.col("line").rlike(rf"\A{_POINT}")).select("*", F.inline(F.array(point))).drop("line")
