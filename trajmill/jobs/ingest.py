@@ -78,16 +78,16 @@ class EnergyStore:
 
     def load(self, batch: DataFrame) -> None:
         """Insert the batch's new keys, update those it has a newer valid value for, and quarantine invalid rows."""
-        judged = batch.withColumn("reason", rejection_reason())
+        checked = batch.withColumn("reason", rejection_reason())
         latest = (
-            judged.where(F.isnull("reason"))
+            checked.where(F.isnull("reason"))
             .groupBy(*self._key)
             .agg(F.max_by("energy", "computed_at").alias("energy"), F.max("computed_at").alias("computed_at"))
         )
         run_together(
             batch.sparkSession,
             partial(self.energies.apply, latest),
-            partial(self.rejected.apply, judged.where(F.isnotnull("reason")).distinct()),
+            partial(self.rejected.apply, checked.where(F.isnotnull("reason")).distinct()),
         )
 
 
