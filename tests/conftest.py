@@ -11,6 +11,7 @@ from trajmill.session import build_session
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="folder in TEST_DATA_DIR on which the queries are checked")
+    parser.addoption("--dirt-seed", default=1, type=int, help="seed of the made-up dirty campaign")
 
 
 @pytest.fixture(scope="session")
@@ -37,5 +38,5 @@ def data_dir(request) -> Path:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> Path:
-    return write_odd_campaign(tmp_path_factory.mktemp("odd_campaign"))
+def odd_dir(request, tmp_path_factory) -> Path:
+    return write_odd_campaign(tmp_path_factory.mktemp("odd_campaign"), request.config.getoption("--dirt-seed"))

@@ -38,7 +38,7 @@ RULES = [
 ]
 
 
-def write_odd_campaign(folder: Path, seed: int = 1) -> Path:
+def write_odd_campaign(folder: Path, seed: int) -> Path:
     rng = random.Random(seed)
     atoms, frames, positions, setup_files = [], [], [], []
     for system in SYSTEMS:

@@ -12,6 +12,7 @@ import pytest
 from pytest import approx
 
 from tests.support.tables import SqlResults, assert_same_rows
+from trajmill import storage
 from trajmill.campaign import Campaign
 from trajmill.jobs import (
     binding_energy,
@@ -216,3 +217,21 @@ def test_quarantined_lines_match_the_reports(spark, odd_dir, sql, tmp_path):
         "rejected_series_lines": sql["xvg_series_salvage"]["n_bad"].sum(),
         "rejected_decomposition_lines": sql["decomp_file_audit"]["n_bad_lines"].sum(),
     }
+
+
+def test_a_job_that_writes_into_the_campaigns_own_tree_does_not_double_its_series(spark, odd_dir, sql, tmp_path):
+    files = {f"T1/{hit}/{name}": "" for hit in ("Hit1", "Hit2") for name in ("md.tpr", "md_fit.xtc", "index.ndx")}
+    indexes = sql["setup_files"].query("target == 'T1' and hit == 'Hit1' and file_name == 'index.ndx'")
+    files["T1/Hit1/index.ndx"] = indexes.sort_values("modified_at")["content"].iloc[-1]
+    files["HBonds/T1/Hit2/total_hbonds.xvg"] = "0.0 3\n0.1 4\n"
+    for name, content in files.items():
+        storage.write_text(str(tmp_path / name), content)
+
+    first, second = (
+        hbond_series.run(Campaign.from_tables(spark, odd_dir, root=str(tmp_path), output=str(tmp_path))) for _ in "12"
+    )
+
+    assert (first.counts["new"], first.counts["skipped"]) == (1, 1)
+    assert second.counts == first.counts | {"new": 0}
+    n_frames = len(sql["hbond_frame_counts"].query("target == 'T1' and hit == 'Hit1'"))
+    assert dict(second.rows.groupBy("hit").count().collect()) == {"Hit1": n_frames, "Hit2": 2}

@@ -101,6 +101,23 @@ def test_clusters_survive_outliers_copies_and_a_constant_axis(spark):
     error_bounds.conformation_clusters(clusters, {"pc_series_combine": points.toPandas()})
 
 
+def test_lloyd_steps_recover_from_useless_starting_centres(spark, monkeypatch):
+    places = np.random.default_rng(0).normal(size=(40, 2)) + np.repeat([(0, 0), (90, 0), (0, 400), (2000, 0)], 10, 0)
+    points = spark.createDataFrame([(*HIT, float(i), *place) for i, place in enumerate(places.tolist())], POINTS)
+    same_place = spark.createDataFrame([(*HIT, [(0.0, 0.0, 0)] * 4)], clustering._MODEL_SCHEMA)
+    monkeypatch.setattr(clustering, "_starting_centres", lambda _: same_place)
+    clusters = clustering.cluster_points(points).toPandas()
+    centres = clusters.groupby("cluster_no")[["centre_pc1", "centre_pc2"]].first().to_numpy()
+    nearest = np.square(places[:, None] - centres).sum(2).argmin(1)
+    assert len(centres) == 4 and clusters.sort_values("time_ps")["cluster_no"].tolist() == nearest.tolist()
+
+
+def test_the_largest_finite_points_can_be_clustered(spark):
+    places = [(1.7e308, 1.7e308), (-1.7e308, -1.7e308), (1e200, 0.0), (0.0, 0.0), (1.0, 1.0)]
+    points = spark.createDataFrame([(*HIT, float(i), *place) for i, place in enumerate(places)], POINTS)
+    assert tuples(clustering.cluster_points(points).where("cluster_no = 0"), "centre_pc1") == [(0.5,), (0.5,)]
+
+
 def test_the_energy_model_predicts_held_out_frames_without_seeing_them(spark):
     present = np.random.default_rng(0).random((1000, 3)) < 0.5
     energies = present @ [-4.0, -1.0, 2.0] - 20

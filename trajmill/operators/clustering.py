@@ -4,6 +4,8 @@ Starting centres come from many restarts on a weighted sample of bounded size. L
 each a join and an aggregation, then run until the system has settled.
 """
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +25,7 @@ MAX_STEPS = 300
 # A system has settled when at most this share of its points would change cluster in the next step.
 SETTLED_SHARE = 0.01
 
-_MODEL_SCHEMA = "target string, hit string, means array<struct<pc1 double, pc2 double, size bigint>>"
+_MODEL_SCHEMA = "target string, hit string, centres array<struct<pc1 double, pc2 double, size bigint>>"
 
 
 def cluster_points(points: DataFrame) -> DataFrame:
@@ -31,17 +33,13 @@ def cluster_points(points: DataFrame) -> DataFrame:
 
     Systems with fewer distinct points than clusters are left out. ``points`` is read several times.
     """
-    # In each step, ``centres`` decide who belongs where, and ``means`` are the averages that result.
-    moving = _starting_centres(points).withColumn("centres", F.col("means"))
-    settled = None
-    for step in range(MAX_STEPS):
-        state = materialize(_lloyd_step(points, moving))
-        is_settled = F.col("is_settled") & F.lit(step > 0)
-        newly_settled = state.where(is_settled).select(*SYSTEM, "previous.*")
-        settled = newly_settled if settled is None else settled.unionByName(newly_settled)
-        moving = state.where(~is_settled).select(*SYSTEM, "centres", "means")
-        if step > 0 and moving.isEmpty():
-            return _label(points, settled)
+    centres, settled = _starting_centres(points), []
+    for _ in range(MAX_STEPS):
+        models = materialize(_with_verdict(points, _with_means(points, centres)))
+        settled.append(models.where("is_settled"))
+        centres = models.where(~F.col("is_settled")).select(*SYSTEM, F.col("means").alias("centres"))
+        if centres.isEmpty():
+            return _label(points, reduce(DataFrame.unionByName, settled))
     raise ArithmeticError("The clusters did not settle.")
 
 
@@ -55,29 +53,32 @@ def _nearest(centres: str) -> Column:
     return F.least(*map(option, range(CLUSTERS)))
 
 
-def _lloyd_step(points: DataFrame, models: DataFrame) -> DataFrame:
-    """Regroup the points around ``means``, and report whether the ``previous`` grouping was already stable."""
-    assigned = salted_join(points, models, SYSTEM, ["time_ps"]).withColumns(
-        {"was": _nearest("centres")["k"], "now": _nearest("means")}
-    )
+def _with_means(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """One Lloyd step: the ``centres`` decide who belongs where; ``means`` are the resulting averages and sizes."""
 
     def mean_of(k: int) -> Column:
-        is_member = F.col("now.k") == k
+        is_member = F.col("nearest.k") == k
         # A cluster that has lost all its points starts again at the point that is served worst.
-        worst = F.max_by(F.struct(*AXES), F.struct("now.distance", *AXES))
+        worst = F.max_by(F.struct(*AXES), F.struct("nearest.distance", *AXES))
         place = [F.coalesce(F.avg(F.when(is_member, F.col(axis))), worst[axis]).alias(axis) for axis in AXES]
         return F.struct(*place, F.count_if(is_member).alias("size"))
 
-    updates = assigned.groupBy(*SYSTEM).agg(
-        F.array(*map(mean_of, range(CLUSTERS))).alias("new_means"),
-        F.avg((F.col("was") != F.col("now.k")).cast("int")).alias("moved_share"),
+    return (
+        salted_join(points, centres, SYSTEM, ["time_ps"])
+        .withColumn("nearest", _nearest("centres"))
+        .groupBy(*SYSTEM)
+        .agg(F.first("centres").alias("centres"), F.array(*map(mean_of, range(CLUSTERS))).alias("means"))
     )
-    return models.join(updates, SYSTEM).select(
-        *SYSTEM,
-        ((F.col("moved_share") <= SETTLED_SHARE) & (F.array_min("means.size") > 0)).alias("is_settled"),
-        F.struct("centres", "means").alias("previous"),
-        F.col("means").alias("centres"),
-        F.col("new_means").alias("means"),
+
+
+def _with_verdict(points: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``is_settled``: no cluster is empty, and hardly a point is nearer another mean than its own."""
+    moved_share = F.avg((_nearest("centres")["k"] != _nearest("means")["k"]).cast("int"))
+    is_settled = (moved_share <= SETTLED_SHARE) & (F.array_min(F.first("means")["size"]) > 0)
+    return (
+        salted_join(points, models, SYSTEM, ["time_ps"])
+        .groupBy(*SYSTEM)
+        .agg(F.first("centres").alias("centres"), F.first("means").alias("means"), is_settled.alias("is_settled"))
     )
 
 
@@ -123,8 +124,10 @@ def _best_of_restarts(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
     sample = sample.sort_values(AXES)
     places, weights = (sample["pc1"] + 1j * sample["pc2"]).to_numpy(), sample["weight"].to_numpy()
     random = np.random.default_rng(0)
-    _, centres = min((_weighted_kmeans(places, weights, random) for _ in range(RESTARTS)), key=lambda result: result[0])
-    return pd.DataFrame([(*key, [{"pc1": centre.real, "pc2": centre.imag, "size": 0} for centre in centres])])
+    # At a quarter of the scale, which is exact, no distance between finite points can overflow.
+    results = [_weighted_kmeans(places / 4, weights / weights.sum(), random) for _ in range(RESTARTS)]
+    _, centres = min(results, key=lambda result: result[0])
+    return pd.DataFrame([(*key, [{"pc1": centre.real, "pc2": centre.imag, "size": 0} for centre in 4 * centres])])
 
 
 def _weighted_kmeans(places: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> tuple[float, np.ndarray]:

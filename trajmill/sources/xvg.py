@@ -46,17 +46,19 @@ def salvage_series(xvg_files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def salvage_report(xvg_files: DataFrame, points: DataFrame, bad_lines: DataFrame) -> DataFrame:
     """Per file, what :func:`salvage_series` found and how many points the strict reader would lose."""
-    rows = (
-        xvg_files.select(*FILE)
-        .unionByName(points, allowMissingColumns=True)
-        .unionByName(bad_lines.withColumnRenamed("line_no", "bad_line_no"), allowMissingColumns=True)
+    kept = points.groupBy(*FILE).agg(F.count("*").alias("n_points"), F.count_if("recovered").alias("n_recovered"))
+    dropped = bad_lines.groupBy(*FILE).agg(
+        F.count("*").alias("n_bad"),
+        F.min("line_no").alias("first_bad_line"),
+        F.min_by("line", "line_no").alias("first_bad_text"),
     )
-    return rows.groupBy(*FILE).agg(
-        F.count("recovered").alias("n_points"),
-        F.count("bad_line_no").alias("n_bad"),
-        F.min("bad_line_no").alias("first_bad_line"),
-        F.min_by("line", "bad_line_no").alias("first_bad_text"),
-        F.count_if("recovered").alias("n_recovered"),
+    return (
+        xvg_files.select(*FILE)
+        .distinct()
+        .join(kept, FILE, "left")
+        .join(dropped, FILE, "left")
+        .fillna(0, ["n_points", "n_bad", "n_recovered"])
+        .select(*FILE, "n_points", "n_bad", "first_bad_line", "first_bad_text", "n_recovered")
     )
 
 
