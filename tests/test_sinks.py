@@ -11,7 +11,7 @@ from tests.support.tables import tuples
 from trajmill import scratch, storage
 from trajmill.sinks import change_tables
 from trajmill.sinks.change_tables import SystemTable, UpsertTable
-from trajmill.sinks.named_files import csv_file, file_exists, system_path, write_files
+from trajmill.sinks.named_files import csv_file, file_exists, in_chunks, system_path, text_file, write_files
 
 SCHEMA = "target string, hit string, n int, text string"
 
@@ -32,6 +32,13 @@ def test_csv_files_read_back_exactly_and_stay_inside_their_folder(spark, tmp_pat
     assert rows.where(file_exists(folder, system_path("a.csv"))).count() == rows.count()
 
 
+def test_a_long_file_is_the_same_when_joined_in_chunks(spark, tmp_path):
+    lines = text_file(spark.range(-5000, 20_000).repartition(4), F.lit("long.txt"), "id", F.concat("id", F.lit("丝")))
+    assert in_chunks(lines).count() < 10
+    write_files(str(tmp_path), in_chunks(lines))
+    assert (tmp_path / "long.txt").read_text(encoding="utf-8").split() == [f"{n}丝" for n in range(-5000, 20_000)]
+
+
 def test_a_failed_write_leaves_the_old_file_and_no_draft(tmp_path):
     path = tmp_path / "result"
     storage.write_text(str(path), "old")

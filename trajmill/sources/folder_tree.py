@@ -98,7 +98,7 @@ def _load_contents(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.
         for row, path in enumerate(batch["path"].to_pylist()):
             try:
                 content = storage.read_text(f"{root}/{path}")
-            except (FileNotFoundError, PermissionError, UnicodeDecodeError) as error:
+            except (OSError, UnicodeDecodeError) as error:
                 log.warning("Cannot read %s: %s", path, error)
                 content = None
             yield batch.slice(row, 1).drop_columns("path").append_column("content", pa.array([content], pa.string()))
