@@ -25,6 +25,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """Name a fresh shared folder for data that only this process needs. It is removed when the process ends."""
+    return f"{_intermediates_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a shared Parquet table and return that table.
 
@@ -33,7 +38,7 @@ def materialize(df: DataFrame) -> DataFrame:
     The table lives until this process ends.
     """
     spark = df.sparkSession
-    path = f"{_intermediates_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = intermediate_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
