@@ -4,11 +4,16 @@ import atexit
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trajmill import storage
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
@@ -26,8 +31,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def intermediate_folder(spark: SparkSession) -> str:
-    """Name a fresh shared folder for data that only this process needs. It is removed when the process ends."""
-    return f"{_intermediates_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
+    """Name a fresh shared folder for data that only this process needs.
+
+    It is removed when the :func:`working_scope` around it ends, or else when the process does.
+    """
+    folder = f"{_intermediates_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def working_scope() -> Iterator[list[DataFrame]]:
+    """On leaving, remove the intermediates made inside, but for those that the DataFrames put in the list read."""
+    made, results = [], []
+    outer, token = _made_in_scope.get(), _made_in_scope.set(made)
+    try:
+        yield results
+    finally:
+        _made_in_scope.reset(token)
+        still_read = {name for result in results for path in result.inputFiles() for name in path.split("/")}
+        for folder in made:
+            if folder.rpartition("/")[2] not in still_read:
+                storage.remove_own_folder(folder)
+            elif outer is not None:
+                outer.append(folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -35,7 +63,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and, unlike an RDD checkpoint, keeps column
     pruning and tells the planner the true size when it chooses between a broadcast and a shuffle.
-    The table lives until this process ends.
+    The table lives as long as an :func:`intermediate_folder` does.
     """
     spark = df.sparkSession
     path = intermediate_folder(spark)
@@ -52,11 +80,5 @@ def _local_folder() -> str:
 def _intermediates_folder(parent: str) -> str:
     """A uniquely named folder that belongs to this process alone and is removed when it ends."""
     own_folder = f"{parent}/intermediates-{uuid.uuid4().hex}"
-
-    def remove_own_folder() -> None:
-        if storage.exists(own_folder):
-            filesystem, path = storage.locate(own_folder)
-            filesystem.delete_dir(path)
-
-    atexit.register(remove_own_folder)
+    atexit.register(storage.remove_own_folder, own_folder)
     return own_folder

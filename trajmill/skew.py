@@ -9,26 +9,32 @@ SALT = "_salt"
 SALTS = 32
 SPARSE_SALTS = 1024
 TASKS_PER_CORE = 2
+INPUT_BYTES_PER_TASK = 4 << 20
 
 # Most rows of a narrow table that may be broadcast: about a hundred megabytes once hashed.
 BROADCAST_ROWS = 1_000_000
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list[str], how: str = "inner") -> DataFrame:
-    """Join ``big`` to a table with few rows per key, spreading each key of ``big`` over ``SALTS`` tasks.
+def skew_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` to a table with few rows per key, spreading each heavy key of ``big`` over many tasks.
 
-    The salt is a hash of ``spread_by``, so a retried task salts its rows the same way again. Because both
-    sides get a shuffle of their own, adaptive execution can split a part further. The join is pinned to
-    sort-merge: the planner's size estimate ignores the copies, so it could broadcast far more than it thinks.
+    Adaptive execution splits just the heavy keys, and copies ``small`` for these alone, but only if both sides
+    have a shuffle of their own that nothing later relies on. A salt column with a single value sees to that.
+    Where adaptive execution is off, as in a stream's batches, every key gets ``SALTS`` salts instead. They are
+    hashes of ``spread_by``, so a retried task salts its rows the same way again.
     ``how`` must not keep unmatched rows of ``small``.
     """
-    salted = big.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-    copies = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, SALT], how).drop(SALT)
+    switches = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
+    is_adaptive = all(big.sparkSession.conf.get(switch).lower() == "true" for switch in switches)
+    n_salts = 1 if is_adaptive else SALTS
+    salted = big.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)).cast("int"))
+    copies = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    # The planner's size estimate ignores the copies, so it could broadcast far more than it thinks.
+    return salted.join(copies if is_adaptive else copies.hint("merge"), [*on, SALT], how).drop(SALT)
 
 
 def laned_join(big: DataFrame, small: DataFrame, on: list[str], lane: Column) -> DataFrame:
-    """An inner :func:`salted_join` for wide rows: a row of ``small`` is copied only to the lanes that its key uses.
+    """An inner :func:`skew_join` for wide rows: a row of ``small`` is copied only to the lanes that its key uses.
 
     ``big`` is read twice and should be stored.
     """
@@ -43,7 +49,7 @@ def with_group_aggregate(
     """Add ``combine(value)`` over each group, like a window would, without gathering the group in one task.
 
     ``combine`` must be applicable to its own results, as ``min``, ``max`` and ``sum`` are. Unlike
-    :func:`salted_join` this copies nothing for small groups, so it suits tables with very many keys.
+    :func:`skew_join` this copies nothing for small groups, so it suits tables with very many keys.
     """
     salted = df.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SPARSE_SALTS)))
     parts = salted.groupBy(*keys, SALT).agg(combine(value).alias(name))
@@ -52,17 +58,24 @@ def with_group_aggregate(
 
 
 def spread(df: DataFrame, *by: Column | str) -> DataFrame:
-    """Partition by hash over all cores, or over all shuffle partitions if the cluster grows on demand.
+    """Partition by hash over all cores at least, and over more tasks as the input grows, up to the shuffle partitions.
 
     For rows that are few in bytes but fan out into much work, which adaptive execution would give to one task.
     """
     spark = df.sparkSession
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
-        n_partitions = min(n_partitions, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return df.repartition(n_partitions, *by)
+    wanted = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, _input_bytes(df) // INPUT_BYTES_PER_TASK)
+    return df.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *by)
 
 
 def fits_broadcast(n_rows: int) -> bool:
     """Whether a narrow table with this counted number of rows may be broadcast."""
     return n_rows <= BROADCAST_ROWS
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """The size of the tables that a plan reads. Spark's estimate for the plan itself multiplies at every join."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+
+
+salted_join = skew_join

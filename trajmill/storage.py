@@ -41,6 +41,13 @@ def child_names(location: str) -> list[str]:
     return sorted(entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True)))
 
 
+def remove_own_folder(location: str) -> None:
+    """Remove a folder that this process has made itself, if it is there."""
+    if exists(location):
+        filesystem, path = locate(location)
+        filesystem.delete_dir(path)
+
+
 @contextmanager
 def atomic_output(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Open ``path`` for writing so that readers see the old file or the whole new one, never a part.
@@ -54,10 +61,10 @@ def atomic_output(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFil
     try:
         with stream:
             yield stream
+        filesystem.move(draft, path)
     except BaseException:
         filesystem.delete_file(draft)
         raise
-    filesystem.move(draft, path)
 
 
 def write_text(location: str, text: str) -> None:
