@@ -71,7 +71,8 @@ def mark_suspects(texts: DataFrame, fingerprint_bits: int) -> DataFrame:
 
     inboxes = intermediate_folder(texts.sparkSession)
     sent.join(answers, ["sender", "owner"]).repartition("sender").write.partitionBy("sender").parquet(inboxes)
-    return texts.mapInArrow(partial(_clear, inboxes, owner_span), texts.drop("sender", "fingerprint").schema)
+    schema = texts.drop("sender", "fingerprint").schema.toNullable()
+    return texts.mapInArrow(partial(_clear, inboxes, owner_span), schema)
 
 
 def _send(owner_span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

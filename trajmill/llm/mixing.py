@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajmill.scratch import materialize
-from trajmill.skew import fits_broadcast, salted_join
+from trajmill.skew import fits_broadcast, skew_join
 
 UNKNOWN = "unknown"
 OTHERS = "*"
@@ -87,7 +87,7 @@ def mix_sources(
     def with_leaf(rows: DataFrame, per_leaf: DataFrame) -> DataFrame:
         if are_few:
             return rows.join(F.broadcast(per_leaf), _LEAF)
-        return salted_join(rows, per_leaf, _LEAF, ["identity"])
+        return skew_join(rows, per_leaf, _LEAF, ["identity"])
 
     turn = F.xxhash64(F.lit(recipe.seed), "full_epochs", "identity")
     plan = leaf_budgets(leaves, recipe).where(F.col("budget") > 0)

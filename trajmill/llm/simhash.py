@@ -20,7 +20,7 @@ from trajmill.llm.batches import as_bytes, id_and_text, map_texts, pieces, slice
 from trajmill.llm.components import EDGES, Forest, with_component_id
 from trajmill.llm.rows import attach, numbered
 from trajmill.scratch import materialize
-from trajmill.skew import fits_broadcast, salted_join
+from trajmill.skew import fits_broadcast, skew_join
 
 # With a distance of 3 this gives 20 keys of about 32 bits: chance meetings stay rare up to billions of texts.
 KEY_BLOCKS = 3
@@ -80,7 +80,7 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         if fits_broadcast(n_crowded):
             rows = rows.join(F.broadcast(crowded), "bucket", "left")
         else:
-            rows = materialize(salted_join(rows, crowded, ["bucket"], ["node"], "left"))
+            rows = materialize(skew_join(rows, crowded, ["bucket"], ["node"], "left"))
         settled.append(rows.where(F.col("count").isNull()).drop("count"))
         rows, free_bits = _deal(materialize(rows.where(F.col("count").isNotNull())), free_bits, max_distance, 1)
 
