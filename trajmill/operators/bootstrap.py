@@ -1,9 +1,8 @@
 """Bootstrap confidence intervals for each system's mean binding energy.
 
-A short series is resampled in one task. A long one is resampled block by block: each block contributes a
-Poisson number of draws to every replicate, which needs no coordination between tasks and, at thousands
-of values, cannot be told from drawing exactly ``n``. Seeds come from the keys and values are sorted, so
-the result does not depend on row order, partitioning or task retries.
+Every replicate draws exactly n of a system's n values, with replacement. The series is cut into blocks; the n
+draws are split over the blocks by a seeded multinomial, and each block makes its own. Seeds come from the keys
+and values are taken in frame order, so the result does not depend on row order, partitioning or task retries.
 """
 
 import numpy as np
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 
 from trajmill.keys import SYSTEM
 from trajmill.operators.binding_energy import mean_energies
+from trajmill.operators.ordering import OrderedGroups
 from trajmill.scratch import materialize
-from trajmill.skew import salted_join, spread
+from trajmill.skew import spread
 
 REPLICATES = 1000
 BLOCK_FRAMES = 2048
@@ -24,47 +24,47 @@ CONFIDENCE_LEVELS = {"ci_low": 0.025, "ci_high": 0.975}
 def bootstrap_intervals(totals: DataFrame) -> DataFrame:
     """Per system with two or more frames: the mean, its bootstrap error and its 95 % interval."""
     totals = materialize(totals)
-    means = mean_energies(totals).where(F.col("n_frames") > 1).drop("std_error")
-    values = salted_join(totals, means.select(*SYSTEM, "n_frames"), SYSTEM, ["frame"])
-    is_short = F.col("n_frames") <= BLOCK_FRAMES
-    seed = F.xxhash64(*SYSTEM, F.when(~is_short, F.floor(F.col("frame") / BLOCK_FRAMES)))
+    numbered = OrderedGroups.by_number(totals, SYSTEM, "frame").numbered().where(F.col("group_size") > 1)
     blocks = (
-        values.withColumn("seed", seed)
-        .transform(spread, "seed")
-        .groupBy(*SYSTEM, "n_frames", "seed")
-        .agg(F.sort_array(F.collect_list("delta")).alias("deltas"))
+        numbered.withColumn("block", F.floor((F.col("position") - 1) / BLOCK_FRAMES))
+        .transform(spread, *SYSTEM, "block")
+        .groupBy(*SYSTEM, "block", "group_size")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "delta")))["delta"].alias("deltas"))
     )
-
-    resample_series = F.pandas_udf(_resample_series, "boot_error double, ci_low double, ci_high double")
-    short_series = blocks.where(is_short).select(*SYSTEM, resample_series("deltas", "seed").alias("interval"))
-
-    resample_block = F.pandas_udf(_resample_blocks, "total array<double>, n_draws array<bigint>")
-    long_series = (
-        blocks.where(~is_short)
-        .select(*SYSTEM, resample_block("deltas", "seed").alias("drawn"))
-        .select(*SYSTEM, F.posexplode(F.arrays_zip("drawn.total", "drawn.n_draws")).alias("replicate", "part"))
+    shares = F.pandas_udf(_resample_blocks, "array<double>")("deltas", "block", "group_size", F.xxhash64(*SYSTEM))
+    limits = [
+        F.expr(f"percentile_disc({level}) WITHIN GROUP (ORDER BY mean)").alias(name)
+        for name, level in CONFIDENCE_LEVELS.items()
+    ]
+    intervals = (
+        blocks.select(*SYSTEM, F.posexplode(shares).alias("replicate", "share"))
         .groupBy(*SYSTEM, "replicate")
-        .agg(F.try_divide(F.sum("part.total"), F.sum("part.n_draws")).alias("mean"))
+        .agg(F.sum("share").alias("mean"))
         .groupBy(*SYSTEM)
-        .agg(
-            F.stddev_samp("mean").alias("boot_error"),
-            *[F.percentile("mean", level).alias(name) for name, level in CONFIDENCE_LEVELS.items()],
-        )
+        .agg(F.stddev_samp("mean").alias("boot_error"), *limits)
     )
-    return means.join(short_series.select(*SYSTEM, "interval.*").unionByName(long_series), SYSTEM)
+    return mean_energies(totals).drop("std_error").join(intervals, SYSTEM)
 
 
-def _resample_series(series: pd.Series, seeds: pd.Series) -> pd.DataFrame:
-    def interval(values: np.ndarray, seed: int) -> tuple:
-        means = np.random.default_rng(abs(seed)).choice(values, (REPLICATES, len(values))).mean(axis=1)
-        return means.std(ddof=1), *np.quantile(means, list(CONFIDENCE_LEVELS.values()), method="inverted_cdf")
+def draws_of_block(block: int, n_values: int, seed: int) -> np.ndarray:
+    """How many of each replicate's ``n_values`` draws fall on a block.
 
-    return pd.DataFrame(map(interval, series, seeds), columns=["boot_error", *CONFIDENCE_LEVELS])
+    The draws are halved binomially down a tree of blocks. Each fork has a seed of its own, so all blocks agree
+    on the forks above them without meeting, and their numbers add up to ``n_values`` exactly.
+    """
+    draws, first, end = np.full(REPLICATES, n_values), 0, -(-n_values // BLOCK_FRAMES)
+    while end - first > 1:
+        middle = (first + end) // 2
+        share = (middle - first) * BLOCK_FRAMES / (min(end * BLOCK_FRAMES, n_values) - first * BLOCK_FRAMES)
+        early = np.random.default_rng([seed, first, end]).binomial(draws, share)
+        draws, first, end = (early, first, middle) if block < middle else (draws - early, middle, end)
+    return draws
 
 
-def _resample_blocks(blocks: pd.Series, seeds: pd.Series) -> pd.DataFrame:
-    def replicates(values: np.ndarray, seed: int) -> tuple:
-        draws = np.random.default_rng(abs(seed)).poisson(1.0, (REPLICATES, len(values)))
-        return draws @ values, draws.sum(axis=1)
+def _resample_blocks(deltas: pd.Series, blocks: pd.Series, sizes: pd.Series, seeds: pd.Series) -> pd.Series:
+    def shares_of_means(values: np.ndarray, block: int, n_values: int, seed: int) -> np.ndarray:
+        draws = draws_of_block(block, n_values, abs(seed))
+        drawn = np.random.default_rng([abs(seed), block, block + 1]).choice(values, draws.sum())
+        return np.bincount(np.repeat(np.arange(REPLICATES), draws), drawn, REPLICATES) / n_values
 
-    return pd.DataFrame(map(replicates, blocks, seeds), columns=["total", "n_draws"])
+    return pd.Series(map(shares_of_means, deltas, blocks, sizes, seeds))

@@ -1,149 +1,175 @@
 """Conformational states: k-means on each system's (``pc1``, ``pc2``) points, for all systems at once.
 
-Starting centres come from many restarts on a weighted sample of bounded size. Lloyd steps over all points,
-each a join and an aggregation, then run until the system has settled.
+Several runs go side by side, each from its own k-means++ seeding, and the one with the least cost wins. All
+points take part in the seeding, in every Lloyd step and in that choice.
+
+A system's points are dealt into blocks. In a pass, each block is *surveyed* under the runs' centres, and the
+surveys together advance the runs. A system of one block makes all its passes inside one task.
 """
 
+import logging
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trajmill.keys import SYSTEM
-from trajmill.operators.landscape import AXES, with_cells
-from trajmill.operators.ordering import top_n
+from trajmill.operators.landscape import AXES
 from trajmill.scratch import materialize
-from trajmill.skew import salted_join, spread
+from trajmill.skew import skew_join, spread
+
+log = logging.getLogger(__name__)
 
 CLUSTERS = 4
-SAMPLE_PER_CELL = 16
-RESTARTS = 8
-MAX_STEPS = 300
+RUNS = 12
+BLOCK_POINTS = 65_536
+MAX_PASSES = 300
 
-# A system has settled when at most this share of its points would change cluster in the next step.
-SETTLED_SHARE = 0.01
+# A run has settled when at most this share of the points would change cluster in its next step.
+SETTLED_SHARE = 0.002
 
-_MODEL_SCHEMA = "target string, hit string, centres array<struct<pc1 double, pc2 double, size bigint>>"
+# Points of the plane are complex numbers, at a quarter of their size so that no distance can overflow.
+_SCALE = 4
+
+# ``centres`` (NaN until seeded) are the means of the clusters, of ``sizes`` points, that ``before`` gave.
+_RUN = np.dtype([("centres", "c16", CLUSTERS), ("before", "c16", CLUSTERS), ("sizes", "i8", CLUSTERS), ("cost", "f8")])
+# A block under a run: the clusters of ``centres``, the points that ``moved`` since ``before``, the logarithm
+# of the cost, and one point ``drawn`` by squared distance with the ``ticket`` that it holds against other blocks.
+_SURVEY = np.dtype(
+    [("means", "c16", CLUSTERS), ("sizes", "i8", CLUSTERS), ("moved", "i8"), ("cost", "f8")]
+    + [("drawn", "c16"), ("ticket", "f8")]
+)
 
 
 def cluster_points(points: DataFrame) -> DataFrame:
     """Each point's ``cluster_no``, largest cluster first, and the mean of that cluster's points.
 
-    Systems with fewer distinct points than clusters are left out. ``points`` is read several times.
+    Systems with fewer distinct points than clusters are left out. ``points`` is read twice.
     """
-    centres, settled = _starting_centres(points), []
-    for _ in range(MAX_STEPS):
-        models = materialize(_with_verdict(points, _with_means(points, centres)))
-        settled.append(models.where("is_settled"))
-        centres = models.where(~F.col("is_settled")).select(*SYSTEM, F.col("means").alias("centres"))
-        if centres.isEmpty():
-            return _label(points, reduce(DataFrame.unionByName, settled))
-    raise ArithmeticError("The clusters did not settle.")
+    sizes = points.groupBy(*SYSTEM).agg(F.ceil(F.count("*") / BLOCK_POINTS).alias("n_blocks"))
+    ordered = F.sort_array(F.collect_list(F.struct("time_ps", *AXES)))
+    blocks = materialize(
+        skew_join(points, sizes, SYSTEM, ["time_ps"])
+        .withColumn("block", F.pmod(F.xxhash64("time_ps"), "n_blocks"))
+        .transform(spread, *SYSTEM, "block")
+        .groupBy(*SYSTEM, "block", "n_blocks")
+        .agg(*[ordered[name].alias(name) for name in ("time_ps", *AXES)])
+    )
+    in_one_task = F.pandas_udf(_fit_blocks, "binary")(*AXES).alias("runs")
+    fitted = [blocks.where(F.col("n_blocks") == 1).select(*SYSTEM, in_one_task)]
+    fitted += _fit_in_passes(blocks.where(F.col("n_blocks") > 1))
+    models = materialize(reduce(DataFrame.union, fitted)).where(F.isnotnull("runs"))
+
+    label = F.pandas_udf(_label_blocks, "cluster_no array<int>, centre_pc1 array<double>, centre_pc2 array<double>")
+    labelled = skew_join(blocks, models, SYSTEM, ["block"]).withColumn("labels", label(*AXES, "runs"))
+    columns = F.arrays_zip("time_ps", "cluster_no", "centre_pc1", "centre_pc2")
+    return labelled.select("*", "labels.*").select(*SYSTEM, F.inline(columns))
+
+
+def _fit_in_passes(blocks: DataFrame) -> list[DataFrame]:
+    """The ``runs`` of the systems that have several blocks; each pass is a join and an aggregation."""
+    survey = F.pandas_udf(_survey_blocks, "binary")
+    advance = F.pandas_udf(_advance_systems, "runs binary, is_done boolean")
+    models, done = blocks.where(F.col("block") == 0).select(*SYSTEM, F.lit(_start().tobytes()).alias("runs")), []
+    for number in range(MAX_PASSES):
+        if models.isEmpty():
+            return done
+        surveys = skew_join(blocks, models, SYSTEM, ["block"]).withColumn(
+            "survey", F.struct("block", survey(*AXES, "runs", "block", F.lit(number)).alias("data"))
+        )
+        surveys = surveys.groupBy(*SYSTEM, "runs").agg(F.sort_array(F.collect_list("survey"))["data"].alias("surveys"))
+        models = materialize(surveys.select(*SYSTEM, advance("runs", "surveys").alias("next")))
+        done.append(models.where("next.is_done").select(*SYSTEM, "next.runs"))
+        models = models.where("NOT next.is_done").select(*SYSTEM, "next.runs")
+    log.warning("The clusters of %d systems have not settled after %d passes.", models.count(), MAX_PASSES)
+    return [*done, models]
 
 
-def _nearest(centres: str) -> Column:
-    """A struct of the ``distance`` to the nearest of the ``centres`` and its index ``k``."""
+def _start() -> np.ndarray:
+    runs = np.zeros(RUNS, _RUN)
+    runs["centres"] = runs["before"] = np.nan
+    return runs
 
-    def option(k: int) -> Column:
-        distance = F.hypot(*[F.col(axis) - F.col(centres)[k][axis] for axis in AXES])
-        return F.struct(distance.alias("distance"), F.lit(k).alias("k"))
 
-    return F.least(*map(option, range(CLUSTERS)))
+def _distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Indexed by run (if there are several), centre and point. An unseeded centre is infinitely far."""
+    return np.nan_to_num(np.abs(centres[..., None] - places), copy=False, nan=np.inf)
 
 
-def _with_means(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """One Lloyd step: the ``centres`` decide who belongs where; ``means`` are the resulting averages and sizes."""
+def _survey(places: np.ndarray, runs: np.ndarray, block: int, number: int) -> np.ndarray:
+    distances = _distances(places, runs["centres"])
+    labels = distances.argmin(axis=1)
+    members = labels[:, None] == np.arange(CLUSTERS)[:, None]
+    with np.errstate(divide="ignore"):
+        log_costs = 2 * np.log(np.nan_to_num(distances.min(axis=1), posinf=1.0))
+    tickets = log_costs + np.random.default_rng([block, number]).gumbel(size=log_costs.shape)
 
-    def mean_of(k: int) -> Column:
-        is_member = F.col("nearest.k") == k
-        # A cluster that has lost all its points starts again at the point that is served worst.
-        worst = F.max_by(F.struct(*AXES), F.struct("nearest.distance", *AXES))
-        place = [F.coalesce(F.avg(F.when(is_member, F.col(axis))), worst[axis]).alias(axis) for axis in AXES]
-        return F.struct(*place, F.count_if(is_member).alias("size"))
+    survey = np.zeros(RUNS, _SURVEY)
+    survey["sizes"] = members.sum(axis=2)
+    survey["means"] = (members / np.maximum(survey["sizes"], 1)[..., None]) @ places
+    survey["moved"] = (labels != _distances(places, runs["before"]).argmin(axis=1)).sum(axis=1)
+    survey["cost"] = np.logaddexp.reduce(log_costs, axis=1)
+    survey["drawn"], survey["ticket"] = places[tickets.argmax(axis=1)], tickets.max(axis=1)
+    return survey
 
-    return (
-        salted_join(points, centres, SYSTEM, ["time_ps"])
-        .withColumn("nearest", _nearest("centres"))
-        .groupBy(*SYSTEM)
-        .agg(F.first("centres").alias("centres"), F.array(*map(mean_of, range(CLUSTERS))).alias("means"))
-    )
 
+def _advance(runs: np.ndarray, surveys: np.ndarray) -> tuple[np.ndarray | None, bool]:
+    """The runs after one more step, or None without enough distinct points, and whether that is the end.
 
-def _with_verdict(points: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``is_settled``: no cluster is empty, and hardly a point is nearer another mean than its own."""
-    moved_share = F.avg((_nearest("centres")["k"] != _nearest("means")["k"]).cast("int"))
-    is_settled = (moved_share <= SETTLED_SHARE) & (F.array_min(F.first("means")["size"]) > 0)
-    return (
-        salted_join(points, models, SYSTEM, ["time_ps"])
-        .groupBy(*SYSTEM)
-        .agg(F.first("centres").alias("centres"), F.first("means").alias("means"), is_settled.alias("is_settled"))
-    )
+    A run with an empty cluster puts it on the drawn point, which is also how it is seeded.
+    """
+    runs, is_done = runs.copy(), True
+    for run, parts in zip(runs, surveys.T):
+        sizes = parts["sizes"].sum(axis=0)
+        run["cost"] = np.logaddexp.reduce(parts["cost"])
+        if not sizes.all():
+            if parts["ticket"].max() == -np.inf:
+                return None, True
+            run["centres"][sizes.argmin()] = parts["drawn"][parts["ticket"].argmax()]
+            run["sizes"], run["cost"], is_done = 0, np.inf, False
+        elif not run["sizes"].all() or parts["moved"].sum() > SETTLED_SHARE * sizes.sum():
+            run["before"], run["sizes"], is_done = run["centres"], sizes, False
+            run["centres"] = (parts["means"] * (parts["sizes"] / sizes)).sum(axis=0)
+    return runs, is_done
 
 
-def _label(points: DataFrame, models: DataFrame) -> DataFrame:
-    def precedence(mean: Column) -> Column:
-        return F.struct((-mean["size"]).alias("size"), *[mean[axis].alias(axis) for axis in AXES])
+def _places(pc1: pd.Series, pc2: pd.Series) -> list[np.ndarray]:
+    return [x / _SCALE + 1j * (y / _SCALE) for x, y in zip(pc1, pc2)]
 
-    def number(own: Column) -> Column:
-        return F.size(F.filter("means", lambda mean: precedence(mean) < precedence(own)))
 
-    k = F.col("k")
-    return (
-        salted_join(points, models.withColumn("numbers", F.transform("means", number)), SYSTEM, ["time_ps"])
-        .withColumn("k", _nearest("centres")["k"])
-        .select(
-            *SYSTEM,
-            "time_ps",
-            F.col("numbers")[k].alias("cluster_no"),
-            *[F.col("means")[k][axis].alias(f"centre_{axis}") for axis in AXES],
-        )
-    )
+def _fit_blocks(pc1: pd.Series, pc2: pd.Series) -> pd.Series:
+    def fit(places: np.ndarray) -> bytes | None:
+        runs = _start()
+        for number in range(MAX_PASSES):
+            runs, is_done = _advance(runs, _survey(places, runs, 0, number)[None])
+            if is_done:
+                break
+        return None if runs is None else runs.tobytes()
 
+    return pd.Series(map(fit, _places(pc1, pc2)), dtype=object)
+
+
+def _survey_blocks(pc1: pd.Series, pc2: pd.Series, runs: pd.Series, blocks: pd.Series, numbers: pd.Series) -> pd.Series:
+    runs = [np.frombuffer(data, _RUN) for data in runs]
+    return pd.Series([survey.tobytes() for survey in map(_survey, _places(pc1, pc2), runs, blocks, numbers)])
+
+
+def _advance_systems(models: pd.Series, surveys: pd.Series) -> pd.DataFrame:
+    def advance(data: bytes, parts: np.ndarray) -> tuple[bytes | None, bool]:
+        runs, is_done = _advance(np.frombuffer(data, _RUN), np.frombuffer(b"".join(parts), _SURVEY).reshape(-1, RUNS))
+        return None if runs is None else runs.tobytes(), is_done
+
+    return pd.DataFrame(map(advance, models, surveys), columns=["runs", "is_done"])
 
-def _starting_centres(points: DataFrame) -> DataFrame:
-    """Cluster a sample that takes a few distinct points from every grid cell, so that no outlier is missed."""
-    cell = [*SYSTEM, "cell"]
-    distinct = with_cells(points, min_spread=None).groupBy(*cell, *AXES).count()
-    cell_sizes = distinct.groupBy(*cell).agg(F.sum("count").alias("cell_size"))
-    return (
-        top_n(distinct, cell, [F.xxhash64(*AXES), *AXES], SAMPLE_PER_CELL)
-        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy(*cell)))
-        .join(cell_sizes, cell)
-        .select(*SYSTEM, *AXES, (F.col("share") * F.col("cell_size")).alias("weight"))
-        .transform(spread, *SYSTEM)
-        .groupBy(*SYSTEM)
-        .applyInPandas(_best_of_restarts, _MODEL_SCHEMA)
-    )
 
+def _label_blocks(pc1: pd.Series, pc2: pd.Series, models: pd.Series) -> pd.DataFrame:
+    def label(places: np.ndarray, data: bytes) -> tuple[np.ndarray, ...]:
+        runs = np.frombuffer(data, _RUN)
+        best = runs[runs["cost"].argmin()]
+        labels, centres = _distances(places, best["before"]).argmin(axis=0), best["centres"]
+        numbers = np.lexsort([centres.imag, centres.real, -best["sizes"]]).argsort()
+        return numbers[labels].astype(np.int32), _SCALE * centres.real[labels], _SCALE * centres.imag[labels]
 
-def _best_of_restarts(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
-    if len(sample) < CLUSTERS:
-        return pd.DataFrame()
-    sample = sample.sort_values(AXES)
-    places, weights = (sample["pc1"] + 1j * sample["pc2"]).to_numpy(), sample["weight"].to_numpy()
-    random = np.random.default_rng(0)
-    # At a quarter of the scale, which is exact, no distance between finite points can overflow.
-    results = [_weighted_kmeans(places / 4, weights / weights.sum(), random) for _ in range(RESTARTS)]
-    _, centres = min(results, key=lambda result: result[0])
-    return pd.DataFrame([(*key, [{"pc1": centre.real, "pc2": centre.imag, "size": 0} for centre in 4 * centres])])
-
-
-def _weighted_kmeans(places: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """Cost and centres after k-means++ seeding and Lloyd steps. Points of the plane are complex numbers."""
-    centres = np.empty(CLUSTERS, complex)
-    chances = weights
-    for k in range(CLUSTERS):
-        if k:
-            distances = np.abs(places[:, None] - centres[:k]).min(axis=1)
-            chances = weights * np.square(distances / distances.max())
-        centres[k] = random.choice(places, p=chances / chances.sum())
-    labels = None
-    for _ in range(MAX_STEPS):
-        previous, labels = labels, np.abs(places[:, None] - centres).argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
-        members = (labels == np.arange(CLUSTERS)[:, None]) * weights
-        np.divide(members @ places, members.sum(axis=1), out=centres, where=members.any(axis=1))
-    return weights @ np.square(np.abs(places - centres[labels])), centres
+    return pd.DataFrame(map(label, _places(pc1, pc2), models), columns=["cluster_no", "centre_pc1", "centre_pc2"])
