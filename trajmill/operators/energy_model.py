@@ -1,12 +1,13 @@
 """A ridge regression per target that explains a frame's binding energy by its interactions.
 
 Frames are reduced to the normal equations by aggregation. Their size depends on the target's residues and
-interaction types and not on its number of frames, so only they reach the task that solves them.
+interaction types and not on its number of frames, and is counted: few are solved in one task, and
+many stay a table that each step of conjugate gradients joins.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajmill.keys import FRAME, SYSTEM
@@ -14,17 +15,20 @@ from trajmill.operators.binding_modes import frame_patterns
 from trajmill.operators.occupancy import FEATURE
 from trajmill.operators.ordering import OrderedGroups
 from trajmill.scratch import materialize
-from trajmill.skew import salted_join
+from trajmill.skew import skew_join
 
 PENALTY = 1.0
 
 # The last of this many equal parts of each system's scored frames is held out for testing.
 TEST_PARTS = 5
 
-# With more features than this the equations stay sparse and are solved by conjugate gradients.
-DENSE_FEATURES = 4096
+# Up to this many features, a target's at most a million coefficients go to one task.
+DENSE_FEATURES = 1024
+MAX_STEPS = 1000
+TOLERANCE = 1e-11
 
 _TERM = ["is_intercept", *FEATURE]
+_WEIGHTS = "target string, is_intercept boolean, residue string, interaction string, weight double"
 
 
 def labelled_frames(cells: DataFrame, frames: DataFrame, totals: DataFrame) -> DataFrame:
@@ -55,22 +59,28 @@ def fit(labelled: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum("actual").alias("energy"))
         .withColumn("terms", _terms())
     )
-    equations = (
+    on_diagonal = F.col("a") == F.col("b")
+    penalty = F.when(on_diagonal & ~F.col("a.is_intercept"), PENALTY).otherwise(0.0)
+    equations = materialize(
         patterns.withColumn("a", F.explode("terms"))
         .withColumn("b", F.explode("terms"))
-        .groupBy("target", *[F.col(f"{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in _TERM])
-        .agg(F.sum("n").alias("n"), F.sum("energy").alias("energy"))
-    )
-    return equations.groupBy("target").applyInPandas(
-        _solve, "target string, is_intercept boolean, residue string, interaction string, weight double"
+        .groupBy("target", "a", "b")
+        .agg((F.sum("n") + penalty).alias("entry"), F.sum("energy").alias("energy"))
     )
+    sizes = equations.where(on_diagonal).groupBy("target").count()
+    large_targets = [row.target for row in sizes.where(F.col("count") > DENSE_FEATURES).collect()]
+    is_large = F.col("target").isin(large_targets)
+    sides = [F.col(side)[name].alias(f"{name}_{side}") for side in "ab" for name in _TERM]
+    small = equations.where(~is_large).select("target", *sides, "entry", "energy")
+    weights = small.groupBy("target").applyInPandas(_solve_in_task, _WEIGHTS)
+    return weights.unionByName(_solve_by_joins(equations.where(is_large))) if large_targets else weights
 
 
 def predict(labelled: DataFrame, weights: DataFrame) -> DataFrame:
     """Add each frame's ``predicted`` energy; null for a target without a model."""
     terms = labelled.select(*FRAME, "split", "actual", F.inline(_terms()))
     return (
-        salted_join(terms, weights, ["target", *_TERM], ["hit", "frame"], "left")
+        skew_join(terms, weights, ["target", *_TERM], ["hit", "frame"], "left")
         .groupBy(*FRAME, "split", "actual")
         .agg(F.sum("weight").alias("predicted"))
     )
@@ -92,28 +102,40 @@ def _terms() -> Column:
     return F.array_append(features, term(True, "", ""))
 
 
-def _solve(equations: pd.DataFrame) -> pd.DataFrame:
+def _solve_in_task(equations: pd.DataFrame) -> pd.DataFrame:
     sides = [pd.MultiIndex.from_frame(equations[[f"{name}_{side}" for name in _TERM]], names=_TERM) for side in "ab"]
     terms = sides[0].unique().sort_values()
     rows, columns = map(terms.get_indexer, sides)
-    on_diagonal = rows == columns
-    entries = equations["n"].to_numpy(float) + PENALTY * (on_diagonal & ~equations["is_intercept_a"].to_numpy())
-    energies = np.bincount(rows, equations["energy"].to_numpy() * on_diagonal)
-    if len(terms) <= DENSE_FEATURES:
-        matrix = np.zeros((len(terms), len(terms)))
-        matrix[rows, columns] = entries
-        weights = np.linalg.solve(matrix, energies)
-    else:
-        weights = _conjugate_gradients(rows, columns, entries, energies)
+    matrix = np.zeros((len(terms), len(terms)))
+    matrix[rows, columns] = equations["entry"]
+    weights = np.linalg.solve(matrix, np.bincount(rows, equations["energy"].to_numpy() * (rows == columns)))
     return terms.to_frame(index=False).assign(target=equations["target"].iloc[0], weight=weights)
 
 
-def _conjugate_gradients(rows: np.ndarray, columns: np.ndarray, entries: np.ndarray, goal: np.ndarray) -> np.ndarray:
-    """Solve a sparse positive-definite system given as coordinates and entries."""
-    solution, residual, direction = np.zeros_like(goal), goal, goal
-    while (error := residual @ residual) > 1e-30 * (goal @ goal):
-        image = np.bincount(rows, entries * direction[columns])
-        step = error / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual + (residual @ residual) / error * direction
-    return solution
+def _solve_by_joins(equations: DataFrame) -> DataFrame:
+    """Conjugate gradients, scaled by the diagonal. Only vectors, with one row per term, meet in a window."""
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    scaled = residual / F.col("diagonal")
+
+    def total(value: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy("target"))
+
+    state = equations.where(F.col("a") == F.col("b")).selectExpr("target", "a", "entry diagonal", "energy residual")
+    state = state.withColumns({"weight": F.lit(0.0), "direction": scaled, "error": total(residual * scaled)})
+    state = state.withColumn("goal", F.col("error") * TOLERANCE**2)
+    for _ in range(MAX_STEPS):
+        state = materialize(state)
+        searching = state.where(F.col("error") > F.col("goal")).select("target", F.col("a").alias("b"), direction)
+        if searching.isEmpty():
+            return state.select("target", "a.*", "weight")
+        images = equations.join(searching, ["target", "b"]).groupBy("target", "a")
+        state = (
+            state.join(images.agg(F.sum(F.col("entry") * direction).alias("image")), ["target", "a"], "left")
+            .withColumn("step", F.zeroifnull(F.try_divide("error", total(direction * image))))
+            .withColumn("weight", F.col("weight") + F.col("step") * direction)
+            .withColumn("residual", residual - F.col("step") * F.zeroifnull(image))
+            .withColumn("direction", scaled + F.zeroifnull(F.try_divide(total(residual * scaled), "error")) * direction)
+            .withColumn("error", total(residual * scaled))
+            .drop("image", "step")
+        )
+    raise ArithmeticError("The energy model did not converge.")

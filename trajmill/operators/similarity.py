@@ -12,6 +12,9 @@ never compared all against all:
 4. In crowded buckets, only the comparisons that could still change that answer are made.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from trajmill.operators.graph import connected_components
 from trajmill.operators.occupancy import FEATURE
 from trajmill.operators.ordering import top_n
 from trajmill.scratch import materialize
-from trajmill.skew import salted_join, spread, with_group_aggregate
+from trajmill.skew import skew_join, spread, with_group_aggregate
 
 NEIGHBOURS = 5
 NEIGHBOUR_SIMILARITY = 0.7
@@ -46,7 +49,7 @@ def hit_profiles(occupancies: DataFrame, threshold: float) -> DataFrame:
     by_rarity = Window.partitionBy("target").orderBy(F.count("*"), *FEATURE)
     numbers = features.groupBy(*feature).agg(F.row_number().over(by_rarity).alias("number"))
     profile = F.array_join(F.sort_array(F.collect_set("number")).cast("array<string>"), ",")
-    return materialize(salted_join(features, numbers, feature, ["hit"]).groupBy(*SYSTEM).agg(profile.alias("profile")))
+    return materialize(skew_join(features, numbers, feature, ["hit"]).groupBy(*SYSTEM).agg(profile.alias("profile")))
 
 
 def nearest_hits(profiles: DataFrame, k: int = NEIGHBOURS, threshold: float = NEIGHBOUR_SIMILARITY) -> DataFrame:
@@ -67,10 +70,10 @@ def nearest_hits(profiles: DataFrame, k: int = NEIGHBOURS, threshold: float = NE
     # A hit's neighbours are among the first k + 1 hits of its own profile and of the k nearest other profiles.
     delegates = top_n(profiles, _PROFILE, ["hit"], k + 1).select(*_PROFILE, "hit").toDF("target", "other", "neighbour")
     itself = profiles.select(*_PROFILE, F.col("profile").alias("other"), F.lit(1.0).alias("similarity")).distinct()
-    offers = salted_join(near.drop("rank").unionByName(itself), delegates, ["target", "other"], ["profile"])
+    offers = skew_join(near.drop("rank").unionByName(itself), delegates, ["target", "other"], ["profile"])
     order = [F.desc("similarity"), "neighbour"]
     shortlists = top_n(offers, _PROFILE, order, k + 1).select(*_PROFILE, "neighbour", "similarity")
-    others = salted_join(profiles, shortlists, _PROFILE, ["hit"]).where(F.col("hit") != F.col("neighbour"))
+    others = skew_join(profiles, shortlists, _PROFILE, ["hit"]).where(F.col("hit") != F.col("neighbour"))
     nearest = top_n(others, SYSTEM, order, k, "neighbour_rank")
     return nearest.select(*SYSTEM, "neighbour_rank", "neighbour", "similarity")
 
@@ -99,7 +102,7 @@ def families(profiles: DataFrame, mean_energies: DataFrame, threshold: float = F
         .groupBy(*family)
         .agg(F.min("hit").alias("family"), F.count("*").alias("family_size"), F.min_by("hit", merit).alias("best_hit"))
     )
-    return salted_join(members, summaries, family, ["hit"]).select(*SYSTEM, "family", "family_size", "best_hit")
+    return skew_join(members, summaries, family, ["hit"]).select(*SYSTEM, "family", "family_size", "best_hit")
 
 
 def _postings(profiles: DataFrame, threshold: float) -> DataFrame:
@@ -114,9 +117,19 @@ def _postings(profiles: DataFrame, threshold: float) -> DataFrame:
         .withColumn("features", F.split("profile", ",").cast("array<int>"))
         .withColumn("size", F.size("features"))
     )
-    largest = profiles.agg(F.max(F.size(F.split("profile", ",")))).first()[0] or 0
-    length = next((length for size, length in SIGNATURE_LENGTHS.items() if largest <= size), 1)
+    # Two profiles meet by signatures as long as the smaller one's size calls for. So a profile also gets the longer
+    # signatures of its smallest possible partners, and a huge one changes nothing for all the others.
+    bands = zip([0, *SIGNATURE_LENGTHS], [*SIGNATURE_LENGTHS, math.inf], [*SIGNATURE_LENGTHS.values(), 1])
+    size = F.col("size")
+    postings = [
+        _signatures(sets.where((size > low) & (size * threshold <= high + _SLACK)), threshold, length)
+        for low, high, length in bands
+    ]
+    postings = reduce(DataFrame.union, postings)
+    return materialize(with_group_aggregate(postings, _BUCKET, ["profile"], "bucket_size", F.sum, F.lit(1)))
 
+
+def _signatures(sets: DataFrame, threshold: float, length: int) -> DataFrame:
     # Places past a profile's end read as null, a filler that all share, so tiny profiles have signatures too.
     most_skipped = F.floor(F.col("size") * (1 - threshold) + _SLACK).cast("int")
     choices = sets.withColumn("skipped", F.explode(F.sequence(F.lit(0), most_skipped)))
@@ -124,9 +137,8 @@ def _postings(profiles: DataFrame, threshold: float) -> DataFrame:
     for earliest in reversed(range(length - 1)):
         choices = choices.withColumn(f"place_{earliest}", F.explode(F.sequence(F.lit(earliest), places[-1] - 1)))
         places.append(F.col(f"place_{earliest}"))
-    signature = F.xxhash64(*[F.get("features", place) for place in places])
-    postings = choices.select(*sets.columns, "skipped", signature.alias("signature"))
-    return materialize(with_group_aggregate(postings, _BUCKET, ["profile"], "bucket_size", F.sum, F.lit(1)))
+    signature = F.xxhash64(F.lit(length), *[F.get("features", place) for place in places])
+    return choices.select(*sets.columns, "skipped", signature.alias("signature"))
 
 
 def _pairs_in_hands(postings: DataFrame) -> DataFrame:
@@ -187,5 +199,5 @@ def _links(pairs: DataFrame, threshold: float) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = salted_join(rows, components.withColumnRenamed("node", "profile"), _PROFILE, rows.columns, "left")
+    labelled = skew_join(rows, components.withColumnRenamed("node", "profile"), _PROFILE, rows.columns, "left")
     return labelled.withColumn("component", F.coalesce("component", "profile"))
