@@ -3,6 +3,7 @@
 They build on the SQL results of earlier steps and use other methods than the library where there is a choice.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,6 +11,7 @@ import numpy as np
 import pandas as pd
 
 from tests.support.tables import SqlResults
+from trajmill.functions.chemistry import AMINO_ACIDS, MODIFIED_RESIDUES
 from trajmill.keys import BOX, FRAME, SYSTEM, XYZ
 
 
@@ -46,6 +48,14 @@ def bins_of(points: np.ndarray):
     return bins, counts, lambda numbers: low + (np.array(numbers) + 0.5) * span / 32
 
 
+def completed_groups(groups: dict[int, set], atoms: pd.DataFrame) -> dict[int, set]:
+    """The index groups, with those that are missing taken from the topology."""
+    protein = atoms[atoms["resname"].isin(AMINO_ACIDS)]
+    names = {1: protein["atom_name"], 3: ["CA"], 4: ["N", "CA", "C"]}
+    groups = {n: set(protein["atom_id"][protein["atom_name"].isin(chosen)]) for n, chosen in names.items()} | groups
+    return {20: groups[1] | groups[3] | groups[4]} | groups
+
+
 @dataclass
 class Run:
     """One system that can be fitted. ``whole`` is indexed by frame, complex atom and axis."""
@@ -94,31 +104,26 @@ class BruteForce:
 
     @cached_property
     def _runs(self) -> list[Run]:
-        whole, atoms, frames, groups = (
-            self.sql[name].groupby(SYSTEM)
-            for name in ("whole_molecules", "topology_atoms", "sound_frames", "index_groups_read")
-        )
+        return self._runs_with(lambda groups, atoms: groups)
+
+    def _runs_with(self, choose_groups: Callable[[dict, pd.DataFrame], dict]) -> list[Run]:
+        atoms, frames = (self.sql[name].groupby(SYSTEM) for name in ("topology_atoms", "sound_frames"))
+        listed = self.sql["index_groups_read"].groupby([*SYSTEM, "group_no"])["atom_id"].agg(set).to_dict()
         runs = []
-        for system, reference in self.sql["reference_structure"].groupby(SYSTEM):
-            headers = frames.get_group(system).sort_values("frame")
-            places = whole.get_group(system).merge(reference[["atom_id"]]).sort_values(["frame", "atom_id"])
-            runs.append(
-                Run(
-                    system,
-                    atoms.get_group(system).merge(reference[["atom_id"]]).sort_values("atom_id"),
-                    headers,
-                    groups.get_group(system).groupby("group_no")["atom_id"].agg(set).to_dict(),
-                    places[XYZ].to_numpy().reshape(len(headers), -1, 3),
-                    headers["frame"].to_list().index(reference["frame"].iloc[0]),
-                )
-            )
+        for system, whole in self.sql["whole_molecules"].groupby(SYSTEM):
+            topology, headers = atoms.get_group(system), frames.get_group(system).sort_values("frame")
+            groups = choose_groups({n: listed[*system, n] for n in (1, 3, 4, 20) if (*system, n) in listed}, topology)
+            members = topology[topology["atom_id"].isin(groups.get(20, ()))].sort_values("atom_id")
+            places = whole.merge(members[["atom_id"]]).sort_values(["frame", "atom_id"])[XYZ].to_numpy()
+            reference = headers["time_ps"].abs().to_numpy().argmin()
+            runs.append(Run(system, members, headers, groups, places.reshape(len(headers), len(members), 3), reference))
         return [run for run in runs if run.member(4).sum() >= 3]
 
-    def _ready_runs(self, job: str, pending_only: bool = False) -> list[Run]:
+    def _ready(self, runs: list[Run], job: str, pending_only: bool = False) -> list[Run]:
         checks = self.sql["system_input_check"]
         checks = checks.merge(self.sql["pending_systems"]) if pending_only else checks
         ready = set(checks[checks["ready"] & (checks["job"] == job)][SYSTEM].itertuples(index=False))
-        return [run for run in self._runs if run.system in ready]
+        return [run for run in runs if run.system in ready]
 
     def superposed_positions(self):
         for run in self._runs:
@@ -131,7 +136,7 @@ class BruteForce:
                 yield *run.system, atom.atom_id, atom.atom_name, atom.resname, atom.resid, len(run.frames), *mean, rmsf
 
     def rmsf_profile_job(self):
-        for run in self._ready_runs("rmsf"):
+        for run in self._ready(self._runs_with(completed_groups), "rmsf"):
             for group_no, selection in {1: "protein", 3: "calpha", 4: "backbone"}.items():
                 chosen = run.atoms.assign(rmsf=run.fluctuation)[run.member(group_no)]
                 for residue, atoms in chosen.groupby(["mol_id", "resid", "resname"]):
@@ -196,7 +201,7 @@ class BruteForce:
                     yield *run.system, atom.atom_id, *moment, atom.atom_name, atom.resname, atom.resid, *place
 
     def free_energy_landscape_job(self):
-        for run in self._ready_runs("landscape", pending_only=True):
+        for run in self._ready(self._runs, "landscape", pending_only=True):
             if run.points is not None:
                 _, counts, centre = bins_of(run.points)
                 g = 0.0083144621 * 300 * np.log(counts.max() / np.maximum(counts, counts[counts > 0].min()))
@@ -224,6 +229,42 @@ class BruteForce:
             systems = [row[:2] for row in rows]
             yield job, len(set(systems)), len(systems)
 
+    def campaign_charts_job(self):
+        series = self.sql["hbond_series_job"]
+        series["n_hbonds"] = series["n_hbonds"].where(np.isfinite(series["time_ns"]))
+        energies = self.sql["decomp_top_residues"].merge(self.sql["residue_energy_ranking_job"][SYSTEM])
+        tables = {
+            "Occupancy_Stacked": self.sql["interaction_occupancy_job"][[*SYSTEM, "occupancy"]],
+            "Top6_Energy": energies[[*SYSTEM, "energy"]],
+            "HBonds": series[[*SYSTEM, "n_hbonds"]],
+        }
+        drawn = [(t, hit, f"{hit}_{kind}.png", x) for kind, table in tables.items() for t, hit, x in table.to_numpy()]
+        drawn += [(*row[:2], f"{row[1]}_RMSF_{row[2]}.png", row[6]) for row in self.rmsf_profile_job()]
+        drawn += [(*row[:2], "pc12_gibbs.png", row[7]) for row in self.free_energy_landscape_job()]
+        charts = {}
+        for *chart, value in drawn:
+            charts.setdefault(tuple(chart), []).extend([value] if np.isfinite(value) else [])
+        for chart, values in charts.items():
+            yield *chart, len(values), min(values, default=None), max(values, default=None)
+
+    def protein_selection_effect(self):
+        # With the molecule in its chain name, a residue's label tells which residue it is.
+        atoms = "SELECT * REPLACE (mol_id::VARCHAR AS chain) FROM source"
+        names = f"SELECT unnest({[*AMINO_ACIDS, *MODIFIED_RESIDUES]})"
+        wide = self.sql.redefined(topology_atoms=atoms, amino_acids=names)
+        touched = wide["interaction_fingerprint"].groupby([*SYSTEM, "residue"])["frame"].nunique().to_dict()
+        wide_labels, usual_labels = (
+            {(r.target, r.hit, r.ordinal): f"{r.resname}{r.resid}" for r in sql["pdb_residue_sequence"].itertuples()}
+            for sql in (wide, self.sql)
+        )
+        residue = [*SYSTEM, "mol_id", "resid", "resname"]
+        residues = self.sql["topology_atoms"].sort_values("atom_id")[residue].drop_duplicates()
+        for system, own in residues[residues["resname"].isin(AMINO_ACIDS + MODIFIED_RESIDUES)].groupby(SYSTEM):
+            is_added = own["resname"].isin(MODIFIED_RESIDUES)
+            for n, (row, added, usual_n) in enumerate(zip(own.itertuples(False), is_added, (~is_added).cumsum()), 1):
+                labels = wide_labels.get((*system, n)), None if added else usual_labels.get((*system, usual_n))
+                yield *row, added, *labels, touched.get((*system, f"{row.resname}{row.resid}.{row.mol_id}"), 0)
+
     def solver_log_decode(self):
         for *header, raw in self.sql["solver_logs"].itertuples(index=False):
             try:

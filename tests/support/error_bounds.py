@@ -7,7 +7,8 @@ import pandas as pd
 from pytest import approx
 
 from tests.support.tables import SqlResults
-from trajmill.keys import FRAME, SYSTEM
+from trajmill.functions.chemistry import AMINO_ACIDS
+from trajmill.keys import BOX, FRAME, SYSTEM, XYZ
 from trajmill.layout import RMSF_FILES
 
 
@@ -87,6 +88,38 @@ def _kmeans_cost(places: np.ndarray, seed: int) -> float:
     return squares.min(1).sum()
 
 
+def surface_area_series(rows: pd.DataFrame, sql: SqlResults) -> None:
+    """Every frame is there, and twenty of them agree with an integration over slices of each sphere."""
+    atoms = sql["sound_positions"]
+    atoms = atoms[np.isfinite(atoms["mass"]) & (atoms["mass"] > 0) & atoms["resname"].isin([*AMINO_ACIDS, "MOL"])]
+    frames = atoms[atoms["resname"] != "MOL"][FRAME].drop_duplicates()
+    assert len(rows) == len(frames) == len(rows.merge(frames)) and (rows["buried_area"] >= 0).all()
+    for _, frame in rows.sort_values(FRAME)[:: len(rows) // 20 + 1].merge(atoms).groupby(FRAME):
+        protein, ligand = (_sliced_area(frame[(frame["resname"] == "MOL") == flag]) for flag in (False, True))
+        exact = {"protein_area": protein, "ligand_area": ligand, "buried_area": protein + ligand - _sliced_area(frame)}
+        for name, area in exact.items():
+            assert frame[name].iloc[0] == approx(area, abs=0.01 * area + 0.12)
+
+
+def _sliced_area(atoms: pd.DataFrame, n_slices: int = 100) -> float:
+    """Each sphere is cut into bands of equal area, and the free arcs of their middle circles are measured."""
+    by_letter = {"H": 0.12, "N": 0.155, "O": 0.152, "S": 0.18, "P": 0.18}
+    radii = np.array([0.14 + by_letter.get(name[:1], 0.17) for name in atoms["atom_name"]])
+    places, box, area = atoms[XYZ].to_numpy(), atoms[BOX].to_numpy(), 0.0
+    for own, (place, radius) in enumerate(zip(places, radii)):
+        offsets = places - place - box * np.round((places - place) / box)
+        near = (np.linalg.norm(offsets, axis=1) < radius + radii) & (np.arange(len(radii)) != own)
+        (x, y, z), heights = offsets[near].T, radius * ((2 * np.arange(n_slices)[:, None] + 1) / n_slices - 1)
+        ring, apart = np.sqrt(radius**2 - heights**2), np.hypot(x, y) + 1e-12
+        cosine = (ring**2 + apart**2 + (heights - z) ** 2 - radii[near] ** 2) / (2 * ring * apart)
+        half = np.arccos(np.clip(cosine, -1, 1))
+        starts = (np.arctan2(y, x) - half) % (2 * np.pi)
+        starts, ends = (np.sort(np.hstack([a, a - 2 * np.pi]).clip(0, 2 * np.pi)) for a in (starts, starts + 2 * half))
+        free = np.pad(starts, ((0, 0), (0, 1)), constant_values=2 * np.pi) - np.pad(ends, ((0, 0), (1, 0)))
+        area += free.clip(0).sum() * 2 * radius**2 / n_slices
+    return area
+
+
 def system_chart_images(rows: pd.DataFrame, sql: SqlResults) -> None:
     """Every chart is well-formed and accounts for all values of its result."""
     series, energies = sql["xvg_series_read"], sql["decomp_top_residues"]

@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 TINY_LIMITS = {
     "trajmill.operators.covariance.TILE_ATOMS": 4,
     "trajmill.operators.covariance.LANE_FRAMES": 16,
-    "trajmill.operators.clustering.SAMPLE_PER_CELL": 4,
+    "trajmill.operators.covariance.PORTION_BYTES": 1,
+    "trajmill.operators.bootstrap.BLOCK_FRAMES": 16,
+    "trajmill.operators.clustering.BLOCK_POINTS": 100,
     "trajmill.operators.energy_model.DENSE_FEATURES": 3,
     "trajmill.operators.ordering.BLOCK_BITS": 2,
     "trajmill.operators.principal_components.DIRECT_COORDINATES": 12,
+    "trajmill.operators.principal_components.ONE_TASK_VALUES": 1000,
     "trajmill.operators.similarity.HAND_SIZE": 2,
     "trajmill.operators.similarity.LANE_SIZE": 3,
+    "trajmill.operators.surface.PATCH_ATOMS": 5,
+    "trajmill.operators.tiers.BLOCK_HITS": 7,
     "trajmill.skew.BROADCAST_ROWS": 0,
     "trajmill.sources.text_files.CHUNK_LINES": 50,
     "trajmill.streaming.binding_energy.BLOCK_FRAMES": 16,

@@ -56,18 +56,27 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
 class SqlResults:
     """DuckDB over a folder of campaign tables."""
 
-    def __init__(self, folder: Path):
+    def __init__(self, folder: Path, **definitions: str):
+        self._folder, self._definitions = folder, definitions
         self._connection = duckdb.connect()
         self._results: dict[str, pa.Table] = {}
         self._connection.sql("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = folder / f"{name}.parquet"
-            self._connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            source = f"FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
+            view = definitions.get(name, "FROM source")
+            self._connection.sql(f"CREATE VIEW {name} AS WITH source AS ({source}) {view}")
+
+    def redefined(self, **definitions: str) -> "SqlResults":
+        """The same with other statements in place of some SQL files or tables; a table's own rows are ``source``."""
+        return SqlResults(self._folder, **definitions)
 
     def arrow(self, name: str) -> pa.Table:
         """A table, or the result of the SQL file of that name."""
         if name not in self._results:
             statement = f"FROM {name}" if name in SCHEMAS else sql_statement(name)
+            for other, text in self._definitions.items():
+                statement = statement.replace(f"{other} AS MATERIALIZED", f"{other} AS ({text}), old_{other} AS")
             self._results[name] = self._connection.sql(statement).to_arrow_table()
         return self._results[name]
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.tables import tuples
-from trajmill import cli
+from trajmill import cli, storage
 from trajmill.campaign import Campaign
 from trajmill.settings import ConfigurationError, Settings
 
@@ -86,6 +86,26 @@ def test_the_tree_listing_sees_folders_and_empty_files(spark, root):
     assert tuples(campaign.table("setup_files"), "file_name", "content") == [("index.ndx", "[ System ]\n1\n")]
 
 
+def test_only_the_wanted_files_and_folders_of_the_tree_are_opened(spark, root, tmp_path, monkeypatch):
+    unwanted = ["RMSF/OTHER/Lig1/rmsf_calpha.xvg", "RMSF/KIN/Apo/rmsf_calpha.xvg", "FEL/KIN/Lig1/pc1.xvg"]
+    for name in [*unwanted, "MMPBSACal/OTHER/Lig1/FINAL_DECOMP_MMPBSA.dat"]:
+        storage.write_text(str(root / name), "1 2")
+    read_text, record = storage.read_text, tmp_path / "opened.txt"
+
+    def recording_read(location):
+        with record.open("a", encoding="utf-8") as lines:
+            print(Path(location).relative_to(root), file=lines)
+        return read_text(location)
+
+    monkeypatch.setattr(storage, "read_text", recording_read)
+    assert run("export-rmsf", root) == run("residue-ranking", root) == 0
+
+    wanted = [*root.glob("RMSF/KIN/Lig1/*.xvg"), *root.glob("MMPBSACal/KIN/Lig*/*.dat")]
+    assert {root / name for name in record.read_text(encoding="utf-8").splitlines()} == set(wanted)
+    campaign = Campaign(spark, Settings(root=str(root), targets=["KIN"], hit_prefix="Lig"))
+    assert campaign.scoped().table("file_listing").where("path RLIKE 'OTHER|Apo|old_'").isEmpty()
+
+
 def test_a_missing_configuration_is_a_clear_error(tmp_path, capsys):
     assert cli.main(["run", "campaign", "--config", str(tmp_path / "absent.toml")]) == 2
     assert "Configuration file not found" in capsys.readouterr().err

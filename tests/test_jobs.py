@@ -2,8 +2,6 @@
 
 import csv
 import json
-import struct
-import zlib
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +9,9 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tests.support.tables import SqlResults, assert_same_rows
+from tests.support.brute_force import BruteForce
+from tests.support.images import png_colours
+from tests.support.tables import SqlResults, assert_same_rows, tuples
 from trajmill import storage
 from trajmill.campaign import Campaign
 from trajmill.jobs import (
@@ -25,6 +25,7 @@ from trajmill.jobs import (
     whole_campaign,
 )
 from trajmill.keys import BOX, FRAME, SYSTEM, XYZ
+from trajmill.operators import charts, principal_components, superposition, trajectories
 from trajmill.plans.structure.queries import superposed_positions
 
 
@@ -86,11 +87,54 @@ def test_landscape_files_agree_with_each_other(output, sql):
     expected = sql["reference_structure"].query("target == 'T1' and hit == 'Hit1'").sort_values("atom_id")
     assert reference[XYZ].to_numpy() == approx(expected[XYZ].to_numpy())
 
-    png = (folder / "pc12_gibbs.png").read_bytes()
-    width, height = struct.unpack(">II", png[16:24])
-    pixels = np.frombuffer(zlib.decompress(png.partition(b"IDAT")[2]), np.uint8).reshape(height, width + 1)[:, 1:]
+    pixels = png_colours((folder / "pc12_gibbs.png").read_bytes())
+    middles = pixels[charts.BOTTOM - 6 : charts.TOP : -12, charts.LEFT + 10 : charts.RIGHT : 20]
     energies = triples[:, 2].reshape(32, 32)
-    assert pixels[::-16, ::16].T == approx(100 * energies / energies.max(), abs=1)
+    assert np.vectorize(charts.level_colours().index)(middles.T) == approx(100 * energies / energies.max(), abs=1)
+    ranks, bin_x, bin_y, _, _, _, depths = np.loadtxt(folder / "pc_12.log").T
+    assert ranks.tolist() == list(range(1, len(ranks) + 1)) and depths[0] == 0
+    assert depths.tolist() == energies[bin_x.astype(int), bin_y.astype(int)].tolist()
+
+
+def test_every_job_draws_the_charts_of_its_results(output, sql):
+    drawn = [(*path.parts[-3:], png_colours(path.read_bytes()).shape) for path in output.glob("*/*/*/*.png")]
+    assert sorted(drawn) == sorted((*row[:3], (520, 880)) for row in BruteForce(sql).campaign_charts_job())
+
+
+def test_systems_fail_alone_and_the_report_says_why(spark, data_dir, tmp_path, monkeypatch):
+    systems = sorted({row[:2] for row in BruteForce(SqlResults(data_dir)).free_energy_landscape_job()})
+    blocked, unsolvable, *others = systems
+    storage.write_text(str(tmp_path.joinpath("FEL", *blocked)), "a file where the system's folder should be")
+    solve = principal_components._solve
+
+    def failing_solve(key, mean, trace, search, multiply):
+        return solve(key, mean, trace, search, (lambda probe: np.nan * probe) if key == unsolvable else multiply)
+
+    monkeypatch.setattr(principal_components, "_solve", failing_solve)
+    result = free_energy_landscape.run(Campaign.from_tables(spark, data_dir, output=str(tmp_path)))
+
+    assert sorted(path.parts[-3:-1] for path in tmp_path.glob("FEL/*/*/pc12_gibbs.png")) == others != []
+    assert sorted(set(tuples(result.rows, *SYSTEM))) == others
+    report = pd.concat(map(pd.read_csv, tmp_path.glob("FEL/_tables/report/*.csv"))).set_index(SYSTEM)
+    assert report["outcome"][blocked] == report["outcome"][unsolvable] == "failed"
+    assert "cannot be written" in report["reason"][blocked] and "did not converge" in report["reason"][unsolvable]
+
+
+def test_a_campaign_reads_raw_positions_twice_fits_once_and_leaves_no_intermediates(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    place, fit_frames, placed_tables, fits = trajectories.place_atoms, superposition.fit_frames, [], []
+    monkeypatch.setattr(trajectories, "place_atoms", lambda *a: placed_tables.append(a[0].inputFiles()) or place(*a))
+    monkeypatch.setattr(superposition, "fit_frames", lambda *a: fits.append(a) or fit_frames(*a))
+    shared = Path(storage.locate(spark.conf.get("spark.checkpoint.dir"))[1])
+    before = set(shared.glob("intermediates-*/*"))
+
+    whole_campaign.run(Campaign.from_tables(spark, odd_dir, output=str(tmp_path), protein_names=["PTR"]))
+
+    # Validation is the first reading, and it places nothing.
+    assert sum("atom_positions" in str(files) for files in placed_tables) == len(fits) == 1
+    assert set(shared.glob("intermediates-*/*")) == before
+    assert {name[:3] for name in pd.read_parquet(tmp_path / "Occupancy/_tables/results")["residue"]} == {"PTR"}
 
 
 def test_occupancy_files_have_each_systems_own_columns(output, sql):
@@ -122,10 +166,14 @@ def test_every_series_is_exported_but_only_pending_ones_are_computed(spark, odd_
 
 def test_a_run_for_one_selection_leaves_the_others_alone(spark, odd_dir, output):
     files = {path: path.stat().st_mtime_ns for path in output.glob("RMSF/*/*/rmsf_*.csv")}
+    stored = pd.read_parquet(output / "RMSF/_tables/results")["selection"].value_counts().to_dict()
     rmsf.run(Campaign.from_tables(spark, odd_dir, output=str(output), rmsf_groups=[3]))
     assert {path.name for path in files} == {"rmsf_protein.csv", "rmsf_calpha.csv", "rmsf_backbone.csv"}
     assert {path.name for path, time in files.items() if path.stat().st_mtime_ns != time} == {"rmsf_calpha.csv"}
     assert read_csv(output / "RMSF/T1/Hit1/rmsf_calpha.csv")[0] == ["mol_id", "resid", "resname", "rmsf"]
+    assert pd.read_parquet(output / "RMSF/_tables/results")["selection"].value_counts().to_dict() == stored
+    profile = pd.read_csv(output / "RMSF/T1/Hit1/rmsf_calpha.csv")[["resid", "rmsf"]]
+    assert len(stored) == 3 and np.loadtxt(output / "RMSF/T1/Hit1/rmsf_calpha.xvg") == approx(profile.to_numpy())
 
 
 def test_a_restart_skips_finished_waves_and_ends_like_an_unbroken_run(spark, odd_dir, output, sql, tmp_path):

@@ -2,12 +2,15 @@
 
 import re
 
-from tests.support.limits import tiny_limits
+import pytest
+
+from tests.support.limits import CLUSTER_LIKE_CONF, session_conf
+from trajmill import skew
 from trajmill.plans.energy.queries import energy_frame_deltas
 from trajmill.plans.hbonds.queries import hbond_pairs
-from trajmill.plans.interactions.queries import fingerprint_occupancy
+from trajmill.plans.interactions.queries import fingerprint_occupancy, interaction_fingerprint
 from trajmill.plans.landscape.queries import pc_series_combine
-from trajmill.plans.structure.queries import superposed_positions
+from trajmill.plans.structure.queries import superposed_positions, surface_area_series
 
 
 def plan_of(df, capsys, mode="simple") -> str:
@@ -15,13 +18,45 @@ def plan_of(df, capsys, mode="simple") -> str:
     return capsys.readouterr().out
 
 
-def test_work_within_frames_needs_no_further_shuffle(spark, odd_dir, capsys):
-    with tiny_limits(spark):
-        plans = [plan_of(query(spark, odd_dir), capsys) for query in (superposed_positions, hbond_pairs)]
-    for plan in plans:
-        last_shuffle = re.search(r"Exchange .*", plan)[0]
-        assert re.match(r"Exchange hashpartitioning\(target#\d+, hit#\d+, frame#\d+L, \d+\), REPARTITION", last_shuffle)
-        assert "Cartesian" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
+def shuffles_above_scans(plan: str, table: str) -> list[int]:
+    """For each scan of the table in a printed plan, the number of shuffles that its rows go through."""
+    counts, above = [], []
+    for line in plan.splitlines():
+        depth = re.match(r"[ :+|-]*", line).end()
+        above = [(level, node) for level, node in above if level < depth] + [(depth, line[depth:])]
+        if "FileScan" in line and table in line:
+            counts.append(sum(node.startswith("Exchange") for _, node in above))
+    return counts
+
+
+@pytest.mark.parametrize("query", [superposed_positions, hbond_pairs, interaction_fingerprint, surface_area_series])
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 100], ids=["small-topology", "large-topology"])
+def test_positions_are_shuffled_once_and_only_flooded_frames_twice(
+    spark, odd_dir, capsys, monkeypatch, query, broadcast_rows
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    with session_conf(spark, CLUSTER_LIKE_CONF | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(query(spark, odd_dir), capsys)
+    assert shuffles_above_scans(plan, "atom_positions") == [1, 2]
+    assert "Cartesian" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
+
+
+def test_a_heavy_key_is_split_and_light_keys_are_not_copied(spark, capsys):
+    sizes = ["advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"]
+    conf = {f"spark.sql.adaptive.{size}": "1k" for size in sizes}
+    big = spark.range(50_000, numPartitions=8).selectExpr("id", "IF(id < 100, id, 0) AS key")
+    with session_conf(spark, CLUSTER_LIKE_CONF | conf):
+        joined = skew.skew_join(big, big.groupBy("key").count(), ["key"], ["id"]).groupBy("key").sum("id", "count")
+        assert len(joined.collect()) == 100
+    plan = plan_of(joined, capsys)
+    assert "skew=true" in plan and "explode([0])" in plan
+
+
+@pytest.mark.parametrize(("n_rows", "n_partitions"), [(10, None), (10**9, 1907), (10**12, 8000)])
+def test_spread_grows_with_its_input(spark, capsys, n_rows, n_partitions):
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        plan = plan_of(skew.spread(spark.range(n_rows), "id"), capsys)
+    assert f", {n_partitions or 2 * spark.sparkContext.defaultParallelism}), REPARTITION" in plan
 
 
 def test_file_names_and_validity_reach_the_scan(spark, odd_dir, capsys):

@@ -28,12 +28,12 @@ def jaccard(a, b):
     return len(a & b) / len(a | b)
 
 
-@pytest.mark.parametrize("signature_length", [1, 2, 3])
-def test_results_equal_brute_force(spark, monkeypatch, signature_length):
-    monkeypatch.setattr(similarity, "SIGNATURE_LENGTHS", {100: signature_length})
+@pytest.mark.parametrize("lengths", [{100: 1}, {100: 2}, {100: 3}, {4: 3, 7: 2}], ids=str)
+def test_results_equal_brute_force(spark, monkeypatch, lengths):
+    monkeypatch.setattr(similarity, "SIGNATURE_LENGTHS", lengths)
     monkeypatch.setattr(similarity, "HAND_SIZE", 3)
     monkeypatch.setattr(similarity, "LANE_SIZE", 20)
-    rng = random.Random(signature_length)
+    rng = random.Random(sum(lengths.values()))
     profiles = {f"Hit{n}": set(rng.sample(range(14), rng.choice([1, 2, 4, 5, 7, 8, 10]))) for n in range(400)}
     table = profile_table(spark, profiles)
 
@@ -63,6 +63,16 @@ def test_near_copies_are_not_compared_all_against_all(spark, monkeypatch):
     assert max(compared) < 2000**2 / 5
 
 
+def test_a_huge_profile_leaves_the_buckets_of_the_others_as_they_are(spark):
+    rng = random.Random(0)
+    profiles = {f"Hit{n}": set(rng.sample(range(40), 12)) for n in range(100)}
+    before, after = (
+        tuples(similarity._postings(profile_table(spark, some), 0.7).where("size = 12"), "signature", "bucket_size")
+        for some in (profiles, profiles | {"huge": set(range(1000))})
+    )
+    assert before == after
+
+
 def test_star_steps_contract_chains_and_hubs(spark, monkeypatch):
     monkeypatch.setattr(graph, "ONE_TASK_EDGES", 0)
     nodes = [f"n{number}" for number in random.Random(0).sample(range(1000), 60)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import tuples
 from trajmill import scratch, storage
+from trajmill.session import run_together
 from trajmill.sinks import change_tables
 from trajmill.sinks.change_tables import SystemTable, UpsertTable
 from trajmill.sinks.named_files import csv_file, file_exists, in_chunks, system_path, text_file, write_files
@@ -71,6 +72,29 @@ def test_a_system_table_replaces_all_rows_of_a_system(spark, tmp_path):
     assert tuples(table.read(changed.select("target", "hit")), "hit", "n") == [("a", 3)]
 
 
+def test_a_batch_for_one_system_reads_and_compacts_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_tables, "CHANGES_PER_SNAPSHOT", 2)
+    table = SystemTable(spark, str(tmp_path), SCHEMA, n_buckets=4)
+    table.apply(spark.createDataFrame([("T", f"Hit{n}", 0, "") for n in range(40)], SCHEMA))
+    for n in (1, 2, 3):
+        table.remove_superseded()
+        touched = table.apply(spark.createDataFrame([("T", "Hit7", n, "")], SCHEMA)).select("target", "hit")
+
+    reopened = SystemTable(spark, str(tmp_path), SCHEMA, n_buckets=9)
+    current = reopened.read(touched)
+    (bucket,) = {path.split("/")[-2] for path in current.inputFiles()}
+    assert tuples(current, "hit", "n") == [("Hit7", 3)] and reopened.read().count() == 40
+    assert [path.name for path in tmp_path.glob("*-snapshot/bucket=*")] == [bucket]
+    assert len(list(tmp_path.glob(f"*/{bucket}"))) == 2
+
+
+def test_a_scope_removes_the_intermediates_that_its_result_does_not_read(spark):
+    with scratch.working_scope() as still_needed:
+        (step,) = run_together(spark, lambda: scratch.materialize(spark.range(3)))
+        still_needed.append(scratch.materialize(step.where("id > 0")).where("id < 2"))
+    assert not any(map(storage.exists, step.inputFiles())) and still_needed[0].count() == 1
+
+
 def test_intermediate_tables_go_to_the_configured_checkpoint_folder(spark):
     _, shared = storage.locate(spark.conf.get("spark.checkpoint.dir"))
     stored = scratch.materialize(spark.range(3))

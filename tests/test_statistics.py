@@ -2,12 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import error_bounds
 from tests.support.tables import at, spark_table, tuples
-from trajmill.operators import basins, binding_energy, bootstrap, clustering, energy_model, landscape, occupancy
+from trajmill.operators import basins, binding_energy, bootstrap, clustering, energy_model, landscape, occupancy, tiers
 
 HIT = ("T", "Hit1")
 POINTS = "target string, hit string, time_ps double, pc1 double, pc2 double"
@@ -57,6 +58,28 @@ def test_a_missing_energy_never_counts_as_zero(spark):
     assert tuples(deltas, "frame", "term", "delta") == [(0, "EEL", -10.0), (0, "TOTAL", -10.0)]
 
 
+def test_the_entropy_cost_is_finite_even_after_a_clash(spark):
+    series = {"pair": [-11.0, -9.0], "single": [-5.0], "clash": [0.0, 9000.0]}
+    rows = [
+        ("T", hit, frame, term, share * energy)
+        for hit, energies in series.items()
+        for frame, energy in enumerate(energies)
+        for term, share in {"VDWAALS": 0.25, "EEL": 0.75, "TOTAL": 1.0}.items()
+    ]
+    deltas = spark.createDataFrame(rows, "target string, hit string, frame bigint, term string, delta double")
+    costs = dict(tuples(binding_energy.entropy_corrections(deltas, 300.0), "hit", "entropy_cost"))
+    assert costs == approx({"pair": 0.60723319, "single": 0.0, "clash": 4500 - 0.59616124 * np.log(2)})
+
+
+def test_tiers_follow_chains_of_better_hits_and_ties_share_one(spark, monkeypatch):
+    monkeypatch.setattr(tiers, "BLOCK_HITS", 2)
+    costs = {"a": (1.0, 5.0), "a2": (1 + 1e-12, 5.0), "b": (2.0, 1.0), "c": (2.0, 5.0), "d": (0.0, None)}
+    rows = [("T", hit, *pair) for hit, pair in (costs | {"e": (3.0, None)}).items()] + [("U", "a", 9.0, 9.0)]
+    hits = spark.createDataFrame(rows, "target string, hit string, one double, other double")
+    found = tuples(tiers.pareto_tiers(hits, [F.col("one"), F.col("other")]), "target", "hit", "n_beaten_by", "tier")
+    assert [row[2:] for row in found] == [(0, 1), (0, 1), (0, 1), (3, 2), (0, 1), (5, 3), (0, 1)]
+
+
 def test_empty_bins_get_the_highest_energy(spark):
     grid = landscape.energy_grid(points_in_bins(spark, {(0, 0): 4, (31, 31): 2}), 300.0)
     levels = sorted(set(tuples(grid, "n_points", "g_level", "g")))
@@ -87,25 +110,39 @@ def test_the_bootstrap_of_long_and_short_series_ignores_row_order(spark, monkeyp
     pd.testing.assert_frame_equal(first, second, rtol=1e-12)
 
 
-def test_clusters_survive_outliers_copies_and_a_constant_axis(spark):
+def test_the_blocks_of_a_series_draw_exactly_as_many_values_as_it_has():
+    n_values = 4 * bootstrap.BLOCK_FRAMES + 100
+    draws = np.array([bootstrap.draws_of_block(block, n_values, seed=7) for block in range(5)])
+    assert set(draws.sum(axis=0)) == {n_values}
+    assert (draws[4].mean(), draws[4].var()) == (approx(100, rel=0.02), approx(100, rel=0.15))
+
+
+@pytest.mark.parametrize("block_points", [65_536, 200], ids=["in-one-task", "in-passes"])
+def test_clusters_survive_outliers_copies_and_a_constant_axis(spark, monkeypatch, block_points):
+    monkeypatch.setattr(clustering, "BLOCK_POINTS", block_points)
     random = np.random.default_rng(0)
     blobs = np.concatenate([random.normal(centre, 0.2, (300, 2)) for centre in [(0, 0), (3, 0), (0, 3)]])
+    few_far = random.normal((40, 40), 0.2, (10, 2))
     systems = {
         "outlier": [*blobs, (1e6, 1e6)],
+        "small_group": [*blobs, *few_far, (1e4, 1e4)],
         "copies": [(0, 0)] * 500 + [(0, 1), (0, 2), (0, 3)],
-        "too_few": [(0, 0), (1, 1), (2, 2)] * 5,
+        "too_few": [(0, 0), (1, 1), (2, 2)] * 100,
     }
     rows = [("T", hit, float(i), float(x), float(y)) for hit, xy in systems.items() for i, (x, y) in enumerate(xy)]
-    points = spark.createDataFrame(rows, POINTS)
+    points = spark.createDataFrame(rows, POINTS).coalesce(2)
     clusters = clustering.cluster_points(points).toPandas()
     error_bounds.conformation_clusters(clusters, {"pc_series_combine": points.toPandas()})
 
+    found = clusters.merge(points.toPandas()).query("hit == 'small_group'")
+    by_hand = sum(len(group) * group.var(axis=0).sum() for group in (blobs[:600], blobs[600:], few_far))
+    assert found.eval("(pc1 - centre_pc1) ** 2 + (pc2 - centre_pc2) ** 2").sum() <= 1.01 * by_hand
+
 
 def test_lloyd_steps_recover_from_useless_starting_centres(spark, monkeypatch):
     places = np.random.default_rng(0).normal(size=(40, 2)) + np.repeat([(0, 0), (90, 0), (0, 400), (2000, 0)], 10, 0)
     points = spark.createDataFrame([(*HIT, float(i), *place) for i, place in enumerate(places.tolist())], POINTS)
-    same_place = spark.createDataFrame([(*HIT, [(0.0, 0.0, 0)] * 4)], clustering._MODEL_SCHEMA)
-    monkeypatch.setattr(clustering, "_starting_centres", lambda _: same_place)
+    monkeypatch.setattr(clustering, "_start", np.zeros(clustering.RUNS, clustering._RUN).copy)
     clusters = clustering.cluster_points(points).toPandas()
     centres = clusters.groupby("cluster_no")[["centre_pc1", "centre_pc2"]].first().to_numpy()
     nearest = np.square(places[:, None] - centres).sum(2).argmin(1)

@@ -10,7 +10,8 @@ from trajmill.keys import ATOM, SYSTEM, XYZ
 from trajmill.operators import contacts, covariance, hbonds, principal_components
 from trajmill.operators.periodic import make_whole
 from trajmill.operators.superposition import fit_frames, fitted_positions, reference_structures
-from trajmill.operators.trajectories import Trajectories
+from trajmill.operators.surface import surface_areas
+from trajmill.operators.trajectories import Trajectories, frame_gaps
 from trajmill.scratch import materialize
 
 HIT = ("T", "Hit1")
@@ -43,6 +44,21 @@ def test_a_molecule_longer_than_the_box_becomes_whole(spark):
     assert np.array(tuples(whole, "frame", "atom_id", *XYZ))[:, 2:] == approx(np.vstack([chain, chain]))
 
 
+def test_gaps_include_cut_and_undelivered_frames_at_both_ends(spark):
+    whole, cut, undelivered = [(0, 0, 0), (0, 0, 0.1)], [(0, 0, 0)], []
+    run = trajectories(spark, [atom(1), atom(2)], [cut, whole, undelivered, whole, cut, undelivered], edge=1.0)
+    gaps = tuples(frame_gaps(run.status(), run.frames), "first_frame", "last_frame", "n_unsound")
+    assert gaps == [(0, 0, 1), (2, 2, 0), (4, 5, 1)]
+
+
+def test_surfaces_of_spheres_apart_overlapping_across_a_face_and_coinciding(spark):
+    twice = [(0.1, 1, 1)] * 2
+    frames = [[*twice, ligand] for ligand in [(2, 1, 1), (3.79, 1, 1), (0.1, 1, 1)]]
+    run = trajectories(spark, [atom(1), atom(2), atom(3, "MOL")], frames, edge=4.0)
+    areas = np.array(tuples(surface_areas(run, "MOL"), "frame", "protein_area", "ligand_area", "buried_area"))
+    assert areas[:, 1:] / (4 * np.pi * 0.31**2) == approx(np.array([(1, 1, 0), (1, 1, 0.5), (1, 1, 1)]), rel=0.02)
+
+
 def test_a_turned_copy_returns_to_the_reference_but_a_mirror_image_does_not(spark):
     shape = np.array([(1, 1, 1), (2, 1, 1), (1, 3, 1), (1, 1, 4)], float)
     turned = shape @ [[0, 1, 0], [-1, 0, 0], [0, 0, 1]] + [1, 2, 3]
@@ -90,8 +106,9 @@ def test_iterative_principal_axes_equal_the_direct_ones(spark, monkeypatch, one_
 
     tiles = materialize(covariance.covariance_tiles(vectors, SYSTEM))
     found = principal_components.principal_axes(tiles, SYSTEM).collect()
+    found += principal_components.axes_of_frames(vectors, SYSTEM).collect()
 
-    assert len(found) == 3
+    assert len(found) == 2 * 3
     for row in found:
         eigenvalues, axes, trace = leading_axes(samples[row.hit])
         assert np.array([row.axis1, row.axis2]) == approx(axes, abs=1e-9)

@@ -1,23 +1,25 @@
 """Access to one campaign's data under its settings."""
 
 import copy
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajmill import storage
+from trajmill.functions import chemistry
 from trajmill.keys import SYSTEM
-from trajmill.layout import PROJECTION_FILES
+from trajmill.layout import INDEX_FILE, PROJECTION_FILES, STRUCTURE_FILES, name_matches
 from trajmill.operators import inventory
-from trajmill.operators.selections import renumber_map
+from trajmill.operators.selections import paired_residues, renumber_map, solute_atoms
 from trajmill.operators.series import combine_projections
+from trajmill.operators.superposition import Fit, reference_structures
 from trajmill.operators.trajectories import Trajectories
-from trajmill.scratch import new_folder
+from trajmill.scratch import materialize, new_folder
 from trajmill.settings import ConfigurationError, Settings
-from trajmill.skew import fits_broadcast, salted_join
-from trajmill.sources import folder_tree, pdb, xvg
+from trajmill.skew import fits_broadcast, skew_join
+from trajmill.sources import folder_tree, xvg
 from trajmill.sources.schemas import SCHEMAS
 
 
@@ -28,21 +30,38 @@ class Campaign:
         self.spark = spark
         self.settings = settings
         self._keep: Callable[[DataFrame], DataFrame] = lambda df: df
+        self._is_scoped = False
+        self._tree_listings: dict[bool, DataFrame] = {}
+        self._shared_fit: Fit | None = None
+        # These two are found on first use, and are the same for all views.
+        self._target_flags = cache(self._read_target_flags)
+        self._fresh_output = cache(partial(new_folder, spark, "output"))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **settings) -> "Campaign":
         """The campaign whose Parquet tables lie in ``data_dir``; keywords are further :class:`Settings`."""
         return cls(spark, Settings(tables=str(data_dir), **settings))
 
-    def table(self, name: str) -> DataFrame:
-        """One of the tables in ``SCHEMAS``, from the folder tree if that is configured and holds it."""
+    def table(self, name: str, *file_names: str) -> DataFrame:
+        """One of the tables in ``SCHEMAS``, from the folder tree if that is configured and holds it.
+
+        A table of text files can be narrowed to ``file_names``, in which ``*`` stands for any text. In the tree,
+        files that this view does not hold are never opened.
+        """
+
+        def narrowed(df: DataFrame) -> DataFrame:
+            return self._keep(df.where(name_matches(F.col("file_name"), *file_names)) if file_names else df)
+
         if self.settings.root and name == "file_listing":
-            return self._tree_listing
+            return self._tree_listing()
         if self.settings.root and name in folder_tree.TEXT_TABLES:
-            table = folder_tree.read_text_table(self._tree_listing, self.settings.root, name)
-        else:
-            table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._tables_folder(name)}/{name}.parquet")
-        return self._keep(table) if "hit" in table.columns else table
+            return folder_tree.read_text_table(self._tree_listing(), self.settings.root, name, narrowed)
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._tables_folder(name)}/{name}.parquet")
+        return narrowed(table) if "hit" in table.columns else table
+
+    def index_files(self) -> DataFrame:
+        """The rows of ``setup_files`` that define atom groups."""
+        return self.table("setup_files", INDEX_FILE)
 
     def stream(self, name: str) -> DataFrame:
         """A Parquet table as a stream of its arriving files."""
@@ -53,21 +72,21 @@ class Campaign:
         # The file source takes a single file only as a pattern.
         return reader.parquet(f"{self.settings.tables}/{{{name}.parquet}}" if storage.is_file(path) else path)
 
-    @cached_property
+    @property
     def output(self) -> str:
         """The configured output folder, or else a fresh one in the shared checkpoint folder."""
-        return storage.absolute(self.settings.output) if self.settings.output else new_folder(self.spark, "output")
+        return storage.absolute(self.settings.output) if self.settings.output else self._fresh_output()
 
     @property
     def targets(self) -> list[str]:
         """The targets to analyse, each once."""
-        return sorted(set(self._target_flags if self.settings.targets is None else self.settings.targets))
+        return sorted(set(self._target_flags() if self.settings.targets is None else self.settings.targets))
 
     @property
     def repair_targets(self) -> list[str]:
         """The targets whose topologies need the torsion repair."""
         if self.settings.repair_targets is None and self.settings.targets is None:
-            return sorted(target for target, is_flagged in self._target_flags.items() if is_flagged)
+            return sorted(target for target, is_flagged in self._target_flags().items() if is_flagged)
         return sorted(set(self.settings.repair_targets or ()))
 
     @property
@@ -81,7 +100,7 @@ class Campaign:
 
     def entries(self) -> DataFrame:
         """The files and folders that belong to systems in scope."""
-        return self.in_scope(folder_tree.system_entries(self.table("file_listing")))
+        return self.in_scope(folder_tree.system_entries(self.scoped().table("file_listing")))
 
     def job_states(self, *jobs: str) -> DataFrame:
         """Readiness and progress of every system in scope, for each of the analyses."""
@@ -89,45 +108,85 @@ class Campaign:
 
     def renumbering(self) -> DataFrame:
         """The map from topology to structure residue labels."""
-        return renumber_map(self.table("topology_atoms"), pdb.residue_sequence(self.table("setup_files")))
+        return renumber_map(self.paired_residues(self.settings.protein_names))
+
+    def paired_residues(self, protein_names: Sequence[str]) -> DataFrame:
+        """The topology's residues of these names, each with its counterpart in the structure file."""
+        return paired_residues(self.table("topology_atoms"), self.table("setup_files", STRUCTURE_FILES), protein_names)
+
+    def stored_series(self, *file_names: str) -> DataFrame:
+        """The finite points of the series files that earlier runs left under these names."""
+        return xvg.read_finite_series(self.table("xvg_files", *file_names))
 
     def stored_projections(self) -> DataFrame:
         """The (``pc1``, ``pc2``) points that earlier runs left in their projection files."""
-        return combine_projections(xvg.read_finite_series(self.table("xvg_files"), *PROJECTION_FILES.values()))
+        return combine_projections(self.stored_series(*PROJECTION_FILES.values()))
 
     @cached_property
     def trajectories(self) -> Trajectories:
         """The coordinates, validated once for all analyses of this object."""
         return Trajectories(*map(self.table, ["topology_atoms", "traj_frames", "atom_positions"]))
 
-    def only(self, systems: DataFrame, n_systems: int | None = None) -> "Campaign":
-        """A view of this campaign whose tables hold just the stored ``systems``; pass their number if it is known."""
-        systems = systems.select(*SYSTEM)
-        are_few = fits_broadcast(systems.count() if n_systems is None else n_systems)
-
-        def keep(df: DataFrame) -> DataFrame:
-            if are_few:
-                return df.join(F.broadcast(systems), SYSTEM, "left_semi")
-            return salted_join(df, systems, SYSTEM, ["frame" if "frame" in df.columns else "hit"], "left_semi")
+    def fit(self, stored: bool = False) -> Fit:
+        """All sound frames laid onto their references. Groups that an index file lacks come from the topology."""
+        if self._shared_fit:
+            return self._shared_fit
+        reference = reference_structures(self.trajectories, self.index_files(), self.settings.protein_names)
+        fit = Fit.of(self.trajectories, reference)
+        return fit._replace(frames=materialize(fit.frames)) if stored else fit
 
+    def view(self, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> "Campaign":
+        """This campaign under a filter on systems. The view uses what has been computed so far, and adds nothing."""
         view = copy.copy(self)
-        view.output = self.output
         view._keep = lambda df: keep(self._keep(df))
+        view._tree_listings = dict(self._tree_listings)
+        view._shared_fit = self._shared_fit and Fit(*map(keep, self._shared_fit))
         if "trajectories" in vars(self):
             view.trajectories = self.trajectories.narrowed(keep)
         return view
 
+    def scoped(self) -> "Campaign":
+        """A view of just the configured targets and hits. Of a folder tree, only their folders are walked."""
+        if self._is_scoped:
+            return self
+        view = self.view(self.in_scope)
+        view._is_scoped = True
+        return view
+
+    def only(self, systems: DataFrame, n_systems: int | None = None) -> "Campaign":
+        """A view of just the stored ``systems``; pass their number if it is known."""
+        systems = systems.select(*SYSTEM)
+        if fits_broadcast(systems.count() if n_systems is None else n_systems):
+            return self.view(lambda df: df.join(F.broadcast(systems), SYSTEM, "left_semi"))
+        return self.view(lambda df: skew_join(df, systems, SYSTEM, df.drop(*SYSTEM).columns[:1], "left_semi"))
+
+    def sharing_positions(self) -> "Campaign":
+        """A view for several analyses: the raw positions are validated, and the atoms that any of them needs stored."""
+        is_named = chemistry.is_protein(self.settings.protein_names) | chemistry.is_ligand(self.settings.ligand_name)
+        groups = [*chemistry.SELECTION_NAMES, chemistry.COMPLEX_GROUP, *self.hbond_groups]
+        view = self.view()
+        needed = solute_atoms(view.trajectories.atoms, self.index_files(), is_named, groups)
+        view.trajectories = view.trajectories.reduced_to(needed)
+        return view
+
+    def sharing_fit(self) -> "Campaign":
+        """A view for several analyses in which the :meth:`fit` is done and stored."""
+        view = self.view()
+        view._shared_fit = view.fit(stored=True)
+        return view
+
     def _tables_folder(self, wanted: str) -> str:
         if not self.settings.tables:
             raise ConfigurationError(f"The table '{wanted}' is needed, but no 'tables' folder is configured.")
         return self.settings.tables
 
-    @cached_property
     def _tree_listing(self) -> DataFrame:
-        return folder_tree.scan(self.spark, self.settings.root)
+        if self._is_scoped not in self._tree_listings:
+            scope = folder_tree.Scope(self.targets, self.settings.hit_prefix) if self._is_scoped else None
+            self._tree_listings[self._is_scoped] = folder_tree.scan(self.spark, self.settings.root, scope)
+        return self._tree_listings[self._is_scoped]
 
-    @cached_property
-    def _target_flags(self) -> dict[str, bool]:
+    def _read_target_flags(self) -> dict[str, bool]:
         """The target list is configuration, a row per protein. A target is flagged if any of its rows is."""
         flags: dict[str, bool] = {}
         for target, fix_topology in self.table("campaign_targets").collect():

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from trajmill.campaign import Campaign
 from trajmill.jobs import (
     binding_energy,
+    centring,
     free_energy_landscape,
     hbond_series,
     ingest,
@@ -37,7 +38,10 @@ JOBS = {
     "export-landscapes": free_energy_landscape.export_stored,
     "repair-topologies": binding_energy.repair_topologies,
     "scorecard": overview.write_scorecard,
+    "shortlist": overview.write_shortlist,
     "charts": overview.draw_charts,
+    "campaign-charts": whole_campaign.run_for_charts,
+    "centre-trajectories": centring.run,
     "ingest-trajectories": ingest.ingest_trajectories,
     "ingest-energies": ingest.load_energy_terms,
     "salvage-series": ingest.salvage_series,
@@ -120,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--repair-targets", nargs="*", help="targets whose topologies need the torsion repair")
     settings.add_argument("--hit-prefix", help="start of the names of ligand folders")
     settings.add_argument("--ligand-name", help="residue name of the ligand")
+    settings.add_argument("--protein-names", nargs="+", help="residue names that count as protein")
     settings.add_argument("--receptor-group", type=int, help="index group of the receptor")
     settings.add_argument("--ligand-group", type=int, help="index group of the ligand")
     settings.add_argument("--rmsf-groups", type=int, nargs="+", help="1 protein, 3 C-alpha, 4 backbone")
@@ -127,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--temperature", type=float, help="kelvin, for free energies")
     settings.add_argument("--waves", type=int, help="portions in which resumable jobs finish their systems")
     settings.add_argument("--files-per-batch", type=int, help="most files per micro-batch of a live table")
+    settings.add_argument("--table-buckets", type=int, help="buckets into which a new live table is divided")
 
     parser = argparse.ArgumentParser(prog="trajmill", description=__doc__)
     commands = parser.add_subparsers(required=True)

@@ -1,10 +1,15 @@
 """Atom selections and residue labels."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Three-letter codes of the twenty standard amino acids.
-AMINO_ACIDS = "ALA ARG ASN ASP CYS GLN GLU GLY HIS ILE LEU LYS MET PHE PRO SER THR TRP TYR VAL".split()
+AMINO_ACIDS = tuple("ALA ARG ASN ASP CYS GLN GLU GLY HIS ILE LEU LYS MET PHE PRO SER THR TRP TYR VAL".split())
+
+# Protonation states of histidine, bridged cysteine and phosphotyrosine, as force fields name them.
+MODIFIED_RESIDUES = ("HID", "HIE", "HIP", "CYX", "PTR")
 
 # Usual residue name of the ligand.
 LIGAND_NAME = "MOL"
@@ -20,9 +25,9 @@ COMPLEX_GROUP = 20
 SELECTION_NAMES = {PROTEIN_GROUP: "protein", CALPHA_GROUP: "calpha", BACKBONE_GROUP: "backbone"}
 
 
-def is_protein() -> Column:
-    """Whether ``resname`` is a standard amino acid."""
-    return F.col("resname").isin(AMINO_ACIDS)
+def is_protein(protein_names: Sequence[str] = AMINO_ACIDS) -> Column:
+    """Whether ``resname`` is one of the protein's."""
+    return F.col("resname").isin(list(protein_names))
 
 
 def is_ligand(ligand_name: str) -> Column:

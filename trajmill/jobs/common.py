@@ -1,22 +1,23 @@
-"""What the analysis jobs share: their folders, their report, and resuming after a stop."""
+"""What the analysis jobs share: their folders, their report, their charts, and resuming after a stop."""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial, reduce, wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trajmill import storage
 from trajmill.campaign import Campaign
 from trajmill.keys import SYSTEM
 from trajmill.layout import MARKER_FILES, RESULT_FOLDERS
-from trajmill.scratch import materialize
+from trajmill.scratch import materialize, working_scope
 from trajmill.session import run_together
 from trajmill.sinks.change_tables import SystemTable
 from trajmill.sinks.datasets import write_csv
-from trajmill.sinks.named_files import file_exists, system_path, write_files
+from trajmill.sinks.images import as_png
+from trajmill.sinks.named_files import SystemFiles, binary_file, file_exists, system_path
 
 log = logging.getLogger(__name__)
 
@@ -25,69 +26,112 @@ OUTCOMES = ["computed", "skipped", "blocked", "failed"]
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's stored result ``rows``, and ``counts`` of the systems it found and of what became of them."""
+    """A job's stored result ``rows``, ``counts`` of its systems and of what became of them, and its ``charts``."""
 
     rows: DataFrame
     counts: dict[str, int]
+    charts: DataFrame | None = None
 
 
-def job_folder(campaign: Campaign, job: str) -> str:
+def job(run: Callable[..., JobResult | DataFrame]) -> Callable[..., JobResult | DataFrame]:
+    """Make a function of a campaign remove, when it ends, the intermediate tables that its result does not read."""
+
+    @wraps(run)
+    def tidy_run(campaign: Campaign, *arguments) -> JobResult | DataFrame:
+        with working_scope() as still_needed:
+            result = run(campaign.view(), *arguments)
+            tables = [result.rows, result.charts] if isinstance(result, JobResult) else [result]
+            still_needed += [table for table in tables if table is not None]
+        return result
+
+    return tidy_run
+
+
+def job_folder(campaign: Campaign, name: str) -> str:
     """The folder that receives the job's files."""
-    return f"{campaign.output}/{RESULT_FOLDERS[job]}"
+    return f"{campaign.output}/{RESULT_FOLDERS[name]}"
 
 
-def table_path(campaign: Campaign, job: str, name: str = "results") -> str:
+def job_files(campaign: Campaign, name: str) -> SystemFiles:
+    """The writer of the files that the job has for each system."""
+    return SystemFiles(campaign.spark, job_folder(campaign, name))
+
+
+def table_path(campaign: Campaign, name: str, table: str = "results") -> str:
     """The place of a table that covers all of the job's systems."""
-    return f"{job_folder(campaign, job)}/_tables/{name}"
+    return f"{job_folder(campaign, name)}/_tables/{table}"
+
 
+def hit_file(*name_parts: Column | str) -> Column:
+    """A file name that starts with the hit's."""
+    return F.concat("hit", *map(F.lit, name_parts))
 
-def report(campaign: Campaign, job: str, states: DataFrame, rows: DataFrame) -> dict[str, int]:
-    """Write each system's outcome to the job's ``report`` table, then log and return the counts.
 
-    A system is 'computed' if it has result ``rows``, 'skipped' if the campaign already had its result,
-    'blocked' if it lacks the ``missing`` input files, and 'failed' if its inputs gave nothing.
+def chart_files(charts: DataFrame) -> DataFrame:
+    """Describe each chart as a PNG file of that name in its system's folder."""
+    return binary_file(charts, system_path(F.col("chart")), as_png(F.col("shapes")))
+
+
+def finish(
+    campaign: Campaign,
+    name: str,
+    states: DataFrame,
+    files: SystemFiles,
+    rows: DataFrame,
+    charts: DataFrame | None = None,
+    **more_counts: int,
+) -> JobResult:
+    """Write each system's outcome to the job's ``report`` table, and return the result of those that did not fail.
+
+    A system is 'computed' if it has result ``rows``, 'skipped' if the campaign already had its result, and
+    'blocked' if it lacks the ``missing`` inputs. It has 'failed', for a ``reason``, if ``files`` knows of a
+    failure or its inputs gave nothing.
     """
     outcome = (
-        F.when(F.col("has_rows"), "computed")
+        F.when(F.isnotnull("reason"), "failed")
+        .when(F.col("has_rows"), "computed")
         .when(F.col("state") == "finished", "skipped")
         .when(F.col("state") == "blocked", "blocked")
         .otherwise("failed")
     )
+    reason = F.when(outcome == "failed", F.coalesce("reason", F.lit("its inputs gave no result"))).alias("reason")
     produced = rows.select(*SYSTEM, F.lit(True).alias("has_rows")).distinct()
-    outcomes = states.join(produced, SYSTEM, "left").select(*SYSTEM, outcome.alias("outcome"), "missing")
+    outcomes = files.with_reasons(states.join(produced, SYSTEM, "left"))
+    outcomes = outcomes.select(*SYSTEM, outcome.alias("outcome"), "missing", reason)
     tally, _ = run_together(
         campaign.spark,
         outcomes.groupBy("outcome").count().collect,
-        partial(write_csv, outcomes, table_path(campaign, job, "report")),
+        partial(write_csv, outcomes, table_path(campaign, name, "report")),
     )
-    counts = {"found": sum(n for _, n in tally)} | dict.fromkeys(OUTCOMES, 0) | dict(tally)
-    log.info("%s: %s", job, counts)
-    return counts
+    counts = {"found": sum(n for _, n in tally)} | dict.fromkeys(OUTCOMES, 0) | dict(tally) | more_counts
+    log.info("%s: %s", name, counts)
+    return JobResult(files.unfailed(rows), counts, None if charts is None else files.unfailed(charts))
 
 
 def compute_pending(
     campaign: Campaign,
-    job: str,
+    name: str,
     states: DataFrame,
+    files: SystemFiles,
     schema: str,
-    compute: Callable[[Campaign, SystemTable], DataFrame],
+    compute: Callable[[Campaign, SystemTable, SystemFiles], DataFrame],
     describe_markers: Callable[[DataFrame], DataFrame],
-) -> JobResult:
-    """Finish the ready systems that have no marker file yet, and :func:`report` on all.
+) -> tuple[DataFrame, int]:
+    """Finish the ready systems that have no marker file yet.
 
-    The rows and the 'computed' count cover every system that this job has finished, in this or an earlier
-    run, as after an unbroken one. The count 'new' says how many of them this run did.
+    Returns the rows of every system that this job has finished, in this or an earlier run, as after an unbroken
+    one; and how many of them this run did.
 
     Per wave of systems, ``compute`` writes the side files, applies its rows to the results table and returns
-    them; only then are the marker files written. So a marker vouches for everything else, and a system
-    without one is simply done again, each step replacing what a stopped run may have left.
+    them; only then are the marker files written, for the systems that have not failed. So a marker vouches for
+    everything else, and a system without one is simply done again, each step replacing what was left of it.
     """
-    folder = job_folder(campaign, job)
-    results = SystemTable(campaign.spark, table_path(campaign, job), schema)
+    results = SystemTable(campaign.spark, table_path(campaign, name), schema)
     parts, n_new = [], 0
     pending = states
-    if storage.exists(folder):
-        probed = materialize(states.withColumn("has_marker", file_exists(folder, system_path(MARKER_FILES[job]))))
+    if storage.exists(files.folder):
+        has_marker = file_exists(files.folder, system_path(MARKER_FILES[name]))
+        probed = materialize(states.withColumn("has_marker", has_marker))
         parts.append(results.read(probed.where("has_marker").select(*SYSTEM)))
         pending = probed.where(~F.col("has_marker"))
     pending = pending.where(F.col("ready") & (F.col("state") != "finished"))
@@ -96,8 +140,9 @@ def compute_pending(
     for wave in range(n_waves):
         systems = pending.where(F.pmod(F.xxhash64(*SYSTEM), F.lit(n_waves)) == wave)
         if n_systems := systems.count():
-            parts.append(compute(campaign.only(systems, n_systems), results))
-            n_new += write_files(folder, describe_markers(parts[-1]))
-            log.info("%s: %d new systems finished after wave %d of %d", job, n_new, wave + 1, n_waves)
-    rows = reduce(DataFrame.unionByName, parts) if parts else results.read().limit(0)
-    return JobResult(rows, report(campaign, job, states, rows) | {"new": n_new})
+            with working_scope() as still_needed:
+                parts.append(files.unfailed(compute(campaign.only(systems, n_systems), results, files)))
+                n_new += files.write(describe_markers(parts[-1]))
+                still_needed.append(parts[-1])
+            log.info("%s: %d new systems finished after wave %d of %d", name, n_new, wave + 1, n_waves)
+    return reduce(DataFrame.unionByName, parts) if parts else results.read().limit(0), n_new

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trajmill.campaign import Campaign
+from trajmill.jobs.common import job
 from trajmill.operators import covariance, energy_model, principal_components
 from trajmill.operators.binding_energy import frame_totals
 from trajmill.operators.superposition import anchor_references, fit_frames, reference_structures
@@ -11,6 +12,7 @@ from trajmill.scratch import materialize
 from trajmill.sinks.datasets import write_csv, write_table
 
 
+@job
 def train_energy_model(campaign: Campaign) -> DataFrame:
     """Learn how interactions explain binding energy, and return a prediction for every fingerprinted frame.
 
@@ -25,6 +27,7 @@ def train_energy_model(campaign: Campaign) -> DataFrame:
     return predictions
 
 
+@job
 def learn_shared_components(campaign: Campaign) -> DataFrame:
     """Learn two principal components from all runs of a target, and return every frame's place on that common map.
 
@@ -32,9 +35,9 @@ def learn_shared_components(campaign: Campaign) -> DataFrame:
     frames: the ``atoms`` to fit them to, the ``mean_structure``, and ``axis1`` and ``axis2``.
     """
     keys, trajectories = ["target"], campaign.trajectories
-    reference = anchor_references(reference_structures(trajectories, campaign.table("setup_files")))
+    reference = anchor_references(reference_structures(trajectories, campaign.index_files()))
     vectors = materialize(covariance.frame_vectors(fit_frames(trajectories, reference, backbone_only=True)))
-    axes = principal_components.principal_axes(materialize(covariance.covariance_tiles(vectors, keys)), keys)
+    axes = principal_components.all_solved(principal_components.axes_of_frames(vectors, keys))
     anchors = covariance.fit_atom_lists(reference.where(F.col("hit") == F.col("anchor_hit")), [*keys, "anchor_hit"])
     model = anchors.join(axes, keys).withColumn("mean_structure", principal_components.mean_structure())
     model = write_table(model, f"{campaign.output}/SharedComponents/axes")

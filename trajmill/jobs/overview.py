@@ -1,4 +1,4 @@
-"""Jobs that present the results a campaign already has: a comparison table, and charts per system."""
+"""Jobs that present the results a campaign already has: a comparison table, a shortlist, and charts per system."""
 
 from functools import partial, reduce
 
@@ -7,56 +7,98 @@ from pyspark.sql import functions as F
 
 from trajmill.campaign import Campaign
 from trajmill.functions.numeric import add_up
-from trajmill.keys import SYSTEM
+from trajmill.jobs.common import job, job_files, job_folder, table_path
+from trajmill.keys import FILE, SYSTEM
 from trajmill.layout import HBOND_COUNT_FILE, RMSF_FILES
 from trajmill.operators import binding_energy, charts, landscape, occupancy, residue_energy
 from trajmill.operators.inventory import discover_systems
+from trajmill.operators.tiers import pareto_tiers
 from trajmill.scratch import materialize
 from trajmill.session import run_together
-from trajmill.sinks.named_files import csv_file, system_path, text_file, write_files
+from trajmill.sinks.datasets import write_csv_per_group, write_table
+from trajmill.sinks.images import as_svg
+from trajmill.sinks.named_files import summary_file, system_path, text_file, write_files
 from trajmill.sources.decomposition import residue_energies
-from trajmill.sources.xvg import read_finite_series
 
 SCORECARD_FILE = "hit_scorecard.csv"
-CHART_FOLDER = "Charts"
 
 
+@job
 def write_scorecard(campaign: Campaign) -> DataFrame:
     """One row per system with the headline of each analysis, also written to ``<output>/hit_scorecard.csv``."""
-    energies = binding_energy.mean_energies(binding_energy.frame_totals(campaign.table("energy_terms")))
-    series = {"mean_hbonds": HBOND_COUNT_FILE, "mean_rmsf": RMSF_FILES["calpha"]}
-    means = [F.avg(F.when(F.col("file_name") == file, F.col("y"))).alias(name) for name, file in series.items()]
-    headlines = [
-        energies.select(*SYSTEM, F.col("mean_energy").alias("binding_energy")),
+    campaign = campaign.scoped()
+    card = _per_system(
+        campaign,
+        _binding_energies(campaign),
         residue_energy.strongest_residues(_residue_energies(campaign)).select(*SYSTEM, "strongest_residue"),
         _top_contacts(campaign, n=1).select(*SYSTEM, F.col("residue").alias("top_contact")).distinct(),
-        read_finite_series(campaign.table("xvg_files"), *series.values()).groupBy(*SYSTEM).agg(*means),
-    ]
-    card = discover_systems(campaign.entries()).select(*SYSTEM)
-    for headline in headlines:
-        card = card.join(headline, SYSTEM, "left")
+        _series_means(campaign),
+    )
     n_results = add_up(F.isnotnull(name).cast("int") for name in card.drop(*SYSTEM).columns)
     rows = materialize(card.withColumn("n_results", n_results))
-    write_files(campaign.output, csv_file(rows, F.lit(SCORECARD_FILE), F.struct(*SYSTEM), rows.columns))
+    write_files(campaign.output, summary_file(rows, SCORECARD_FILE))
     return rows
 
 
+@job
+def write_shortlist(campaign: Campaign) -> DataFrame:
+    """Sort each target's hits into tiers by low binding energy, many hydrogen bonds and a stiff protein together.
+
+    Tier 1 holds the hits that no other beats on all three. They are written, strongest binder first, to
+    ``Shortlist/csv/target=<target>/*.csv``; a run replaces that folder. Hits without a binding energy are left out.
+    """
+    campaign = campaign.scoped()
+    card = _per_system(campaign, _binding_energies(campaign), _series_means(campaign))
+    costs = [F.col("binding_energy"), -F.col("mean_hbonds"), F.col("mean_rmsf")]
+    tiers = pareto_tiers(materialize(card.where(F.isnotnull("binding_energy"))), costs)
+    rows = write_table(tiers, table_path(campaign, "shortlist"))
+    best = rows.where(F.col("tier") == 1).select(*card.columns, F.struct("binding_energy", "hit").alias("order"))
+    write_csv_per_group(best, f"{job_folder(campaign, 'shortlist')}/csv", ["target"], "order")
+    return rows
+
+
+@job
 def draw_charts(campaign: Campaign) -> DataFrame:
-    """Write ``<output>/Charts/<target>/<hit>/<chart>.svg`` for every result a system has, and return the charts."""
-    xvg_files = campaign.table("xvg_files")
+    """Write ``<output>/Charts/<target>/<hit>/<chart>.svg`` for every stored result, and return the charts."""
+    series = materialize(campaign.stored_series(HBOND_COUNT_FILE, *RMSF_FILES.values()))
+    series = charts.in_lines(series.withColumnRenamed("line_no", "order"), FILE)
+    is_count, stem = F.col("file_name") == HBOND_COUNT_FILE, F.substring_index("file_name", ".", 1)
+    grid = landscape.energy_grid(campaign.stored_projections(), campaign.settings.temperature)
     kinds = [
-        charts.occupancy_bars(_top_contacts(campaign, occupancy.TOP_CONTACTS)),
-        charts.energy_bars(residue_energy.top_residues(_residue_energies(campaign))),
-        charts.hbond_curves(read_finite_series(xvg_files, HBOND_COUNT_FILE)),
-        charts.fluctuation_curves(read_finite_series(xvg_files, *RMSF_FILES.values())),
-        charts.landscape_maps(landscape.energy_grid(campaign.stored_projections(), campaign.settings.temperature)),
+        charts.occupancy_bars(_top_contacts(campaign, occupancy.TOP_CONTACTS), F.lit("occupancy")),
+        charts.energy_bars(residue_energy.top_residues(_residue_energies(campaign)), F.lit("top_residues")),
+        charts.hbond_curves(series.where(is_count), F.lit("hbonds")),
+        charts.fluctuation_curves(series.where(~is_count), stem),
+        charts.landscape_maps(grid, F.lit("landscape")),
     ]
-    drawn = reduce(DataFrame.unionByName, run_together(campaign.spark, *[partial(materialize, kind) for kind in kinds]))
-    images = text_file(drawn, system_path(F.col("chart"), ".svg"), "chart", "svg")
-    write_files(f"{campaign.output}/{CHART_FOLDER}", images)
+
+    def draw(kind: DataFrame) -> DataFrame:
+        svg = as_svg(F.col("shapes")).alias("svg")
+        return materialize(kind.where(F.col("n_values") > 0).select(*SYSTEM, "chart", "n_values", svg))
+
+    drawn = reduce(DataFrame.unionByName, run_together(campaign.spark, *[partial(draw, kind) for kind in kinds]))
+    job_files(campaign, "charts").write(text_file(drawn, system_path(F.col("chart"), ".svg"), "chart", "svg"))
     return drawn
 
 
+def _per_system(campaign: Campaign, *headlines: DataFrame) -> DataFrame:
+    card = discover_systems(campaign.entries()).select(*SYSTEM)
+    for headline in headlines:
+        card = card.join(headline, SYSTEM, "left")
+    return card
+
+
+def _binding_energies(campaign: Campaign) -> DataFrame:
+    energies = binding_energy.mean_energies(binding_energy.frame_totals(campaign.table("energy_terms")))
+    return energies.select(*SYSTEM, F.col("mean_energy").alias("binding_energy"))
+
+
+def _series_means(campaign: Campaign) -> DataFrame:
+    series = {"mean_hbonds": HBOND_COUNT_FILE, "mean_rmsf": RMSF_FILES["calpha"]}
+    means = [F.avg(F.when(F.col("file_name") == file, F.col("y"))).alias(name) for name, file in series.items()]
+    return campaign.stored_series(*series.values()).groupBy(*SYSTEM).agg(*means)
+
+
 def _residue_energies(campaign: Campaign) -> DataFrame:
     return residue_energies(campaign.table("decomp_files"), campaign.settings.ligand_name)
 

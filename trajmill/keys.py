@@ -9,8 +9,9 @@ FRAME = [*SYSTEM, "frame"]
 ATOM = [*SYSTEM, "atom_id"]
 FILE = [*SYSTEM, "file_name"]
 
-# The frame key for windows over atoms: with the number first, sorts compare fewer strings.
-FRAME_FIRST = ["frame", *SYSTEM]
+# The frame key of placed atoms. With the number first, sorts compare fewer strings; and naming the stretch of
+# frames by which the atoms may be partitioned lets windows and aggregations do without a shuffle.
+PLACED_FRAME = ["frame", *SYSTEM, "stretch"]
 
 XYZ = ["x", "y", "z"]
 BOX = ["lx", "ly", "lz"]

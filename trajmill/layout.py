@@ -26,11 +26,14 @@ REQUIRED_FILES = {
 # The folder that holds the results of each analysis.
 RESULT_FOLDERS = {
     "binding_energy": "MMPBSACal",
+    "centring": "Centred",
+    "charts": "Charts",
     "hbonds": "HBonds",
     "landscape": "FEL",
     "occupancy": "Occupancy",
     "residue_ranking": "ResidueRanking",
     "rmsf": "RMSF",
+    "shortlist": "Shortlist",
 }
 
 # The file whose presence marks a system as finished, for the analyses that can be resumed.
@@ -41,9 +44,10 @@ MARKER_FILES = {
 }
 
 
-def name_matches(file_name: Column, pattern: str) -> Column:
-    """Whether a file name fits ``pattern`` in exact case; one ``*`` may stand for any text."""
-    head, star, tail = pattern.partition("*")
-    if not star:
-        return file_name == pattern
-    return file_name.rlike(rf"(?s)\A\Q{head}\E.*\Q{tail}\E\z")
+def name_matches(file_name: Column, *patterns: str) -> Column:
+    """Whether a file name fits one of the ``patterns`` in exact case; one ``*`` may stand for any text."""
+    fits = file_name.isin([pattern for pattern in patterns if "*" not in pattern])
+    for head, star, tail in (pattern.partition("*") for pattern in patterns):
+        if star:
+            fits |= file_name.rlike(rf"(?s)\A\Q{head}\E.*\Q{tail}\E\z")
+    return fits

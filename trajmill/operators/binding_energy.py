@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from trajmill.functions.numeric import is_finite, standard_error, tie_rounded
 from trajmill.keys import FRAME, SYSTEM
+from trajmill.operators.landscape import GAS_CONSTANT
 from trajmill.operators.ordering import OrderedGroups
 from trajmill.scratch import materialize
-from trajmill.skew import salted_join
+from trajmill.skew import skew_join
 
 COMPONENTS = ["complex", "receptor", "ligand"]
 TOTAL = "TOTAL"
 DELTA_DECIMALS = 6
 
+# The solver's van der Waals and electrostatic terms, which make up the interaction energy.
+INTERACTION_TERMS = ["VDWAALS", "EEL"]
+KJ_PER_KCAL = 4.184
+
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 QUANTILE_ACCURACY = 2000
 
@@ -73,7 +78,7 @@ def rank_hits(means: DataFrame) -> DataFrame:
     order = [tie_rounded("mean_energy"), F.col("hit")]
     hits = OrderedGroups.by_value(means, ["target"], *order)
     best = hits.rows.groupBy("target").agg(F.min_by("mean_energy", F.struct(*order)).alias("best"))
-    return salted_join(hits.numbered(), best, ["target"], ["hit"]).select(
+    return skew_join(hits.numbered(), best, ["target"], ["hit"]).select(
         *means.columns, F.col("position").alias("hit_rank"), (F.col("mean_energy") - F.col("best")).alias("gap_to_best")
     )
 
@@ -106,7 +111,7 @@ def convergence(totals: DataFrame) -> DataFrame:
     # Moments are taken about the first value, which belongs to every prefix, so the variance does not cancel.
     origins = totals.groupBy(*SYSTEM).agg(F.min_by("delta", "frame").alias("origin"))
     delta, offset = F.col("delta"), F.col("delta") - F.col("origin")
-    sums = OrderedGroups.by_number(salted_join(totals, origins, SYSTEM, ["frame"]), SYSTEM, "frame").with_sums(
+    sums = OrderedGroups.by_number(skew_join(totals, origins, SYSTEM, ["frame"]), SYSTEM, "frame").with_sums(
         forward={"n_frames": F.lit(1), "head": delta, "offsets": offset, "squares": offset * offset},
         backward={"n_left": F.lit(1), "tail": delta},
     )
@@ -142,6 +147,32 @@ def block_errors(totals: DataFrame) -> DataFrame:
     )
 
 
+def entropy_corrections(deltas: DataFrame, temperature: float) -> DataFrame:
+    """Each system's binding free energy: its mean energy plus the interaction entropy of Duan et al. (JACS 138, 2016).
+
+    That cost is kT ln <exp((E - <E>) / kT)> over the frames' interaction energies E. The exponentials are taken
+    relative to the greatest E, so that a clash thousands of kcal/mol high cannot overflow them.
+    """
+    thermal_energy = GAS_CONSTANT * temperature / KJ_PER_KCAL
+    term, energy, peak = F.col("term"), F.col("energy"), F.col("peak")
+    part, total = F.when(term.isin(INTERACTION_TERMS), F.col("delta")), F.when(term == TOTAL, F.col("delta"))
+    frames = deltas.groupBy(*FRAME).agg(F.count(part), F.sum(part), F.max(total)).toDF(*FRAME, "n", "energy", "delta")
+    frames = materialize(frames.where(F.col("n") == len(INTERACTION_TERMS)))
+    peaks = frames.groupBy(*SYSTEM).agg(F.max(energy).alias("peak"))
+    cost = F.avg(peak - energy) + thermal_energy * F.log(F.avg(F.exp((energy - peak) / thermal_energy)))
+    return (
+        skew_join(frames, peaks, SYSTEM, ["frame"])
+        .groupBy(*SYSTEM)
+        .agg(
+            F.count("*").alias("n_frames"),
+            _mean_delta().alias("mean_energy"),
+            F.stddev_pop(energy).alias("interaction_std"),
+            F.greatest(cost, F.lit(0.0)).alias("entropy_cost"),
+        )
+        .withColumn("free_energy", F.col("mean_energy") + F.col("entropy_cost"))
+    )
+
+
 def approx_quantiles(deltas: DataFrame) -> DataFrame:
     """``QUANTILES`` of the deltas per target and term, from mergeable sketches of bounded size."""
     sketched = deltas.groupBy("target", "term").agg(
@@ -175,4 +206,4 @@ def _complete_frames(energy_terms: DataFrame, keys: list[str]) -> DataFrame:
             F.collect_list(F.struct("term", "delta")).alias("terms"),
         )
     )
-    return salted_join(frames, needed, [*keys, "n_terms"], ["frame"])
+    return skew_join(frames, needed, [*keys, "n_terms"], ["frame"])

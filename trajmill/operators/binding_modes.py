@@ -8,7 +8,7 @@ from trajmill.keys import FRAME, SYSTEM
 from trajmill.operators.occupancy import FEATURE, counted_sets, frame_counts, frame_sets
 from trajmill.operators.ordering import consecutive_runs
 from trajmill.operators.trajectories import frame_headers
-from trajmill.skew import salted_join
+from trajmill.skew import skew_join
 
 # Sketches of 2**14 registers, about 8 kB each, count with a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -24,7 +24,7 @@ def frame_patterns(cells: DataFrame, frames: DataFrame, member: Column) -> DataF
     patterns = cells.groupBy(*FRAME).agg(F.sort_array(F.collect_set(member)).alias("pattern"))
     all_frames = frame_headers(frames).join(patterns, FRAME, "left")
     all_frames = all_frames.withColumn("pattern", F.coalesce("pattern", F.array()))
-    return salted_join(all_frames, frame_counts(listed).join(fingerprinted, SYSTEM), SYSTEM, ["frame"])
+    return skew_join(all_frames, frame_counts(listed).join(fingerprinted, SYSTEM), SYSTEM, ["frame"])
 
 
 def mode_energies(cells: DataFrame, frames: DataFrame, totals: DataFrame) -> DataFrame:

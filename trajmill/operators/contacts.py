@@ -4,6 +4,7 @@ A *site* is an atom that takes part in a search; ``on_ligand`` tells its side.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from trajmill.functions import chemistry
 from trajmill.functions.geometry import angle_between, periodic_offset, squared_length, vector, vector_in
 from trajmill.functions.numeric import clamp, ps_to_ns
-from trajmill.keys import ATOM, BOX, FRAME, FRAME_FIRST, SYSTEM, XYZ
+from trajmill.keys import ATOM, BOX, FRAME, PLACED_FRAME, SYSTEM, XYZ
 from trajmill.operators.ordering import OrderedGroups, consecutive_runs
+from trajmill.operators.selections import RESIDUE
 from trajmill.operators.trajectories import Trajectories
-from trajmill.skew import salted_join
+from trajmill.skew import skew_join
 
 # Two atoms within this distance, in nm, are in contact.
 CONTACT_DISTANCE = 0.45
@@ -47,11 +49,11 @@ def close_pairs(placed_sites: DataFrame, cutoff: float, fields: list[str]) -> Da
         )
 
     site = F.struct(*XYZ, *fields)
-    nearby_ligand = F.collect_list(F.when(on_ligand, site)).over(Window.partitionBy(*FRAME_FIRST, "cell"))
+    nearby_ligand = F.collect_list(F.when(on_ligand, site)).over(Window.partitionBy(*PLACED_FRAME, "cell"))
     return (
         cells.withColumn("nearby", nearby_ligand)
         .where(~on_ligand)
-        .select(*FRAME, *BOX, F.explode("nearby").alias("lig"), site.alias("prot"))
+        .select(*PLACED_FRAME, *BOX, F.explode("nearby").alias("lig"), site.alias("prot"))
         .withColumn("distance", F.sqrt(squared_length(periodic_offset(vector("lig."), vector("prot.")))))
         .where(F.col("distance") <= cutoff)
     )
@@ -69,7 +71,7 @@ def add_hydrogen_rows(sites: DataFrame, atoms: DataFrame, needs_hydrogens: Colum
 def gather_hydrogens(placed: DataFrame) -> DataFrame:
     """Fold the placed rows of :func:`add_hydrogen_rows` into an array ``hydrogens`` on their site's row."""
     is_hydrogen = F.isnull("on_ligand")
-    hydrogens = F.collect_list(F.when(is_hydrogen, F.struct(*XYZ))).over(Window.partitionBy(*FRAME_FIRST, "carrier"))
+    hydrogens = F.collect_list(F.when(is_hydrogen, F.struct(*XYZ))).over(Window.partitionBy(*PLACED_FRAME, "carrier"))
     return placed.withColumn("hydrogens", hydrogens).where(~is_hydrogen)
 
 
@@ -84,14 +86,21 @@ def ligand_contacts(trajectories: Trajectories, ligand_name: str, cutoff: float
     sites = _ligand_and_protein(trajectories.atoms, ligand_name).select(*ATOM, "on_ligand")
     pairs = close_pairs(trajectories.place(sites), cutoff, ["atom_id"])
     ids = [F.col("lig.atom_id").alias("ligand_atom"), F.col("prot.atom_id").alias("protein_atom")]
-    return pairs.select(*FRAME, *ids, "distance").distinct()
+    return pairs.select(*FRAME, "stretch", *ids, "distance").distinct().drop("stretch")
 
 
-def interaction_fingerprint(trajectories: Trajectories, interaction_rules: DataFrame, ligand_name: str) -> DataFrame:
+def interaction_fingerprint(
+    trajectories: Trajectories,
+    interaction_rules: DataFrame,
+    ligand_name: str,
+    protein_names: Sequence[str] = chemistry.AMINO_ACIDS,
+    label: Column | None = None,
+) -> DataFrame:
     """One row per frame, ligand, residue and ``interaction`` for which some pair of atoms meets the rule.
 
     A rule names the roles of both atoms, a greatest distance and, for hydrogen bonds, a least angle at the
     hydrogen. The rule table is configuration, one row per interaction type, and becomes part of the plan.
+    ``label`` names an atom's residue, by default as in ``ALA10.A``.
     """
     rules = [rule for rule in interaction_rules.collect() if not math.isnan(rule.max_dist)]
     on_ligand = F.col("on_ligand")
@@ -101,10 +110,10 @@ def interaction_fingerprint(trajectories: Trajectories, interaction_rules: DataF
         return F.array_compact(F.array(*numbers).cast("array<int>"))
 
     sites = (
-        _ligand_and_protein(trajectories.atoms, ligand_name)
+        _ligand_and_protein(trajectories.atoms, ligand_name, protein_names)
         .withColumn("rules", F.when(on_ligand, playable("role_lig")).otherwise(playable("role_prot")))
         .where(F.size("rules") > 0)
-        .select(*ATOM, "on_ligand", "rules", chemistry.chain_label().alias("label"))
+        .select(*ATOM, "on_ligand", "rules", (chemistry.chain_label() if label is None else label).alias("label"))
     )
     rule_book = _rule_literals(rules)
     own_rules = F.transform("rules", lambda number: rule_book[number])
@@ -121,11 +130,21 @@ def interaction_fingerprint(trajectories: Trajectories, interaction_rules: DataF
         .where(F.array_contains(prot["rules"], F.col("number")))
         .withColumn("rule", rule_book[F.col("number")])
         .where((F.col("distance") <= rule["max_dist"]) & (rule["min_angle"].isNull() | is_straight))
-        .select(*FRAME, lig["label"].alias("ligand"), prot["label"].alias("residue"), "rule.interaction")
+        .select(*FRAME, "stretch", lig["label"].alias("ligand"), prot["label"].alias("residue"), "rule.interaction")
         .distinct()
+        .drop("stretch")
     )
 
 
+def residue_contact_frames(
+    trajectories: Trajectories, interaction_rules: DataFrame, ligand_name: str, protein_names: Sequence[str]
+) -> DataFrame:
+    """For each protein residue that has any, the number of sound frames in which it interacts with the ligand."""
+    identity = F.struct(*RESIDUE[len(SYSTEM) :])
+    cells = interaction_fingerprint(trajectories, interaction_rules, ligand_name, protein_names, identity)
+    return cells.select(*FRAME, "residue.*").groupBy(*RESIDUE).agg(F.count_distinct("frame").alias("n_contact_frames"))
+
+
 def escape_episodes(trajectories: Trajectories, ligand_name: str) -> DataFrame:
     """Stretches of successive sound frames without any contact, and whether the ligand ``rebinds`` afterwards."""
     complexes = (
@@ -133,7 +152,7 @@ def escape_episodes(trajectories: Trajectories, ligand_name: str) -> DataFrame:
         .agg((F.bool_or(chemistry.is_ligand(ligand_name)) & F.bool_or(chemistry.is_protein())).alias("has_both"))
         .where("has_both")
     )
-    frames = salted_join(trajectories.sound_frames(), complexes, SYSTEM, ["frame"], "left_semi")
+    frames = skew_join(trajectories.sound_frames(), complexes, SYSTEM, ["frame"], "left_semi")
     bound = ligand_contacts(trajectories, ligand_name).select(*FRAME).distinct()
     unbound = OrderedGroups.by_number(frames, SYSTEM, "frame").numbered().join(bound, FRAME, "left_anti")
     return consecutive_runs(unbound, SYSTEM, "position", "frame", "time_ps", "group_size").select(
@@ -146,9 +165,11 @@ def escape_episodes(trajectories: Trajectories, ligand_name: str) -> DataFrame:
     )
 
 
-def _ligand_and_protein(atoms: DataFrame, ligand_name: str) -> DataFrame:
+def _ligand_and_protein(
+    atoms: DataFrame, ligand_name: str, protein_names: Sequence[str] = chemistry.AMINO_ACIDS
+) -> DataFrame:
     on_ligand = chemistry.is_ligand(ligand_name)
-    return atoms.where(on_ligand | chemistry.is_protein()).withColumn("on_ligand", on_ligand)
+    return atoms.where(on_ligand | chemistry.is_protein(protein_names)).withColumn("on_ligand", on_ligand)
 
 
 def _rule_literals(rules: list[Row]) -> Column:

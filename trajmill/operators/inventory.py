@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from trajmill.keys import FILE, SYSTEM
 from trajmill.layout import MARKER_FILES, REQUIRED_FILES, RESULT_FOLDERS, STRUCTURE_FILES, name_matches
+from trajmill.scratch import materialize
+from trajmill.skew import skew_join
+from trajmill.sources.solver_logs import decode_lines
 
 STATES = ["finished", "blocked", "failed", "waiting"]
 
@@ -87,12 +90,14 @@ def stale_results(states: DataFrame) -> DataFrame:
     return stale.select(*SYSTEM, "job", "result_at", "newest_input", "input_at")
 
 
-def last_messages(states: DataFrame, log_lines: DataFrame) -> DataFrame:
+def last_messages(states: DataFrame, solver_logs: DataFrame) -> DataFrame:
     """For each run that started but did not finish, its number of non-empty log lines and the last of them."""
     run = [*SYSTEM, "job"]
+    failed = materialize(pending(states).where("attempted").select(*run))
     moment = F.when(F.col("message") != "", F.struct("logged_at", "log_id"))
     last_words = (
-        log_lines.withColumn("moment", moment)
+        decode_lines(skew_join(solver_logs, failed, run, ["log_id"], "left_semi"))
+        .withColumn("moment", moment)
         .groupBy(*run)
         .agg(
             F.count("moment").alias("n_lines"),
@@ -100,7 +105,7 @@ def last_messages(states: DataFrame, log_lines: DataFrame) -> DataFrame:
             F.max_by("message", "moment").alias("last_message"),
         )
     )
-    return pending(states).where("attempted").select(*run).join(last_words, run, "left").fillna(0, ["n_lines"])
+    return failed.join(last_words, run, "left").fillna(0, ["n_lines"])
 
 
 def _latest(condition: Column) -> Column:

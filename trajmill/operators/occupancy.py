@@ -16,7 +16,7 @@ from trajmill.functions.chemistry import without_chain
 from trajmill.functions.numeric import share_exceeds
 from trajmill.keys import SYSTEM
 from trajmill.scratch import materialize
-from trajmill.skew import salted_join
+from trajmill.skew import skew_join
 
 FEATURE = ["residue", "interaction"]
 TOP_CONTACTS = 10
@@ -150,7 +150,7 @@ def cooccurrence(cells: DataFrame, frames: DataFrame, threshold: float) -> DataF
         .join(frame_counts(listed), SYSTEM)
         .where(share_exceeds(F.col("n_on"), F.col("n_frames"), threshold))
     )
-    frequent_sets = salted_join(sets, frequent, [*SYSTEM, *FEATURE], ["word"], "left_semi")
+    frequent_sets = skew_join(sets, frequent, [*SYSTEM, *FEATURE], ["word"], "left_semi")
 
     pair = [*SYSTEM, *(f"{name}_{side}" for side in "ab" for name in FEATURE)]
     together = (

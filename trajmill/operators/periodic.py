@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajmill.functions.geometry import Vector, box_shift, minus, vector
-from trajmill.keys import BOX, FRAME_FIRST, XYZ
+from trajmill.keys import BOX, PLACED_FRAME, XYZ
 
 
 def make_whole(placed: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def make_whole(placed: DataFrame) -> DataFrame:
     the box stays whole. ``placed`` needs ``mol_id``; copies of a position are dropped. All three steps
     share one sort.
     """
-    chain = Window.partitionBy(*FRAME_FIRST, "mol_id").orderBy("atom_id")
+    chain = Window.partitionBy(*PLACED_FRAME, "mol_id").orderBy("atom_id")
     so_far = chain.rowsBetween(Window.unboundedPreceding, 0)
     molecule = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     axes = [(axis, F.col(axis), F.col(edge)) for axis, edge in zip(XYZ, BOX)]
@@ -34,8 +34,33 @@ def make_whole(placed: DataFrame) -> DataFrame:
     )
 
 
+def centre_on_protein(whole: DataFrame) -> DataFrame:
+    """Gather the whole molecules of each frame round the atoms marked ``is_protein``, and put these mid-box.
+
+    The chains move to their images nearest the first one, everything is shifted alike, and the other molecules
+    are folded back into the box. Nothing is rotated.
+    """
+    frame, molecule = Window.partitionBy(*PLACED_FRAME), Window.partitionBy(*PLACED_FRAME, "mol_id")
+    is_protein, is_chain = F.col("is_protein"), F.col("is_chain")
+    axes = [(axis, F.col(axis), F.col(f"mean_{axis}"), F.col(edge)) for axis, edge in zip(XYZ, BOX)]
+    means = {f"mean_{axis}": F.avg(axis).over(molecule) for axis in XYZ}
+    gathered, shifts, centred = {}, {}, {}
+    for axis, value, mean, edge in axes:
+        anchor, shift = F.min_by(mean, F.when(is_protein, F.col("atom_id"))).over(frame), F.col(f"shift_{axis}")
+        gathered[axis] = F.when(is_chain, value - edge * F.floor((mean - anchor) / edge + 0.5)).otherwise(value)
+        shifts[f"shift_{axis}"] = edge / 2 - F.avg(F.when(is_protein, value)).over(frame)
+        centred[axis] = value + shift - F.when(is_chain, 0.0).otherwise(edge * F.floor((mean + shift) / edge))
+    return (
+        whole.withColumns(means | {"is_chain": F.bool_or(is_protein).over(molecule)})
+        .withColumns(gathered)
+        .withColumns(shifts)
+        .withColumns(centred)
+        .drop(*means, *shifts, "is_chain")
+    )
+
+
 def nearest_image(movers: Column, anchor: Vector) -> Vector:
     """The coordinates shifted by whole box edges so that their molecule's ``movers`` lie nearest ``anchor``."""
-    molecule = Window.partitionBy(*FRAME_FIRST, "mol_id")
+    molecule = Window.partitionBy(*PLACED_FRAME, "mol_id")
     centre = [F.avg(F.when(movers, part)).over(molecule) for part in vector()]
     return minus(vector(), box_shift(minus(centre, anchor)))

@@ -1,12 +1,17 @@
 """Atom groups and residue numbering: the links between topology, index file and structure file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajmill.functions import chemistry
 from trajmill.keys import ATOM, SYSTEM
+from trajmill.sources import pdb
 from trajmill.sources.index_groups import read_groups
 
+RESIDUE = [*SYSTEM, "mol_id", "resid", "resname"]
+
 
 def with_group_flags(atoms: DataFrame, setup_files: DataFrame, **flags: int) -> DataFrame:
     """Add one boolean column per keyword, true for the atoms in the index group of that number."""
@@ -18,15 +23,56 @@ def with_group_flags(atoms: DataFrame, setup_files: DataFrame, **flags: int) ->
     return atoms.join(members, ATOM, "left").fillna(False, list(flags))
 
 
+def with_fit_groups(atoms: DataFrame, setup_files: DataFrame, protein_names: Sequence[str] | None = None) -> DataFrame:
+    """Add the flags ``in_complex``, ``in_protein``, ``in_calpha`` and ``in_backbone`` from the index file.
+
+    ``is_indexed`` tells whether that file has both the complex and the backbone. With ``protein_names``, a group
+    that it lacks is taken from the topology, and a missing complex is the three other groups together.
+    """
+    selections = {f"in_{name}": group_no for group_no, name in chemistry.SELECTION_NAMES.items()}
+    flags = selections | {"in_complex": chemistry.COMPLEX_GROUP}
+    members = read_groups(setup_files, flags.values()).groupBy(*ATOM).agg(F.collect_set("group_no").alias("groups"))
+    # Ids that the topology does not know are kept for a moment, since they too show that a group is there.
+    rows = atoms.join(members, ATOM, "full").withColumn("groups", F.coalesce("groups", F.array()))
+    rows = rows.withColumns({flag: F.array_contains("groups", group_no) for flag, group_no in flags.items()})
+    listed = F.struct(*[F.bool_or(flag).over(Window.partitionBy(*SYSTEM)).alias(flag) for flag in flags])
+    rows = rows.withColumn("listed", listed).where(F.isnotnull("mol_id"))
+
+    def completed(flag: str, otherwise: Column) -> Column:
+        return F.when(F.col("listed")[flag], F.col(flag)).otherwise(otherwise)
+
+    if protein_names is not None:
+        expected = _expected_members(chemistry.LIGAND_NAME, protein_names)
+        rows = rows.withColumns({flag: completed(flag, expected[group_no]) for flag, group_no in selections.items()})
+        rows = rows.withColumn("in_complex", completed("in_complex", F.greatest(*selections)))
+    is_indexed = F.col("listed.in_complex") & F.col("listed.in_backbone")
+    return rows.withColumn("is_indexed", is_indexed).drop("groups", "listed")
+
+
+def whole_molecules_of(atoms: DataFrame, is_wanted: Column) -> DataFrame:
+    """The atoms of the molecules that have a wanted one. A molecule can only be made whole from all its atoms."""
+    molecule = Window.partitionBy(*SYSTEM, "mol_id")
+    return atoms.withColumn("needed", F.bool_or(is_wanted).over(molecule)).where("needed").drop("needed")
+
+
+def solute_atoms(atoms: DataFrame, setup_files: DataFrame, is_named: Column, group_numbers: Sequence[int]) -> DataFrame:
+    """The molecules with an atom that ``is_named`` or is in one of the groups, and all hydrogens bonded to them."""
+    flags = {f"in_{group_no}": group_no for group_no in group_numbers}
+    solute = whole_molecules_of(with_group_flags(atoms, setup_files, **flags), F.greatest(is_named, *flags))
+    carriers = solute.select(*SYSTEM, F.col("atom_id").alias("carrier"))
+    candidates = atoms.select(*ATOM, F.explode(F.array("atom_id", "bonded_to")).alias("carrier"))
+    return candidates.join(carriers, [*SYSTEM, "carrier"], "left_semi").select(*ATOM).distinct()
+
+
 def systems_with_groups(setup_files: DataFrame, *group_numbers: int) -> DataFrame:
     """The systems whose index file lists atoms for every one of the groups."""
     listed = read_groups(setup_files, group_numbers).groupBy(*SYSTEM).agg(F.count_distinct("group_no").alias("n"))
     return listed.where(F.col("n") == len(set(group_numbers))).select(*SYSTEM)
 
 
-def check_groups(atoms: DataFrame, setup_files: DataFrame, ligand_name: str) -> DataFrame:
+def check_groups(atoms: DataFrame, setup_files: DataFrame, ligand_name: str, protein_names: Sequence[str]) -> DataFrame:
     """Compare the five groups that the analyses rely on with what the topology says they should hold."""
-    rules = _expected_members(ligand_name)
+    rules = _expected_members(ligand_name, protein_names)
     verdicts = [F.struct(F.lit(number).alias("group_no"), rule.alias("expected")) for number, rule in rules.items()]
     wanted = atoms.select(*ATOM, F.inline(F.array(*verdicts)))
     listed = read_groups(setup_files, rules).select(*ATOM, "group_no", F.lit(True).alias("listed"))
@@ -46,38 +92,43 @@ def check_groups(atoms: DataFrame, setup_files: DataFrame, ligand_name: str) ->
     )
 
 
-def renumber_map(atoms: DataFrame, structure_residues: DataFrame) -> DataFrame:
-    """Map topology residue labels to the structure's by position in the two protein sequences.
+def paired_residues(atoms: DataFrame, setup_files: DataFrame, protein_names: Sequence[str]) -> DataFrame:
+    """Each protein residue of the topology with its ``ordinal``, and the structure's residue at that place, if any.
 
-    Topologies number every chain from 1, while papers cite the structure's numbers. Where twin chains
-    repeat a topology label, the later residue wins.
+    Topologies number every chain from 1, while papers cite the structure's numbers.
     """
-    topology = (
-        atoms.where(chemistry.is_protein())
-        .groupBy(*SYSTEM, "mol_id", "resid", "resname")
-        .agg(F.min("atom_id").alias("first_atom"))
-        .select(
-            *SYSTEM,
-            F.row_number().over(Window.partitionBy(*SYSTEM).orderBy("first_atom")).alias("ordinal"),
-            chemistry.residue_label().alias("topology_label"),
-            F.col("resname").alias("topology_name"),
-        )
-    )
-    pair = F.struct(
-        chemistry.residue_label().alias("structure_label"),
-        "ordinal",
-        (F.col("resname") == F.col("topology_name")).alias("same_name"),
+    ordinal = F.row_number().over(Window.partitionBy(*SYSTEM).orderBy(F.min("atom_id")))
+    topology = atoms.where(chemistry.is_protein(protein_names)).groupBy(*RESIDUE).agg(ordinal.alias("ordinal"))
+    structure = pdb.residue_sequence(setup_files, protein_names).select(
+        *SYSTEM, "ordinal", chemistry.residue_label().alias("structure_label"), F.col("resname").alias("structure_name")
     )
+    return topology.join(structure, [*SYSTEM, "ordinal"], "left")
+
+
+def renumber_map(paired: DataFrame) -> DataFrame:
+    """Map topology labels to the structure's. Where twin chains repeat a label, the later residue wins."""
+    pair = F.struct("structure_label", "ordinal", (F.col("resname") == F.col("structure_name")).alias("same_name"))
     return (
-        topology.join(structure_residues, [*SYSTEM, "ordinal"])
-        .groupBy(*SYSTEM, "topology_label")
+        paired.where(F.isnotnull("structure_label"))
+        .groupBy(*SYSTEM, chemistry.residue_label().alias("topology_label"))
         .agg(F.max_by(pair, "ordinal").alias("pair"))
         .select(*SYSTEM, "topology_label", "pair.*")
     )
 
 
-def _expected_members(ligand_name: str) -> dict[int, Column]:
-    protein, ligand = chemistry.is_protein(), chemistry.is_ligand(ligand_name)
+def compare_selections(usual: DataFrame, wide: DataFrame, contact_frames: DataFrame) -> DataFrame:
+    """For two :func:`paired_residues`, which residues the wider selection adds and how it moves the labels."""
+    usual = usual.select(*RESIDUE, F.lit(False).alias("is_added"), F.col("structure_label").alias("default_label"))
+    return (
+        wide.join(usual, RESIDUE, "left")
+        .join(contact_frames, RESIDUE, "left")
+        .select(*RESIDUE, "is_added", F.col("structure_label").alias("wide_label"), "default_label", "n_contact_frames")
+        .fillna({"is_added": True, "n_contact_frames": 0})
+    )
+
+
+def _expected_members(ligand_name: str, protein_names: Sequence[str]) -> dict[int, Column]:
+    protein, ligand = chemistry.is_protein(protein_names), chemistry.is_ligand(ligand_name)
     return {
         chemistry.PROTEIN_GROUP: protein,
         chemistry.CALPHA_GROUP: protein & (F.col("atom_name") == "CA"),

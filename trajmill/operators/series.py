@@ -12,7 +12,7 @@ from trajmill.keys import SYSTEM
 from trajmill.layout import PROJECTION_FILES, RMSF_FILES
 from trajmill.operators.ordering import OrderedGroups, consecutive_runs, exact_median
 from trajmill.scratch import materialize
-from trajmill.skew import salted_join
+from trajmill.skew import skew_join
 
 # Slack in ns that lets the two ends of a smoothing window count despite rounding.
 TIME_SLACK = 1e-9
@@ -113,7 +113,7 @@ def binding_shift(points: DataFrame, hit_prefix: str, apo_prefix: str = "Apo") -
     )
     shift = (F.col("rmsf") - F.col("baseline")).alias("rmsf_shift")
     return (
-        salted_join(values.where(F.col("hit").startswith(hit_prefix)), baselines, residue, ["hit"], "left")
+        skew_join(values.where(F.col("hit").startswith(hit_prefix)), baselines, residue, ["hit"], "left")
         .fillna(0, ["n_baseline"])
         .select(*values.columns, "baseline", "n_baseline", shift)
     )

@@ -1,41 +1,55 @@
 """Removing drift and tumbling by fitting every frame's backbone onto a reference structure."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trajmill.functions.chemistry import COMPLEX_GROUP, SELECTION_NAMES
 from trajmill.functions.geometry import Vector, dot, minus, named, vector
-from trajmill.keys import BOX, FRAME, FRAME_FIRST, SYSTEM, XYZ
+from trajmill.keys import BOX, FRAME, PLACED_FRAME, SYSTEM, XYZ
 from trajmill.operators.periodic import make_whole
-from trajmill.operators.selections import with_group_flags
+from trajmill.operators.selections import whole_molecules_of, with_fit_groups
 from trajmill.operators.trajectories import Trajectories
 from trajmill.scratch import materialize
-from trajmill.skew import salted_join
+from trajmill.skew import skew_join
 
 MIN_FIT_ATOMS = 3
 REF_XYZ = [f"ref_{axis}" for axis in XYZ]
 
 
-def reference_structures(trajectories: Trajectories, setup_files: DataFrame) -> DataFrame:
+class Fit(NamedTuple):
+    """Some systems' :func:`reference_structures` and their :func:`fit_frames`; both tables have ``is_indexed``."""
+
+    reference: DataFrame
+    frames: DataFrame
+
+    @classmethod
+    def of(cls, trajectories: Trajectories, reference: DataFrame) -> "Fit":
+        """Fit all sound frames onto the reference."""
+        return cls(reference, fit_frames(trajectories, reference, F.first("is_indexed").alias("is_indexed")))
+
+
+def reference_structures(
+    trajectories: Trajectories, setup_files: DataFrame, protein_names: Sequence[str] | None = None
+) -> DataFrame:
     """Each system's structure in the sound frame nearest time zero, as a stored table.
 
     Holds the topology columns and whole coordinates of all molecules that reach into the complex, and:
 
-    - ``in_complex``, ``in_protein``, ``in_calpha``, ``in_backbone``: membership of the index groups;
+    - the flags of :func:`~trajmill.operators.selections.with_fit_groups`, which also explains ``protein_names``;
     - ``is_fit``: backbone atoms of the complex, on which frames are fitted, and ``n_fit``: their number.
     """
-    selections = {f"in_{name}": group_no for group_no, name in SELECTION_NAMES.items()}
-    flagged = with_group_flags(trajectories.atoms.drop("roles"), setup_files, in_complex=COMPLEX_GROUP, **selections)
-    reaches_complex = F.bool_or("in_complex").over(Window.partitionBy(*SYSTEM, "mol_id"))
-    atoms = trajectories.store_selection(flagged.withColumn("needed", reaches_complex).where("needed").drop("needed"))
+    flagged = with_fit_groups(trajectories.atoms.drop("roles"), setup_files, protein_names)
+    atoms = trajectories.store_selection(whole_molecules_of(flagged, F.col("in_complex")))
     nearest_zero = F.min_by("frame", F.struct(F.abs("time_ps"), "frame")).alias("frame")
     time_zero = trajectories.sound_frames().groupBy(*SYSTEM).agg(nearest_zero)
     return materialize(
         make_whole(trajectories.place(atoms, time_zero))
         .withColumn("is_fit", F.col("in_complex") & F.col("in_backbone"))
-        .withColumn("n_fit", F.count_if("is_fit").over(Window.partitionBy(*FRAME_FIRST)))
+        .withColumn("n_fit", F.count_if("is_fit").over(Window.partitionBy(*PLACED_FRAME)))
     )
 
 
@@ -58,7 +72,7 @@ def fit_frames(
     targets = (
         reference.where(F.col("n_fit") >= MIN_FIT_ATOMS)
         .withColumnsRenamed(dict(zip(XYZ, REF_XYZ)))
-        .drop("frame", "time_ps", *BOX)
+        .drop("frame", "stretch", "time_ps", *BOX)
     )
     whole = make_whole(trajectories.place(targets, chosen_frames)).where("is_fit" if backbone_only else "in_complex")
 
@@ -69,7 +83,7 @@ def fit_frames(
         return F.struct(*[fit_mean(part).alias(axis) for axis, part in named(vector(prefix)).items()])
 
     covariances = [fit_mean(p * q) - fit_mean(p) * fit_mean(q) for q in vector("ref_") for p in vector()]
-    frames = whole.groupBy(*FRAME_FIRST).agg(
+    frames = whole.groupBy(*PLACED_FRAME).agg(
         *[F.first(name).alias(name) for name in ("time_ps", *BOX)],
         centre("").alias("centre"),
         centre("ref_").alias("ref_centre"),
@@ -109,7 +123,7 @@ def anchor_references(reference: DataFrame) -> DataFrame:
     system = Window.partitionBy(*SYSTEM)
     is_shared = F.col("is_fit") & (F.col("anchor.n_fit") == F.col("n_fit"))
     return materialize(
-        salted_join(fittable, anchor_atoms, ["target", "atom_id"], ["hit"], "left")
+        skew_join(fittable, anchor_atoms, ["target", "atom_id"], ["hit"], "left")
         .withColumns({"n_shared": F.count_if(is_shared).over(system), "anchor_hit": F.min("anchor.hit").over(system)})
         .where(F.col("n_shared") == F.col("n_fit"))
         .withColumns(named(vector("anchor.")))

@@ -8,21 +8,27 @@ analyses use sound frames only.
 from collections.abc import Callable
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from trajmill.functions.bitsets import bit_of, word_of
 from trajmill.functions.geometry import has_valid_box
 from trajmill.functions.numeric import is_finite
-from trajmill.keys import ATOM, BOX, FRAME, SYSTEM, XYZ
+from trajmill.keys import ATOM, BOX, FRAME, PLACED_FRAME, SYSTEM, XYZ
 from trajmill.operators.ordering import OrderedGroups
 from trajmill.scratch import materialize
 from trajmill.session import run_together
-from trajmill.skew import fits_broadcast, salted_join
+from trajmill.skew import fits_broadcast, laned_join, skew_join
 
 # More rows than this for 64 neighbouring atoms of one frame count as a flood of copies.
 FLOOD_ROWS = 512
 
+# A topology that is too large to broadcast is copied once for this many frames.
+STRETCH_FRAMES = 16
+
+# Up to this many different frame numbers are handed to the scan as a filter.
+LISTED_FRAMES = 1000
+
 
 def frame_status(atoms: DataFrame, frames: DataFrame, positions: DataFrame) -> DataFrame:
     """One row per delivered frame: ``status``, ``n_good``, ``n_rejected``, its header and ``is_flooded``.
@@ -40,7 +46,7 @@ def frame_status(atoms: DataFrame, frames: DataFrame, positions: DataFrame) -> D
     )
     n_good = F.coalesce(F.sum(F.bit_count(F.col("finite").bitwiseAND(F.col("known")))), F.lit(0))
     counts = (
-        salted_join(delivered, known, [*SYSTEM, "word"], ["frame"], "left")
+        skew_join(delivered, known, [*SYSTEM, "word"], ["frame"], "left")
         .groupBy(*FRAME)
         .agg(
             n_good.alias("n_good"),
@@ -56,12 +62,19 @@ def frame_status(atoms: DataFrame, frames: DataFrame, positions: DataFrame) -> D
         .otherwise("sound")
     )
     with_headers = counts.join(frame_headers(frames, "time_ps", *BOX), FRAME, "left")
-    return salted_join(with_headers, sizes, SYSTEM, ["frame"], "left").withColumn("status", status)
+    return skew_join(with_headers, sizes, SYSTEM, ["frame"], "left").withColumn("status", status)
 
 
-def frame_gaps(status: DataFrame) -> DataFrame:
-    """The stretches of frame numbers between two sound frames, and how many of those frames came but were unsound."""
-    numbered = OrderedGroups.by_number(status.select(*FRAME, "status"), SYSTEM, "frame").numbered()
+def frame_gaps(status: DataFrame, frames: DataFrame) -> DataFrame:
+    """The stretches of frame numbers without a sound frame, and how many of those frames came but were unsound.
+
+    A run reaches from the least to the greatest frame that has a header or positions.
+    """
+    known = status.select(*FRAME).union(frames.select(*FRAME))
+    # A sound frame is imagined just beyond each end, so that every gap lies between two.
+    ends = known.groupBy(*SYSTEM).agg(F.explode(F.array(F.min("frame") - 1, F.max("frame") + 1)).alias("frame"))
+    marks = materialize(status.select(*FRAME, "status").union(ends.withColumn("status", F.lit("sound"))))
+    numbered = OrderedGroups.by_number(marks, SYSTEM, "frame").numbered()
     sound = numbered.where(F.col("status") == "sound").select(*FRAME, F.struct("frame", "position").alias("here"))
     steps = OrderedGroups.by_number(materialize(sound), SYSTEM, "frame").with_next("here", "next")
     return steps.select(
@@ -77,14 +90,41 @@ def frame_headers(frames: DataFrame, *columns: str) -> DataFrame:
     return frames.select(*FRAME, *columns).dropDuplicates(FRAME)
 
 
-def place_atoms(positions: DataFrame, atoms: DataFrame, headers: DataFrame) -> DataFrame:
-    """Join positions to per-atom and per-frame columns, leaving the rows partitioned by frame.
+def place_atoms(positions: DataFrame, atoms: DataFrame, headers: DataFrame, n_atoms: int) -> DataFrame:
+    """Join positions to per-atom and per-frame columns in one shuffle, which leaves them grouped by ``PLACED_FRAME``.
 
     The frame is the unit of work: its size depends on the molecule and not on the length of the run, so
     the longest run spreads over all tasks. Later windows and aggregations within a frame need no shuffle.
-    A partition has few headers, so they are hashed, which spares sorting the positions twice.
+    A partition has few headers, so they are hashed, which spares sorting the positions for that join.
+    ``n_atoms`` is the counted size of the topologies, which are broadcast if it allows.
     """
-    return positions.join(atoms, ATOM).repartition(*FRAME).join(headers.hint("shuffle_hash"), FRAME)
+    if not fits_broadcast(n_atoms):
+        return _place_by_stretch(positions, atoms, headers)
+    placed = positions.join(F.broadcast(atoms), ATOM).repartition(*FRAME).join(headers.hint("shuffle_hash"), FRAME)
+    return placed.withColumn("stretch", F.lit(0))
+
+
+def _place_by_stretch(positions: DataFrame, atoms: DataFrame, headers: DataFrame) -> DataFrame:
+    """Send the positions of a stretch of frames to one task, together with one copy of their topology.
+
+    For a join on the atom Spark would shuffle again, so a window hands each atom's rows to its positions.
+    """
+    stretch, number = [*SYSTEM, "stretch"], F.floor(F.col("frame") / STRETCH_FRAMES).alias("stretch")
+    header = F.struct("frame", F.struct(*headers.drop(*FRAME).columns))
+    stretches = headers.groupBy(*SYSTEM, number).agg(F.map_from_entries(F.collect_list(header)).alias("headers"))
+    described = atoms.select(*ATOM, F.struct(*atoms.drop(*SYSTEM).columns).alias("atom"))
+    # A topology compresses so well that the planner, which goes by file size, might broadcast it after all.
+    copies = laned_join(stretches.select(*stretch), described.hint("merge"), SYSTEM, F.shiftright("stretch", 5))
+    return (
+        positions.select(*FRAME, "atom_id", *XYZ, number)
+        .unionByName(copies, allowMissingColumns=True)
+        .repartition(*stretch)
+        .withColumn("atom", F.collect_list("atom").over(Window.partitionBy("atom_id", "stretch", *SYSTEM)))
+        .join(stretches.hint("shuffle_hash"), stretch)
+        .withColumn("header", F.try_element_at("headers", "frame"))
+        .where(F.isnotnull("header"))
+        .select(*FRAME, "stretch", *XYZ, "header.*", F.inline("atom"))
+    )
 
 
 class Trajectories:
@@ -116,6 +156,12 @@ class Trajectories:
         stored, _ = run_together(atoms.sparkSession, partial(materialize, atoms), lambda: self._census)
         return stored
 
+    def reduced_to(self, atoms: DataFrame) -> "Trajectories":
+        """Store just the positions of these atoms in sound frames, for several analyses that need no others."""
+        needed = self.place(self.store_selection(atoms)).select(*PLACED_FRAME, "atom_id", *XYZ).distinct()
+        status = self.status().withColumn("is_flooded", F.lit(False))
+        return Trajectories(self.atoms, self.frames, materialize(needed.select(*self.positions.columns)), status)
+
     def place(self, atoms: DataFrame, chosen_frames: DataFrame | None = None) -> DataFrame:
         """The rows of ``atoms`` in every sound frame, with coordinates, time and box (see :func:`place_atoms`).
 
@@ -123,31 +169,32 @@ class Trajectories:
         other shuffle. The few copies that frames delivered twice leave are not worth a shuffle of their
         own: they stay, and the per-frame steps that follow drop them.
         """
-        positions = self.positions
-        if not fits_broadcast(self._census.n_atoms):
-            # Solvent is most of a system and is numbered last, so this one bound keeps most of it out of the shuffle.
-            positions = positions.where(F.col("atom_id") <= atoms.agg(F.max("atom_id")).first()[0])
-            # A topology compresses so well that the planner, which goes by file size, might still broadcast it.
-            atoms = atoms.hint("shuffle_hash")
-        if self._census.is_flooded:
-            positions = positions.distinct()
+        positions, headers = self._without_floods(), self.sound_frames()
+        are_few = fits_broadcast(self._census.n_systems)
         if chosen_frames is not None:
             chosen = chosen_frames.select(*FRAME)
-            if fits_broadcast(self._census.n_systems):
-                # Looking up the frame number alone is far cheaper than the whole key and rejects most rows.
-                positions = positions.join(F.broadcast(chosen.select("frame")), "frame", "left_semi")
-                chosen = F.broadcast(chosen)
-            positions = positions.join(chosen, FRAME, "left_semi")
-        return place_atoms(positions, atoms, self.sound_frames())
+            numbers = [row.frame for row in chosen.select("frame").distinct().limit(LISTED_FRAMES + 1).collect()]
+            if len(numbers) <= LISTED_FRAMES:
+                positions = positions.where(F.col("frame").isin(numbers))
+            chosen = F.broadcast(chosen) if are_few else chosen
+            positions, headers = (table.join(chosen, FRAME, "left_semi") for table in (positions, headers))
+        if not fits_broadcast(self._census.n_atoms):
+            # Solvent is most of a system and is numbered last, so one bound keeps most of it out of the shuffle.
+            if are_few:
+                bounds = F.broadcast(atoms.groupBy(*SYSTEM).agg(F.max("atom_id").alias("last_atom")))
+                positions = positions.join(bounds, SYSTEM).where(F.col("atom_id") <= F.col("last_atom"))
+            else:
+                positions = positions.where(F.col("atom_id") <= atoms.agg(F.max("atom_id")).first()[0])
+        return place_atoms(positions, atoms, headers, self._census.n_atoms)
 
     def accepted_positions(self) -> DataFrame:
         """Each good position of the sound frames once, with time and box."""
-        return self.place(self.atoms.select(*ATOM)).select(*FRAME, "atom_id", *XYZ, "time_ps", *BOX).distinct()
+        accepted = self.place(self.atoms.select(*ATOM)).distinct()
+        return accepted.select(*FRAME, "atom_id", *XYZ, "time_ps", *BOX)
 
     def rejected_positions(self) -> DataFrame:
         """Every other distinct position, with its own fault or else its frame's status as the ``reason``."""
         suspect_frames = self.status().where((F.col("status") != "sound") | (F.col("n_rejected") > 0))
-        positions = self.positions.distinct() if self._census.is_flooded else self.positions
         reason = (
             F.when(F.col("status") == "no_topology", "no_topology")
             .when(F.isnull("mol_id"), "unknown_atom")
@@ -155,17 +202,28 @@ class Trajectories:
             .otherwise(F.col("status"))
         )
         return (
-            positions.join(suspect_frames.select(*FRAME, "status"), FRAME)
+            self._without_floods()
+            .join(suspect_frames.select(*FRAME, "status"), FRAME)
             .distinct()
             .join(self.atoms.select(*ATOM, "mol_id"), ATOM, "left")
             .select(*FRAME, "atom_id", *XYZ, reason.alias("reason"))
             .where(F.col("reason") != "sound")
         )
 
+    def _without_floods(self) -> DataFrame:
+        """The positions, with those of flooded frames made distinct. The others are not shuffled for it."""
+        if not self._census.n_flooded:
+            return self.positions
+        if not fits_broadcast(self._census.n_flooded):
+            return self.positions.distinct()
+        flooded = F.broadcast(self.status().where("is_flooded").select(*FRAME))
+        drained = self.positions.join(flooded, FRAME, "left_semi").distinct()
+        return self.positions.join(flooded, FRAME, "left_anti").union(drained)
+
     @cached_property
     def _census(self) -> Row:
-        """The facts that decide how positions are joined."""
-        is_flooded = F.max("is_flooded").alias("is_flooded")
-        systems = self.status().groupBy(*SYSTEM).agg(F.max("n_atoms").alias("n_atoms"), is_flooded)
-        n_atoms = F.zeroifnull(F.sum("n_atoms")).alias("n_atoms")
-        return systems.agg(F.count("*").alias("n_systems"), n_atoms, is_flooded).first()
+        """The counts that decide how positions are joined: of systems and atoms in the topology, and of floods."""
+        systems = self.atoms.groupBy(*SYSTEM).agg(F.count("*").alias("size"))
+        counted = systems.unionByName(self.status().where("is_flooded").select("is_flooded"), allowMissingColumns=True)
+        counts = counted.agg(F.count("size"), F.zeroifnull(F.sum("size")), F.count("is_flooded"))
+        return counts.toDF("n_systems", "n_atoms", "n_flooded").first()

@@ -6,6 +6,7 @@ from trajmill import storage
 from trajmill.campaign import Campaign
 from trajmill.jobs import (
     binding_energy,
+    centring,
     free_energy_landscape,
     hbond_series,
     interaction_occupancy,
@@ -64,6 +65,21 @@ def campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return whole_campaign.run_from_file(spark, config_path)
 
 
+def campaign_charts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the analyses, and lists the PNG charts that they draw of their results, with the range of the values."""
+    return whole_campaign.run_for_charts(Campaign.from_tables(spark, data_dir))
+
+
+def trajectory_centring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every atom of every sound frame, with the molecules whole and gathered round the protein in mid-box."""
+    return centring.run(Campaign.from_tables(spark, data_dir)).rows
+
+
+def hit_shortlist_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's hits in tiers by binding energy, hydrogen bonds and stiffness. Writes the first tier as CSV."""
+    return overview.write_shortlist(Campaign.from_tables(spark, data_dir))
+
+
 def hit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One comparison row per system: energy, strongest residue, main contact, hydrogen bonds and flexibility."""
     return overview.write_scorecard(Campaign.from_tables(spark, data_dir))

@@ -61,6 +61,12 @@ def binding_energy_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_intervals(_frame_totals(spark, data_dir))
 
 
+def binding_entropy_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each system's binding free energy: its mean energy plus the entropy cost of its interaction energy's swings."""
+    temperature = Campaign.from_tables(spark, data_dir).settings.temperature
+    return binding_energy.entropy_corrections(energy_frame_deltas(spark, data_dir), temperature)
+
+
 def approx_energy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5th, 50th and 95th percentile of per-frame binding energy for each target and term, from sketches."""
     return binding_energy.approx_quantiles(energy_frame_deltas(spark, data_dir))

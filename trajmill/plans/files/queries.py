@@ -49,7 +49,7 @@ def index_group_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether groups 1, 3, 4, 13 and 20 really are the protein, its C-alpha atoms and backbone, ligand and complex."""
     campaign = Campaign.from_tables(spark, data_dir)
     atoms, setup_files = campaign.table("topology_atoms"), campaign.table("setup_files")
-    return selections.check_groups(atoms, setup_files, campaign.settings.ligand_name)
+    return selections.check_groups(atoms, setup_files, campaign.settings.ligand_name, campaign.settings.protein_names)
 
 
 def residue_renumber_map(spark: SparkSession, data_dir: str) -> DataFrame:

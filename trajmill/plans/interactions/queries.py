@@ -1,12 +1,16 @@
 """Contacts computed from coordinates, and analyses of the stored interaction fingerprints."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trajmill.campaign import Campaign
+from trajmill.functions.chemistry import MODIFIED_RESIDUES
 from trajmill.jobs import models
 from trajmill.keys import SYSTEM
 from trajmill.operators import binding_modes, contacts, occupancy, residue_energy, similarity
 from trajmill.operators.binding_energy import frame_totals, mean_energies
+from trajmill.operators.selections import compare_selections
 from trajmill.plans.energy.queries import decomp_top_residues
 
 
@@ -23,6 +27,17 @@ def interaction_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.interaction_fingerprint(campaign.trajectories, rules, campaign.settings.ligand_name)
 
 
+def protein_selection_effect(
+    spark: SparkSession, data_dir: str, added_names: Sequence[str] = MODIFIED_RESIDUES
+) -> DataFrame:
+    """What counting modified residues as protein changes: residues gained, structure labels shifted, and contacts."""
+    campaign = Campaign.from_tables(spark, data_dir)
+    usual, ligand_name = campaign.settings.protein_names, campaign.settings.ligand_name
+    wide, rules = [*usual, *added_names], campaign.table("interaction_rules")
+    touched = contacts.residue_contact_frames(campaign.trajectories, rules, ligand_name, wide)
+    return compare_selections(campaign.paired_residues(usual), campaign.paired_residues(wide), touched)
+
+
 def ligand_escape_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of each trajectory in which the ligand has lost all contact with the protein."""
     campaign = Campaign.from_tables(spark, data_dir)

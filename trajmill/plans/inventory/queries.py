@@ -44,5 +44,5 @@ def solver_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_run_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For triage, the last thing the solver said in each run that started but did not finish."""
-    states = Campaign.from_tables(spark, data_dir).job_states(*MARKER_FILES)
-    return inventory.last_messages(states, solver_log_decode(spark, data_dir))
+    campaign = Campaign.from_tables(spark, data_dir)
+    return inventory.last_messages(campaign.job_states(*MARKER_FILES), campaign.table("solver_logs"))

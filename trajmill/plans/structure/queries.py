@@ -10,10 +10,10 @@ from trajmill.keys import ATOM, FRAME, SYSTEM, XYZ
 from trajmill.layout import RMSF_FILES
 from trajmill.operators import covariance, fluctuation, landscape, principal_components, series
 from trajmill.operators.periodic import make_whole
-from trajmill.operators.superposition import fit_frames, fitted_positions, reference_structures
+from trajmill.operators.superposition import Fit, fit_frames, fitted_positions, reference_structures
+from trajmill.operators.surface import surface_areas
 from trajmill.operators.trajectories import Trajectories, frame_gaps
 from trajmill.scratch import materialize
-from trajmill.sources.xvg import read_finite_series
 
 _ATOM_NAMES = ["atom_name", "resname", "resid"]
 
@@ -24,8 +24,9 @@ def trajectory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trajectory_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of missing or unsound frames inside each trajectory: what to fetch again, and what cuts lifetimes."""
-    return frame_gaps(Campaign.from_tables(spark, data_dir).trajectories.status())
+    """The ranges of missing or unsound frames of each trajectory, at its ends too: what to fetch again."""
+    trajectories = Campaign.from_tables(spark, data_dir).trajectories
+    return frame_gaps(trajectories.status(), trajectories.frames)
 
 
 def whole_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def superposed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average fitted position of every complex atom, and its fluctuation about it."""
-    atoms = fluctuation.atom_fluctuations(*_prepare_fit(spark, data_dir))
+    atoms = fluctuation.atom_fluctuations(Fit.of(*_prepare_fit(spark, data_dir)))
     return atoms.select(*ATOM, *_ATOM_NAMES, "n_frames", "mean_x", "mean_y", "mean_z", "rmsf")
 
 
@@ -56,11 +57,15 @@ def rmsd_gyration_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return fluctuation.stability_series(*_prepare_fit(spark, data_dir), LIGAND_NAME)
 
 
+def surface_area_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sound frame, the solvent-accessible area of protein and ligand, and the area that binding buries."""
+    return surface_areas(Campaign.from_tables(spark, data_dir).trajectories, LIGAND_NAME)
+
+
 def rmsf_binding_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each residue stiffens (negative) or loosens with a ligand, from the stored C-alpha profiles."""
     campaign = Campaign.from_tables(spark, data_dir)
-    points = read_finite_series(campaign.table("xvg_files"), RMSF_FILES["calpha"])
-    return series.binding_shift(points, campaign.settings.hit_prefix)
+    return series.binding_shift(campaign.stored_series(RMSF_FILES["calpha"]), campaign.settings.hit_prefix)
 
 
 def coordinate_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +84,7 @@ def atom_pair_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
 def principal_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two dominant collective motions of each backbone, atom by atom, with their share of the variance."""
     trajectories, reference = _prepare_fit(spark, data_dir)
-    axes = _axes(_backbone_vectors(trajectories, reference))
+    axes = _axes(materialize(_backbone_vectors(trajectories, reference)))
     return principal_components.axes_by_atom(axes, reference, SYSTEM)
 
 
@@ -109,7 +114,7 @@ def target_shared_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prepare_fit(spark: SparkSession, data_dir: str) -> tuple[Trajectories, DataFrame]:
     campaign = Campaign.from_tables(spark, data_dir)
-    return campaign.trajectories, reference_structures(campaign.trajectories, campaign.table("setup_files"))
+    return campaign.trajectories, reference_structures(campaign.trajectories, campaign.index_files())
 
 
 def _backbone_vectors(trajectories: Trajectories, reference: DataFrame) -> DataFrame:
@@ -117,7 +122,7 @@ def _backbone_vectors(trajectories: Trajectories, reference: DataFrame) -> DataF
 
 
 def _axes(vectors: DataFrame) -> DataFrame:
-    return principal_components.principal_axes(materialize(covariance.covariance_tiles(vectors, SYSTEM)), SYSTEM)
+    return principal_components.all_solved(principal_components.axes_of_frames(vectors, SYSTEM))
 
 
 def _projections(trajectories: Trajectories, reference: DataFrame) -> DataFrame:

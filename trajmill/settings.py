@@ -27,6 +27,7 @@ class Settings:
             ``campaign_targets``, or none if ``targets`` is given.
         hit_prefix: Only ligand folders whose name starts with this are analysed.
         ligand_name: Residue name of the ligand.
+        protein_names: Residue names that count as protein; by default the twenty standard amino acids.
         receptor_group: Index group of the receptor, for hydrogen bonds.
         ligand_group: Index group of the ligand, for hydrogen bonds.
         rmsf_groups: Index groups, among 1, 3 and 4, that get a fluctuation profile.
@@ -35,6 +36,8 @@ class Settings:
         waves: Resumable jobs finish their systems in this many portions. A stop loses at most one
             portion, but each portion scans the inputs again unless they are partitioned by system.
         files_per_batch: Most Parquet files that a live table takes in per micro-batch.
+        table_buckets: A new live table is divided into this many buckets. A micro-batch reads and compacts
+            only those that it touches, so choose more for a larger campaign.
     """
 
     tables: str | None = None
@@ -44,6 +47,7 @@ class Settings:
     repair_targets: Sequence[str] | None = None
     hit_prefix: str = "Hit"
     ligand_name: str = chemistry.LIGAND_NAME
+    protein_names: Sequence[str] = chemistry.AMINO_ACIDS
     receptor_group: int = chemistry.PROTEIN_GROUP
     ligand_group: int = chemistry.LIGAND_GROUP
     rmsf_groups: Sequence[int] = tuple(chemistry.SELECTION_NAMES)
@@ -51,18 +55,19 @@ class Settings:
     temperature: float = 300.0
     waves: int = 1
     files_per_batch: int = 1000
+    table_buckets: int = 16
 
     def __post_init__(self) -> None:
         if not (self.tables or self.root):
             raise ConfigurationError("Name the campaign's 'tables' folder, its 'root' folder or both.")
         if not self.tables and self.targets is None:
             raise ConfigurationError("Without a 'tables' folder, 'targets' must be listed.")
-        if isinstance(self.targets, str) or isinstance(self.repair_targets, str):
-            raise ConfigurationError("'targets' and 'repair_targets' must be lists of names.")
+        if any(isinstance(names, str) for names in (self.targets, self.repair_targets, self.protein_names)):
+            raise ConfigurationError("'targets', 'repair_targets' and 'protein_names' must be lists of names.")
         if not self.rmsf_groups or not set(self.rmsf_groups) <= set(chemistry.SELECTION_NAMES):
             raise ConfigurationError(f"'rmsf_groups' must be chosen from {list(chemistry.SELECTION_NAMES)}.")
-        if min(self.waves, self.files_per_batch, self.temperature) <= 0:
-            raise ConfigurationError("'waves', 'files_per_batch' and 'temperature' must be positive.")
+        if min(self.waves, self.files_per_batch, self.table_buckets, self.temperature) <= 0:
+            raise ConfigurationError("'waves', 'files_per_batch', 'table_buckets' and 'temperature' must be positive.")
 
     @classmethod
     def load(cls, path: str, **overrides) -> "Settings":

@@ -37,8 +37,8 @@ def write_csv_per_group(df: DataFrame, path: str, keys: list[str], order: str, f
     ordered.write.mode("overwrite").partitionBy(*keys).options(**options).csv(path)
 
 
-def write_trajectories(positions: DataFrame, path: str, keep_other_systems: bool = False) -> None:
-    """Store per-atom, per-frame rows as Parquet partitioned by system.
+def write_trajectories(positions: DataFrame, path: str, keep_other_systems: bool = False) -> DataFrame:
+    """Store per-atom, per-frame rows as Parquet partitioned by system, and return the stored table.
 
     Each stretch of frames goes to one task, so a long run is written in parallel and a short one is
     not scattered over many tiny files.
@@ -52,3 +52,4 @@ def write_trajectories(positions: DataFrame, path: str, keep_other_systems: bool
         .partitionBy(*SYSTEM)
         .parquet(path)
     )
+    return positions.sparkSession.read.schema(positions.schema).parquet(path).select(*positions.columns)

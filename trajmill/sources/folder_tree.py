@@ -6,13 +6,13 @@ millions of files distributed.
 """
 
 import logging
-from collections.abc import Iterator
-from functools import partial, reduce
-from operator import or_
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajmill import layout, storage
@@ -34,14 +34,32 @@ TEXT_TABLES = {
 }
 
 
-def scan(spark: SparkSession, root: str) -> DataFrame:
-    """A snapshot of the files and folders below ``root``, with relative paths."""
+class Scope(NamedTuple):
+    """The targets and the start of the hit names that a walk is confined to."""
+
+    targets: list[str]
+    hit_prefix: str
+
+    def admits(self) -> Column:
+        """Whether ``path`` leads to, or lies in, the input folder or a result folder of such a system."""
+        parts = F.split("path", "/")
+
+        def fits_from(level: int) -> Column:
+            target, hit = F.get(parts, level), F.get(parts, level + 1)
+            return (target.isNull() | target.isin(self.targets)) & (hit.isNull() | hit.startswith(self.hit_prefix))
+
+        return fits_from(0) | (parts[0].isin(*layout.RESULT_FOLDERS.values()) & fits_from(1))
+
+
+def scan(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
+    """A snapshot of the files and folders below ``root``, with relative paths. No folder out of ``scope`` is opened."""
     if not storage.exists(root):
         raise FileNotFoundError(f"Campaign folder not found: {root}")
     entries = spark.createDataFrame([("", True, None, None)], SCHEMAS["file_listing"])
     for depth in range(DEPTH):
         descend = partial(_add_children, root=storage.absolute(root), depth=depth)
         entries = spread(entries, "path").mapInArrow(descend, entries.schema)
+        entries = entries.where(scope.admits()) if scope else entries
     # Object stores keep no times for folders.
     dated = entries.withColumn("modified_at", F.coalesce("modified_at", F.timestamp_seconds(F.lit(0))))
     return materialize(dated.where(F.col("path") != ""))
@@ -59,14 +77,19 @@ def system_entries(file_listing: DataFrame) -> DataFrame:
     return file_listing.where(n_above.between(0, 1)).withColumns(names | {"area": F.when(n_above == 1, parts[0])})
 
 
-def read_text_table(file_listing: DataFrame, root: str, table: str) -> DataFrame:
-    """Read the listed files that make up ``table``. A file that is unreadable or no UTF-8 gets null content."""
+def read_text_table(
+    file_listing: DataFrame, root: str, table: str, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Read those of the listed files of ``table`` that ``choose`` keeps, by their system and ``file_name``.
+
+    A file that is unreadable or no UTF-8 gets null content.
+    """
     jobs, patterns = TEXT_TABLES[table]
     in_place = F.col("area").isin([layout.RESULT_FOLDERS[job] for job in jobs]) if jobs else F.isnull("area")
-    is_wanted = reduce(or_, (layout.name_matches(F.col("file_name"), pattern) for pattern in patterns))
     files = (
         system_entries(file_listing)
-        .where(in_place & is_wanted)
+        .where(in_place & layout.name_matches(F.col("file_name"), *patterns))
+        .transform(choose)
         .select(*FILE, "modified_at", "path")
         .transform(spread, "path")
         .mapInArrow(partial(_load_contents, root=storage.absolute(root)), SCHEMAS["setup_files"])

@@ -1,9 +1,11 @@
 """Fixed-width structure files (``.pdb``), which carry the protein's true residue numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trajmill.functions.chemistry import is_protein
+from trajmill.functions.chemistry import AMINO_ACIDS, is_protein
 from trajmill.functions.text import LINE_START, split_lines, text_before
 from trajmill.keys import FILE, SYSTEM
 from trajmill.layout import STRUCTURE_FILES, name_matches
@@ -13,7 +15,7 @@ from trajmill.sources.text_files import numbered_lines
 RESIDUE_FIELDS = {"resname": (18, 3), "chain": (22, 1), "resid": (23, 4), "insertion_code": (27, 1)}
 
 
-def residue_sequence(setup_files: DataFrame) -> DataFrame:
+def residue_sequence(setup_files: DataFrame, protein_names: Sequence[str] = AMINO_ACIDS) -> DataFrame:
     """The protein residues of each system's first structure file, numbered (``ordinal``) in file order.
 
     Only the first model counts. Records with an unreadable residue number are passed over.
@@ -28,7 +30,7 @@ def residue_sequence(setup_files: DataFrame) -> DataFrame:
         numbered_lines(chosen, FILE, split_lines(text_before("content", f"{LINE_START}END")))
         .where(F.col("line").startswith("ATOM") | F.col("line").startswith("HETATM"))
         .withColumns({name: F.trim(F.substring("line", *place)) for name, place in RESIDUE_FIELDS.items()})
-        .where(is_protein() & F.col("resid").rlike(r"\A[+-]?\d+\z"))
+        .where(is_protein(protein_names) & F.col("resid").rlike(r"\A[+-]?\d+\z"))
         .withColumn("resid", F.col("resid").try_cast("int"))
     )
     residues = records.groupBy(*FILE, *RESIDUE_FIELDS).agg(F.min("line_no").alias("first_line"))

@@ -20,15 +20,15 @@ BLOCK_SCHEMA = (
 SCHEMA = "target string, hit string, n_complete bigint, n_open bigint, mean_energy double, std_error double"
 
 
-def running_energies(energy_terms: DataFrame, folder: str) -> LiveTable:
+def running_energies(energy_terms: DataFrame, folder: str, n_buckets: int) -> LiveTable:
     """Per system, its complete and still open frames, and the mean energy with its error over the complete ones.
 
     The state holds the current values per block of frames. A block with news is summarised afresh, so a
     correction never has to be subtracted from a sum, and systems are rolled up from their blocks' summaries.
     """
     spark = energy_terms.sparkSession
-    blocks = UpsertTable(spark, f"{folder}/blocks", BLOCK_SCHEMA, BLOCK)
-    systems = UpsertTable(spark, f"{folder}/systems", SCHEMA, SYSTEM)
+    blocks = UpsertTable(spark, f"{folder}/blocks", BLOCK_SCHEMA, BLOCK, n_buckets=n_buckets)
+    systems = UpsertTable(spark, f"{folder}/systems", SCHEMA, SYSTEM, n_buckets=n_buckets)
 
     # Of an unusable row only its frame is kept, which then counts as open.
     rows = energy_terms.select(
@@ -39,7 +39,7 @@ def running_energies(energy_terms: DataFrame, folder: str) -> LiveTable:
         F.unix_micros("computed_at").alias("computed_at"),
     )
     current = with_held_rows(rows, BLOCK, _latest_values, release=lambda held: (held, held))
-    return LiveTable.from_partials(current, folder, blocks, SYSTEM, _roll_up, systems, prepare=_summarize_blocks)
+    return LiveTable.from_partials(current, folder, blocks, _roll_up, systems, prepare=_summarize_blocks)
 
 
 def _latest_values(rows: pd.DataFrame) -> pd.DataFrame:

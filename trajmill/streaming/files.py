@@ -1,5 +1,6 @@
 """Live tables over arriving files: series points, strongest residues and the queue of ready analyses."""
 
+import dataclasses
 from functools import reduce
 from operator import and_
 
@@ -14,6 +15,7 @@ from trajmill.sinks.change_tables import UpsertTable
 from trajmill.sources.decomposition import residue_energies
 from trajmill.sources.xvg import parse_points
 from trajmill.streaming.live_table import LiveTable
+from trajmill.streaming.state import without_local_copies
 
 SUMMARY_SCHEMA = (
     "target string, hit string, modified_at timestamp, strongest_residue string, energy double, std_error double"
@@ -24,28 +26,30 @@ QUEUE_SCHEMA = "target string, hit string, job string, ready_at timestamp"
 def series_points(xvg_files: DataFrame, folder: str) -> LiveTable:
     """Append the points of every new file version exactly once. The state holds version keys, no contents."""
     version = [*FILE, "modified_at"]
-    points = parse_points(xvg_files.dropDuplicates(version), version)
+    points = parse_points(without_local_copies(xvg_files, version).dropDuplicates(version), version)
     path = f"{folder}/points"
     writer = points.writeStream.format("parquet").option("path", path)
     return LiveTable(folder, writer, lambda: xvg_files.sparkSession.read.schema(points.schema).parquet(path))
 
 
-def strongest_residue_summary(decomp_files: DataFrame, folder: str, ligand_name: str) -> LiveTable:
+def strongest_residue_summary(decomp_files: DataFrame, folder: str, n_buckets: int, ligand_name: str) -> LiveTable:
     """Each system's strongest residue according to its newest decomposition file.
 
     A version without residues is stored as an entry without values. That deletes the system from the
     summary and keeps an older version that arrives late from bringing it back.
     """
-    summary = UpsertTable(decomp_files.sparkSession, f"{folder}/summary", SUMMARY_SCHEMA, SYSTEM, version="modified_at")
+    spark = decomp_files.sparkSession
+    summary = UpsertTable(spark, f"{folder}/summary", SUMMARY_SCHEMA, SYSTEM, "modified_at", n_buckets=n_buckets)
 
-    def apply(batch: DataFrame) -> None:
+    def summarize(batch: DataFrame) -> DataFrame:
         newest = batch.groupBy(*SYSTEM).agg(F.max("modified_at").alias("modified_at"))
-        summary.apply(newest.join(strongest_residues(residue_energies(batch, ligand_name)), SYSTEM, "left"))
+        return newest.join(strongest_residues(residue_energies(batch, ligand_name)), SYSTEM, "left")
 
-    return LiveTable.from_updates(decomp_files, folder, apply, lambda: summary.read().where(F.isnotnull("energy")))
+    table = LiveTable.from_updates(decomp_files, folder, summary, summarize)
+    return dataclasses.replace(table, read=lambda: summary.read().where(F.isnotnull("energy")))
 
 
-def work_queue(entries: DataFrame, folder: str) -> LiveTable:
+def work_queue(entries: DataFrame, folder: str, n_buckets: int) -> LiveTable:
     """One row per system and analysis whose files have all appeared, with the time ``ready_at`` of the last.
 
     ``entries`` is a stream of :func:`trajmill.sources.folder_tree.system_entries`. The state is one row per
@@ -64,5 +68,5 @@ def work_queue(entries: DataFrame, folder: str) -> LiveTable:
         .select(*SYSTEM, F.inline("jobs"))
         .where(F.isnotnull("ready_at"))
     )
-    queue = UpsertTable(entries.sparkSession, f"{folder}/queue", QUEUE_SCHEMA, [*SYSTEM, "job"])
-    return LiveTable.from_updates(announcements, folder, queue.apply, queue.read)
+    queue = UpsertTable(entries.sparkSession, f"{folder}/queue", QUEUE_SCHEMA, [*SYSTEM, "job"], n_buckets=n_buckets)
+    return LiveTable.from_updates(announcements, folder, queue)

@@ -15,7 +15,7 @@ SCHEMA = (
 )
 
 
-def residue_occupancy(cells: DataFrame, frames: DataFrame, folder: str) -> LiveTable:
+def residue_occupancy(cells: DataFrame, frames: DataFrame, folder: str, n_buckets: int) -> LiveTable:
     """Per system and residue, the share of the frames so far in which the residue has any interaction.
 
     A stream-stream join would have to keep every row for ever. Instead the state is one bit per frame and
@@ -23,10 +23,10 @@ def residue_occupancy(cells: DataFrame, frames: DataFrame, folder: str) -> LiveT
     and the join is an intersection of bit sets, redone for the systems that have news.
     """
     spark = cells.sparkSession
-    sets = UpsertTable(spark, f"{folder}/frame_sets", SETS_SCHEMA, [*SYSTEM, "residue", "word"])
-    occupancy = SystemTable(spark, f"{folder}/occupancy", SCHEMA)
+    sets = UpsertTable(spark, f"{folder}/frame_sets", SETS_SCHEMA, [*SYSTEM, "residue", "word"], n_buckets=n_buckets)
+    occupancy = SystemTable(spark, f"{folder}/occupancy", SCHEMA, n_buckets)
     sightings = cells.select(*FRAME, "residue").unionByName(frames.select(*FRAME), allowMissingColumns=True)
-    return LiveTable.from_partials(frame_sets(sightings, "residue"), folder, sets, SYSTEM, _measure, occupancy)
+    return LiveTable.from_partials(frame_sets(sightings, "residue"), folder, sets, _measure, occupancy)
 
 
 def _measure(sets: DataFrame) -> DataFrame:

@@ -21,14 +21,15 @@ HOUR_SETS_SCHEMA = "target string, hit string, hour_start timestamp, word bigint
 SLOT_SCHEMA = f"{SESSION_SCHEMA}, slot timestamp, word bigint"
 
 
-def hourly_throughput(frames: DataFrame, folder: str) -> LiveTable:
+def hourly_throughput(frames: DataFrame, folder: str, n_buckets: int) -> LiveTable:
     """Per target and UTC hour: the frames written, the systems that wrote them and the frames with a bad box.
 
     The state holds each system's frames of an hour as bit sets, and the hours that have news are counted anew.
     """
-    hour = ["target", "hour_start"]
-    sets = UpsertTable(frames.sparkSession, f"{folder}/frame_sets", HOUR_SETS_SCHEMA, [*hour, "hit", "word"])
-    hours = UpsertTable(frames.sparkSession, f"{folder}/hours", HOUR_SCHEMA, hour)
+    spark, hour = frames.sparkSession, ["target", "hour_start"]
+    by_hour = {"n_buckets": n_buckets, "bucket_by": hour}
+    sets = UpsertTable(spark, f"{folder}/frame_sets", HOUR_SETS_SCHEMA, [*hour, "hit", "word"], **by_hour)
+    hours = UpsertTable(spark, f"{folder}/hours", HOUR_SCHEMA, hour, **by_hour)
     updates = _by_interval(frames, 60, "hour_start").agg(
         F.bit_or(bit_of("frame")).alias("bits"),
         F.bit_or(F.when(has_valid_box(), 0).otherwise(bit_of("frame"))).alias("bad_box_bits"),
@@ -41,18 +42,19 @@ def hourly_throughput(frames: DataFrame, folder: str) -> LiveTable:
             F.sum(F.bit_count("bad_box_bits")).alias("n_bad_box"),
         )
 
-    return LiveTable.from_partials(updates, folder, sets, hour, count, hours)
+    return LiveTable.from_partials(updates, folder, sets, count, hours)
 
 
-def run_sessions(frames: DataFrame, folder: str, gap_minutes: int = SESSION_GAP_MINUTES) -> LiveTable:
+def run_sessions(frames: DataFrame, folder: str, n_buckets: int, gap_minutes: int = SESSION_GAP_MINUTES) -> LiveTable:
     """Each system's sessions: stretches in which no two successive frames are more than the gap apart.
 
     Spark's session windows need a watermark to emit changes, and would gather a system's frames in one task.
     Here frames are summed up in time slots as long as the gap, within which no session can end, and the
     sessions of each system that has news are rebuilt from its few slots. A late frame can thus merge two.
     """
-    slots = UpsertTable(frames.sparkSession, f"{folder}/slots", SLOT_SCHEMA, [*SYSTEM, "slot", "word"])
-    sessions = SystemTable(frames.sparkSession, f"{folder}/sessions", SESSION_SCHEMA)
+    spark = frames.sparkSession
+    slots = UpsertTable(spark, f"{folder}/slots", SLOT_SCHEMA, [*SYSTEM, "slot", "word"], n_buckets=n_buckets)
+    sessions = SystemTable(spark, f"{folder}/sessions", SESSION_SCHEMA, n_buckets)
     updates = _by_interval(frames, gap_minutes, "slot").agg(
         F.min("written_at").alias("started_at"),
         F.max("written_at").alias("ended_at"),
@@ -67,7 +69,7 @@ def run_sessions(frames: DataFrame, folder: str, gap_minutes: int = SESSION_GAP_
         restarts = _combine(current, "slot").withColumn("is_restart", pause > gap_minutes * MICROS_PER_MINUTE)
         return _combine(restarts.withColumn("session", F.count_if("is_restart").over(in_time)), "session")
 
-    return LiveTable.from_partials(updates, folder, slots, SYSTEM, split_at_pauses, sessions)
+    return LiveTable.from_partials(updates, folder, slots, split_at_pauses, sessions)
 
 
 def _by_interval(frames: DataFrame, minutes: int, name: str) -> GroupedData:
