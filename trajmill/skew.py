@@ -76,6 +76,3 @@ def _input_bytes(df: DataFrame) -> int:
     """The size of the tables that a plan reads. Spark's estimate for the plan itself multiplies at every join."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
-
-
-salted_join = skew_join
