@@ -49,7 +49,7 @@ def test_a_heavy_key_is_split_and_light_keys_are_not_copied(spark, capsys):
         joined = skew.skew_join(big, big.groupBy("key").count(), ["key"], ["id"]).groupBy("key").sum("id", "count")
         assert len(joined.collect()) == 100
     plan = plan_of(joined, capsys)
-    assert "skew=true" in plan and "explode([0])" in plan
+    assert "skew=true" in plan and "Generate" not in plan
 
 
 @pytest.mark.parametrize(("n_rows", "n_partitions"), [(10, None), (10**9, 1907), (10**12, 8000)])

@@ -68,6 +68,10 @@ class Settings:
             raise ConfigurationError(f"'rmsf_groups' must be chosen from {list(chemistry.SELECTION_NAMES)}.")
         if min(self.waves, self.files_per_batch, self.table_buckets, self.temperature) <= 0:
             raise ConfigurationError("'waves', 'files_per_batch', 'table_buckets' and 'temperature' must be positive.")
+        # A file gives lists where code may give tuples; equal settings should compare equal.
+        for name, value in vars(self).items():
+            if isinstance(value, list):
+                object.__setattr__(self, name, tuple(value))
 
     @classmethod
     def load(cls, path: str, **overrides) -> "Settings":

@@ -25,12 +25,14 @@ def skew_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list[s
     ``how`` must not keep unmatched rows of ``small``.
     """
     switches = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
-    is_adaptive = all(big.sparkSession.conf.get(switch).lower() == "true" for switch in switches)
-    n_salts = 1 if is_adaptive else SALTS
-    salted = big.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)).cast("int"))
-    copies = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    if all(big.sparkSession.conf.get(switch).lower() == "true" for switch in switches):
+        # A literal would be folded away.
+        constant = F.pmod(F.xxhash64(on[0]), F.lit(1))
+        return big.withColumn(SALT, constant).join(small.withColumn(SALT, constant), [*on, SALT], how).drop(SALT)
+    salted = big.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    copies = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # The planner's size estimate ignores the copies, so it could broadcast far more than it thinks.
-    return salted.join(copies if is_adaptive else copies.hint("merge"), [*on, SALT], how).drop(SALT)
+    return salted.join(copies.hint("merge"), [*on, SALT], how).drop(SALT)
 
 
 def laned_join(big: DataFrame, small: DataFrame, on: list[str], lane: Column) -> DataFrame:
