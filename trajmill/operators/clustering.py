@@ -3,8 +3,8 @@
 Several runs go side by side, each from its own k-means++ seeding, and the one with the least cost wins. All
 points take part in the seeding, in every Lloyd step and in that choice.
 
-A system's points are dealt into blocks. In a pass, each block is *surveyed* under the runs' centres, and the
-surveys together advance the runs. A system of one block makes all its passes inside one task.
+A system's points are dealt into blocks. In a pass, each block is summed up under the runs' centres, and the
+summaries together advance the runs. A system of one block makes all its passes inside one task.
 """
 
 import logging
@@ -37,7 +37,7 @@ _SCALE = 4
 _RUN = np.dtype([("centres", "c16", CLUSTERS), ("before", "c16", CLUSTERS), ("sizes", "i8", CLUSTERS), ("cost", "f8")])
 # A block under a run: the clusters of ``centres``, the points that ``moved`` since ``before``, the logarithm
 # of the cost, and one point ``drawn`` by squared distance with the ``ticket`` that it holds against other blocks.
-_SURVEY = np.dtype(
+_SUMMARY = np.dtype(
     [("means", "c16", CLUSTERS), ("sizes", "i8", CLUSTERS), ("moved", "i8"), ("cost", "f8")]
     + [("drawn", "c16"), ("ticket", "f8")]
 )
@@ -70,17 +70,18 @@ def cluster_points(points: DataFrame) -> DataFrame:
 
 def _fit_in_passes(blocks: DataFrame) -> list[DataFrame]:
     """The ``runs`` of the systems that have several blocks; each pass is a join and an aggregation."""
-    survey = F.pandas_udf(_survey_blocks, "binary")
+    summarize = F.pandas_udf(_summarize_blocks, "binary")
     advance = F.pandas_udf(_advance_systems, "runs binary, is_done boolean")
     models, done = blocks.where(F.col("block") == 0).select(*SYSTEM, F.lit(_start().tobytes()).alias("runs")), []
     for number in range(MAX_PASSES):
         if models.isEmpty():
             return done
-        surveys = skew_join(blocks, models, SYSTEM, ["block"]).withColumn(
-            "survey", F.struct("block", survey(*AXES, "runs", "block", F.lit(number)).alias("data"))
+        summaries = skew_join(blocks, models, SYSTEM, ["block"]).withColumn(
+            "summary", F.struct("block", summarize(*AXES, "runs", "block", F.lit(number)).alias("data"))
         )
-        surveys = surveys.groupBy(*SYSTEM, "runs").agg(F.sort_array(F.collect_list("survey"))["data"].alias("surveys"))
-        models = materialize(surveys.select(*SYSTEM, advance("runs", "surveys").alias("next")))
+        in_block_order = F.sort_array(F.collect_list("summary"))["data"]
+        summaries = summaries.groupBy(*SYSTEM, "runs").agg(in_block_order.alias("summaries"))
+        models = materialize(summaries.select(*SYSTEM, advance("runs", "summaries").alias("next")))
         done.append(models.where("next.is_done").select(*SYSTEM, "next.runs"))
         models = models.where("NOT next.is_done").select(*SYSTEM, "next.runs")
     log.warning("The clusters of %d systems have not settled after %d passes.", models.count(), MAX_PASSES)
@@ -98,7 +99,7 @@ def _distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.nan_to_num(np.abs(centres[..., None] - places), copy=False, nan=np.inf)
 
 
-def _survey(places: np.ndarray, runs: np.ndarray, block: int, number: int) -> np.ndarray:
+def _summarize(places: np.ndarray, runs: np.ndarray, block: int, number: int) -> np.ndarray:
     distances = _distances(places, runs["centres"])
     labels = distances.argmin(axis=1)
     members = labels[:, None] == np.arange(CLUSTERS)[:, None]
@@ -106,22 +107,22 @@ def _survey(places: np.ndarray, runs: np.ndarray, block: int, number: int) -> np
         log_costs = 2 * np.log(np.nan_to_num(distances.min(axis=1), posinf=1.0))
     tickets = log_costs + np.random.default_rng([block, number]).gumbel(size=log_costs.shape)
 
-    survey = np.zeros(RUNS, _SURVEY)
-    survey["sizes"] = members.sum(axis=2)
-    survey["means"] = (members / np.maximum(survey["sizes"], 1)[..., None]) @ places
-    survey["moved"] = (labels != _distances(places, runs["before"]).argmin(axis=1)).sum(axis=1)
-    survey["cost"] = np.logaddexp.reduce(log_costs, axis=1)
-    survey["drawn"], survey["ticket"] = places[tickets.argmax(axis=1)], tickets.max(axis=1)
-    return survey
+    summary = np.zeros(RUNS, _SUMMARY)
+    summary["sizes"] = members.sum(axis=2)
+    summary["means"] = (members / np.maximum(summary["sizes"], 1)[..., None]) @ places
+    summary["moved"] = (labels != _distances(places, runs["before"]).argmin(axis=1)).sum(axis=1)
+    summary["cost"] = np.logaddexp.reduce(log_costs, axis=1)
+    summary["drawn"], summary["ticket"] = places[tickets.argmax(axis=1)], tickets.max(axis=1)
+    return summary
 
 
-def _advance(runs: np.ndarray, surveys: np.ndarray) -> tuple[np.ndarray | None, bool]:
+def _advance(runs: np.ndarray, summaries: np.ndarray) -> tuple[np.ndarray | None, bool]:
     """The runs after one more step, or None without enough distinct points, and whether that is the end.
 
     A run with an empty cluster puts it on the drawn point, which is also how it is seeded.
     """
     runs, is_done = runs.copy(), True
-    for run, parts in zip(runs, surveys.T):
+    for run, parts in zip(runs, summaries.T):
         sizes = parts["sizes"].sum(axis=0)
         run["cost"] = np.logaddexp.reduce(parts["cost"])
         if not sizes.all():
@@ -143,7 +144,7 @@ def _fit_blocks(pc1: pd.Series, pc2: pd.Series) -> pd.Series:
     def fit(places: np.ndarray) -> bytes | None:
         runs = _start()
         for number in range(MAX_PASSES):
-            runs, is_done = _advance(runs, _survey(places, runs, 0, number)[None])
+            runs, is_done = _advance(runs, _summarize(places, runs, 0, number)[None])
             if is_done:
                 break
         return None if runs is None else runs.tobytes()
@@ -151,17 +152,19 @@ def _fit_blocks(pc1: pd.Series, pc2: pd.Series) -> pd.Series:
     return pd.Series(map(fit, _places(pc1, pc2)), dtype=object)
 
 
-def _survey_blocks(pc1: pd.Series, pc2: pd.Series, runs: pd.Series, blocks: pd.Series, numbers: pd.Series) -> pd.Series:
+def _summarize_blocks(
+    pc1: pd.Series, pc2: pd.Series, runs: pd.Series, blocks: pd.Series, numbers: pd.Series
+) -> pd.Series:
     runs = [np.frombuffer(data, _RUN) for data in runs]
-    return pd.Series([survey.tobytes() for survey in map(_survey, _places(pc1, pc2), runs, blocks, numbers)])
+    return pd.Series([summary.tobytes() for summary in map(_summarize, _places(pc1, pc2), runs, blocks, numbers)])
 
 
-def _advance_systems(models: pd.Series, surveys: pd.Series) -> pd.DataFrame:
+def _advance_systems(models: pd.Series, summaries: pd.Series) -> pd.DataFrame:
     def advance(data: bytes, parts: np.ndarray) -> tuple[bytes | None, bool]:
-        runs, is_done = _advance(np.frombuffer(data, _RUN), np.frombuffer(b"".join(parts), _SURVEY).reshape(-1, RUNS))
+        runs, is_done = _advance(np.frombuffer(data, _RUN), np.frombuffer(b"".join(parts), _SUMMARY).reshape(-1, RUNS))
         return None if runs is None else runs.tobytes(), is_done
 
-    return pd.DataFrame(map(advance, models, surveys), columns=["runs", "is_done"])
+    return pd.DataFrame(map(advance, models, summaries), columns=["runs", "is_done"])
 
 
 def _label_blocks(pc1: pd.Series, pc2: pd.Series, models: pd.Series) -> pd.DataFrame:
