@@ -195,6 +195,7 @@ class Trajectories:
     def rejected_positions(self) -> DataFrame:
         """Every other distinct position, with its own fault or else its frame's status as the ``reason``."""
         suspect_frames = self.status().where((F.col("status") != "sound") | (F.col("n_rejected") > 0))
+        strategy = "broadcast" if fits_broadcast(self._census.n_atoms) else "shuffle_hash"
         reason = (
             F.when(F.col("status") == "no_topology", "no_topology")
             .when(F.isnull("mol_id"), "unknown_atom")
@@ -205,7 +206,7 @@ class Trajectories:
             self._without_floods()
             .join(suspect_frames.select(*FRAME, "status"), FRAME)
             .distinct()
-            .join(self.atoms.select(*ATOM, "mol_id"), ATOM, "left")
+            .join(self.atoms.select(*ATOM, "mol_id").hint(strategy), ATOM, "left")
             .select(*FRAME, "atom_id", *XYZ, reason.alias("reason"))
             .where(F.col("reason") != "sound")
         )
