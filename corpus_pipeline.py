@@ -15,7 +15,7 @@ from trajmill.llm.mixing import mix_sources
 from trajmill.llm.quality import score_quality
 from trajmill.llm.rows import keep_rows, keyed
 from trajmill.llm.simhash import simhash_duplicates
-from trajmill.scratch import materialize
+from trajmill.scratch import materialize, working_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    Only the last one is still there when this returns.
+    """
     docs = production.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with working_scope() as final:
+        for _, stage in STAGES:
+            with working_scope() as passed_on:
+                docs = materialize(stage(spark, docs, sf_dir))
+                passed_on.append(docs)
+        final.append(docs)
     return docs
