@@ -15,12 +15,7 @@ RESIDUE = [*SYSTEM, "mol_id", "resid", "resname"]
 
 def with_group_flags(atoms: DataFrame, setup_files: DataFrame, **flags: int) -> DataFrame:
     """Add one boolean column per keyword, true for the atoms in the index group of that number."""
-    members = (
-        read_groups(setup_files, flags.values())
-        .groupBy(*ATOM)
-        .agg(*[F.bool_or(F.col("group_no") == group_no).alias(flag) for flag, group_no in flags.items()])
-    )
-    return atoms.join(members, ATOM, "left").fillna(False, list(flags))
+    return atoms.join(_members(setup_files, flags), ATOM, "left").fillna(False, list(flags))
 
 
 def with_fit_groups(atoms: DataFrame, setup_files: DataFrame, protein_names: Sequence[str] | None = None) -> DataFrame:
@@ -31,10 +26,8 @@ def with_fit_groups(atoms: DataFrame, setup_files: DataFrame, protein_names: Seq
     """
     selections = {f"in_{name}": group_no for group_no, name in chemistry.SELECTION_NAMES.items()}
     flags = selections | {"in_complex": chemistry.COMPLEX_GROUP}
-    members = read_groups(setup_files, flags.values()).groupBy(*ATOM).agg(F.collect_set("group_no").alias("groups"))
     # Ids that the topology does not know are kept for a moment, since they too show that a group is there.
-    rows = atoms.join(members, ATOM, "full").withColumn("groups", F.coalesce("groups", F.array()))
-    rows = rows.withColumns({flag: F.array_contains("groups", group_no) for flag, group_no in flags.items()})
+    rows = atoms.join(_members(setup_files, flags), ATOM, "full").fillna(False, list(flags))
     listed = F.struct(*[F.bool_or(flag).over(Window.partitionBy(*SYSTEM)).alias(flag) for flag in flags])
     rows = rows.withColumn("listed", listed).where(F.isnotnull("mol_id"))
 
@@ -46,7 +39,7 @@ def with_fit_groups(atoms: DataFrame, setup_files: DataFrame, protein_names: Seq
         rows = rows.withColumns({flag: completed(flag, expected[group_no]) for flag, group_no in selections.items()})
         rows = rows.withColumn("in_complex", completed("in_complex", F.greatest(*selections)))
     is_indexed = F.col("listed.in_complex") & F.col("listed.in_backbone")
-    return rows.withColumn("is_indexed", is_indexed).drop("groups", "listed")
+    return rows.withColumn("is_indexed", is_indexed).drop("listed")
 
 
 def whole_molecules_of(atoms: DataFrame, is_wanted: Column) -> DataFrame:
@@ -127,6 +120,11 @@ def compare_selections(usual: DataFrame, wide: DataFrame, contact_frames: DataFr
     )
 
 
+def _members(setup_files: DataFrame, flags: dict[str, int]) -> DataFrame:
+    memberships = [F.bool_or(F.col("group_no") == group_no).alias(flag) for flag, group_no in flags.items()]
+    return read_groups(setup_files, flags.values()).groupBy(*ATOM).agg(*memberships)
+
+
 def _expected_members(ligand_name: str, protein_names: Sequence[str]) -> dict[int, Column]:
     protein, ligand = chemistry.is_protein(protein_names), chemistry.is_ligand(ligand_name)
     return {
