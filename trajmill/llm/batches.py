@@ -28,29 +28,31 @@ def id_and_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select(df[id_col].alias("id"), whole_text(df[text_col]).alias("text"))
 
 
-def map_texts(rows: DataFrame, kernel: Callable[[pa.Array], Iterable[Sequence]], fields: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, kernel: Callable[[pa.Array], Iterable[Sequence]], fields: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """From (``id``, ``text``) to ``id`` and the DDL ``fields``, whose columns ``kernel`` computes from some texts."""
     added = StructType.fromDDL(fields)
     schema = StructType([rows.schema["id"], *added])
     types = [to_arrow_type(field.dataType) for field in added]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, slice_bytes):
             columns = [pa.array(column, kind) for column, kind in zip(kernel(part["text"]), types, strict=True)]
             yield pa.record_batch([part["id"], *columns], schema.names)
 
     return rows.mapInArrow(apply, schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes in their ``text`` column."""
     for batch in batches:
-        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy())
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy(), slice_bytes)
 
 
-def slices(batch: pa.RecordBatch, row_bytes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into non-empty runs of rows, each of at most ``SLICE_BYTES`` plus one row."""
-    starts = np.flatnonzero(np.diff(np.cumsum(row_bytes) // SLICE_BYTES, prepend=-1))
+def slices(batch: pa.RecordBatch, row_bytes: np.ndarray, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into non-empty runs of rows, each of at most ``slice_bytes`` plus one row."""
+    starts = np.flatnonzero(np.diff(np.cumsum(row_bytes) // slice_bytes, prepend=-1))
     for start, stop in pairwise([*starts, len(batch)]):
         yield batch.slice(start, stop - start)
 
@@ -60,6 +62,11 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def concatenated(outer: pa.ListArray, inner: pa.ListArray) -> pa.ListArray:
+    """Given a list in ``inner`` for every item in ``outer``, join the lists of each of its rows."""
+    return pa.ListArray.from_arrays(inner.offsets.take(outer.offsets), inner.values)
+
+
 def pieces(text: bytes) -> Iterator[bytes]:
     """All of a text, cut between words, so that even a huge one is never held as one list of words."""
     start = 0

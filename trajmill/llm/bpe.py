@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trajmill.llm.batches import id_and_text, map_texts, slices
+from trajmill.llm.batches import concatenated, id_and_text, map_texts, slices
 from trajmill.llm.bpe_tokenizer import BpeTokenizer
 
-MEMO_ENTRIES = 250_000
-MEMO_KEY_CHARS = 48
+# The more text is encoded at a time, the more of its words are repeats.
+ENCODED_BYTES = 8 << 20
 
 
 def encode(docs: DataFrame, tokenizer: BpeTokenizer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -25,8 +25,8 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer, id_col: str = "doc_id", tex
 
     No special tokens are added, but those that a text spells out are recognised.
     """
-    encoder = _Encoder(tokenizer)
-    rows = map_texts(id_and_text(docs, id_col, text_col), lambda texts: [encoder(texts)], "ids array<int>")
+    rows = id_and_text(docs, id_col, text_col)
+    rows = map_texts(rows, lambda texts: [_token_ids(tokenizer, texts)], "ids array<int>", ENCODED_BYTES)
     return rows.withColumnRenamed("id", id_col)
 
 
@@ -51,45 +51,21 @@ def decode(encoded: DataFrame, tokenizer: BpeTokenizer, id_col: str = "doc_id",
 
 def round_trip(docs: DataFrame, tokenizer: BpeTokenizer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """:func:`encode` and :func:`decode` in one pass: the id, the ``ids``, and the text that a model would see."""
-    encoder, decoder = _Encoder(tokenizer), _decoder(tokenizer)
+    decoder = _decoder(tokenizer)
 
     def both(texts: pa.Array) -> list[pa.Array]:
-        ids = encoder(texts)
+        ids = _token_ids(tokenizer, texts)
         return [ids, decoder(ids)]
 
-    rows = map_texts(id_and_text(docs, id_col, text_col), both, "ids array<int>, decoded string")
+    rows = map_texts(id_and_text(docs, id_col, text_col), both, "ids array<int>, decoded string", ENCODED_BYTES)
     return rows.withColumnRenamed("id", id_col)
 
 
-class _Memo(dict):
-    """The results of a function for short strings. It starts anew when it is full."""
-
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= MEMO_KEY_CHARS:
-            self[key] = value
-        return value
-
-
-class _Encoder:
-    """Encodes texts, and remembers the packed ids of words and of stretches between spaces while a task lasts."""
-
-    def __init__(self, tokenizer: BpeTokenizer) -> None:
-        words = _Memo(lambda word: tokenizer.word_ids(word).tobytes())
-        self.stretches = _Memo(lambda stretch: b"".join(map(words.__getitem__, tokenizer.words(stretch))))
-        self.max_cuts = -1 if tokenizer.drops_spaces else 0
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        look_up = self.stretches.__getitem__
-        packed = [b"".join(map(look_up, text.split(" ", self.max_cuts))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
+def _token_ids(tokenizer: BpeTokenizer, texts: pa.Array) -> pa.ListArray:
+    """Run the automaton once for each distinct word of the texts, and hand its ids to all the word's places."""
+    words = tokenizer.split(texts)
+    paths = [tokenizer.word_ids(word) for word in words.values.dictionary.to_numpy(zero_copy_only=False)]
+    return concatenated(words, pa.array(paths, pa.list_(pa.int32())).take(words.values.indices))
 
 
 def _decoder(tokenizer: BpeTokenizer) -> Callable[[pa.ListArray], pa.Array]:

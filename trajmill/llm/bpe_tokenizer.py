@@ -3,16 +3,20 @@
 import json
 import os
 import re
+import string
 import unicodedata
-from array import array
 from collections.abc import Callable
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tokenizers
 
 from trajmill import storage
 from trajmill.llm.automaton import TokenAutomaton
+from trajmill.llm.batches import concatenated
 
 # What the file format's ByteLevel step splits by, unless it is told not to.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -22,6 +26,7 @@ _INVISIBLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA
 BYTE_SYMBOLS = [chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)]
 _BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 _BEYOND_LATIN_1 = re.compile(r"[^\x00-\xff]")
+_WORD_LISTS = pa.list_(pa.string())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,7 +42,7 @@ class BpeTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        spec = json.loads(text := storage.read_text(path))
+        spec = json.loads(storage.read_text(path))
         model, added = spec["model"], spec["added_tokens"]
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
         _require(model["type"] == "BPE" and not any(map(model.get, options)), "model")
@@ -50,7 +55,8 @@ class BpeTokenizer:
         self._normalizers = [_normalizer(step) for step in _steps(spec["normalizer"], "normalizers")]
         self._word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
         _require(not self._word.groups, "split pattern")
-        library = tokenizers.Tokenizer.from_str(text)
+        without_vocabulary = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        library = tokenizers.Tokenizer.from_str(json.dumps(without_vocabulary))
         self._library_normalizer, self._library_splitter = library.normalizer, library.pre_tokenizer
 
         self._last_symbols = [symbol + (model["end_of_word_suffix"] or "") for symbol in BYTE_SYMBOLS]
@@ -68,10 +74,22 @@ class BpeTokenizer:
         self.separator = b"" if decoder else b" "
         self.arc_labels = [spell(tokens[number]) if number in tokens else None for number in range(max(tokens) + 1)]
 
-    @property
-    def drops_spaces(self) -> bool:
-        """Whether spaces only separate words, so that the stretches between them can be encoded one by one."""
-        return not any(" " in word for word in self.words(" a b  1 2 . , \n ")) and len(self.words("a b")) == 2
+        samples = ["a", "b", "1", "2", ".", ","]
+        apart = [word for sample in samples for word in self.words(sample)]
+        self._drops_white_space = all(self.words(gap.join(["", *samples, gap])) == apart for gap in string.whitespace)
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        """The :meth:`words` of each text, as lists over a dictionary of the distinct ones."""
+        if not self._drops_white_space:
+            words = pa.array([self.words(text) for text in texts.to_pylist()], _WORD_LISTS)
+            return pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode())
+
+        # The stretches between white space do not affect each other, so each distinct one is split once.
+        stretches = pc.ascii_split_whitespace(texts)
+        coded = stretches.values.dictionary_encode()
+        words = self._split_stretches(coded.dictionary)
+        words = pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode())
+        return concatenated(stretches, words.take(coded.indices))
 
     def words(self, text: str) -> list[str]:
         """The added tokens that the text spells out, and the normalised words between them."""
@@ -80,14 +98,23 @@ class BpeTokenizer:
             words += [part] if number % 2 else self._split(part)
         return words
 
-    def word_ids(self, word: str) -> array:
+    def word_ids(self, word: str) -> list[int]:
         """The token ids of one of the :meth:`words`."""
         if word in self._added_ids:
-            return array("i", [self._added_ids[word]])
+            return [self._added_ids[word]]
         raw = word.encode()
         symbols = [BYTE_SYMBOLS[byte] for byte in raw]
         symbols[-1] = self._last_symbols[raw[-1]]
-        return array("i", [self._id_of_label[label] for label in self._automaton.path(symbols)])
+        return [self._id_of_label[label] for label in self._automaton.path(symbols)]
+
+    def _split_stretches(self, stretches: pa.Array) -> pa.ListArray:
+        """Most stretches are printable Latin-1 without an added token; these are normalised in one go."""
+        is_plain = np.array(pc.match_substring_regex(stretches, r"^[!-~À-ÿ]+$"))
+        for token in self._added_ids:
+            is_plain &= ~np.array(pc.match_substring(stretches, token))
+        stretches = stretches.to_numpy(zero_copy_only=False)
+        plain = map(self._word.findall, self._normalized(" ".join(stretches[is_plain])).split(" "))
+        return pa.array([next(plain) if flag else self.words(x) for x, flag in zip(stretches, is_plain)], _WORD_LISTS)
 
     def _split(self, text: str) -> list[str]:
         # Python and the tokenizers library follow different versions of Unicode. They agree on the characters
@@ -95,9 +122,12 @@ class BpeTokenizer:
         if "Cn" in map(unicodedata.ucd_3_2_0.category, _BEYOND_LATIN_1.findall(text)):
             text = self._library_normalizer.normalize_str(text) if self._library_normalizer else text
             return [_spelled_bytes(word).decode() for word, _ in self._library_splitter.pre_tokenize_str(text)]
+        return self._word.findall(self._normalized(text))
+
+    def _normalized(self, text: str) -> str:
         for normalize in self._normalizers:
             text = normalize(text)
-        return self._word.findall(text)
+        return text
 
 
 def _require(is_supported: bool, part: str) -> None:
@@ -115,8 +145,8 @@ def _normalizer(step: dict) -> Callable[[str], str]:
     if step["type"] == "Lowercase":
         # The format lower-cases each character alone, so a sigma never takes its final form.
         return lambda text: text.replace("Σ", "σ").lower()
-    if step["type"] == "Replace":
-        return partial(regex.compile(_pattern(step)).sub, step["content"].replace("\\", r"\\"))
+    if step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+        return partial(regex.compile(r"\s+").sub, " ")
     _require(step["type"] in ("NFC", "NFD", "NFKC", "NFKD"), "normalizer")
     return partial(unicodedata.normalize, step["type"])
 
@@ -129,13 +159,9 @@ def _word_pattern(steps: list[dict]) -> str:
             {"type": "Split", "behavior": "Removed", "invert": True} as split,
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
         ]:
-            return _pattern(split)
+            return split["pattern"].get("Regex") or regex.escape(split["pattern"]["String"])
     raise ValueError("This tokenizer file is not supported because of its pre-tokenizer.")
 
 
-def _pattern(step: dict) -> str:
-    return step["pattern"].get("Regex") or regex.escape(step["pattern"]["String"])
-
-
 def _spelled_bytes(token: str) -> bytes:
     return bytes(map(_BYTE_OF_SYMBOL.get, token)) if _BYTE_OF_SYMBOL.keys() >= set(token) else token.encode()

@@ -60,7 +60,7 @@ class BpePreTokens:
 
     def split(self, texts: pa.Array) -> pa.LargeListArray:
         """The pre-tokens of each text."""
-        return pa.array(map(self._tokenizer.words, texts.to_pylist()), pa.large_list(pa.large_string()))
+        return self._tokenizer.split(texts).cast(pa.large_list(pa.large_string()))
 
     def count(self, pre_tokens: list[str]) -> list[int]:
         """The number of pieces of each pre-token."""
