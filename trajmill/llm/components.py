@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trajmill.scratch import materialize
-from trajmill.skew import with_group_aggregate
+from trajmill.skew import skew_join
 
 EDGES = "high long, low long"
 BATCHES_PER_CONTRACTION = 64
@@ -38,8 +38,9 @@ class Forest:
 def with_component_id(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` the least ``id`` that it can reach, its own included, as ``component_id``."""
     rooted = nodes.join(stars(edges).toDF("node", "root"), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    return with_group_aggregate(rooted, ["root"], ["node"], "component_id", F.min, F.col("id")).drop("root")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    least_ids = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    return skew_join(rooted, least_ids, ["root"], ["node"]).drop("root")
 
 
 def stars(edges: DataFrame) -> DataFrame:
