@@ -50,7 +50,7 @@ def test_no_rule_can_match_without_its_keyword():
     assert len(rules) > 300 and {rule.kind for rule in rules} == CONFIDENCE.keys()
     for rule in rules:
 
-        @settings(max_examples=4, database=None, deadline=None, derandomize=True)
+        @settings(max_examples=4)
         @given(st.from_regex(rule.pattern, fullmatch=True))
         def holds_keyword(text):
             assert f" {rule.keyword}" in f" {text}"
