@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from trajmill.llm.batches import concatenated, id_and_text, map_texts, slices
 from trajmill.llm.bpe_tokenizer import BpeTokenizer
 
-# The more text is encoded at a time, the more of its words are repeats.
-ENCODED_BYTES = 8 << 20
+# The more text is encoded at a time, the more of its words are repeats, and the more memory a task needs.
+ENCODED_BYTES = 4 << 20
 
 
 def encode(docs: DataFrame, tokenizer: BpeTokenizer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
