@@ -9,6 +9,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,15 +87,15 @@ def preference_pairs(examples: DataFrame, max_pairs: int) -> DataFrame:
 
 def fit_preferences(pairs: DataFrame, max_pairs: int) -> tuple[np.ndarray, float]:
     """Fit on up to ``max_pairs`` rows (``winner``, ``loser``). Returns the weights and the mean weighted sum."""
-    sample = pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs).toArrow()
+    sample = pairs.select("winner", "loser").orderBy(F.xxhash64("winner", "loser")).limit(max_pairs).toArrow()
     if not len(sample):
         return np.zeros(N_FEATURES), 0.0
-    winners, losers = (np.stack(sample[side].to_numpy()).astype(np.float64) for side in ("winner", "loser"))
-    both = np.vstack([winners, losers])
-    scale = both.std(axis=0) + 0.01
+    both = np.concatenate([pc.list_flatten(side) for side in sample.columns]).reshape(2 * len(sample), -1)
+    winners, losers = np.vsplit(both, 2)
+    scale = both.std(axis=0, dtype=np.float64) + 0.01
     importance = np.full(len(sample), 1 / len(sample))
     weights = fit_margins((winners - losers) / scale, importance, np.zeros(len(scale)), RIDGE) / scale
-    return weights, float(both.mean(axis=0) @ weights)
+    return weights, float(both.mean(axis=0, dtype=np.float64) @ weights)
 
 
 def _agreed(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
