@@ -63,14 +63,15 @@ class Campaign:
         """The rows of ``setup_files`` that define atom groups."""
         return self.table("setup_files", INDEX_FILE)
 
-    def stream(self, name: str) -> DataFrame:
-        """A Parquet table as a stream of its arriving files."""
-        path = f"{self._tables_folder(name)}/{name}.parquet"
+    def stream(self, name: str, folder: str | None = None) -> DataFrame:
+        """A Parquet table, by default from the configured folder, as a stream of its arriving files."""
+        folder = folder or self._tables_folder(name)
+        path = f"{folder}/{name}.parquet"
         # By default Spark would pass over an arriving file whose modification time is a week behind the newest.
         options = {"maxFilesPerTrigger": self.settings.files_per_batch, "maxFileAge": "36500d"}
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
         # The file source takes a single file only as a pattern.
-        return reader.parquet(f"{self.settings.tables}/{{{name}.parquet}}" if storage.is_file(path) else path)
+        return reader.parquet(f"{folder}/{{{name}.parquet}}" if storage.is_file(path) else path)
 
     @property
     def output(self) -> str:
