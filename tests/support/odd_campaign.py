@@ -76,7 +76,7 @@ def _topology(system):
     parts += [("ALA", 1, "" if system[0] == "T2" else "B", 2, residue)]
     if not system[1].startswith("Apo"):
         parts += [("MOL", 4, "L", 3, ligand), ("MOL", 5, None, 4, ligand)]
-    parts += [("SOL", 6, None, 5, residue[:2])]
+    parts += [("SOL", 6, None, 5, [("N", ["heavy", "donor", "acceptor"]), ("H", [])])]
     rows, carrier = [], None
     for resname, resid, chain, mol_id, members in parts:
         for name, roles in members:

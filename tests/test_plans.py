@@ -7,10 +7,28 @@ import pytest
 from tests.support.limits import CLUSTER_LIKE_CONF, session_conf
 from trajmill import skew
 from trajmill.plans.energy.queries import energy_frame_deltas
-from trajmill.plans.hbonds.queries import hbond_pairs
-from trajmill.plans.interactions.queries import fingerprint_occupancy, interaction_fingerprint
+from trajmill.plans.hbonds.queries import hbond_pairs, water_bridge_occupancy
+from trajmill.plans.interactions.queries import (
+    fingerprint_occupancy,
+    interaction_fingerprint,
+    ligand_hydration_series,
+    native_contact_series,
+)
 from trajmill.plans.landscape.queries import pc_series_combine
-from trajmill.plans.structure.queries import superposed_positions, surface_area_series
+from trajmill.plans.structure.queries import (
+    backbone_torsions,
+    residue_contact_map,
+    superposed_positions,
+    surface_area_series,
+)
+
+SUMMARIES = [
+    water_bridge_occupancy,
+    ligand_hydration_series,
+    native_contact_series,
+    backbone_torsions,
+    residue_contact_map,
+]
 
 
 def plan_of(df, capsys, mode="simple") -> str:
@@ -18,15 +36,15 @@ def plan_of(df, capsys, mode="simple") -> str:
     return capsys.readouterr().out
 
 
-def shuffles_above_scans(plan: str, table: str) -> list[int]:
-    """For each scan of the table in a printed plan, the number of shuffles that its rows go through."""
-    counts, above = [], []
-    for line in plan.splitlines():
-        depth = re.match(r"[ :+|-]*", line).end()
-        above = [(level, node) for level, node in above if level < depth] + [(depth, line[depth:])]
+def steps_above_scans(plan: str, table: str) -> list[list[str]]:
+    """For each scan of the table in a printed plan, the names of the steps that its rows go through, in order."""
+    paths, above = [], []
+    for line in filter(None, plan.splitlines()):
+        indent, name = re.match(r"([ :+|-]*)(\w*)", line).groups()
+        above = [(level, step) for level, step in above if level < len(indent)] + [(len(indent), name)]
         if "FileScan" in line and table in line:
-            counts.append(sum(node.startswith("Exchange") for _, node in above))
-    return counts
+            paths.append([step for _, step in reversed(above)])
+    return paths
 
 
 @pytest.mark.parametrize("query", [superposed_positions, hbond_pairs, interaction_fingerprint, surface_area_series])
@@ -37,10 +55,23 @@ def test_positions_are_shuffled_once_and_only_flooded_frames_twice(
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     with session_conf(spark, CLUSTER_LIKE_CONF | {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(query(spark, odd_dir), capsys)
-    assert shuffles_above_scans(plan, "atom_positions") == [1, 2]
+    assert [steps.count("Exchange") for steps in steps_above_scans(plan, "atom_positions")] == [1, 2]
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize("query", SUMMARIES)
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 100], ids=["small-topology", "large-topology"])
+def test_summaries_reduce_positions_before_any_second_shuffle(
+    spark, odd_dir, capsys, monkeypatch, query, broadcast_rows
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    with session_conf(spark, CLUSTER_LIKE_CONF | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(query(spark, odd_dir), capsys)
+    _, within_frames, *later = " ".join(steps_above_scans(plan, "atom_positions")[0]).split(" Exchange ")
+    assert re.search("Window.*Aggregate", within_frames) and "Window" not in " ".join(later)
+    assert "Cartesian" not in plan and "NestedLoop" not in plan and "Python" not in plan
+
+
 def test_a_heavy_key_is_split_and_light_keys_are_not_copied(spark, capsys):
     sizes = ["advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"]
     conf = {f"spark.sql.adaptive.{size}": "1k" for size in sizes}

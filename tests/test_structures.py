@@ -5,33 +5,21 @@ import pytest
 from pytest import approx
 
 from tests.support.brute_force import leading_axes
+from tests.support.molecules import HIT, trajectories
 from tests.support.tables import at, spark_table, tuples
 from trajmill.keys import ATOM, SYSTEM, XYZ
 from trajmill.operators import contacts, covariance, hbonds, principal_components
 from trajmill.operators.periodic import make_whole
 from trajmill.operators.superposition import fit_frames, fitted_positions, reference_structures
 from trajmill.operators.surface import surface_areas
-from trajmill.operators.trajectories import Trajectories, frame_gaps
+from trajmill.operators.trajectories import frame_gaps
 from trajmill.scratch import materialize
 
-HIT = ("T", "Hit1")
-
 
 def atom(atom_id, resname="ALA", roles=(), bonded_to=None):
     return *HIT, atom_id, "X", resname, 1, "A", 1, 12.0, list(roles), bonded_to
 
 
-def trajectories(spark, atoms, frames, edge):
-    headers = [(*HIT, frame, 10.0 * frame, edge, edge, edge, at(frame)) for frame in range(len(frames))]
-    positions = [
-        (*HIT, frame, atom_id, *map(float, place))
-        for frame, places in enumerate(frames)
-        for atom_id, place in enumerate(places, 1)
-    ]
-    tables = {"topology_atoms": atoms, "traj_frames": headers, "atom_positions": positions}
-    return Trajectories(*[spark_table(spark, name, rows) for name, rows in tables.items()])
-
-
 def index_file(spark, groups):
     content = "".join(f"[ group ]\n{groups.get(number, '')}\n" for number in range(21))
     return spark_table(spark, "setup_files", [(*HIT, "index.ndx", at(0), content)])

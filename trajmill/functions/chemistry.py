@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trajmill.functions.numeric import is_finite
+
 # Three-letter codes of the twenty standard amino acids.
 AMINO_ACIDS = tuple("ALA ARG ASN ASP CYS GLN GLU GLY HIS ILE LEU LYS MET PHE PRO SER THR TRP TYR VAL".split())
 
@@ -14,6 +16,12 @@ MODIFIED_RESIDUES = ("HID", "HIE", "HIP", "CYX", "PTR")
 # Usual residue name of the ligand.
 LIGAND_NAME = "MOL"
 
+# Residue names that force fields give to water.
+WATER_NAMES = ("SOL", "WAT", "HOH", "TIP3")
+
+# No hydrogen is heavier than this, even where mass has been moved onto it to allow longer time steps.
+MAX_HYDROGEN_MASS = 4.5
+
 # Usual group numbers in a system's index file, counted from 0.
 PROTEIN_GROUP = 1
 CALPHA_GROUP = 3
@@ -35,11 +43,21 @@ def is_ligand(ligand_name: str) -> Column:
     return F.col("resname") == ligand_name
 
 
+def is_water() -> Column:
+    """Whether ``resname`` is one of the ``WATER_NAMES``."""
+    return F.col("resname").isin(*WATER_NAMES)
+
+
 def has_role(role: str) -> Column:
     """Whether an atom has the chemical role; untyped atoms have none. Never null."""
     return F.coalesce(F.array_contains("roles", role), F.lit(False))
 
 
+def is_heavy() -> Column:
+    """Whether an atom is neither a hydrogen nor a massless site. An untyped atom is judged by its mass. Never null."""
+    return has_role("heavy") | (F.isnull("roles") & is_finite("mass") & (F.col("mass") > MAX_HYDROGEN_MASS))
+
+
 def residue_label() -> Column:
     """``ALA10`` from ``resname`` and ``resid``."""
     return F.concat("resname", F.col("resid").cast("string"))

@@ -34,6 +34,11 @@ def dot(a: Vector, b: Vector) -> Column:
     return add_up(p * q for p, q in zip(a, b))
 
 
+def cross(a: Vector, b: Vector) -> Vector:
+    """Vector product."""
+    return [a[1] * b[2] - a[2] * b[1], a[2] * b[0] - a[0] * b[2], a[0] * b[1] - a[1] * b[0]]
+
+
 def squared_length(a: Vector) -> Column:
     """Squared Euclidean length."""
     return dot(a, a)
@@ -57,6 +62,13 @@ def angle_between(a: Vector, b: Vector) -> Column:
     return F.when(lengths > 0, F.degrees(F.acos(cosine)))
 
 
+def torsion(first: Vector, middle: Vector, last: Vector) -> Column:
+    """The twist of three successive bonds in radians, clockwise along the middle one; null if two are parallel."""
+    near, far = cross(first, middle), cross(middle, last)
+    sine, cosine = F.sqrt(squared_length(middle)) * dot(first, far), dot(near, far)
+    return F.when((cosine != 0) | (sine != 0), F.atan2(sine, cosine))
+
+
 def has_valid_box() -> Column:
     """Whether all three box edges are finite and positive. Never null."""
     return is_finite(*BOX) & (F.least(*BOX) > 0)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trajmill.functions.chemistry import is_heavy, is_ligand
 from trajmill.functions.numeric import is_finite, standard_error, tie_rounded
 from trajmill.keys import FRAME, SYSTEM
 from trajmill.operators.landscape import GAS_CONSTANT
@@ -83,6 +84,44 @@ def rank_hits(means: DataFrame) -> DataFrame:
     )
 
 
+def rank_by_efficiency(means: DataFrame, atoms: DataFrame, ligand_name: str) -> DataFrame:
+    """Each hit's ``efficiency``, the energy that binding gains per heavy ligand atom, and its rank in its target.
+
+    All copies of the ligand count, as they do in the energy. Systems without heavy ligand atoms have no row.
+    """
+    heavy = atoms.where(is_ligand(ligand_name) & is_heavy())
+    sizes = heavy.groupBy(*SYSTEM).agg(F.count("*").alias("n_heavy_atoms"))
+    hits = means.select(*SYSTEM, "mean_energy").join(sizes, SYSTEM)
+    hits = hits.withColumn("efficiency", -F.col("mean_energy") / F.col("n_heavy_atoms"))
+    ranked = OrderedGroups.by_value(hits, ["target"], tie_rounded(-F.col("efficiency")), "hit").numbered()
+    return ranked.select(*hits.columns, F.col("position").alias("efficiency_rank"))
+
+
+def equilibration(totals: DataFrame) -> DataFrame:
+    """Where each system's energy has settled, by the marginal standard error rule (White, Simulation 69, 1997).
+
+    Of the tails that hold over half the frames, the one whose mean has the least error is kept, and the longest
+    if they tie. Gives its ``first_frame``, its ``mean_energy``, and the ``mean_shift`` from that of all frames.
+    """
+    delta, n_kept = F.col("delta"), F.col("n_kept")
+    tails = OrderedGroups.by_number(materialize(totals), SYSTEM, "frame").with_sums(
+        {},
+        backward={"n_kept": F.lit(1), "tail_sum": delta, "tail_squares": delta * delta},
+        overall={"n_frames": F.lit(1), "whole_sum": delta},
+    )
+    mean = F.col("tail_sum") / n_kept
+    candidate = F.struct(
+        tie_rounded((F.col("tail_squares") / n_kept - mean * mean) / n_kept).alias("squared_error"),
+        F.col("frame").alias("first_frame"),
+        (F.col("n_frames") - n_kept).alias("n_discarded"),
+        n_kept,
+        mean.alias("mean_energy"),
+        (mean - F.col("whole_sum") / F.col("n_frames")).alias("mean_shift"),
+    )
+    best = tails.where(2 * n_kept > F.col("n_frames")).groupBy(*SYSTEM).agg(F.min(candidate).alias("best"))
+    return best.select(*SYSTEM, "best.*").drop("squared_error")
+
+
 def compare_targets(means: DataFrame) -> DataFrame:
     """For each hit and pair of targets it was run on, its selectivity and its rank as a dual binder.
 

@@ -14,7 +14,7 @@ from trajmill.functions.geometry import angle_between, periodic_offset, squared_
 from trajmill.functions.numeric import clamp, ps_to_ns
 from trajmill.keys import ATOM, BOX, FRAME, PLACED_FRAME, SYSTEM, XYZ
 from trajmill.operators.ordering import OrderedGroups, consecutive_runs
-from trajmill.operators.selections import RESIDUE
+from trajmill.operators.selections import RESIDUE, RESIDUE_IN_SYSTEM
 from trajmill.operators.trajectories import Trajectories
 from trajmill.skew import skew_join
 
@@ -83,7 +83,7 @@ def angle_at(vertex: Column, a: Column, b: Column) -> Column:
 
 def ligand_contacts(trajectories: Trajectories, ligand_name: str, cutoff: float = CONTACT_DISTANCE) -> DataFrame:
     """All pairs of a ligand and a protein atom within ``cutoff``, in every sound frame."""
-    sites = _ligand_and_protein(trajectories.atoms, ligand_name).select(*ATOM, "on_ligand")
+    sites = ligand_and_protein(trajectories.atoms, ligand_name).select(*ATOM, "on_ligand")
     pairs = close_pairs(trajectories.place(sites), cutoff, ["atom_id"])
     ids = [F.col("lig.atom_id").alias("ligand_atom"), F.col("prot.atom_id").alias("protein_atom")]
     return pairs.select(*FRAME, "stretch", *ids, "distance").distinct().drop("stretch")
@@ -110,7 +110,7 @@ def interaction_fingerprint(
         return F.array_compact(F.array(*numbers).cast("array<int>"))
 
     sites = (
-        _ligand_and_protein(trajectories.atoms, ligand_name, protein_names)
+        ligand_and_protein(trajectories.atoms, ligand_name, protein_names)
         .withColumn("rules", F.when(on_ligand, playable("role_lig")).otherwise(playable("role_prot")))
         .where(F.size("rules") > 0)
         .select(*ATOM, "on_ligand", "rules", (chemistry.chain_label() if label is None else label).alias("label"))
@@ -140,7 +140,7 @@ def residue_contact_frames(
     trajectories: Trajectories, interaction_rules: DataFrame, ligand_name: str, protein_names: Sequence[str]
 ) -> DataFrame:
     """For each protein residue that has any, the number of sound frames in which it interacts with the ligand."""
-    identity = F.struct(*RESIDUE[len(SYSTEM) :])
+    identity = F.struct(*RESIDUE_IN_SYSTEM)
     cells = interaction_fingerprint(trajectories, interaction_rules, ligand_name, protein_names, identity)
     return cells.select(*FRAME, "residue.*").groupBy(*RESIDUE).agg(F.count_distinct("frame").alias("n_contact_frames"))
 
@@ -165,13 +165,20 @@ def escape_episodes(trajectories: Trajectories, ligand_name: str) -> DataFrame:
     )
 
 
-def _ligand_and_protein(
+def ligand_and_protein(
     atoms: DataFrame, ligand_name: str, protein_names: Sequence[str] = chemistry.AMINO_ACIDS
 ) -> DataFrame:
+    """The atoms of ligand and protein, as sites."""
     on_ligand = chemistry.is_ligand(ligand_name)
     return atoms.where(on_ligand | chemistry.is_protein(protein_names)).withColumn("on_ligand", on_ligand)
 
 
+def with_occupancy(counted: DataFrame, sound_frames: DataFrame) -> DataFrame:
+    """Add the ``occupancy``: a row's ``n_present`` as a share of its system's sound frames."""
+    joined = counted.join(sound_frames.groupBy(*SYSTEM).count(), SYSTEM)
+    return joined.withColumn("occupancy", F.col("n_present") / F.col("count")).drop("count")
+
+
 def _rule_literals(rules: list[Row]) -> Column:
     """The rules as a constant array, indexed by rule number."""
     entries = [

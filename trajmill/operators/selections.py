@@ -10,7 +10,8 @@ from trajmill.keys import ATOM, SYSTEM
 from trajmill.sources import pdb
 from trajmill.sources.index_groups import read_groups
 
-RESIDUE = [*SYSTEM, "mol_id", "resid", "resname"]
+RESIDUE_IN_SYSTEM = ["mol_id", "resid", "resname"]
+RESIDUE = [*SYSTEM, *RESIDUE_IN_SYSTEM]
 
 
 def with_group_flags(atoms: DataFrame, setup_files: DataFrame, **flags: int) -> DataFrame:

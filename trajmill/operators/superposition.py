@@ -44,10 +44,8 @@ def reference_structures(
     """
     flagged = with_fit_groups(trajectories.atoms.drop("roles"), setup_files, protein_names)
     atoms = trajectories.store_selection(whole_molecules_of(flagged, F.col("in_complex")))
-    nearest_zero = F.min_by("frame", F.struct(F.abs("time_ps"), "frame")).alias("frame")
-    time_zero = trajectories.sound_frames().groupBy(*SYSTEM).agg(nearest_zero)
     return materialize(
-        make_whole(trajectories.place(atoms, time_zero))
+        make_whole(trajectories.place(atoms, trajectories.time_zero_frames()))
         .withColumn("is_fit", F.col("in_complex") & F.col("in_backbone"))
         .withColumn("n_fit", F.count_if("is_fit").over(Window.partitionBy(*PLACED_FRAME)))
     )

@@ -146,6 +146,11 @@ class Trajectories:
         """The sound frames with their ``time_ps`` and box."""
         return self.status().where(F.col("status") == "sound").select(*FRAME, "time_ps", *BOX)
 
+    def time_zero_frames(self) -> DataFrame:
+        """Each system's sound frame nearest time zero; of several, the first."""
+        nearest_zero = F.min_by("frame", F.struct(F.abs("time_ps"), "frame")).alias("frame")
+        return self.sound_frames().groupBy(*SYSTEM).agg(nearest_zero)
+
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "Trajectories":
         """Apply a filter on systems to all tables, reusing the validation if it has been done."""
         status = None if self._status is None else keep(self._status)

@@ -41,6 +41,13 @@ def hit_energy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return binding_energy.rank_hits(binding_energy.mean_energies(totals))
 
 
+def ligand_efficiency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each configured target's hits, ranked by binding energy per heavy atom, so that size alone does not win."""
+    campaign = Campaign.from_tables(spark, data_dir).scoped()
+    means = binding_energy.mean_energies(binding_energy.frame_totals(campaign.table("energy_terms")))
+    return binding_energy.rank_by_efficiency(means, campaign.table("topology_atoms"), campaign.settings.ligand_name)
+
+
 def dual_target_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit across every two targets it was run on: how selective it is, and how well it binds both."""
     return binding_energy.compare_targets(binding_energy.mean_energies(_frame_totals(spark, data_dir)))
@@ -51,6 +58,11 @@ def binding_energy_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return binding_energy.convergence(_frame_totals(spark, data_dir))
 
 
+def binding_energy_equilibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many frames at the start of each run to discard as not yet settled, and the mean energy without them."""
+    return binding_energy.equilibration(_frame_totals(spark, data_dir))
+
+
 def binding_energy_block_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error bars that allow for correlated frames, from averages over blocks of growing size."""
     return binding_energy.block_errors(_frame_totals(spark, data_dir))

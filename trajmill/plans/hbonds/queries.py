@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trajmill.campaign import Campaign
 from trajmill.layout import HBOND_COUNT_FILE
-from trajmill.operators import hbonds, series
+from trajmill.operators import hbonds, series, solvent
 from trajmill.sources.xvg import read_finite_series
 
 
@@ -37,6 +37,12 @@ def hbond_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return hbonds.autocorrelation(_bonds(campaign), campaign.trajectories.sound_frames())
 
 
+def water_bridge_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each residue is tied to the ligand through one water molecule, which direct bonds do not show."""
+    campaign = Campaign.from_tables(spark, data_dir)
+    return solvent.water_bridges(campaign.trajectories, campaign.settings.ligand_name)
+
+
 def hbond_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binding stability from each stored count series: its statistics and its longest stretch without a bond."""
     return series.summarize_counts(_stored_counts(spark, data_dir))

@@ -8,7 +8,7 @@ from trajmill.campaign import Campaign
 from trajmill.functions.chemistry import MODIFIED_RESIDUES
 from trajmill.jobs import models
 from trajmill.keys import SYSTEM
-from trajmill.operators import binding_modes, contacts, occupancy, residue_energy, similarity
+from trajmill.operators import binding_modes, contact_maps, contacts, occupancy, residue_energy, similarity, solvent
 from trajmill.operators.binding_energy import frame_totals, mean_energies
 from trajmill.operators.selections import compare_selections
 from trajmill.plans.energy.queries import decomp_top_residues
@@ -44,6 +44,18 @@ def ligand_escape_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.escape_episodes(campaign.trajectories, campaign.settings.ligand_name)
 
 
+def native_contact_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per frame, the share of the starting pose's contacts that the ligand keeps: it may slip without leaving."""
+    campaign = Campaign.from_tables(spark, data_dir)
+    return contact_maps.native_contacts(campaign.trajectories, campaign.settings.ligand_name)
+
+
+def ligand_hydration_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per frame, the water molecules within 0.34 nm of the ligand and from there to 0.5 nm: is the pocket dry?"""
+    campaign = Campaign.from_tables(spark, data_dir)
+    return solvent.hydration_shells(campaign.trajectories, campaign.settings.ligand_name)
+
+
 def fingerprint_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all its system's frames in which each stored ligand-residue interaction is present."""
     return occupancy.occupancies(*_fingerprints(Campaign.from_tables(spark, data_dir)))

@@ -8,7 +8,7 @@ from trajmill.functions.numeric import ps_to_ns
 from trajmill.jobs import ingest, models
 from trajmill.keys import ATOM, FRAME, SYSTEM, XYZ
 from trajmill.layout import RMSF_FILES
-from trajmill.operators import covariance, fluctuation, landscape, principal_components, series
+from trajmill.operators import contact_maps, covariance, fluctuation, landscape, principal_components, series, torsions
 from trajmill.operators.periodic import make_whole
 from trajmill.operators.superposition import Fit, fit_frames, fitted_positions, reference_structures
 from trajmill.operators.surface import surface_areas
@@ -57,6 +57,16 @@ def rmsd_gyration_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return fluctuation.stability_series(*_prepare_fit(spark, data_dir), LIGAND_NAME)
 
 
+def backbone_torsions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each residue's mean phi and psi angles and how firmly it holds them, which finds hinges without a fit."""
+    return torsions.circular_means(torsions.backbone_angles(Campaign.from_tables(spark, data_dir).trajectories))
+
+
+def residue_contact_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two residues' C-alpha atoms are within 0.8 nm, to see which parts of a fold open and close."""
+    return contact_maps.residue_contacts(Campaign.from_tables(spark, data_dir).trajectories)
+
+
 def surface_area_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sound frame, the solvent-accessible area of protein and ligand, and the area that binding buries."""
     return surface_areas(Campaign.from_tables(spark, data_dir).trajectories, LIGAND_NAME)
