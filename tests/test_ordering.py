@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.limits import session_conf, tiny_limits
 from tests.support.tables import tuples
 from trajmill.operators.ordering import OrderedGroups, consecutive_runs, exact_median
-from trajmill.skew import laned_join, salted_join, with_group_aggregate
+from trajmill.skew import laned_join, skew_join, with_group_aggregate
 
 
 @pytest.fixture(autouse=True)
@@ -61,10 +61,16 @@ def test_the_median_is_exact_with_repeated_values(rows):
     assert tuples(exact_median(rows, ["key"], "value", "median"), "key", "median") == expected
 
 
+def salted_join(df):
+    """The join as it is planned where adaptive execution cannot split the heavy key."""
+    with session_conf(df.sparkSession, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        return skew_join(df, df.groupBy("key").count(), ["key"], ["id"])
+
+
 @pytest.mark.parametrize(
     "operation",
     [
-        lambda df: salted_join(df, df.groupBy("key").count(), ["key"], ["id"]),
+        salted_join,
         lambda df: laned_join(df, df.groupBy("key").count(), ["key"], F.floor(F.col("id") / 50)),
         lambda df: with_group_aggregate(df, ["key"], ["id"], "top", F.max, F.col("id")),
         lambda df: OrderedGroups.by_number(df, ["key"], "id").numbered(),
