@@ -8,6 +8,8 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, bag, prose, with_clashing_columns
 from trajmill.llm import html_extraction, queries
@@ -15,7 +17,7 @@ from trajmill.llm.html_extraction import PRIOR_WEIGHTS, extract_main_text, fit_b
 from trajmill.llm.min_cut import best_labelling
 
 SCHEMA = "page_id long, url string, html string"
-FIRST, SECOND, OTHER = prose(1), prose(2), prose(3, 400)
+FIRST, SECOND, OTHER, REMARK = prose(1), prose(2), prose(3, 400), prose(4, 30)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5)) + "</ul>"
 STORY = f"<h1>Title</h1><p>{FIRST}<p>So<p>{SECOND}</p>"
 
@@ -50,6 +52,60 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == f"Title {FIRST} So {SECOND}"
 
 
+BROKEN_PAGES = {
+    "unclosed-menu": f"<body><nav>{MENU}<article>{STORY}</article><footer>{OTHER}</footer>",
+    "unclosed-header": f"<body><header>{MENU}<main>{STORY}</main><footer>{OTHER}</footer>",
+    "unclosed-advert": f"<body><div class=ad>{REMARK}<article>{STORY}</article><footer>{OTHER}</footer>",
+    "unclosed-button": f"<div><button>Menu<article>{STORY}</article></div>",
+    "unclosed-icon": f"<svg><path d='x'><article>{STORY}</article>",
+    "cut-off-comments": f"<article>{STORY}</article><div id=comments><article><p>{OTHER * 3}",
+    "bold-across-blocks": f"<b><article><h1>Title</h1><p>{FIRST}</b><p>So<p>{SECOND}</article><div>{REMARK}</div>",
+    "font-across-a-menu": f"<font><nav>{MENU}</font><p>{OTHER}</nav><div>{STORY}</div>",
+    "empty-advert": f"<script src='a'/><article><h1>Title</h1><div class=ad /><p>{FIRST}<p>So<p>{SECOND}</article>",
+    "slash-in-an-address": f"<article>{STORY}<script src=//host.test/a/>var no</script></article>",
+    "script-in-a-script": f"<article><script><!-- write('<script>a</script>'); no --></script>{STORY}</article>",
+}
+MISLEADING_PAGES = {
+    "state-of-comments": f"<article class='post comments-open'>{STORY}</article><div id=comments>{OTHER}</div>",
+    "state-of-adverts": f"<main><article class=ad-free>{STORY}</article></main><aside>{OTHER}</aside>",
+    "form-below-site-title": f"<header><h1>Site</h1></header><form><div>{STORY}</div></form>",
+    "titled-sidebar": f"<div class=sidebar-left><h1>About</h1><p>{OTHER}</div><div>{STORY}</div>",
+    "article-as-wrapper": f"<article><article>{STORY}</article></article>",
+    "named-header": f"<article><div class=entry-header><h1>Title</h1>By us</div><p>{FIRST}<p>So<p>{SECOND}</article>",
+    "run-together-names": f"<div id=leftsidebar>{OTHER}</div><div>{STORY}</div><ol class=commentlist><li>{OTHER}</ol>",
+    "hidden-from-readers": f"<article>{STORY}<div aria-hidden=true>{REMARK}</div></article>",
+}
+UNNAMED_FURNITURE_PAGES = {
+    "nested-comments": f"<article>{STORY}<article><p>{REMARK}</article><article><p>{OTHER * 3}</article></article>",
+    "headed-comments": f"<div>{STORY}</div><div><h3>2 Comments</h3><div>{REMARK}</div><div>{OTHER}</div></div>",
+    "boxed-heading": f"<article>{STORY}<div><h2>Kommentare (1)</h2></div><h4>Kim</h4><p>{OTHER}</article>",
+    "teasers": f"<main><article>{STORY}</article><article><h2><a href=x>Next</a></h2><p>{REMARK}</article></main>",
+    "columns": f"<div>{MENU}<p>{REMARK}</p>{MENU}</div><div>{STORY}</div><div>Copyright 2020 by us. Imprint.</div>",
+}
+HARD_PAGES = BROKEN_PAGES | MISLEADING_PAGES | UNNAMED_FURNITURE_PAGES
+
+
+@pytest.mark.parametrize("name", HARD_PAGES)
+def test_the_article_is_found_despite_its_markup(name):
+    assert main_text(HARD_PAGES[name]) == f"Title {FIRST} So {SECOND}"
+
+
+def test_text_that_only_sounds_like_furniture_stays():
+    sections = f"<h2>Comments</h2><p>{FIRST}<h2>Loops</h2><p>A <span class=search-hit>fo</span>r loop"
+    advert = "<span class=inline-ad>Buy</span> ends<button><div>Copy</div></button>."
+    assert main_text(f"<article>{sections}{advert}</article>") == f"Comments {FIRST} Loops A for loop ends."
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert main_text(f"<div class=site-banner>{REMARK}</div><article></article><form><p>{OTHER}</form>{MENU}") == ""
+
+
+@given(st.lists(st.sampled_from(re.findall("<[^>]*>", "".join(HARD_PAGES.values())) + ["Comments", "word "] * 99)))
+def test_any_jumble_of_tags_gives_a_single_spaced_part_of_its_text(parts):
+    text = main_text("".join(parts))
+    assert text == " ".join(text.split()) and text.count("word") <= parts.count("word ")
+
+
 def test_a_short_line_stays_only_thanks_to_its_neighbours(monkeypatch):
     monkeypatch.setattr(html_extraction, "NEIGHBOUR_COST", 0)
     assert main_text(STORY) == f"Title {FIRST} {SECOND}"
@@ -60,7 +116,11 @@ def test_references_white_space_and_broken_markup():
     assert main_text(f"<article>{inner}&#{'9' * 5000};<p class=") == "x &lt;A© y uncut 1 < 2 link item�"
 
 
-@pytest.mark.parametrize("piece", ["<div>a", "<p><b>a", "<a href='", "<!--", "</x>", "<p>A b.<p><a href=x>c</a>", "<"])
+@pytest.mark.parametrize(
+    "piece",
+    ["<div>a", "<p><b>a", "<a href='", "<!--", "</x>", "<p>A b.<p><a href=x>c</a>", "<"]
+    + ["<form><h1>a</h1>", "<article>a", "<div><h2>Comments</h2>", "<script><!--"],
+)
 def test_hostile_pages_take_linear_time(piece):
     start = time.process_time()
     main_text(piece * 20_000)

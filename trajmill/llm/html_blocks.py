@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from enum import IntEnum
 
 RAW_TEXT_TAGS = frozenset("script style title textarea noscript iframe noembed noframes".split())
-UNSEEN_TAGS = frozenset("template svg select button object canvas audio video datalist".split())
+WIDGET_TAGS = frozenset("svg select button object canvas audio video datalist".split())
+UNSEEN_TAGS = WIDGET_TAGS | {"template"}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE_TAGS = frozenset("nav header footer aside menu dialog search".split())
@@ -30,13 +31,18 @@ IMPLIED_ENDS = {
 }
 
 # Words in the class, id, role or itemprop of an element.
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle adv advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
-    foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice notification
-    outbrain overlay pager pagination popup promo promoted recommended related replies reply respond search share
-    sharing side sidebar signup social sponsor sponsored subscribe taboola toolbar topbar trending widget""".split()
+ADVERT_WORDS = frozenset(
+    """ad ads adsbygoogle adv advert adverts advertisement advertising outbrain promo promoted sponsor sponsored
+    taboola""".split()
 )
+FURNITURE_WORDS = ADVERT_WORDS.union(
+    """alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog disclaimer discussion disqus foot footer gdpr header login masthead menu menubar modal nav navbar
+    navigation newsletter notice notification overlay pager pagination popup recommended related replies reply respond
+    search share sharing side sidebar signup social subscribe toolbar topbar trending widget""".split()
+)
+# Those that are still unmistakable when run together with another word, as in "commentlist" or "topnav".
+FURNITURE_COMPOUND = re.compile(r"advert|breadcrumb|comment(?!a)|cookie|footer|newsletter|sidebar|(?:menu|nav)$")
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Names such as "has-sidebar" or "tag-social" describe the page, not the element that bears them.
 STATE_WORDS = frozenset("has no with without is tag category".split())
@@ -53,6 +59,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
+_SCRIPT_MARK = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.IGNORECASE | re.ASCII)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -60,7 +67,7 @@ class Role(IntEnum):
     """What an element's own markup says of it. Greater values are surer signs of the main text."""
 
     FURNITURE = -2
-    NAMED_AS_FURNITURE = -1
+    LIKELY_FURNITURE = -1
     PLAIN = 0
     NAMED_AS_CONTENT = 1
     MAIN = 2
@@ -69,14 +76,21 @@ class Role(IntEnum):
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``box`` is the nearest block element that is or holds it."""
+    """An element, which holds the page's blocks from ``start`` up to ``stop``.
+
+    ``box`` is the nearest block element that is or holds it. ``is_unclosed`` means that its end tag is missing.
+    """
 
     tag: str
     parent: "Element | None" = None
     role: Role = Role.PLAIN
     is_unseen: bool = False
     is_link: bool = False
+    is_header: bool = False
+    is_unclosed: bool = False
     box: "Element | None" = None
+    start: int = 0
+    stop: int = 0
 
 
 @dataclass(slots=True)
@@ -87,6 +101,11 @@ class Block:
     link_share: float
     box: Element
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 class Page:
     """The ``blocks`` of a page in reading order, and its visible block ``elements``, parents before children."""
@@ -96,7 +115,7 @@ class Page:
         root.box = root
         self.blocks: list[Block] = []
         self.elements = [root]
-        self._open, self._n_open = [root], Counter()
+        self._open, self._n_open = [root], Counter([root.tag])
         self._texts, self._link_chars = [], 0
 
         position = 0
@@ -107,55 +126,77 @@ class Page:
             if found["closing"]:
                 self._end(tag)
             elif tag in RAW_TEXT_TAGS:
-                if not found["attributes"].endswith("/"):
-                    position = _RAW_TEXT_END[tag].search(markup, position).start()
+                if not _closes_itself(found["attributes"]):
+                    position = _raw_text_end(tag, markup, position)
             elif tag:
                 self._start(tag, found["attributes"])
         self._text(markup[position:])
-        self._finish_block()
+        self._end(root.tag)
 
     def _text(self, text: str) -> None:
-        if not self._open[-1].is_unseen:
+        if not self._open[-1].is_unseen and (self._texts or not text.isspace()):
             # Eight digits already name no character, and Python refuses to read thousands.
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self._texts.append(text)
             self._link_chars += len(" ".join(text.split())) if self._open[-1].is_link else 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        is_block = tag in BLOCK_TAGS
-        if is_block and (not self._open[-1].is_unseen or self._open[-1].box.is_unseen):
-            self._finish_block()
-            while (box := self._open[-1].box).tag == "p" or box.tag in IMPLIED_ENDS.get(tag, ()):
-                self._end(box.tag)
-        elif tag == "br":
+        self._end_implied(tag)
+        if tag == "br":
             self._text(" ")
-        elif tag == "a" == self._open[-1].tag:
-            self._end("a")
-        if tag in VOID_TAGS or not is_block and tag != "a" and attributes.endswith("/"):
+        if tag in VOID_TAGS or _closes_itself(attributes):
             return
 
-        outer = self._open[-1]
         named = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
-        role = _role(tag, named)
+        words = _name_words(tag, named)
+        role = _role(tag, named, words, in_article=self._n_open["article"] > 0)
         is_hidden = tag in UNSEEN_TAGS or "hidden" in named or _INVISIBLE_STYLE.search(named.get("style", ""))
-        is_unseen = outer.is_unseen or bool(is_hidden) and tag not in ("html", "body")
-        element = Element(tag, outer.box, role, is_unseen, outer.is_link or tag == "a" and "href" in named, outer.box)
-        # An advert may be a mere span, but in a code listing a span named "comment" is part of the text.
-        if is_block or role < Role.PLAIN and not (self._n_open["pre"] or self._n_open["code"]):
-            self._finish_block()
-            element.box = element
-            if not is_unseen:
+        is_box = tag in BLOCK_TAGS or role < Role.PLAIN and self._stands_apart(words)
+        # Mere formatting is not kept track of, so its end tag, however misplaced, cannot end a block.
+        if not (is_box or is_hidden or tag in ("a", "code") or self._n_open[tag]):
+            return
+
+        outer = self._open[-1]
+        element = Element(tag, outer.box, role, box=outer.box)
+        element.is_unseen = outer.is_unseen or bool(is_hidden) and tag not in ("html", "body")
+        element.is_link = outer.is_link or tag == "a" and "href" in named
+        if is_box:
+            if not outer.is_unseen:
+                self._finish_block()
+            element.box, element.start, element.is_header = element, len(self.blocks), "header" in {tag, *words}
+            if not element.is_unseen:
                 self.elements.append(element)
         self._open.append(element)
         self._n_open[tag] += 1
 
+    def _stands_apart(self, words: set[str]) -> bool:
+        """Whether an inline element named as furniture is any: not in a code listing, and amid text only an advert."""
+        if self._n_open["pre"] or self._n_open["code"]:
+            return False
+        return not self._texts or not words.isdisjoint(ADVERT_WORDS)
+
+    def _end_implied(self, tag: str) -> None:
+        if tag in ("main", "article"):
+            for widget in WIDGET_TAGS:
+                self._end(widget)
+        if tag in BLOCK_TAGS and (not self._open[-1].is_unseen or self._open[-1].box.is_unseen):
+            if not self._open[-1].is_unseen:
+                self._finish_block()
+            while (box := self._open[-1].box).tag == "p" or box.tag in IMPLIED_ENDS.get(tag, ()):
+                self._end(box.tag)
+        elif tag == "a" == self._open[-1].tag:
+            self._end("a")
+
     def _end(self, tag: str) -> None:
         if not self._n_open[tag] and tag in ("p", "br"):
             self._text(" ")
         wanted = self._n_open[tag] - 1
         while 0 <= wanted < self._n_open[tag]:
-            if self._open[-1].box is self._open[-1]:
+            element = self._open[-1]
+            if element.box is element and not element.is_unseen:
                 self._finish_block()
+            element.stop = len(self.blocks)
+            element.is_unclosed = element.tag not in (tag, "p", *IMPLIED_ENDS)
             self._n_open[self._open.pop().tag] -= 1
 
     def _finish_block(self) -> None:
@@ -165,11 +206,26 @@ class Page:
             self._texts, self._link_chars = [], 0
 
 
-def _role(tag: str, attributes: dict[str, str]) -> Role:
-    if tag in FURNITURE_TAGS:
-        return Role.FURNITURE
-    if tag == "main" or attributes.get("role") == "main":
-        return Role.MAIN
+def _closes_itself(attributes: str) -> bool:
+    """A last slash closes the tag, unless it belongs to a value without quotes, as in ``href=/news/``."""
+    return attributes.endswith("/") and attributes[-2:-1] in "\"' \t\r\n"
+
+
+def _raw_text_end(tag: str, markup: str, position: int) -> int:
+    """Within a comment, a script may write out another script, whose end tag is not its own."""
+    if tag != "script":
+        return _RAW_TEXT_END[tag].search(markup, position).start()
+    in_comment = in_inner_script = False
+    for mark in _SCRIPT_MARK.finditer(markup, position):
+        kind = mark[0].lower()
+        if kind == "</script" and not in_inner_script:
+            return mark.start()
+        in_comment = kind == "<!" or in_comment and kind != "-->"
+        in_inner_script = in_comment and kind == "<script"
+    return len(markup)
+
+
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
     words = set()
     if attributes and tag not in ("html", "body"):
         # The id of a heading is usually made from its words.
@@ -178,8 +234,21 @@ def _role(tag: str, attributes: dict[str, str]) -> Role:
             parts = [word.lower() for word in _NAME_WORD.findall(name)]
             if STATE_WORDS.isdisjoint(parts):
                 words.update(parts)
-    if tag == "form" or words & FURNITURE_WORDS:
-        return Role.NAMED_AS_FURNITURE
-    if tag == "article" or attributes.get("role") == "article":
-        return Role.ARTICLE
+    return words
+
+
+def _role(tag: str, attributes: dict[str, str], words: set[str], in_article: bool) -> Role:
+    """Names that say nothing else are as sure as a tag. An article within an article is usually a reader's comment."""
+    kinds = (tag, attributes.get("role"))
+    if tag in FURNITURE_TAGS:
+        return Role.FURNITURE
+    if "main" in kinds:
+        return Role.MAIN
+    signs = [word in FURNITURE_WORDS or bool(FURNITURE_COMPOUND.search(word)) for word in words]
+    if any(signs):
+        return Role.FURNITURE if all(signs) else Role.LIKELY_FURNITURE
+    if tag == "form" or tag in BLOCK_TAGS and attributes.get("aria-hidden") == "true":
+        return Role.LIKELY_FURNITURE
+    if "article" in kinds:
+        return Role.LIKELY_FURNITURE if in_article else Role.ARTICLE
     return Role.NAMED_AS_CONTENT if words & CONTENT_WORDS else Role.PLAIN

@@ -7,7 +7,6 @@ so a short line within an article stays, and a sentence within a menu goes. A ma
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -18,18 +17,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trajmill.llm.batches import id_and_text, map_texts
-from trajmill.llm.html_blocks import HEADING_TAGS, Block, Element, Page, Role
+from trajmill.llm.html_blocks import HEADING_TAGS, Block, Element, Page
+from trajmill.llm.html_regions import Region, block_regions
 from trajmill.llm.logistic import fit_margins
 from trajmill.llm.min_cut import best_labelling
 
 # Log-odds per unit of the features in ``_shape``, before any page has been seen.
 PRIOR_WEIGHTS = (-0.6, 1.2, -4.0, 1.0, 2.5, -3.0)
 PRIOR_STRENGTH = 0.2
-NOTICE_PHRASES = ("©", "all rights reserved", "cookies", "privacy policy", "terms of use", "subscribe", "advertisement")
+NOTICE_PHRASES = (
+    "©",
+    "advertisement",
+    "all rights reserved",
+    "cookies",
+    "copyright",
+    "privacy policy",
+    "subscribe",
+    "terms of use",
+)
 
 # The shape of a text counts for this many log-odds at most; then come those of the regions that markup sets apart.
 SHAPE_LIMIT = 3.0
-IN_CONTENT, UNMARKED, OUTSIDE_CONTENT, IN_FURNITURE = 3.5, 0.0, -5.0, -12.0
+REGION_ODDS = {
+    Region.CONTENT: 3.5,
+    Region.BULK: 0.0,
+    Region.BESIDE_BULK: -2.0,
+    Region.BESIDE_CONTENT: -5.0,
+    Region.FURNITURE: -12.0,
+}
 
 # What it costs to part neighbouring blocks of one parent, and blocks of one parent and tag with others between.
 NEIGHBOUR_COST, SIBLING_COST = 2.0, 1.0
@@ -83,7 +98,8 @@ def main_text(markup: str, weights: tuple[float, ...] = PRIOR_WEIGHTS) -> str:
     if not page.blocks:
         return ""
     shape_odds = np.clip(np.array([_shape(block) for block in page.blocks]) @ weights, -SHAPE_LIMIT, SHAPE_LIMIT)
-    gains = np.rint((shape_odds + _region_odds(page)) * CAPACITY_PER_LOG_ODDS).astype(int).tolist()
+    region_odds = [REGION_ODDS[region] for region in block_regions(page)]
+    gains = np.rint((shape_odds + region_odds) * CAPACITY_PER_LOG_ODDS).astype(int).tolist()
     ties = [(one, other, round(cost * CAPACITY_PER_LOG_ODDS)) for one, other, cost in _smoothness(page.blocks)]
     return " ".join(block.text for block, is_content in zip(page.blocks, best_labelling(gains, ties)) if is_content)
 
@@ -98,62 +114,15 @@ def _shape(block: Block) -> list[float]:
 
 def _signed_shapes(max_blocks: int, texts: pa.Array) -> list[list[list[list[float]]]]:
     """Per page, the shapes of evenly spaced blocks in content, and the negated shapes of those in furniture."""
-    signs = {IN_CONTENT: 1.0, IN_FURNITURE: -1.0}
+    signs = {Region.CONTENT: 1.0, Region.FURNITURE: -1.0}
     examples = []
     for page in map(Page, texts.to_pylist()):
-        marked = [(block, signs[odds]) for block, odds in zip(page.blocks, _region_odds(page)) if odds in signs]
+        marked = [(block, signs[region]) for block, region in zip(page.blocks, block_regions(page)) if region in signs]
         marked = marked[:: len(marked) // max_blocks + 1]
         examples.append([[sign * value for value in _shape(block)] for block, sign in marked])
     return [examples]
 
 
-def _region_odds(page: Page) -> list[float]:
-    """The log-odds that each block has from the elements around it.
-
-    The content region is that of the surest role which holds a fair share of the text outside the furniture.
-    """
-    wrappers = _wrappers(page)
-    inherited: dict[Element | None, Role] = {None: Role.PLAIN}
-    for element in page.elements:
-        outer, own = inherited[element.parent], Role.PLAIN if element in wrappers else element.role
-        inherited[element] = min(outer, own) if min(outer, own) < Role.PLAIN else max(outer, own)
-        if element.tag in HEADING_TAGS and element.parent.tag == "header":
-            # An article's own header holds its title, unlike the header of the site.
-            around_header = inherited[element.parent.parent]
-            inherited[element] = around_header if around_header >= Role.MAIN else inherited[element]
-
-    roles = [inherited[block.box] for block in page.blocks]
-    chars = Counter()
-    for block, role in zip(page.blocks, roles):
-        chars[role] += len(block.text) * (1 - block.link_share)
-    within = {role: sum(chars[surer] for surer in chars if surer >= role) for role in set(inherited.values())}
-    titled = {role for block, role in zip(page.blocks, roles) if block.box.tag == "h1" and role >= Role.MAIN}
-    content = max(role for role in within if role in titled or within[role] >= 0.25 * within[Role.PLAIN])
-    inside = IN_CONTENT if content > Role.PLAIN else UNMARKED
-    return [IN_FURNITURE if role < Role.PLAIN else OUTSIDE_CONTENT if role < content else inside for role in roles]
-
-
-def _wrappers(page: Page) -> set[Element]:
-    """Elements named as furniture that really wrap the page, such as a form around everything.
-
-    They hold the ``main`` element, or else most of the text and the first article or top heading.
-    """
-    chars = Counter()
-    for block in page.blocks:
-        chars[block.box] += len(block.text)
-    for element in reversed(page.elements):
-        chars[element.parent] += chars[element]
-
-    main = next((element for element in page.elements if element.role == Role.MAIN), None)
-    anchor = main or next((e for e in page.elements if e.role == Role.ARTICLE or e.tag == "h1"), None)
-    wrappers = set()
-    while anchor:
-        if anchor.role == Role.NAMED_AS_FURNITURE and (main or 2 * chars[anchor] > chars[None]):
-            wrappers.add(anchor)
-        anchor = anchor.parent
-    return wrappers
-
-
 def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     for number, (block, following) in enumerate(pairwise(blocks)):
         yield number, number + 1, NEIGHBOUR_COST / _levels_to_common_ancestor(block.box, following.box) ** 2
