@@ -6,8 +6,9 @@ commented-out settings and connection strings hold secrets as well.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 _TARGET = re.compile(
     r"""
@@ -15,7 +16,9 @@ _TARGET = re.compile(
     | \bname:[ \t]*+["']?([\w.-]++)["']?\s++value:[ \t]*+        # name: NAME, and below it value:
     | <(?P<element>[\w.:-]++)>(?=[^<>\n]++</)                    # <name>
     | ^[ \t]*+(?:\#define|ENV|setenv)[ \t]++(\w++)[ \t]++(?!=)   # #define NAME
+    | ^[ \t]*+([\w.]++(?:,[ \t]*+[\w.]++)++)[ \t]++:?=[ \t]++    # one, other =
     | \(["']([\w.-]++)["'],[ \t]*+                               # set("name",
+    | \b(?:set|with)(\w++)(?=\((?:"[^"\n]*+"|'[^'\n]*+'|[\w.]++)\))  # setName(
     | (?<![\w-])--([a-z][\w-]*+)[ \t]++(?![-=])                  # --name
     | (?<![\w.-])-{0,2}([A-Za-z_][\w.-]*+)["']?\]?               # name, "name", env["name"]
       (?:(?::[ \t]*+&?[\w.\[\]<>?]++|[ \t]++string|\[\d*+\])(?=[ \t]++=[ \t]))?  # its type
@@ -27,14 +30,33 @@ _TERM = re.compile(
     r"""
       [rbufRBUF@$]{0,2}
       (?:"{3}((?s:.*?))"{3} | '{3}((?s:.*?))'{3} | "((?:[^"\\\n]|\\.)*+)" | '((?:[^'\\\n]|\\.)*+)' | `([^`]*+)`)
-    | (?P<bare>(?:\$\{[\w.-]++\}|(?![?&]\w++=)[^\s"'`,;()\[\]{}<>])++)(?P<call>[(\[])?
+    | (?:new\ )?(?P<bare>(?:\$\{[^\s{}]++\}|\$\(\w++\)|(?![?&]\w++=)[^\s"'`,;()\[\]{}<>])++)
+      (?P<call>\[["'](?P<key>[\w.-]++)["']\] | \((?P<arguments>(?:"[^"\n]*+"|'[^'\n]*+'|[^()"'\n])*+)\) | [(\[])?
     """,
     re.VERBOSE | re.ASCII,
 )
-_OPENING = re.compile(r"(?:\(\s*+)?")
+_CHAINED_TARGET = re.compile(r"[A-Za-z_][\w.]*+[ \t]++=[ \t]", re.ASCII)
+_ANCHOR = re.compile(r"&([\w-]++)[ \t]++", re.ASCII)
+_INDENTED_TEXT = re.compile(r"[|>][+-]?[ \t]*+\r?\n([ \t]++)(?P<lines>[^\r\n]++(?:\r?\n\1[^\r\n]++)*+)")
+_OPENING = re.compile(r"""(?:(?P<parenthesis>\()\s*+|\s++(?=["'][^\s"']++["'](?!:)))?""")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?(?=[ \t"'$]))\s*+|(?<=["'])(?:[ \t]*+\\\r?\n)?[ \t]*+(?=["'])""")
 _NEXT_LINE_OF_STRING = re.compile(r"""\s*+(?=["'])""")
-_INTERPOLATION = re.compile(r"\$\{([\w.-]++)\}|\$([A-Za-z_]\w*+)|%\((\w++)\)s|\{([A-Za-z_][\w.]*+)\}", re.ASCII)
+_OTHERWISE = re.compile(r"""[ \t]*+(?:\|\||\?\?|\?:|or\b)[ \t]*+(?=["'])""")
+_COMMA = re.compile(r"[ \t]*+,[ \t]*+(?:default=)?")
+_URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
+_INTERPOLATION = re.compile(
+    r"""
+      \$\{([\w.-]++)(?::[-=]?(?P<default>[^\s{}]*+))?\} | \$\((\w++)\) | %\((\w++)\)s | \{([A-Za-z_][\w.]*+)\}
+    | \$(?P<after_dollar>[A-Za-z_]\w*+) | %(?P<in_percents>[A-Za-z_]\w*+)%
+    """,
+    re.VERBOSE | re.ASCII,
+)
+_OWNER = re.compile(r"^(?:self|this|cls|[A-Z]\w*+)(?:\.|::)", re.ASCII)
+
+# Functions and methods that give the same secret in another form, and lookups whose second argument is a default.
+CONVERTING_FUNCTIONS = frozenset("atob b64decode bytes from secret secretstr some str string".split())
+CONVERTING_METHODS = frozenset("decode encode getbytes strip to_owned to_string tochararray trim".split())
+LOOKUPS = frozenset("config env fetch get getenv getordefault getproperty".split())
 
 # A constant that is doubled again and again has this length at most.
 _LENGTH_LIMIT = 1 << 40
@@ -64,73 +86,153 @@ class Constant:
 
 @dataclass(frozen=True)
 class Assignment:
-    """A ``name`` and the constant that it gets from the expression at ``start``; ``is_bare`` if that has no quotes."""
+    """A ``name`` and the constant that it gets from the expression at ``place``; ``is_bare`` if that has no quotes."""
 
     name: str
     value: Constant
-    start: int
+    place: range
     is_bare: bool
 
 
 def constant_assignments(text: str) -> Iterator[Assignment]:
-    """The assignments whose values are known, in the order of the text.
+    """The assignments whose values are known. The password in a URL counts as one to the name ``password``.
 
-    A name stands for the last constant that it was given, until it is given something else, such as a call.
+    A name stands for the last constant that it was given, until it is given something else, such as an unknown
+    call. Configuration files may use ``${name}`` above its definition; such a text is gone through twice.
     """
-    constants: dict[str, Constant] = {}
-    position = 0
-    while target := _TARGET.search(text, position):
-        name, position = next(filter(None, target.groups())), target.end()
+    lexer = _Lexer(text, {})
+    yield from lexer.assignments()
+    if defined_below := {name: lexer.constants[name] for name in lexer.undefined & lexer.constants.keys()}:
+        yield from _Lexer(text, defined_below).assignments()
+
+
+class _Expression(NamedTuple):
+    """Its ``value`` if that is known, its ``end``, and the place from which to ``resume`` the search for targets."""
+
+    value: Constant | None
+    end: int
+    resume: int
+    is_bare: bool = False
+
+
+class _Lexer:
+    """One pass over a text, with the ``constants`` known so far and the variables that were ``undefined`` when used."""
+
+    def __init__(self, text: str, defined_below: Mapping[str, Constant]) -> None:
+        self.text = text
+        self.constants: dict[str, Constant] = {}
+        self.undefined: set[str] = set()
+        self._defined_below = defined_below
+        self._indented_end = 0
+
+    def assignments(self) -> Iterator[Assignment]:
+        text, position, chained = self.text, 0, []
+        while target := _TARGET.search(text, position):
+            names, position = next(filter(None, target.groups())).replace(",", " ").split(), target.end()
+            if "=" in target[0] and _CHAINED_TARGET.match(text, position):
+                chained.append(names[-1])
+                continue
+            if anchor := _ANCHOR.match(text, position):
+                chained, position = [*chained, f"*{anchor[1]}"], anchor.end()
+            start = position
+            for name, (value, end, position, is_bare) in zip(names, self._values(target, start, len(names))):
+                if value and target["append"] and name in self.constants:
+                    value, is_bare = Constant.joined([self.constants[name], value]), False
+                for receiver in [*chained, name]:
+                    self.constants.pop(receiver, None)
+                    if value:
+                        self.constants[receiver] = value
+                        yield Assignment(receiver, value, range(start, end), is_bare)
+                chained = []
+        for url in _URL_PASSWORD.finditer(text):
+            if value := self._interpolated(*url.span(1)):
+                yield Assignment("password", value, range(*url.span(1)), False)
+
+    def _values(self, target: re.Match, start: int, n_names: int) -> list[_Expression]:
+        """One expression for each of the target's names."""
         if target["element"]:
-            value, is_bare = _interpolated(text, position, text.index("<", position), constants), False
-        else:
-            terms = _terms(text, position)
-            parts = [_evaluate(text, term, constants) for term in terms]
-            if target["append"] and name in constants:
-                parts.insert(0, constants[name])
-            value = Constant.joined(parts) if terms and None not in parts else None
-            is_bare = bool(value and terms[0]["bare"]) and value.span == terms[0].span()
-            if terms and (terms[0]["bare"] or len(terms) > 1):
-                position = terms[-1].end() - 1
-        if value is None:
-            constants.pop(name, None)
-        else:
-            constants[name] = value
-            yield Assignment(name, value, target.end(), is_bare)
-
-
-def _terms(text: str, position: int) -> list[re.Match]:
-    """The terms of the concatenation that starts here."""
-    opening = _OPENING.match(text, position)
-    terms, gap = [], opening
-    while gap and (term := _TERM.match(text, gap.end())):
-        terms.append(term)
-        gap = _JOINER.match(text, term.end()) or opening[0] and _NEXT_LINE_OF_STRING.match(text, term.end())
-    return terms
-
-
-def _evaluate(text: str, term: re.Match, constants: dict[str, Constant]) -> Constant | None:
-    if term["call"]:
-        return None
-    if term["bare"]:
-        named = [constants.get(name) for name in term["bare"].split("+")]
-        if None not in named:
-            return Constant.joined(named)
-    return _interpolated(text, *term.span(term.lastindex), constants)
-
-
-def _interpolated(text: str, start: int, stop: int, constants: dict[str, Constant]) -> Constant | None:
-    """The string from ``start`` to ``stop`` with its known variables filled in; none if it needs an unknown one."""
-    parts, whole = [], (start, stop)
-    for variable in _INTERPOLATION.finditer(text, start, stop):
-        if known := constants.get(variable[variable.lastindex]):
-            parts += [_literal(text, start, variable.start()), known]
-            start = variable.end()
-        elif variable.lastindex != 2 or variable.span() == whole:
-            # Only a dollar sign in the middle of other characters may be one of them.
+            end = self.text.index("<", start)
+            return [_Expression(self._interpolated(start, end), end, start)]
+        # Indented text within indented text is not read again, which keeps the time linear.
+        if start >= self._indented_end and (indented := _INDENTED_TEXT.match(self.text, start)):
+            self._indented_end = indented.end()
+            return [_Expression(self._interpolated(*indented.span("lines")), indented.end(), start)]
+        values = [self._expression(start)]
+        while len(values) < n_names:
+            comma = _COMMA.match(self.text, values[-1].end)
+            values.append(self._expression(comma.end()) if comma else values[-1]._replace(value=None))
+        return values
+
+    def _expression(self, start: int) -> _Expression:
+        """A concatenation, or the quoted default that follows one of unknown value, as in ``env.NAME || "text"``."""
+        found = self._concatenation(start)
+        if (not found.value or found.is_bare) and (otherwise := _OTHERWISE.match(self.text, found.end)):
+            return self._concatenation(otherwise.end())._replace(resume=found.resume)
+        return found
+
+    def _concatenation(self, start: int) -> _Expression:
+        text, opening = self.text, _OPENING.match(self.text, start)
+        terms, gap = [], opening
+        while gap and (term := _TERM.match(text, gap.end())):
+            terms.append(term)
+            gap = _JOINER.match(text, term.end())
+            gap = gap or opening["parenthesis"] and _NEXT_LINE_OF_STRING.match(text, term.end())
+        if not terms:
+            return _Expression(None, start, start)
+        parts, end = [self._evaluate(term) for term in terms], terms[-1].end()
+        value = None if None in parts else Constant.joined(parts)
+        is_bare = bool(value and terms[0]["bare"]) and value.span == terms[0].span("bare")
+        # A lone string and the arguments of a call may hold assignments of their own.
+        resume = end - 1 if terms[0]["bare"] or len(terms) > 1 else start
+        resume = next((term.start("call") for term in terms if term["call"]), resume)
+        # In parentheses, an unknown word without quotes is a variable.
+        return _Expression(None if is_bare and opening["parenthesis"] else value, end, resume, is_bare)
+
+    def _evaluate(self, term: re.Match) -> Constant | None:
+        if term["key"]:
+            return self.constants.get(term["key"])
+        if term["call"]:
+            return None if term["arguments"] is None else self._result(term)
+        if term["bare"]:
+            named = [self._named(name) for name in term["bare"].split("+")]
+            if None not in named:
+                return Constant.joined(named)
+        return self._interpolated(*term.span(term.lastindex))
+
+    def _result(self, call: re.Match) -> Constant | None:
+        """The constant that a conversion is applied to, or that a lookup falls back on."""
+        receiver, _, function = call["bare"].replace("::", ".").rpartition(".")
+        if (function := function.lower()) in CONVERTING_METHODS:
+            return self._named(receiver)
+        start, stop = call.span("arguments")
+        argument = _TERM.match(self.text, start, stop)
+        if function in LOOKUPS:
+            comma = argument and _COMMA.match(self.text, argument.end(), stop)
+            argument = comma and _TERM.match(self.text, comma.end(), stop)
+        if not argument or argument["call"] or function not in LOOKUPS | CONVERTING_FUNCTIONS:
             return None
-    return Constant.joined([*parts, _literal(text, start, stop)])
-
-
-def _literal(text: str, start: int, stop: int) -> Constant:
-    return Constant(stop - start, frozenset(text[start:stop]), (start, stop))
+        return self._named(argument["bare"]) if argument["bare"] else self._evaluate(argument)
+
+    def _named(self, name: str) -> Constant | None:
+        return self.constants.get(name) or self.constants.get(_OWNER.sub("", name))
+
+    def _interpolated(self, start: int, stop: int) -> Constant | None:
+        """The string from ``start`` to ``stop`` with its known variables filled in; none if it needs an unknown one."""
+        parts, whole = [], (start, stop)
+        for variable in _INTERPOLATION.finditer(self.text, start, stop):
+            name = next(filter(None, variable.groups()))
+            known = self._named(name)
+            if not known and variable[0].startswith("${"):
+                self.undefined.add(name)
+                default = variable["default"] and self._literal(*variable.span("default"))
+                known = self._defined_below.get(name, default)
+            if known:
+                parts += [self._literal(start, variable.start()), known]
+                start = variable.end()
+            elif variable.lastgroup not in ("after_dollar", "in_percents") or variable.span() == whole:
+                # Only a dollar or percent sign in the middle of other characters may be one of them.
+                return None
+        return Constant.joined([*parts, self._literal(start, stop)])
+
+    def _literal(self, start: int, stop: int) -> Constant:
+        return Constant(stop - start, frozenset(self.text[start:stop]), (start, stop))
