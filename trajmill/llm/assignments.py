@@ -64,7 +64,7 @@ _LENGTH_LIMIT = 1 << 40
 
 @dataclass(frozen=True, eq=False)
 class Constant:
-    """A literal with its ``span`` in the text, or a concatenation of ``parts``.
+    """A literal with its ``span`` in the text, or a concatenation of ``parts``; ``is_bare`` if none of it has quotes.
 
     Concatenations are never spelled out, only summed up, so that a chain of them takes linear time.
     """
@@ -73,6 +73,7 @@ class Constant:
     alphabet: frozenset[str]
     span: tuple[int, int] | None = None
     parts: tuple["Constant", ...] = ()
+    is_bare: bool = False
 
     @classmethod
     def joined(cls, parts: list["Constant"]) -> "Constant":
@@ -81,17 +82,17 @@ class Constant:
         if len(parts) == 1:
             return parts[0]
         length = min(sum(part.length for part in parts), _LENGTH_LIMIT)
-        return cls(length, frozenset().union(*(part.alphabet for part in parts)), parts=tuple(parts))
+        alphabet = frozenset().union(*(part.alphabet for part in parts))
+        return cls(length, alphabet, parts=tuple(parts), is_bare=all(part.is_bare for part in parts))
 
 
 @dataclass(frozen=True)
 class Assignment:
-    """A ``name`` and the constant that it gets from the expression at ``place``; ``is_bare`` if that has no quotes."""
+    """A ``name`` and the constant that it gets from the expression at ``place``."""
 
     name: str
     value: Constant
     place: range
-    is_bare: bool
 
 
 def constant_assignments(text: str) -> Iterator[Assignment]:
@@ -112,15 +113,14 @@ class _Expression(NamedTuple):
     value: Constant | None
     end: int
     resume: int
-    is_bare: bool = False
 
 
 class _Lexer:
-    """One pass over a text, with the ``constants`` known so far and the variables that were ``undefined`` when used."""
+    """One pass over a text, with the ``constants`` so far, None if unknown, and the names ``undefined`` when used."""
 
-    def __init__(self, text: str, defined_below: Mapping[str, Constant]) -> None:
+    def __init__(self, text: str, defined_below: Mapping[str, Constant | None]) -> None:
         self.text = text
-        self.constants: dict[str, Constant] = {}
+        self.constants: dict[str, Constant | None] = {}
         self.undefined: set[str] = set()
         self._defined_below = defined_below
         self._indented_end = 0
@@ -135,18 +135,17 @@ class _Lexer:
             if anchor := _ANCHOR.match(text, position):
                 chained, position = [*chained, f"*{anchor[1]}"], anchor.end()
             start = position
-            for name, (value, end, position, is_bare) in zip(names, self._values(target, start, len(names))):
-                if value and target["append"] and name in self.constants:
-                    value, is_bare = Constant.joined([self.constants[name], value]), False
+            for name, (value, end, position) in zip(names, self._values(target, start, len(names))):
+                if value and target["append"] and self.constants.get(name):
+                    value = Constant.joined([self.constants[name], value])
                 for receiver in [*chained, name]:
-                    self.constants.pop(receiver, None)
+                    self.constants[receiver] = value
                     if value:
-                        self.constants[receiver] = value
-                        yield Assignment(receiver, value, range(start, end), is_bare)
+                        yield Assignment(receiver, value, range(start, end))
                 chained = []
         for url in _URL_PASSWORD.finditer(text):
             if value := self._interpolated(*url.span(1)):
-                yield Assignment("password", value, range(*url.span(1)), False)
+                yield Assignment("password", value, range(*url.span(1)))
 
     def _values(self, target: re.Match, start: int, n_names: int) -> list[_Expression]:
         """One expression for each of the target's names."""
@@ -166,7 +165,7 @@ class _Lexer:
     def _expression(self, start: int) -> _Expression:
         """A concatenation, or the quoted default that follows one of unknown value, as in ``env.NAME || "text"``."""
         found = self._concatenation(start)
-        if (not found.value or found.is_bare) and (otherwise := _OTHERWISE.match(self.text, found.end)):
+        if (not found.value or found.value.is_bare) and (otherwise := _OTHERWISE.match(self.text, found.end)):
             return self._concatenation(otherwise.end())._replace(resume=found.resume)
         return found
 
@@ -181,12 +180,11 @@ class _Lexer:
             return _Expression(None, start, start)
         parts, end = [self._evaluate(term) for term in terms], terms[-1].end()
         value = None if None in parts else Constant.joined(parts)
-        is_bare = bool(value and terms[0]["bare"]) and value.span == terms[0].span("bare")
         # A lone string and the arguments of a call may hold assignments of their own.
         resume = end - 1 if terms[0]["bare"] or len(terms) > 1 else start
         resume = next((term.start("call") for term in terms if term["call"]), resume)
         # In parentheses, an unknown word without quotes is a variable.
-        return _Expression(None if is_bare and opening["parenthesis"] else value, end, resume, is_bare)
+        return _Expression(None if value and value.is_bare and opening["parenthesis"] else value, end, resume)
 
     def _evaluate(self, term: re.Match) -> Constant | None:
         if term["key"]:
@@ -197,7 +195,9 @@ class _Lexer:
             named = [self._named(name) for name in term["bare"].split("+")]
             if None not in named:
                 return Constant.joined(named)
-        return self._interpolated(*term.span(term.lastindex))
+            if term["bare"] in self.constants:
+                return None
+        return self._interpolated(*term.span(term.lastindex), is_bare=bool(term["bare"]))
 
     def _result(self, call: re.Match) -> Constant | None:
         """The constant that a conversion is applied to, or that a lookup falls back on."""
@@ -216,7 +216,7 @@ class _Lexer:
     def _named(self, name: str) -> Constant | None:
         return self.constants.get(name) or self.constants.get(_OWNER.sub("", name))
 
-    def _interpolated(self, start: int, stop: int) -> Constant | None:
+    def _interpolated(self, start: int, stop: int, is_bare: bool = False) -> Constant | None:
         """The string from ``start`` to ``stop`` with its known variables filled in; none if it needs an unknown one."""
         parts, whole = [], (start, stop)
         for variable in _INTERPOLATION.finditer(self.text, start, stop):
@@ -225,14 +225,14 @@ class _Lexer:
             if not known and variable[0].startswith("${"):
                 self.undefined.add(name)
                 default = variable["default"] and self._literal(*variable.span("default"))
-                known = self._defined_below.get(name, default)
+                known = self._defined_below.get(name) or default
             if known:
-                parts += [self._literal(start, variable.start()), known]
+                parts += [self._literal(start, variable.start(), is_bare), known]
                 start = variable.end()
             elif variable.lastgroup not in ("after_dollar", "in_percents") or variable.span() == whole:
                 # Only a dollar or percent sign in the middle of other characters may be one of them.
                 return None
-        return Constant.joined([*parts, self._literal(start, stop)])
+        return Constant.joined([*parts, self._literal(start, stop, is_bare)])
 
-    def _literal(self, start: int, stop: int) -> Constant:
-        return Constant(stop - start, frozenset(self.text[start:stop]), (start, stop))
+    def _literal(self, start: int, stop: int, is_bare: bool = False) -> Constant:
+        return Constant(stop - start, frozenset(self.text[start:stop]), (start, stop), is_bare=is_bare)
