@@ -13,6 +13,8 @@ from trajmill.llm import production, queries
 from trajmill.llm.license_scan import CONFIDENCE, Detection, Scanner, default_rules, scan_licenses, suppress
 
 SCANNER = Scanner(default_rules(), {})
+NO_ENDORSEMENT = """Our name may not be used to endorse or promote products derived from this software
+without specific prior written permission."""
 
 
 @pytest.mark.parametrize(
@@ -30,6 +32,9 @@ SCANNER = Scanner(default_rules(), {})
         ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", ["cc-by-nc-sa-4.0"]),
         ("https://creativecommons.org/licenses/by-sa/3.0/", ["cc-by-sa-3.0"]),
         ("GPLv2 or the 3-clause BSD license. All rights reserved.", ["gpl-2.0", "bsd-3-clause", "all-rights-reserved"]),
+        ("and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED", ["bsd-2-clause"]),
+        (f"{NO_ENDORSEMENT} THIS SOFTWARE IS PROVIDED", ["bsd-3-clause"]),
+        (f"{NO_ENDORSEMENT} 10. THIS PACKAGE IS PROVIDED", ["artistic"]),
         ("Tous droits réservés.", ["all-rights-reserved"]),
         ("Er kam mit dem Zug. Submit license plates to the general public.", []),
     ],
