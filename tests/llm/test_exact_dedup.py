@@ -48,6 +48,17 @@ def test_only_suspects_keep_their_text_and_a_hot_one_is_sent_twice_per_partition
     assert sum(len(golomb.decode(message.code)) for message in stored[0].collect()) == 2000 + 4 * 2
 
 
+def test_owners_grow_in_number_rather_than_in_load(spark, monkeypatch):
+    store, stored = exact_dedup.materialize, []
+    monkeypatch.setattr(exact_dedup, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    monkeypatch.setattr(exact_dedup, "OWNER_ROWS", 100)
+    docs = documents(spark, [(number, f"text {number % 1900}") for number in range(2000)])
+    assert bag(exact_duplicates(docs)) == by_sql(docs)
+    messages = stored[0].toPandas()
+    loads = messages["code"].map(golomb.decode).map(len).groupby(messages["owner"]).sum()
+    assert len(loads) == 20 and loads.max() < 150
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 

@@ -26,6 +26,9 @@ from trajmill.llm.batches import id_and_text
 from trajmill.llm.rows import attach, numbered
 from trajmill.scratch import intermediate_folder, materialize
 
+# An owner holds its messages in memory, so there are enough owners for each to get about this many fingerprints.
+OWNER_ROWS = 4_000_000
+
 
 def single_spaced(text: Column | str) -> Column:
     """Replace each run of ASCII white space by one space. The pattern passes over lone spaces, which are most runs."""
@@ -63,7 +66,7 @@ def mark_suspects(texts: DataFrame, fingerprint_bits: int) -> DataFrame:
     A row is cleared only if its partition's answers name its fingerprint as unique. Should the second reading
     be partitioned otherwise than the first, more rows are therefore suspects, and none is wrongly cleared.
     """
-    n_owners = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_owners = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-texts.count() // OWNER_ROWS))
     owner_span = -(-(1 << fingerprint_bits) // n_owners)
     sent = texts.select("sender", "fingerprint")
     sent = materialize(sent.mapInArrow(partial(_send, owner_span), "sender int, owner int, code binary"))
