@@ -80,6 +80,22 @@ def test_tiers_follow_chains_of_better_hits_and_ties_share_one(spark, monkeypatc
     assert [row[2:] for row in found] == [(0, 1), (0, 1), (0, 1), (3, 2), (0, 1), (5, 3), (0, 1)]
 
 
+@pytest.mark.parametrize("n_costs", [1, 3, 4])
+def test_tiers_by_divide_and_conquer_equal_a_comparison_of_all_pairs(spark, monkeypatch, n_costs):
+    monkeypatch.setattr(tiers, "BLOCK_HITS", 300)
+    monkeypatch.setattr(tiers, "DIRECT_PAIRS", 4)
+    # The highest value stands for a missing cost.
+    values = np.random.default_rng(n_costs).integers(12, size=(600, n_costs))
+    no_worse = (values[:, None] <= values).all(axis=2)
+    beats, expected = no_worse & ~no_worse.T, np.zeros(len(values), int)
+    for hit in np.argsort(values.sum(axis=1)):
+        expected[hit] = expected[beats[:, hit]].max(initial=0) + 1
+    rows = [("T", f"{hit:03d}", own) for hit, own in enumerate(values.astype(float).tolist())]
+    hits = spark.createDataFrame(rows, "target string, hit string, own array<double>").coalesce(2)
+    found = tiers.pareto_tiers(hits, [F.nullif(F.col("own")[number], F.lit(11.0)) for number in range(n_costs)])
+    assert [row[1:] for row in tuples(found, "hit", "n_beaten_by", "tier")] == list(zip(beats.sum(axis=0), expected))
+
+
 def test_empty_bins_get_the_highest_energy(spark):
     grid = landscape.energy_grid(points_in_bins(spark, {(0, 0): 4, (31, 31): 2}), 300.0)
     levels = sorted(set(tuples(grid, "n_points", "g_level", "g")))

@@ -2,7 +2,8 @@
 
 In lexicographic order a hit can only be beaten by earlier ones. A target's distinct points are therefore cut
 into blocks along that order. Pass by pass, the first open block of every target is settled, and is then held
-against all later blocks side by side. Pairs are compared inside tasks and never become rows.
+against all later blocks side by side. Within a task, points meet by divide and conquer over the measures
+(Bentley, Commun. ACM 23, 1980), in n log² n steps for three of them, rather than pair by pair.
 """
 
 from functools import reduce
@@ -18,7 +19,9 @@ from trajmill.operators.ordering import OrderedGroups
 from trajmill.scratch import materialize
 from trajmill.skew import skew_join
 
-BLOCK_HITS = 32_768
+BLOCK_HITS = 262_144
+# Dividing ends at this many pairs, which are compared at once.
+DIRECT_PAIRS = 8192
 
 
 def pareto_tiers(hits: DataFrame, costs: list[Column]) -> DataFrame:
@@ -51,32 +54,59 @@ def _last_block() -> Column:
 
 
 def _settle(block: pa.Table) -> pa.Table:
-    block = block.sort_by("position")
-    costs, n_hits = _cost_matrix(block), block["n_hits"].to_numpy()
-    n_beaten_by, tiers = block["n_beaten_by"].to_numpy().copy(), block["tier"].to_numpy().copy()
-    for place in range(len(block)):
-        winners = _no_worse(costs[:, :place], costs[:, place])
-        n_beaten_by[place] += n_hits[winners].sum()
-        tiers[place] = max(tiers[place], tiers[winners].max(initial=0) + 1)
-    return _with_verdicts(block, n_beaten_by, tiers)
+    contest = _Contest(block.sort_by("position"))
+    contest.settle(np.arange(len(block)))
+    return contest.table()
 
 
 def _face(block: pa.Table, rivals: pa.Table) -> pa.Table:
-    costs, n_hits, tiers = _cost_matrix(rivals), rivals["n_hits"].to_numpy(), rivals["tier"].to_numpy()
-    all_winners = (_no_worse(costs, own) for own in _cost_matrix(block).T)
-    n_winners, top_tier = np.array([(n_hits[found].sum(), tiers[found].max(initial=0)) for found in all_winners]).T
-    return _with_verdicts(block, n_winners + block["n_beaten_by"], np.maximum(block["tier"], top_tier + 1))
-
-
-def _with_verdicts(block: pa.Table, n_beaten_by: np.ndarray, tiers: np.ndarray) -> pa.Table:
-    columns = dict(zip(block.column_names, block.columns))
-    return pa.table(columns | {"n_beaten_by": n_beaten_by, "tier": tiers.astype(np.int32)})
-
-
-def _cost_matrix(block: pa.Table) -> np.ndarray:
-    return np.stack(block["costs"].to_numpy(), axis=1)
-
-
-def _no_worse(costs: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """The numbers of the columns of ``costs`` that are nowhere above ``own``."""
-    return np.flatnonzero(((costs <= own[:, None]) | np.isnan(own[:, None])).all(axis=0))
+    contest = _Contest(pa.concat_tables([block, rivals], promote_options="permissive"))
+    contest.face(len(block) + np.arange(len(rivals)), np.arange(len(block)))
+    return contest.table()[: len(block)]
+
+
+class _Contest:
+    """Distinct points, known by their row numbers, whose ``n_beaten_by`` and ``tier`` rise as they meet others."""
+
+    def __init__(self, points: pa.Table) -> None:
+        self._points = points
+        self._costs = np.stack(points["costs"].to_numpy(), axis=1)
+        self._n_hits = points["n_hits"].to_numpy()
+        self._n_beaten_by, self._tiers = (points[name].to_numpy().copy() for name in ("n_beaten_by", "tier"))
+
+    def table(self) -> pa.Table:
+        columns = dict(zip(self._points.column_names, self._points.columns))
+        return pa.table(columns | {"n_beaten_by": self._n_beaten_by, "tier": self._tiers})
+
+    def settle(self, points: np.ndarray) -> None:
+        """Let each of the points, which are in lexicographic order, meet all before it."""
+        if middle := len(points) // 2:
+            self.settle(points[:middle])
+            self.face(points[:middle], points[middle:])
+            self.settle(points[middle:])
+
+    def face(self, rivals: np.ndarray, points: np.ndarray, cost_no: int = 1) -> None:
+        """Let the points meet settled rivals that are no worse than any of them in the costs before ``cost_no``."""
+        if len(rivals) * len(points) <= DIRECT_PAIRS:
+            theirs, own = self._costs[cost_no:, None, rivals], self._costs[cost_no:, points, None]
+            beaten = ((theirs <= own) | np.isnan(own)).all(axis=0)
+            self._record(points, beaten @ self._n_hits[rivals], (beaten * self._tiers[rivals]).max(axis=1, initial=0))
+        elif cost_no >= len(self._costs) - 1:
+            rivals = rivals[np.argsort(self._costs[-1, rivals])]
+            n_better = np.searchsorted(self._costs[-1, rivals], self._costs[-1, points], side="right")
+            n_hits, tiers = (np.append(0, values[rivals]) for values in (self._n_hits, self._tiers))
+            self._record(points, np.cumsum(n_hits)[n_better], np.maximum.accumulate(tiers)[n_better])
+        else:
+            # The stable sort puts a rival before a point exactly if it is no worse in this cost.
+            order = np.argsort(self._costs[cost_no, np.append(rivals, points)], kind="stable")
+            low, high = (
+                (rivals[half[half < len(rivals)]], points[half[half >= len(rivals)] - len(rivals)])
+                for half in np.array_split(order, 2)
+            )
+            self.face(*low, cost_no)
+            self.face(*high, cost_no)
+            self.face(low[0], high[1], cost_no + 1)
+
+    def _record(self, points: np.ndarray, n_winners: np.ndarray, top_tiers: np.ndarray) -> None:
+        self._n_beaten_by[points] += n_winners
+        self._tiers[points] = np.maximum(self._tiers[points], top_tiers + 1)
