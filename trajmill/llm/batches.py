@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 PIECE_BYTES = 1 << 20
+PORTION_VALUES = 8192
 
 _WHITE_SPACE = re.compile(rb"\s")
 
@@ -55,6 +56,14 @@ def slices(batch: pa.RecordBatch, row_bytes: np.ndarray, slice_bytes: int = SLIC
     starts = np.flatnonzero(np.diff(np.cumsum(row_bytes) // slice_bytes, prepend=-1))
     for start, stop in pairwise([*starts, len(batch)]):
         yield batch.slice(start, stop - start)
+        # A worker outlives its task, and Arrow's allocator would keep what the slice needed.
+        pa.default_memory_pool().release_unused()
+
+
+def in_portions(kernel: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """``kernel(values)``, with only a portion of the values alive as Python objects at a time."""
+    starts = range(0, max(len(values), 1), PORTION_VALUES)
+    return pa.concat_arrays([kernel(values.slice(start, PORTION_VALUES)) for start in starts])
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trajmill.llm.batches import concatenated, id_and_text, map_texts, slices
+from trajmill.llm.batches import concatenated, id_and_text, in_portions, map_texts, slices
 from trajmill.llm.bpe_tokenizer import BpeTokenizer
 
 # The more text is encoded at a time, the more of its words are repeats, and the more memory a task needs.
@@ -63,9 +63,12 @@ def round_trip(docs: DataFrame, tokenizer: BpeTokenizer, id_col: str = "doc_id",
 
 def _token_ids(tokenizer: BpeTokenizer, texts: pa.Array) -> pa.ListArray:
     """Run the automaton once for each distinct word of the texts, and hand its ids to all the word's places."""
+
+    def paths(distinct: pa.Array) -> pa.ListArray:
+        return pa.array(map(tokenizer.word_ids, distinct.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
+
     words = tokenizer.split(texts)
-    paths = [tokenizer.word_ids(word) for word in words.values.dictionary.to_numpy(zero_copy_only=False)]
-    return concatenated(words, pa.array(paths, pa.list_(pa.int32())).take(words.values.indices))
+    return concatenated(words, in_portions(paths, words.values.dictionary).take(words.values.indices))
 
 
 def _decoder(tokenizer: BpeTokenizer) -> Callable[[pa.ListArray], pa.Array]:

@@ -16,7 +16,7 @@ import tokenizers
 
 from trajmill import storage
 from trajmill.llm.automaton import TokenAutomaton
-from trajmill.llm.batches import concatenated
+from trajmill.llm.batches import concatenated, in_portions
 
 # What the file format's ByteLevel step splits by, unless it is told not to.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -87,7 +87,7 @@ class BpeTokenizer:
         # The stretches between white space do not affect each other, so each distinct one is split once.
         stretches = pc.ascii_split_whitespace(texts)
         coded = stretches.values.dictionary_encode()
-        words = self._split_stretches(coded.dictionary)
+        words = in_portions(self._split_stretches, coded.dictionary)
         words = pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode())
         return concatenated(stretches, words.take(coded.indices))
 
