@@ -3,13 +3,13 @@
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajmill.functions import chemistry
 from trajmill.functions.numeric import is_finite, ps_to_ns
-from trajmill.keys import ATOM, BOX, FRAME, PLACED_FRAME, SYSTEM, XYZ
+from trajmill.keys import ATOM, FRAME, SYSTEM
+from trajmill.operators.stretches import Stretch
 from trajmill.operators.trajectories import Trajectories
 
 # Van der Waals radii in nm by the first letter of an atom's name, that of all other atoms, and that of water.
@@ -20,6 +20,8 @@ PROBE_RADIUS = 0.14
 # A multiple of 64, as each sphere's covered points are kept as bits.
 SPHERE_POINTS = 768
 PATCH_ATOMS = 64
+# The points of this many pairs of spheres are tested at once, in a buffer that stays in the processor's cache.
+BUFFER_PAIRS = 128
 
 AREAS = ["protein_area", "ligand_area", "buried_area"]
 
@@ -41,53 +43,69 @@ def surface_areas(
         .where("has_protein")
         .select(*ATOM, is_ligand.alias("on_ligand"), radius.alias("radius"))
     )
-    placed = trajectories.place(trajectories.store_selection(spheres)).withColumn("time_ns", ps_to_ns())
-    schema = placed.select(*FRAME, "time_ns", *[F.col("x").alias(name) for name in AREAS]).schema.toNullable()
-    return placed.groupBy(*PLACED_FRAME).applyInArrow(_frame_areas, schema)
-
-
-def _frame_areas(rows: pa.Table) -> pa.Table:
-    atoms = rows.take(np.unique(rows["atom_id"].to_numpy(), return_index=True)[1])
-    box = np.array([rows[edge][0].as_py() for edge in BOX])
-    places = np.column_stack([atoms[axis].to_numpy() for axis in XYZ]) % box
-    radii, on_ligand = atoms["radius"].to_numpy(), atoms["on_ligand"].to_numpy()
-
-    # Per atom, the points that its own side covers and those that the other side does.
-    covered = np.zeros((2 * len(radii), SPHERE_POINTS // 64), np.uint64)
-    directions = _even_directions()
-    for atom, neighbour, offsets in _overlapping_pairs(places, radii, box):
-        squared = np.square(offsets).sum(axis=1)
-        cap = (squared + radii[atom] ** 2 - radii[neighbour] ** 2) / (2 * radii[atom])
-        # Of coinciding equal spheres, the first hides the others.
-        cap[(squared == 0) & (cap == 0) & (neighbour < atom)] = -1
-        slots = 2 * atom + (on_ligand[atom] != on_ligand[neighbour])
-        order = np.argsort(slots)
-        inside = offsets[order].astype(np.float32) @ directions > cap[order, None].astype(np.float32)
-        slots, starts = np.unique(slots[order], return_index=True)
-        covered[slots] = np.bitwise_or.reduceat(np.packbits(inside, axis=1).view(np.uint64), starts)
-
-    point_area = 4 * np.pi * radii**2 / SPHERE_POINTS
-    free = point_area * np.bitwise_count(~covered[::2]).sum(axis=1)
-    buried = point_area @ np.bitwise_count(~covered[::2] & covered[1::2]).sum(axis=1)
-    areas = dict(zip(AREAS, ([free[~on_ligand].sum()], [free[on_ligand].sum()], [buried])))
-    return pa.table({name: rows[name][:1] for name in (*FRAME, "time_ns")} | areas)
+    fields = ", ".join(f"{name} double" for name in AREAS)
+    frames = trajectories.map_frames(trajectories.store_selection(spheres), _stretch_areas, fields)
+    return frames.select(*FRAME, ps_to_ns().alias("time_ns"), *AREAS)
 
 
-def _overlapping_pairs(places: np.ndarray, radii: np.ndarray, box: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each patch of atoms that lie close together: the atoms, their neighbours, and the vectors between them."""
+def _stretch_areas(stretch: Stretch) -> np.ndarray:
+    radii, on_ligand = stretch.atoms["radius"].to_numpy(), stretch.flag("on_ligand")
+    point_area = 4 * np.pi * radii**2 / SPHERE_POINTS
+    points = np.vstack([_even_directions(), np.full(SPHERE_POINTS, -1, np.float32)])
+    buffer = np.empty((BUFFER_PAIRS, SPHERE_POINTS), np.float32)
+    areas = np.empty((len(AREAS), len(stretch.frames)))
+    for frame, (places, box) in enumerate(zip(stretch.places, stretch.box)):
+        # Per side and atom, the points of the atom that this side covers.
+        covered = np.zeros((2, len(radii), SPHERE_POINTS // 64), np.uint64)
+        for atom, neighbour, offsets, squared in _overlapping_pairs((places % box).T.copy(), radii, on_ligand, box.T):
+            cap = (squared + radii[atom] ** 2 - radii[neighbour] ** 2) / (2 * radii[atom])
+            # Of coinciding equal spheres, the first hides the others.
+            cap[(squared == 0) & (cap == 0) & (neighbour < atom)] = -1
+            slots = atom + len(radii) * (on_ligand[atom] != on_ligand[neighbour])
+            starts = np.flatnonzero(np.concatenate([[True], slots[1:] != slots[:-1]]))
+            inside = _points_beyond(np.vstack([offsets, cap], dtype=np.float32).T.copy(), points, buffer)
+            covered.reshape(2 * len(radii), -1)[slots[starts]] = np.bitwise_or.reduceat(inside, starts)
+        free = point_area * np.bitwise_count(~covered[0]).sum(axis=1)
+        buried = point_area @ np.bitwise_count(~covered[0] & covered[1]).sum(axis=1)
+        areas[:, frame] = free[~on_ligand].sum(), free[on_ligand].sum(), buried
+    return areas
+
+
+def _points_beyond(planes: np.ndarray, points: np.ndarray, buffer: np.ndarray) -> np.ndarray:
+    """For each plane, as bits, the points on its positive side. Both are in homogeneous coordinates."""
+    portions = (planes[start : start + len(buffer)] for start in range(0, len(planes), len(buffer)))
+    bits = [np.packbits(np.matmul(portion, points, out=buffer[: len(portion)]) > 0) for portion in portions]
+    return np.concatenate(bits).view(np.uint64).reshape(len(planes), -1)
+
+
+def _overlapping_pairs(
+    places: np.ndarray, radii: np.ndarray, sides: np.ndarray, box: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each patch of atoms that lie close together: atoms, neighbours, the vectors between them and their squares.
+
+    Vectors have one row per axis. The pairs of one atom follow each other, side by side of the neighbour.
+    """
 
     def shortest(offsets: np.ndarray) -> np.ndarray:
-        return offsets - box * np.rint(offsets / box)
-
-    reach = 2 * radii.max()
-    order = np.lexsort([places[:, 0], *np.floor(places[:, 1:] / (2 * reach)).T])
-    for patch in np.split(order, range(PATCH_ATOMS, len(order), PATCH_ATOMS)):
-        low, high = places[patch].min(axis=0), places[patch].max(axis=0)
-        around = np.flatnonzero((np.abs(shortest(places - (low + high) / 2)) <= (high - low) / 2 + reach).all(axis=1))
-        offsets = shortest(places[around] - places[patch, None])
-        overlap = np.einsum("ijk,ijk->ij", offsets, offsets) < np.square(radii[around] + radii[patch, None])
-        rows, columns = np.nonzero(overlap & (around != patch[:, None]))
-        yield patch[rows], around[columns], offsets[rows, columns]
+        shifts = offsets / box
+        np.rint(shifts, out=shifts)
+        shifts *= box
+        return np.subtract(offsets, shifts, out=offsets)
+
+    reach, by_side = 2 * radii.max(), np.argsort(sides, kind="stable")
+    order = np.lexsort([places[0], *np.floor(places[1:] / (2 * reach))])
+    for start in range(0, len(order), PATCH_ATOMS):
+        patch = order[start : start + PATCH_ATOMS]
+        own = places.take(patch, axis=1)
+        low, high = own.min(axis=1, keepdims=True), own.max(axis=1, keepdims=True)
+        is_near = (np.abs(shortest(places - (low + high) / 2)) <= (high - low) / 2 + reach).all(axis=0)
+        around = by_side[is_near[by_side]]
+        offsets = shortest((places.take(around, axis=1)[:, None] - own[:, :, None]).reshape(3, -1))
+        squared = np.einsum("ij,ij->j", offsets, offsets)
+        overlap = squared.reshape(len(patch), -1) < np.square(radii[around] + radii[patch, None])
+        if len(pairs := np.flatnonzero(overlap & (around != patch[:, None]))):
+            rows = pairs // len(around)
+            yield patch[rows], around[pairs - rows * len(around)], offsets.take(pairs, axis=1), squared[pairs]
 
 
 def _even_directions() -> np.ndarray:
