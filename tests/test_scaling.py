@@ -1,11 +1,15 @@
 """Properties that keep time and memory in step with the size of a campaign."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.test_plans import steps_above_scans
 from trajmill import skew
 from trajmill.plans import catalog
+from trajmill.sinks import images
 
 
 @pytest.fixture
@@ -33,3 +37,18 @@ def shuffles_bundles(plans):
 
 def test_surfaces_are_measured_on_bundled_positions(plans_of):
     assert shuffles_bundles(plans_of("surface_area_series"))
+
+
+def heat_map(colour):
+    corners = [[20.0 * x, 12.0 * y, 20.0 * x + 20, 12.0 * y + 12] for x in range(32) for y in range(32)]
+    return pa.array([[{"kind": "box", "points": points, "colour": colour, "text": ""} for points in corners]])
+
+
+def test_a_batch_of_charts_is_unpacked_one_page_at_a_time():
+    pages = pa.concat_arrays([heat_map("#0000FF")] * 40)
+    tracemalloc.start()
+    try:
+        assert len(images._paint_pages(pages)) == 40
+        assert tracemalloc.get_traced_memory()[1] < 5 << 20
+    finally:
+        tracemalloc.stop()
