@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.support.images import png_colours
 from tests.test_plans import steps_above_scans
 from trajmill import skew
 from trajmill.plans import catalog
@@ -52,3 +53,9 @@ def test_a_batch_of_charts_is_unpacked_one_page_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < 5 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_each_landscape_of_a_batch_is_painted_from_its_own_cells():
+    colours = ["#0000FF", "#00FF00", "#FF0000"]
+    files = images._paint_pages(pa.concat_arrays([heat_map(colour) for colour in colours])[1:]).to_pylist()
+    assert [set(png_colours(file)[:384, :640].ravel()) for file in files] == [{colour} for colour in colours[1:]]
