@@ -2,13 +2,23 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+from pytest import approx
 
 from tests.support.images import png_colours
+from tests.support.molecules import trajectories
+from tests.support.tables import tuples
 from tests.test_plans import steps_above_scans
+from tests.test_structures import atom
 from trajmill import skew
+from trajmill.keys import ATOM, XYZ
+from trajmill.operators.periodic import make_stretch_whole, make_whole
+from trajmill.operators.stretches import ATOM_LIST
+from trajmill.operators.trajectories import Trajectories
 from trajmill.plans import catalog
 from trajmill.sinks import images
 
@@ -59,3 +69,19 @@ def test_each_landscape_of_a_batch_is_painted_from_its_own_cells():
     colours = ["#0000FF", "#00FF00", "#FF0000"]
     files = images._paint_pages(pa.concat_arrays([heat_map(colour) for colour in colours])[1:]).to_pylist()
     assert [set(png_colours(file)[:384, :640].ravel()) for file in files] == [{colour} for colour in colours[1:]]
+
+
+def test_frames_as_arrays_equal_frames_as_rows_whatever_the_order_and_repeats(spark):
+    molecules = [3, 1, 3, 2, 1, 3, 4, 4, 3]
+    atoms = [(*atom(i)[:7], mol_id, *atom(i)[8:]) for i, mol_id in enumerate(molecules, 1)]
+    tidy = trajectories(spark, atoms, np.random.default_rng(0).uniform(-4, 4, (20, 10, 3)), edge=2.0)
+    renumbered = {"frame": F.col("frame") * 5000 - 40_000}
+    positions = tidy.positions.union(tidy.positions).withColumns(renumbered).orderBy("x")
+    run = Trajectories(tidy.atoms, tidy.frames.withColumns(renumbered), positions)
+    chosen = run.atoms.select(*ATOM, "mol_id")
+
+    arrays = run.map_frames(chosen, lambda stretch: [make_stretch_whole(stretch).atom_lists()], f"atoms {ATOM_LIST}")
+
+    found = tuples(arrays.select("frame", F.inline("atoms")), "frame", "atom_id", *XYZ)
+    expected = tuples(make_whole(run.place(chosen)), "frame", "atom_id", *XYZ)
+    assert len(found) == 20 * 9 and np.array(found) == approx(np.array(expected), abs=1e-12)
