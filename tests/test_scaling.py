@@ -1,5 +1,6 @@
 """Properties that keep time and memory in step with the size of a campaign."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -85,3 +86,13 @@ def test_frames_as_arrays_equal_frames_as_rows_whatever_the_order_and_repeats(sp
     found = tuples(arrays.select("frame", F.inline("atoms")), "frame", "atom_id", *XYZ)
     expected = tuples(make_whole(run.place(chosen)), "frame", "atom_id", *XYZ)
     assert len(found) == 20 * 9 and np.array(found) == approx(np.array(expected), abs=1e-12)
+
+
+def has_counted_tasks(plans):
+    """Whether the stretches are dealt to more tasks than the session's three shuffle partitions."""
+    return any(int(n) > 3 for n in re.findall(r"stretch#\w+, (\d+)\), REPARTITION_BY_NUM", plans))
+
+
+def test_water_bridges_get_more_tasks_as_positions_grow(plans_of, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1000)
+    assert has_counted_tasks(plans_of("water_bridge_occupancy"))
