@@ -96,3 +96,12 @@ def has_counted_tasks(plans):
 def test_water_bridges_get_more_tasks_as_positions_grow(plans_of, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 1000)
     assert has_counted_tasks(plans_of("water_bridge_occupancy"))
+
+
+def topology_broadcasts(plans):
+    keys = "atom_id|_atom|carrier|ordinal|topology_label"
+    return re.findall(rf"BroadcastHashJoin \[[^\]]*(?:{keys})#.*", plans)
+
+
+def test_bond_persistence_broadcasts_no_table_of_atoms_or_residues(plans_of):
+    assert not topology_broadcasts(plans_of("hbond_pair_persistence"))
