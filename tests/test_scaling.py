@@ -105,3 +105,7 @@ def topology_broadcasts(plans):
 
 def test_bond_persistence_broadcasts_no_table_of_atoms_or_residues(plans_of):
     assert not topology_broadcasts(plans_of("hbond_pair_persistence"))
+
+
+def test_ingest_stores_bundled_positions(plans_of):
+    assert shuffles_bundles(plans_of("trajectory_ingest"))

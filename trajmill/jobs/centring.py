@@ -11,7 +11,8 @@ from trajmill.functions.chemistry import is_protein
 from trajmill.jobs.common import JobResult, finish, job, job_files, table_path
 from trajmill.keys import ATOM, BOX, FRAME, SYSTEM, XYZ
 from trajmill.operators.inventory import discover_systems
-from trajmill.operators.periodic import centre_on_protein, make_whole
+from trajmill.operators.periodic import centre_on_protein, make_stretch_whole
+from trajmill.operators.stretches import ATOM_LIST
 from trajmill.scratch import materialize
 from trajmill.sinks.datasets import write_trajectories
 
@@ -28,12 +29,15 @@ def run(campaign: Campaign) -> JobResult:
     systems = materialize(systems.fillna(False))
 
     trajectories = campaign.only(systems.where("has_protein")).trajectories
-    placed = trajectories.place(trajectories.atoms.select(*ATOM, "mol_id", protein.alias("is_protein")))
-    centred = centre_on_protein(make_whole(placed)).select(*FRAME, "atom_id", *XYZ, "time_ps", *BOX)
-    rows = write_trajectories(centred, table_path(campaign, JOB, "positions"))
+    centred = trajectories.map_frames(
+        trajectories.atoms.select(*ATOM, "mol_id", protein.alias("is_protein")),
+        lambda stretch: [centre_on_protein(make_stretch_whole(stretch)).atom_lists()],
+        f"atoms {ATOM_LIST}",
+    ).select(*FRAME, "atoms", "time_ps", *BOX)
+    read_stored = write_trajectories(centred, "atoms", table_path(campaign, JOB, "positions"))
 
     lacks = {"protein atoms": ~F.col("has_protein"), "sound frames": F.isnull("count")}
     missing = F.coalesce(*[F.when(is_lacking, what) for what, is_lacking in lacks.items()], F.lit(""))
     states = systems.join(trajectories.sound_frames().groupBy(*SYSTEM).count(), SYSTEM, "left")
     states = states.withColumns({"missing": missing, "state": F.when(missing != "", "blocked")})
-    return finish(campaign, JOB, states, job_files(campaign, JOB), rows.select(*FRAME, "atom_id", *XYZ))
+    return finish(campaign, JOB, states, job_files(campaign, JOB), read_stored().select(*FRAME, "atom_id", *XYZ))

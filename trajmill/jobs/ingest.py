@@ -25,7 +25,7 @@ def ingest_trajectories(campaign: Campaign) -> DataFrame:
     trajectories = campaign.trajectories
     run_together(
         campaign.spark,
-        partial(write_trajectories, trajectories.accepted_positions(), _path(campaign, "positions")),
+        partial(write_trajectories, trajectories.accepted_positions(), "atoms", _path(campaign, "positions")),
         partial(write_table, trajectories.rejected_positions(), _path(campaign, "rejected_positions")),
     )
     return trajectories.status().select(*FRAME, "status", "n_good", "n_rejected")
