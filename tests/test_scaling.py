@@ -109,3 +109,7 @@ def test_bond_persistence_broadcasts_no_table_of_atoms_or_residues(plans_of):
 
 def test_ingest_stores_bundled_positions(plans_of):
     assert shuffles_bundles(plans_of("trajectory_ingest"))
+
+
+def test_the_mean_structure_comes_from_bundled_positions(plans_of):
+    assert shuffles_bundles(plans_of("mean_structure"))
