@@ -113,3 +113,7 @@ def test_ingest_stores_bundled_positions(plans_of):
 
 def test_the_mean_structure_comes_from_bundled_positions(plans_of):
     assert shuffles_bundles(plans_of("mean_structure"))
+
+
+def test_superposition_works_on_bundled_positions(plans_of):
+    assert shuffles_bundles(plans_of("superposed_positions"))
