@@ -117,3 +117,8 @@ def test_the_mean_structure_comes_from_bundled_positions(plans_of):
 
 def test_superposition_works_on_bundled_positions(plans_of):
     assert shuffles_bundles(plans_of("superposed_positions"))
+
+
+def test_the_contact_search_sorts_by_a_digest_first(plans_of):
+    first_keys = re.findall(r"Sort \[(\w+)#.*(?:cell|carrier)#", plans_of("interaction_fingerprint"))
+    assert sum(key.startswith("_w") for key in first_keys) == 2 and "frame" not in first_keys
