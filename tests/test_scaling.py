@@ -122,3 +122,7 @@ def test_superposition_works_on_bundled_positions(plans_of):
 def test_the_contact_search_sorts_by_a_digest_first(plans_of):
     first_keys = re.findall(r"Sort \[(\w+)#.*(?:cell|carrier)#", plans_of("interaction_fingerprint"))
     assert sum(key.startswith("_w") for key in first_keys) == 2 and "frame" not in first_keys
+
+
+def test_stability_curves_come_from_bundled_positions(plans_of):
+    assert shuffles_bundles(plans_of("rmsd_gyration_series"))
