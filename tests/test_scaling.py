@@ -126,3 +126,7 @@ def test_the_contact_search_sorts_by_a_digest_first(plans_of):
 
 def test_stability_curves_come_from_bundled_positions(plans_of):
     assert shuffles_bundles(plans_of("rmsd_gyration_series"))
+
+
+def test_the_live_bond_count_broadcasts_no_table_of_atoms_or_residues(plans_of):
+    assert not topology_broadcasts(plans_of("stream_hbond_counts"))
