@@ -130,3 +130,7 @@ def test_stability_curves_come_from_bundled_positions(plans_of):
 
 def test_the_live_bond_count_broadcasts_no_table_of_atoms_or_residues(plans_of):
     assert not topology_broadcasts(plans_of("stream_hbond_counts"))
+
+
+def test_atom_covariances_come_from_bundled_positions(plans_of):
+    assert shuffles_bundles(plans_of("atom_pair_covariance"))
