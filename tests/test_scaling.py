@@ -134,3 +134,8 @@ def test_the_live_bond_count_broadcasts_no_table_of_atoms_or_residues(plans_of):
 
 def test_atom_covariances_come_from_bundled_positions(plans_of):
     assert shuffles_bundles(plans_of("atom_pair_covariance"))
+
+
+def test_hydration_shells_get_more_tasks_as_positions_grow(plans_of, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1000)
+    assert has_counted_tasks(plans_of("ligand_hydration_series"))
