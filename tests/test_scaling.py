@@ -139,3 +139,7 @@ def test_atom_covariances_come_from_bundled_positions(plans_of):
 def test_hydration_shells_get_more_tasks_as_positions_grow(plans_of, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 1000)
     assert has_counted_tasks(plans_of("ligand_hydration_series"))
+
+
+def test_centring_works_on_bundled_positions(plans_of):
+    assert shuffles_bundles(plans_of("trajectory_centring_job"))
