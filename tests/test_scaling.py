@@ -143,3 +143,7 @@ def test_hydration_shells_get_more_tasks_as_positions_grow(plans_of, monkeypatch
 
 def test_centring_works_on_bundled_positions(plans_of):
     assert shuffles_bundles(plans_of("trajectory_centring_job"))
+
+
+def test_the_occupancy_job_broadcasts_no_table_of_atoms_or_residues(plans_of):
+    assert not topology_broadcasts(plans_of("interaction_occupancy_job"))

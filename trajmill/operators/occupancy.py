@@ -76,7 +76,7 @@ def in_structure_numbering(occupancy_rows: DataFrame, renumbering: DataFrame) ->
     residue = F.coalesce("structure_label", "topology_label").alias("residue")
     return (
         occupancy_rows.withColumn("topology_label", without_chain("residue"))
-        .join(renumbering, [*SYSTEM, "topology_label"], "left")
+        .join(renumbering.hint("merge"), [*SYSTEM, "topology_label"], "left")
         .groupBy(*SYSTEM, residue, "interaction", "n_frames")
         .agg(F.sum("n_present").alias("n_present"))
     )
