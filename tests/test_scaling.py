@@ -147,3 +147,7 @@ def test_centring_works_on_bundled_positions(plans_of):
 
 def test_the_occupancy_job_broadcasts_no_table_of_atoms_or_residues(plans_of):
     assert not topology_broadcasts(plans_of("interaction_occupancy_job"))
+
+
+def test_shared_components_come_from_bundled_positions(plans_of):
+    assert shuffles_bundles(plans_of("target_shared_components"))
