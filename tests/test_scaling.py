@@ -155,3 +155,7 @@ def test_shared_components_come_from_bundled_positions(plans_of):
 
 def test_comparing_selections_broadcasts_no_table_of_atoms_or_residues(plans_of):
     assert not topology_broadcasts(plans_of("protein_selection_effect"))
+
+
+def test_principal_axes_come_from_bundled_positions(plans_of):
+    assert shuffles_bundles(plans_of("principal_axes"))
