@@ -16,6 +16,7 @@ from tests.support.tables import tuples
 from tests.test_plans import steps_above_scans
 from tests.test_structures import atom
 from trajmill import skew
+from trajmill.jobs.common import chart_files
 from trajmill.keys import ATOM, XYZ
 from trajmill.operators.periodic import make_stretch_whole, make_whole
 from trajmill.operators.stretches import ATOM_LIST
@@ -159,3 +160,10 @@ def test_comparing_selections_broadcasts_no_table_of_atoms_or_residues(plans_of)
 
 def test_principal_axes_come_from_bundled_positions(plans_of):
     assert shuffles_bundles(plans_of("principal_axes"))
+
+
+def test_a_worker_is_handed_one_chart_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(images, "_paint_pages", lambda pages: pa.array([b"%d" % len(pages)] * len(pages)))
+    charts = spark.range(40, numPartitions=1).selectExpr("'T' AS target", "string(id) AS hit", "'a.png' AS chart")
+    files = chart_files(charts.withColumn("shapes", F.array(images.shape("box", [0, 0, 9, 9]))))
+    assert [bytes(file.data) for file in files.collect()] == [b"1"] * 40
