@@ -14,12 +14,14 @@ from tests.support.images import png_colours
 from tests.support.molecules import trajectories
 from tests.support.tables import tuples
 from tests.test_plans import steps_above_scans
-from tests.test_structures import atom
+from tests.test_structures import atom, index_file
 from trajmill import skew
 from trajmill.jobs.common import chart_files
 from trajmill.keys import ATOM, XYZ
+from trajmill.operators.fluctuation import atom_fluctuations
 from trajmill.operators.periodic import make_stretch_whole, make_whole
 from trajmill.operators.stretches import ATOM_LIST
+from trajmill.operators.superposition import Fit, fitted_positions, reference_structures
 from trajmill.operators.trajectories import Trajectories
 from trajmill.plans import catalog
 from trajmill.sinks import images
@@ -167,3 +169,22 @@ def test_a_worker_is_handed_one_chart_at_a_time(spark, monkeypatch):
     charts = spark.range(40, numPartitions=1).selectExpr("'T' AS target", "string(id) AS hit", "'a.png' AS chart")
     files = chart_files(charts.withColumn("shapes", F.array(images.shape("box", [0, 0, 9, 9]))))
     assert [bytes(file.data) for file in files.collect()] == [b"1"] * 40
+
+
+def test_the_mean_structure_is_not_unfolded_into_a_row_per_position(plans_of):
+    assert not re.search(r"\b(complex|offsets)#", plans_of("mean_structure"))
+
+
+@pytest.mark.parametrize("n_frames", [1, 50])
+def test_sums_by_stretch_give_the_moments_of_all_frames(spark, monkeypatch, n_frames):
+    monkeypatch.setattr("trajmill.operators.trajectories.STRETCH_POSITIONS", 1)
+    random = np.random.default_rng(0)
+    frames = random.uniform(500, 502, (6, 3)) + random.normal(0, 1e-5, (n_frames, 6, 3))
+    run = trajectories(spark, [atom(i) for i in range(1, 7)], frames, edge=1000.0)
+    fit = Fit.of(run, reference_structures(run, index_file(spark, {4: "1 2 3 4", 20: "1 2 3 4 5 6"})))
+
+    found = np.array(tuples(atom_fluctuations(fit), "atom_id", "n_frames", "mean_x", "mean_y", "mean_z", "rmsf"))
+
+    places = np.array(tuples(fitted_positions(fit.frames), "frame", "atom_id", *XYZ))[:, 2:].reshape(n_frames, 6, 3)
+    assert found[:, 1].tolist() == [n_frames] * 6 and found[:, 2:5] == approx(places.mean(axis=0), abs=1e-11)
+    assert found[:, 5] == approx(np.sqrt(places.var(axis=0).sum(axis=1)), rel=1e-9, abs=0)

@@ -48,7 +48,7 @@ def superposed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average fitted position of every complex atom, and its fluctuation about it."""
-    atoms = fluctuation.atom_fluctuations(Fit.of(*_prepare_fit(spark, data_dir)))
+    atoms = fluctuation.atom_fluctuations(Fit.of(*_prepare_fit(spark, data_dir), coordinates=False))
     return atoms.select(*ATOM, *_ATOM_NAMES, "n_frames", "mean_x", "mean_y", "mean_z", "rmsf")
 
 
