@@ -13,13 +13,16 @@ from pytest import approx
 from tests.support.images import png_colours
 from tests.support.molecules import trajectories
 from tests.support.tables import tuples
-from tests.test_plans import steps_above_scans
+from tests.test_plans import plan_of, steps_above_scans
 from tests.test_structures import atom, index_file
 from trajmill import skew
+from trajmill.campaign import Campaign
 from trajmill.jobs.common import chart_files
 from trajmill.keys import ATOM, XYZ
+from trajmill.operators import stretches
 from trajmill.operators.fluctuation import atom_fluctuations
 from trajmill.operators.periodic import make_stretch_whole, make_whole
+from trajmill.operators.selections import whole_molecules_of, with_fit_groups
 from trajmill.operators.stretches import ATOM_LIST
 from trajmill.operators.superposition import Fit, fitted_positions, reference_structures
 from trajmill.operators.trajectories import Trajectories
@@ -188,3 +191,27 @@ def test_sums_by_stretch_give_the_moments_of_all_frames(spark, monkeypatch, n_fr
     places = np.array(tuples(fitted_positions(fit.frames), "frame", "atom_id", *XYZ))[:, 2:].reshape(n_frames, 6, 3)
     assert found[:, 1].tolist() == [n_frames] * 6 and found[:, 2:5] == approx(places.mean(axis=0), abs=1e-11)
     assert found[:, 5] == approx(np.sqrt(places.var(axis=0).sum(axis=1)), rel=1e-9, abs=0)
+
+
+def test_finding_the_complex_shuffles_the_topology_once(spark, odd_dir, capsys):
+    campaign = Campaign.from_tables(spark, odd_dir)
+    flagged = with_fit_groups(campaign.table("topology_atoms"), campaign.index_files())
+    plan = plan_of(whole_molecules_of(flagged, F.col("in_complex")), capsys)
+    assert [steps.count("Exchange") for steps in steps_above_scans(plan, "mol_id#")] == [1]
+
+
+def test_group_flags_hold_across_words_and_pages(spark):
+    ids, members = [1, 63, 64, 4095, 4096, 4097, 10**12], [63, 4096, 10**12]
+    atoms = trajectories(spark, [atom(i) for i in ids], [], edge=1.0).atoms
+    flagged = with_fit_groups(atoms, index_file(spark, {4: "77", 20: " ".join(map(str, members))}))
+    found = tuples(flagged, "atom_id", "in_complex", "in_backbone", "is_indexed")
+    assert found == [(i, i in members, False, True) for i in ids]
+
+
+@pytest.mark.parametrize("order", [np.arange(1200), np.arange(1200) * 601 % 1200], ids=["in-runs", "mixed"])
+def test_a_batch_gives_one_bundle_per_stretch(order):
+    keys = {"target": ["T"] * 1200, "hit": np.where(order < 600, "a", "b"), "frame": order % 600 // 100}
+    batch = pa.record_batch(keys | {"atom_id": order} | dict.fromkeys(XYZ, order / 2))
+    bundles = pa.Table.from_batches(stretches._bundle(3, [batch])).to_pylist()
+    found = sorted((row["hit"], row["stretch"], sorted(zip(row["atom_id"], row["z"]))) for row in bundles)
+    assert found == [("ab"[k // 2], k % 2, [(i, i / 2) for i in range(300 * k, 300 * k + 300)]) for k in range(4)]
