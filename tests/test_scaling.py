@@ -215,3 +215,9 @@ def test_a_batch_gives_one_bundle_per_stretch(order):
     bundles = pa.Table.from_batches(stretches._bundle(3, [batch])).to_pylist()
     found = sorted((row["hit"], row["stretch"], sorted(zip(row["atom_id"], row["z"]))) for row in bundles)
     assert found == [("ab"[k // 2], k % 2, [(i, i / 2) for i in range(300 * k, 300 * k + 300)]) for k in range(4)]
+
+
+def test_stability_curves_need_no_coordinates_back_and_no_windows_beyond_the_fit(plans_of):
+    fit = plans_of("superposed_positions")
+    curves = plans_of("rmsd_gyration_series").removeprefix(fit)
+    assert not re.search(r"\b(complex|offsets)#", curves) and curves.count("Window ") == fit.count("Window ")
