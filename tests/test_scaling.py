@@ -24,7 +24,7 @@ from trajmill.operators.fluctuation import atom_fluctuations
 from trajmill.operators.periodic import make_stretch_whole, make_whole
 from trajmill.operators.selections import whole_molecules_of, with_fit_groups
 from trajmill.operators.stretches import ATOM_LIST
-from trajmill.operators.superposition import Fit, fitted_positions, reference_structures
+from trajmill.operators.superposition import Fit, fit_frames, fitted_positions, reference_structures
 from trajmill.operators.trajectories import Trajectories
 from trajmill.plans import catalog
 from trajmill.sinks import images
@@ -221,3 +221,16 @@ def test_stability_curves_need_no_coordinates_back_and_no_windows_beyond_the_fit
     fit = plans_of("superposed_positions")
     curves = plans_of("rmsd_gyration_series").removeprefix(fit)
     assert not re.search(r"\b(complex|offsets)#", curves) and curves.count("Window ") == fit.count("Window ")
+
+
+def test_a_backbone_fit_moves_only_the_molecules_that_hold_the_backbone(spark, monkeypatch):
+    atoms = [(*atom(i)[:7], mol_id, *atom(i)[8:]) for i, mol_id in enumerate([1, 1, 1, 2, 2, 3, 3], 1)]
+    run = trajectories(spark, atoms, np.random.default_rng(0).uniform(0, 2, (5, 7, 3)), edge=2.0)
+    reference = reference_structures(run, index_file(spark, {4: "1 3 6 7", 20: "1 3 4 5 6 7"}))
+    expected = [offsets for _, offsets in tuples(fit_frames(run, reference), "frame", "offsets")]
+    map_frames, moved = run.map_frames, []
+    monkeypatch.setattr(run, "map_frames", lambda *a: moved.extend(tuples(a[0], "atom_id")) or map_frames(*a))
+
+    found = [offsets for _, offsets in tuples(fit_frames(run, reference, backbone_only=True), "frame", "offsets")]
+
+    assert moved == [(1,), (2,), (3,), (6,), (7,)] and np.array(found) == approx(np.array(expected), abs=1e-12)
