@@ -17,8 +17,9 @@ from tests.test_plans import plan_of, steps_above_scans
 from tests.test_structures import atom, index_file
 from trajmill import skew
 from trajmill.campaign import Campaign
+from trajmill.jobs import centring
 from trajmill.jobs.common import chart_files
-from trajmill.keys import ATOM, XYZ
+from trajmill.keys import ATOM, SYSTEM, XYZ
 from trajmill.operators import stretches
 from trajmill.operators.fluctuation import atom_fluctuations
 from trajmill.operators.periodic import make_stretch_whole, make_whole
@@ -27,7 +28,9 @@ from trajmill.operators.stretches import ATOM_LIST
 from trajmill.operators.superposition import Fit, fit_frames, fitted_positions, reference_structures
 from trajmill.operators.trajectories import Trajectories
 from trajmill.plans import catalog
+from trajmill.session import run_together
 from trajmill.sinks import images
+from trajmill.sinks.datasets import write_trajectories
 
 
 @pytest.fixture
@@ -234,3 +237,25 @@ def test_a_backbone_fit_moves_only_the_molecules_that_hold_the_backbone(spark, m
     found = [offsets for _, offsets in tuples(fit_frames(run, reference, backbone_only=True), "frame", "offsets")]
 
     assert moved == [(1,), (2,), (3,), (6,), (7,)] and np.array(found) == approx(np.array(expected), abs=1e-12)
+
+
+def test_the_centring_report_does_not_read_the_stored_positions(spark, odd_dir, monkeypatch):
+    read = []
+    monkeypatch.setattr("trajmill.jobs.common.write_csv", lambda report, path: read.extend(report.inputFiles()))
+    result = centring.run(Campaign.from_tables(spark, odd_dir))
+    assert read and not set(read) & set(result.rows.inputFiles())
+    assert result.counts["computed"] == result.rows.select(*SYSTEM).distinct().count() > 0
+
+
+def test_stored_trajectories_are_listed_in_fewer_tasks_than_they_have_systems(spark, tmp_path):
+    context, n_systems = spark.sparkContext, 40 + 2 * spark.sparkContext.defaultParallelism
+    columns = ["'T' AS target", "string(id) AS hit", "0L AS frame", "array(struct(id AS atom_id)) AS atoms"]
+    read = write_trajectories(spark.range(n_systems).selectExpr(*columns), "atoms", str(tmp_path / "positions"))
+    tracker, setting = context.statusTracker(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual = spark.conf.get(setting)
+
+    [stored] = run_together(spark, lambda: context.setJobGroup("listing", "") or read())
+
+    assert stored.count() == n_systems and spark.conf.get(setting) == usual
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < n_systems

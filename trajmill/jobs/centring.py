@@ -4,6 +4,8 @@ Writes the Parquet table ``Centred/_tables/positions``, partitioned by system, w
 frame. A run replaces it. The raw positions are only read.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from trajmill.campaign import Campaign
@@ -40,4 +42,6 @@ def run(campaign: Campaign) -> JobResult:
     missing = F.coalesce(*[F.when(is_lacking, what) for what, is_lacking in lacks.items()], F.lit(""))
     states = systems.join(trajectories.sound_frames().groupBy(*SYSTEM).count(), SYSTEM, "left")
     states = states.withColumns({"missing": missing, "state": F.when(missing != "", "blocked")})
-    return finish(campaign, JOB, states, job_files(campaign, JOB), read_stored().select(*FRAME, "atom_id", *XYZ))
+    # Every sound frame has been written, so the report need not open the stored files of all systems.
+    result = finish(campaign, JOB, states, job_files(campaign, JOB), trajectories.sound_frames())
+    return replace(result, rows=read_stored().select(*FRAME, "atom_id", *XYZ))
