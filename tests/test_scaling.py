@@ -259,3 +259,10 @@ def test_stored_trajectories_are_listed_in_fewer_tasks_than_they_have_systems(sp
     assert stored.count() == n_systems and spark.conf.get(setting) == usual
     stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
     assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < n_systems
+
+
+@pytest.mark.parametrize(("broadcast_rows", "n_shuffles"), [(1_000_000, 0), (0, 1)], ids=["few-axes", "many-axes"])
+def test_frames_stay_in_place_to_meet_few_shared_axes(spark, odd_dir, capsys, monkeypatch, broadcast_rows, n_shuffles):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    plan = plan_of(catalog.all_queries()["target_shared_components"](spark, str(odd_dir)), capsys)
+    assert [steps.count("Exchange") for steps in steps_above_scans(plan, "offsets#")] == [n_shuffles]

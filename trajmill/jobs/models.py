@@ -41,4 +41,5 @@ def learn_shared_components(campaign: Campaign) -> DataFrame:
     anchors = covariance.fit_atom_lists(reference.where(F.col("hit") == F.col("anchor_hit")), [*keys, "anchor_hit"])
     model = anchors.join(axes, keys).withColumn("mean_structure", principal_components.mean_structure())
     model = write_table(model, f"{campaign.output}/SharedComponents/axes")
-    return principal_components.project(vectors, model, keys, "anchor_hit").drop("time_ns")
+    n_coordinates = model.agg(F.zeroifnull(F.sum(F.size("mean")))).first()[0]
+    return principal_components.project(vectors, model, keys, "anchor_hit", n_coordinates=n_coordinates).drop("time_ns")
