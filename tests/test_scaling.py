@@ -266,3 +266,8 @@ def test_frames_stay_in_place_to_meet_few_shared_axes(spark, odd_dir, capsys, mo
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     plan = plan_of(catalog.all_queries()["target_shared_components"](spark, str(odd_dir)), capsys)
     assert [steps.count("Exchange") for steps in steps_above_scans(plan, "offsets#")] == [n_shuffles]
+
+
+def test_short_runs_are_solved_without_a_pandas_table_each(plans_of):
+    plans = plans_of("principal_axes")
+    assert "FlatMapGroupsInArrow" in plans and "InPandas" not in plans
