@@ -14,19 +14,21 @@ from tests.support.images import png_colours
 from tests.support.molecules import trajectories
 from tests.support.tables import tuples
 from tests.test_plans import plan_of, steps_above_scans
+from tests.test_poses import atom as residue_atom
+from tests.test_poses import on_a_line
 from tests.test_structures import atom, index_file
 from trajmill import skew
 from trajmill.campaign import Campaign
 from trajmill.jobs import centring
 from trajmill.jobs.common import chart_files
 from trajmill.keys import ATOM, SYSTEM, XYZ
-from trajmill.operators import stretches
+from trajmill.operators import solvent, stretches
 from trajmill.operators.fluctuation import atom_fluctuations
 from trajmill.operators.periodic import make_stretch_whole, make_whole
 from trajmill.operators.selections import whole_molecules_of, with_fit_groups
 from trajmill.operators.stretches import ATOM_LIST
 from trajmill.operators.superposition import Fit, fit_frames, fitted_positions, reference_structures
-from trajmill.operators.trajectories import Trajectories
+from trajmill.operators.trajectories import Trajectories, place_atoms
 from trajmill.plans import catalog
 from trajmill.session import run_together
 from trajmill.sinks import images
@@ -271,3 +273,21 @@ def test_frames_stay_in_place_to_meet_few_shared_axes(spark, odd_dir, capsys, mo
 def test_short_runs_are_solved_without_a_pandas_table_each(plans_of):
     plans = plans_of("principal_axes")
     assert "FlatMapGroupsInArrow" in plans and "InPandas" not in plans
+
+
+@pytest.mark.parametrize("broadcast_rows", [2, 1, 0], ids=["bit-sets", "range-per-system", "one-range"])
+@pytest.mark.parametrize(("ligand", "needed", "counts"), [("MOL", [(65,), (66,)], [(1, 0)]), ("UNK", [], [])])
+def test_hydration_moves_only_a_ligand_and_its_water(spark, monkeypatch, broadcast_rows, ligand, needed, counts):
+    atoms = [residue_atom(i, resname, i) for i, resname in enumerate(["ALA"] * 64 + ["MOL", "SOL"], 1)]
+    run, moved = trajectories(spark, atoms, on_a_line([2.0] * 64 + [0.1, 0.4]), edge=3.0), []
+
+    def record(positions, *others):
+        moved.extend(tuples(positions, "atom_id"))
+        return place_atoms(positions, *others)
+
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("trajmill.operators.trajectories.place_atoms", record)
+
+    shells = solvent.hydration_shells(run, ligand)
+
+    assert tuples(shells, "n_first_shell", "n_second_shell") == counts and moved == needed

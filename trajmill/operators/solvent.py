@@ -6,7 +6,7 @@ and the far more numerous water takes the side that is not.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trajmill.functions.chemistry import AMINO_ACIDS, has_role, is_heavy, is_ligand, is_protein, is_water
@@ -28,9 +28,14 @@ def hydration_shells(trajectories: Trajectories, ligand_name: str) -> DataFrame:
     A molecule counts once, by the least distance between a heavy atom of its own and one of the ligand.
     Systems without water or without a ligand have no rows, since a count of 0 would mislead there.
     """
-    on_ligand = is_ligand(ligand_name)
-    sites = trajectories.atoms.where(is_heavy() & (on_ligand | is_water()))
-    sites = sites.select(*ATOM, "mol_id", on_ligand.alias("on_ligand"))
+    on_ligand, system = is_ligand(ligand_name), Window.partitionBy(*SYSTEM)
+    sites = trajectories.store_selection(
+        trajectories.atoms.where(is_heavy() & (on_ligand | is_water()))
+        .select(*ATOM, "mol_id", on_ligand.alias("on_ligand"))
+        .withColumn("has_both", F.min("on_ligand").over(system) < F.max("on_ligand").over(system))
+        .where("has_both")
+        .drop("has_both")
+    )
     is_inner = F.col("distance") <= FIRST_SHELL
     counts = (
         close_pairs(trajectories.place(sites), SECOND_SHELL, ["mol_id"])
@@ -39,8 +44,7 @@ def hydration_shells(trajectories: Trajectories, ligand_name: str) -> DataFrame:
         .groupBy(*FRAME)
         .agg(F.count_if(is_inner).alias("n_first_shell"), F.count_if(~is_inner).alias("n_second_shell"))
     )
-    solvated = sites.groupBy(*SYSTEM).agg((F.min("on_ligand") < F.max("on_ligand")).alias("has_both"))
-    frames = skew_join(trajectories.sound_frames(), solvated.where("has_both"), SYSTEM, ["frame"], "left_semi")
+    frames = skew_join(trajectories.sound_frames(), sites.select(*SYSTEM).distinct(), SYSTEM, ["frame"], "left_semi")
     timed = frames.select(*FRAME, ps_to_ns().alias("time_ns"))
     return timed.join(counts, FRAME, "left").fillna(0, ["n_first_shell", "n_second_shell"])
 
